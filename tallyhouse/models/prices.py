@@ -1,0 +1,134 @@
+"""Models of the logarithm of unit prices: who discounts, and what a lost total would have been."""
+
+from __future__ import annotations
+
+import datetime
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.periods import in_year, sale_year
+from tallyhouse.operators.joins import attach
+from tallyhouse.operators.star import PURCHASE, of_known_products, of_known_reps
+from tallyhouse.sources.scratch import materialize
+
+_LOG_PRICE = "ln(total / quantity)"
+_CELL = ["pdt_id", "year"]
+
+
+def _beyond_cell_means(links: DataFrame) -> DataFrame:
+    """Per rep, by how much its sales' ``value`` exceeds the means of their products and years."""
+    means = links.groupBy(*_CELL).agg(F.expr("sum(sales * value) / sum(sales) AS mean"))
+    return (
+        attach(links, means, _CELL)
+        .groupBy("rep_id")
+        .agg(F.expr("sum(sales) AS sales"), F.expr("sum(sales * (value - mean)) AS excess"))
+    )
+
+
+def _probe(links: DataFrame, state: DataFrame) -> tuple[DataFrame, Row]:
+    """Apply the normal equations to the scaled residual, and total what a step needs."""
+    scaled = state.selectExpr("*", "residual / (sales + 1) AS value")
+    responses = _beyond_cell_means(links.join(scaled.select("rep_id", "value"), "rep_id"))
+    probed = materialize(
+        scaled.join(responses.drop("sales"), "rep_id").selectExpr("*", "excess + value AS response")
+    )
+    [totals] = probed.selectExpr(
+        "sum(residual * value) AS energy",
+        "sum(response * value) - sum(value) * avg(value) AS curvature",
+        "avg(value) AS centre",
+        "zeroifnull(max(abs(residual))) AS worst",
+    ).collect()
+    return probed, totals
+
+
+def rep_price_effects(
+    sales: DataFrame,
+    products: DataFrame,
+    reps: DataFrame,
+    tolerance: float = 1e-8,
+    max_steps: int = 500,
+) -> DataFrame:
+    """Fit log price = product-year level + rep effect, with a unit ridge penalty on the latter.
+
+    Returns each rep's ``price_index``, e to the effect. Sales shrink to one link per rep, product
+    and year. The levels are then eliminated, and the reps' equations are solved by preconditioned
+    conjugate gradients with one reduction a step (Chronopoulos and Gear, 1989), all vectors
+    staying distributed. The effects sum to zero at the optimum, so steps are centred, which
+    removes the one direction that would converge slowly. No effect is off by more than the
+    largest residual, and the iteration runs until that is within ``tolerance``.
+    """
+    priced = sales.where(f"{PURCHASE} AND total > 0").groupBy("rep_id", "pdt_id", sale_year())
+    links = priced.agg(F.expr("count(*) AS sales"), F.expr(f"avg({_LOG_PRICE}) AS value"))
+    links = materialize(of_known_reps(of_known_products(links, products), reps))
+    state = materialize(
+        _beyond_cell_means(links).selectExpr(
+            "rep_id", "sales", "0D AS effect", "excess AS residual", "0D AS heading", "0D AS pull"
+        )
+    )
+    energy = stride = None
+    for _ in range(max_steps):
+        state, totals = _probe(links.drop("value"), state)
+        if totals.worst <= tolerance:
+            return state.selectExpr("rep_id", "sales", "exp(effect) AS price_index")
+        momentum = totals.energy / energy if energy else 0.0
+        overlap = momentum * totals.energy / stride if energy else 0.0
+        energy, stride = totals.energy, totals.energy / (totals.curvature - overlap)
+        heading = f"(value - {totals.centre}D + {momentum}D * heading)"
+        pull = f"(response - {totals.centre}D + {momentum}D * pull)"
+        state = state.selectExpr(
+            "rep_id",
+            "sales",
+            f"effect + {stride}D * {heading} AS effect",
+            f"residual - {stride}D * {pull} AS residual",
+            f"{heading} AS heading",
+            f"{pull} AS pull",
+        )
+    raise RuntimeError(f"rep price effects did not converge in {max_steps} steps")
+
+
+def estimate_totals(sales: DataFrame, products: DataFrame, test_year: int) -> DataFrame:
+    """Estimate lost totals, and for comparison the known ones of ``test_year``.
+
+    A price is the product's level, moved by the yearly drift of all prices and by the rep's habit.
+    All three are learned from sales before ``test_year``, through medians and clipped residuals
+    so that keying errors carry no weight. An unseen product gets the mean level.
+    """
+    sold = of_known_products(sales.where("quantity > 0"), products).selectExpr(
+        "*", f"least(greatest(coalesce(year(sale_date) - {test_year}, -1), -10), 10) AS time"
+    )
+    known = sold.where("total > 0").where(F.col("sale_date") < datetime.date(test_year, 1, 1))
+
+    # Rounded, a log price takes so few values that the median's counters stay small.
+    typical = F.expr(f"median(round({_LOG_PRICE}, 3)) AS price")
+    yearly = known.groupBy("pdt_id", "time").agg(typical, F.expr("count(*) AS n"))
+    levels = materialize(
+        yearly.groupBy("pdt_id").agg(
+            F.expr("sum(n * price) / sum(n) AS level"),
+            F.expr("sum(n * time) / sum(n) AS level_time"),
+            F.expr("sum(n * time * price) - sum(n * time) / sum(n) * sum(n * price) AS moved"),
+            F.expr("sum(n * time * time) - sum(n * time) / sum(n) * sum(n * time) AS spread"),
+        )
+    )
+    [(drift, usual)] = levels.selectExpr(
+        "least(greatest(zeroifnull(sum(moved) / (sum(spread) + 1)), -1), 1)",
+        "zeroifnull(avg(level))",
+    ).collect()
+    list_price = f"coalesce(level + {drift}D * (time - level_time), {usual}D)"
+
+    residual = f"least(greatest({_LOG_PRICE} - {list_price}, -0.25), 0.25)"
+    habit = F.expr(f"sum({residual}) / (count(*) + 1) AS habit")
+    habits = materialize(known.join(levels, "pdt_id").groupBy("rep_id").agg(habit))
+
+    held_out = in_year("sale_date", test_year) & F.expr("total > 0")
+    return (
+        sold.where(F.isnull("total") | held_out)
+        .join(levels, "pdt_id", "left")
+        .join(habits, "rep_id", "left")
+        .selectExpr(
+            "txn_id",
+            "if(total IS NULL, 'missing', 'test') AS role",
+            "total",
+            f"quantity * exp({list_price} + zeroifnull(habit)) AS estimated_total",
+        )
+    )
