@@ -30,6 +30,11 @@ def _in_fixed_order(customers: DataFrame) -> DataFrame:
     return checkpoint(customers.repartition(tasks, "cus_id").sortWithinPartitions("cus_id"))
 
 
+def _k_means(clusters: int, label: str, **tuning: object) -> KMeans:
+    """The default block solver fails where there are fewer distinct points than clusters."""
+    return KMeans(k=clusters, predictionCol=label, seed=_SEED, solver="row", **tuning)
+
+
 def segment_customers(sales: DataFrame, customers: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster customers by k-means on standardized log frequency, deal size and recency."""
     paid = sales.where("sale_date IS NOT NULL AND total > 0").groupBy("cus_id")
@@ -49,7 +54,7 @@ def segment_customers(sales: DataFrame, customers: DataFrame, segments: int = 5)
     [moments] = habits.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in axes)).collect()
     scaled = (f"({x} - {mean}D) / {spread or 1}D" for x, (mean, spread) in zip(axes, moments))
     points = habits.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01, predictionCol="segment")
+    model = _k_means(segments, "segment", maxIter=50, tol=0.01)
     return model.fit(points).transform(points).drop("features")
 
 
@@ -110,7 +115,7 @@ def _taste_groups(bought: DataFrame, groups: int) -> DataFrame:
         HashingTF(numFeatures=_TASTE_SLOTS, inputCol="bag", outputCol="counts"),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=groups, seed=_SEED, initMode="random", maxIter=10, predictionCol="taste"),
+        _k_means(groups, "taste", initMode="random", maxIter=10),
     ]
     return Pipeline(stages=stages).fit(bags).transform(bags).select("cus_id", "taste")
 

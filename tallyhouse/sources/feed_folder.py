@@ -144,7 +144,7 @@ class FeedFolder:
             unfinished = f"{folder}/_{uuid4().hex}"
             for batch in batches:
                 for name, body in zip(*batch.columns):
-                    with system.open_output_stream(unfinished) as stream:
+                    with system.open_output_stream(unfinished, compression=None) as stream:
                         stream.write(body.as_buffer())
                     escaped = quote(name.as_py(), safe="")
                     visible = re.sub("^[._]|_$", lambda found: f"%{ord(found[0]):X}", escaped)

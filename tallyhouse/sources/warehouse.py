@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,9 +97,9 @@ class Draft(Edition):
             touched |= partition.isNull()
         stored = self.read(table, lineage=True).where(touched)
         written = self._write(table, combine(stored.unionByName(changes)))
-        folders = self._folders.get(table.name, []) + written
-        newest = {folder.rpartition("/")[2]: folder for folder in folders}
-        self._folders[table.name] = list(newest.values())
+        rewritten = {basename(folder) for folder in written}
+        kept = [f for f in self._folders.get(table.name, []) if basename(f) not in rewritten]
+        self._folders[table.name] = kept + written
 
     def highest_key(self, table: Table) -> int:
         """Return the table's highest key, or 0. Each folder is scanned for it only once."""
