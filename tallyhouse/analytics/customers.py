@@ -54,7 +54,8 @@ def concentration(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ranked = running_totals(
         of_known_customers(totals, customers).where("total_amount > 0"),
         [F.desc("total_amount"), "cus_id"],
-        {"place": F.lit(1), "cumulative_amount": F.col("total_amount")},
+        place="1",
+        cumulative_amount="total_amount",
     )
     revenue = ranked.select(F.sum("total_amount")).scalar()
     return ranked.withColumn("cumulative_share", F.col("cumulative_amount") / revenue)

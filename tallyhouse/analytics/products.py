@@ -14,7 +14,7 @@ from tallyhouse.functions.periods import QUARTERS
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_products, with_product
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_with_totals
 
 # A basket is held as one list per run of this many product ids, which bounds every list.
 _SHELF_WIDTH = 256
@@ -177,18 +177,19 @@ def bought_together(sales: DataFrame, products: DataFrame, customers: DataFrame)
     """
     items = of_known_customers(of_known_products(sales.where(PURCHASE), products), customers)
     basket = ["cus_id", "month"]
-    shelves = materialize(
+    shelves, span = materialize_with_totals(
         items.selectExpr("*", "trunc(sale_date, 'MM') month", f"pdt_id div {_SHELF_WIDTH} shelf")
         .groupBy(*basket, "shelf")
-        .agg(F.collect_set("pdt_id").alias("held"))
+        .agg(F.collect_set("pdt_id").alias("held")),
+        first="zeroifnull(min(shelf))",
+        last="zeroifnull(max(shelf))",
     )
-    left = shelves.selectExpr(*basket, "shelf AS shelf_a", "held AS held_a")
-    right = shelves.selectExpr(*basket, "shelf AS shelf_b", "held AS held_b")
-    across = left.join(right, basket).where("shelf_a < shelf_b").select("held_a", "held_b")
+    lower = shelves.where(f"shelf < {span.last}").toDF(*basket, "shelf_a", "held_a")
+    upper = shelves.where(f"shelf > {span.first}").toDF(*basket, "shelf_b", "held_b")
+    across = lower.join(upper, basket).where("shelf_a < shelf_b").select("held_a", "held_b")
     pairs = (
         shelves.selectExpr("held AS held_a", "held AS held_b")
-        .unionByName(across)
-        .hint("rebalance")
+        .unionByName(across.hint("rebalance"))
         .selectExpr("explode(held_a) AS pdt_a", "held_b")
         .selectExpr("pdt_a", "explode(held_b) AS pdt_b")
         .where("pdt_a < pdt_b")

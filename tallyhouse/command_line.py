@@ -13,7 +13,7 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.plans import batch_load, exchange, fact_tables, full_load, report
 from tallyhouse.session import start_session
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.feed_folder import FeedFolder
+from tallyhouse.sources.feed_folder import FeedFolder, tuned_for_small_files
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.warehouse import Edition, Warehouse
 from tallyhouse.streaming.ingest import ingest_xml
@@ -90,7 +90,8 @@ def extract(spark: SparkSession, connection_file: str, warehouse: str) -> None:
 def watch(spark: SparkSession, feed: str, warehouse: str, interval: str | None = None) -> None:
     """Stage new transaction files: those now there, or for ever at an interval like '1 minute'."""
     sink = WarehouseSink(Warehouse(spark, warehouse), interval)
-    ingest_xml(FeedFolder(spark, feed), sink).awaitTermination()
+    with tuned_for_small_files(spark):
+        ingest_xml(FeedFolder(spark, feed), sink).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:

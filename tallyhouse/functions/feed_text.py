@@ -1,6 +1,7 @@
 """How the text of a feed is read. An unreadable value becomes null and never fails a job.
 
-Each function takes the name of a string column, or any SQL expression that gives a string.
+Each function takes the name of a string column, or any SQL expression that gives a string. The
+expressions are kept short, as the JVM stops compiling a generated method at 8,000 bytes.
 """
 
 from __future__ import annotations
@@ -10,10 +11,8 @@ from pyspark.sql import functions as F
 
 _SPACE = r"[ \t\r\n]*+"
 _SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
-# Groups: sign, digits before the point, digits after the point, exponent.
-_NUMBER = rf"\A{_SPACE}([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?{_SPACE}\z"
-# Groups: month, day, year.
-_US_DATE = rf"\A{_SPACE}([0-9][0-9]?)/([0-9][0-9]?)/(?!0000)([0-9]{{4}}){_SPACE}\z"
+_NUMBER = rf"\A{_SPACE}[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+(?:[eE][+-]?[0-9]++)?{_SPACE}\z"
+_US_DATE = rf"\A{_SPACE}[0-9][0-9]?/[0-9][0-9]?/(?!0000)[0-9]{{4}}{_SPACE}\z"
 
 
 def plain_text(text: str) -> Column:
@@ -29,16 +28,16 @@ def number(text: str) -> Column:
 def whole_number(text: str) -> Column:
     """Read a number and truncate it toward zero; null beyond 64 bits.
 
-    A double would corrupt long ids and a decimal would round, so anything but a plain integer
-    is truncated as text: its digits are cut or padded to where the exponent puts the point.
+    A double would corrupt long ids, so it only sorts out extreme exponents and the value itself
+    is read as a decimal. That could round nineteen nines up to the next whole number; the digit
+    after such a run is beyond 64-bit precision and is zeroed first.
     """
-    sign, fraction, exponent = (f"regexp_extract({text}, r'{_NUMBER}', {n})" for n in (1, 3, 4))
-    digits = f"trim(LEADING '0' FROM regexp_replace({text}, r'{_NUMBER}', '$2$3'))"
-    point = f"length({digits}) - length({fraction}) + coalesce(double(nullif({exponent}, '')), 0)"
-    truncated = f"{sign} || '0' || rpad({digits}, int(least(greatest({point}, 0), 20)), '0')"
+    unrounded = rf"regexp_replace({text}, r'((?:9\.?){{19}})[0-9]', r'$1\0')"
     return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_SHORT_INTEGER}' THEN CAST({text} AS BIGINT)
-                 WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({truncated} AS BIGINT) END"""
+        f"""CASE WHEN {text} RLIKE r'{_SHORT_INTEGER}' THEN bigint({text})
+                 WHEN {text} NOT RLIKE r'{_NUMBER}' OR abs(double({text})) >= 1e19 THEN NULL
+                 WHEN abs(double({text})) < 0.5 THEN 0
+                 ELSE try_cast(try_cast({unrounded} AS DECIMAL(38, 19)) AS BIGINT) END"""
     )
 
 
@@ -49,7 +48,9 @@ def rep_number(text: str) -> Column:
 
 def us_date(text: str) -> Column:
     """Read month/day/four-digit year, with or without zero padding."""
+    year = f"left(substring_index({text}, '/', -1), 4)"
+    month_day = rf"replace(trim(LEADING ' \t\r\n' FROM substring_index({text}, '/', 2)), '/', '-')"
     return F.expr(
         f"""CASE WHEN {text} RLIKE r'{_US_DATE}'
-            THEN try_cast(regexp_replace({text}, r'{_US_DATE}', '$3-$1-$2') AS DATE) END"""
+                 THEN try_cast({year} || '-' || {month_day} AS DATE) END"""
     )

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
@@ -54,27 +54,26 @@ def segment_customers(sales: DataFrame, customers: DataFrame, segments: int = 5)
     [moments] = habits.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in axes)).collect()
     scaled = (f"({x} - {mean}D) / {spread or 1}D" for x, (mean, spread) in zip(axes, moments))
     points = habits.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = _k_means(segments, "segment", maxIter=50, tol=0.01)
+    model = _k_means(segments, "segment", maxIter=30, tol=0.02)
     return model.fit(points).transform(points).drop("features")
 
 
-def _lapse_snapshot(days: DataFrame, moment: str, months: int) -> DataFrame:
-    """What was known of each customer at ``moment``, and whether it then bought nothing."""
-    aged = days.selectExpr("*", f"datediff({moment}, sale_date) AS age")
-    known = aged.groupBy("cus_id").agg(
-        F.expr("count_if(age > 0) AS orders"),
-        F.expr("count_if(age BETWEEN 1 AND 182) AS half_year_orders"),
-        F.expr("count_if(age BETWEEN 1 AND 365) AS year_orders"),
-        F.expr("min(age) FILTER (WHERE age > 0) AS silence"),
-        F.expr("max(age) AS tenure"),
-        F.expr(f"NOT any(age <= 0 AND sale_date < add_months({moment}, {months})) AS lapsed"),
-    )
-    missed_orders = "silence * orders / (tenure - silence + 90)"
-    signals = ["orders", "half_year_orders", "year_orders", "silence", "tenure", missed_orders]
-    features = F.expr(f"array({', '.join(f'log1p({signal})' for signal in signals)})")
-    return known.where("orders > 0").select(
-        "cus_id", "lapsed", F.expr("double(lapsed) label"), array_to_vector(features).alias("features")
-    )
+def _lapse_snapshot(moment: str, until: str) -> Column:
+    """Aggregate what was known of a customer at ``moment``, and whether it then bought nothing."""
+    orders = f"count_if(sale_date < {moment})"
+    recent = (f"{orders} - count_if(sale_date < add_months({moment}, -{n}))" for n in (6, 12))
+    silence = f"datediff({moment}, max(sale_date) FILTER (WHERE sale_date < {moment}))"
+    tenure = f"datediff({moment}, min(sale_date))"
+    missed_orders = f"{silence} * {orders} / ({tenure} - {silence} + 90)"
+    signals = (f"log1p({signal})" for signal in (orders, *recent, silence, tenure, missed_orders))
+    lapsed = f"NOT any(sale_date >= {moment} AND sale_date < {until})"
+    snapshot = f"struct({lapsed} AS lapsed, array({', '.join(signals)}) AS signals)"
+    return F.expr(f"CASE WHEN {orders} > 0 THEN {snapshot} END")
+
+
+def _lapse_cases(snapshots: DataFrame, moment: str) -> DataFrame:
+    cases = snapshots.where(f"{moment} IS NOT NULL").select("cus_id", f"{moment}.*")
+    return cases.withColumns({"label": F.expr("int(lapsed)"), "features": array_to_vector("signals")})
 
 
 def lapse_risks(
@@ -85,17 +84,22 @@ def lapse_risks(
     A logistic regression learns from the same question asked ``months`` earlier, whose answer was
     complete by the cut-off. ``lapsed`` is what then happened, for judging the scores.
     """
-    days = sales.where(PURCHASE).select("cus_id", "sale_date").distinct()
-    days = materialize(of_known_customers(days, customers))
     now = f"DATE '{cut_off.isoformat()}'"
-    past = checkpoint(_lapse_snapshot(days, f"add_months({now}, -{months})", months))
-    present = _lapse_snapshot(days, now, months)
+    buyers = sales.where(PURCHASE).groupBy("cus_id")
+    snapshots = buyers.agg(
+        _lapse_snapshot(f"add_months({now}, -{months})", until=now).alias("past"),
+        _lapse_snapshot(now, until=f"add_months({now}, {months})").alias("present"),
+    )
+    snapshots = _in_fixed_order(of_known_customers(snapshots, customers))
+    past, present = _lapse_cases(snapshots, "past"), _lapse_cases(snapshots, "present")
 
     [(examples, lapses)] = past.selectExpr("count(*)", "count_if(lapsed)").collect()
     if lapses in (0, examples):
         return present.select("cus_id", "lapsed", F.lit((lapses + 1) / (examples + 2)).alias("risk"))
-    scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(past).transform(present)
-    return scored.select("cus_id", "lapsed", vector_to_array("probability")[1].alias("risk"))
+    model = LogisticRegression(regParam=1e-3, maxIter=15).fit(past)
+    terms = (f"{weight}D * signals[{n}]" for n, weight in enumerate(model.coefficients.toArray()))
+    log_odds = " + ".join([f"{model.intercept}D", *terms])
+    return present.selectExpr("cus_id", "lapsed", f"1 / (1 + exp(-({log_odds}))) AS risk")
 
 
 def _taste_groups(bought: DataFrame, groups: int) -> DataFrame:

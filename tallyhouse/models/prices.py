@@ -8,38 +8,36 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import in_year, sale_year
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.star import PURCHASE, of_known_products, of_known_reps
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_with_totals
 
 _LOG_PRICE = "ln(total / quantity)"
 _CELL = ["pdt_id", "year"]
 
 
-def _beyond_cell_means(links: DataFrame) -> DataFrame:
+def _beyond_cell_means(links: DataFrame, cells: int) -> DataFrame:
     """Per rep, by how much its sales' ``value`` exceeds the means of their products and years."""
     means = links.groupBy(*_CELL).agg(F.expr("sum(sales * value) / sum(sales) AS mean"))
     return (
-        attach(links, means, _CELL)
+        attach(links, broadcast_if_few(means, cells), _CELL)
         .groupBy("rep_id")
         .agg(F.expr("sum(sales) AS sales"), F.expr("sum(sales * (value - mean)) AS excess"))
     )
 
 
-def _probe(links: DataFrame, state: DataFrame) -> tuple[DataFrame, Row]:
+def _probe(links: DataFrame, cells: int, state: DataFrame) -> tuple[DataFrame, Row]:
     """Apply the normal equations to the scaled residual, and total what a step needs."""
     scaled = state.selectExpr("*", "residual / (sales + 1) AS value")
-    responses = _beyond_cell_means(links.join(scaled.select("rep_id", "value"), "rep_id"))
-    probed = materialize(
-        scaled.join(responses.drop("sales"), "rep_id").selectExpr("*", "excess + value AS response")
+    trial = links.drop("value").join(scaled.select("rep_id", "value"), "rep_id")
+    responses = _beyond_cell_means(trial, cells).drop("sales")
+    return materialize_with_totals(
+        responses.join(scaled, "rep_id").selectExpr("*", "excess + value AS response"),
+        energy="sum(residual * value)",
+        curvature="sum(response * value) - sum(value) * avg(value)",
+        centre="avg(value)",
+        worst="zeroifnull(max(abs(residual)))",
     )
-    [totals] = probed.selectExpr(
-        "sum(residual * value) AS energy",
-        "sum(response * value) - sum(value) * avg(value) AS curvature",
-        "avg(value) AS centre",
-        "zeroifnull(max(abs(residual))) AS worst",
-    ).collect()
-    return probed, totals
 
 
 def rep_price_effects(
@@ -61,14 +59,15 @@ def rep_price_effects(
     priced = sales.where(f"{PURCHASE} AND total > 0").groupBy("rep_id", "pdt_id", sale_year())
     links = priced.agg(F.expr("count(*) AS sales"), F.expr(f"avg({_LOG_PRICE}) AS value"))
     links = materialize(of_known_reps(of_known_products(links, products), reps))
+    cells = links.select(*_CELL).distinct().count()
     state = materialize(
-        _beyond_cell_means(links).selectExpr(
+        _beyond_cell_means(links, cells).selectExpr(
             "rep_id", "sales", "0D AS effect", "excess AS residual", "0D AS heading", "0D AS pull"
         )
     )
     energy = stride = None
     for _ in range(max_steps):
-        state, totals = _probe(links.drop("value"), state)
+        state, totals = _probe(links, cells, state)
         if totals.worst <= tolerance:
             return state.selectExpr("rep_id", "sales", "exp(effect) AS price_index")
         momentum = totals.energy / energy if energy else 0.0
@@ -102,18 +101,16 @@ def estimate_totals(sales: DataFrame, products: DataFrame, test_year: int) -> Da
     # Rounded, a log price takes so few values that the median's counters stay small.
     typical = F.expr(f"median(round({_LOG_PRICE}, 3)) AS price")
     yearly = known.groupBy("pdt_id", "time").agg(typical, F.expr("count(*) AS n"))
-    levels = materialize(
+    levels, (drift, usual) = materialize_with_totals(
         yearly.groupBy("pdt_id").agg(
             F.expr("sum(n * price) / sum(n) AS level"),
             F.expr("sum(n * time) / sum(n) AS level_time"),
             F.expr("sum(n * time * price) - sum(n * time) / sum(n) * sum(n * price) AS moved"),
             F.expr("sum(n * time * time) - sum(n * time) / sum(n) * sum(n * time) AS spread"),
-        )
+        ),
+        drift="least(greatest(zeroifnull(sum(moved) / (sum(spread) + 1)), -1), 1)",
+        usual="zeroifnull(avg(level))",
     )
-    [(drift, usual)] = levels.selectExpr(
-        "least(greatest(zeroifnull(sum(moved) / (sum(spread) + 1)), -1), 1)",
-        "zeroifnull(avg(level))",
-    ).collect()
     list_price = f"coalesce(level + {drift}D * (time - level_time), {usual}D)"
 
     residual = f"least(greatest({_LOG_PRICE} - {list_price}, -0.25), 0.25)"

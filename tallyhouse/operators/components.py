@@ -7,6 +7,8 @@ takes logarithmically many. Neighbours are only ever aggregated, never listed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +17,20 @@ from tallyhouse.sources.scratch import materialize
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    """Store the distinct edges, without loops."""
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(undirected.distinct())
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    lowest = F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label")
-    return materialize(choices.groupBy("node").agg(lowest))
+    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label"))
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    labels = moves.selectExpr(f"node AS {column}", "label AS _label")
-    relabelled = rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.drop("_label")
+    labelled = attach(rows, moves.toDF(column, "_label"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,8 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simplified(_moved(_moved(edges, "a", moves), "b", moves))
         passes.append(moves)
 
-    labels = passes.pop()
-    for moves in reversed(passes):
-        labels = materialize(_moved(moves, "label", labels))
+    labels = materialize(reduce(lambda so_far, later: _moved(so_far, "label", later), passes))
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return attach(labels, lowest, ["label"]).select("node", "component")

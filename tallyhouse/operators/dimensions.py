@@ -10,15 +10,16 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.tables import PLACE
 
 
-def _first_appearances(txns: DataFrame, name: str, *attributes: str) -> DataFrame:
-    named = txns.where(f"{name} IS NOT NULL").groupBy(name, *attributes)
-    firsts = named.agg(F.expr("min(struct(file_name, pos)) AS first"))
-    return firsts.select(name, *attributes, "first.*")
+def _first_appearances(txns: DataFrame, dimension: DataFrame, name: str, *others: str) -> DataFrame:
+    """Find where each name that the dimension lacks first appears with each value of ``others``."""
+    unseen = txns.where(f"{name} IS NOT NULL").join(dimension, name, "anti")
+    firsts = unseen.groupBy(name, *others).agg(F.expr("min(struct(file_name, pos)) AS first"))
+    return firsts.select(name, *others, "first.*")
 
 
 def new_products(txns: DataFrame, products: DataFrame, after: int) -> DataFrame:
     """Give the names that ``products`` lacks keys above ``after``, by first appearance."""
-    unseen = _first_appearances(txns, "product").join(products, "product", "anti")
+    unseen = _first_appearances(txns, products, "product")
     return number_rows(unseen, list(PLACE), "pdt_id", after).select("pdt_id", "product")
 
 
@@ -28,9 +29,9 @@ def new_customers(txns: DataFrame, customers: DataFrame, after: int) -> DataFram
     A name gets one row for each country it has in the first file that mentions it. Later files
     add none, just as if the files were loaded one by one.
     """
-    unseen = _first_appearances(txns, "customer", "country").join(customers, "customer", "anti")
-    first_files = unseen.groupBy("customer").agg(F.min("file_name").alias("file_name"))
-    founding = attach(unseen, first_files, ["customer", "file_name"])
+    pairs = _first_appearances(txns, customers, "customer", "country")
+    first_file = "min(file_name) OVER (PARTITION BY customer) AS first_file"
+    founding = pairs.selectExpr("*", first_file).where("file_name = first_file")
     keyed = number_rows(founding, list(PLACE), "cus_id", after)
     return keyed.select("cus_id", "customer", "country")
 

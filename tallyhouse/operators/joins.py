@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Some tens of MB, for rows of a few numbers.
+_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(summary: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a narrow summary if its counted ``rows`` allow it; otherwise it is shuffled."""
+    return F.broadcast(summary) if rows <= _BROADCAST_ROWS else summary
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

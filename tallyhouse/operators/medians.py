@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_with_totals
 
 _CELLS_PER_DOUBLING = 256
 _CELLS_PER_BRACKET = 4096
@@ -39,15 +39,14 @@ def lower_medians(
     Each pass is a map-side aggregation; two are enough unless a group is huge.
     """
     values = rows.selectExpr(*keys, f"{value} AS _value")
-
-    def inside(brackets: DataFrame) -> DataFrame:
-        return attach(values, brackets, keys).where("_value BETWEEN _low AND _high")
-
-    magnitude = F.expr(f"floor(log2(_value) * {_CELLS_PER_DOUBLING})")
-    fraction = F.expr(f"floor(try_divide(_value - _low, _high - _low) * {_CELLS_PER_BRACKET})")
-    everything = values.selectExpr("*", "bigint(NULL) AS _wanted")
-    brackets = materialize(_narrow(everything, keys, magnitude))
-    while not brackets.where(f"_size > {sortable} AND _low < _high").isEmpty():
-        brackets = materialize(_narrow(inside(brackets), keys, fraction))
-    exact = _narrow(inside(brackets), keys, F.col("_value"))
+    cell = F.expr(f"floor(log2(_value) * {_CELLS_PER_DOUBLING})")
+    candidates = values.selectExpr("*", "bigint(NULL) AS _wanted")
+    crowded = True
+    while crowded:
+        brackets, (crowded,) = materialize_with_totals(
+            _narrow(candidates, keys, cell), crowded=f"any(_size > {sortable} AND _low < _high)"
+        )
+        candidates = attach(values, brackets, keys).where("_value BETWEEN _low AND _high")
+        cell = F.expr(f"floor(try_divide(_value - _low, _high - _low) * {_CELLS_PER_BRACKET})")
+    exact = _narrow(candidates, keys, F.col("_value"))
     return materialize(exact.selectExpr(*keys, f"_low AS {name}"))

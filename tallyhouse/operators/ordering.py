@@ -6,66 +6,75 @@ are chained by their totals. Only those totals, one per shuffle partition, are e
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+_BLOCK_POSITIONS = 10_000
 
 
-def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort, and note each row's range and position. Stored, since range bounds are sampled."""
-    return materialize(
+def _cut_into_ranges(
+    rows: DataFrame, order: Sequence[Column | str], amounts: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """Sort rows and add ``_range`` and ``_position``. They are stored, since bounds are sampled.
+
+    Also returns, for each amount, SQL for its sum over all ranges before a row's own.
+    """
+    ranged = checkpoint(
         rows.orderBy(*order).selectExpr(
             "*",
             "spark_partition_id() AS _range",
             f"monotonically_increasing_id() & {_POSITION_MASK} AS _position",
         )
     )
-
-
-def _carried_over(ranged: DataFrame, amounts: Sequence[Column]) -> list[Column]:
-    """For each amount, its sum over all ranges before a row's own."""
-    sums = ranged.groupBy("_range").agg(*(F.sum(amount) for amount in amounts)).collect()
-    by_range = {row[0]: row[1:] for row in sums}
-    nothing = (0,) * len(amounts)
-    earlier = [by_range.get(index, nothing) for index in range(max(by_range, default=0))]
-    offsets = (
-        accumulate((row[column] or 0 for row in earlier), initial=0)
-        for column in range(len(amounts))
-    )
-    return [F.expr(f"array({', '.join(f'{n}L' for n in each)})[_range]") for each in offsets]
+    totals = (F.expr(f"zeroifnull(sum({amount}))") for amount in amounts)
+    sums = {index: row for index, *row in ranged.groupBy("_range").agg(*totals).collect()}
+    in_order = [sums.get(index, [0] * len(amounts)) for index in range(max(sums, default=0) + 1)]
+    offsets = (accumulate(column, initial=0) for column in zip(*in_order))
+    return ranged, [f"array({', '.join(f'{n}L' for n in each)})[_range]" for each in offsets]
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
-    """Add a column ``name`` that counts from ``after + 1`` without gaps. ``order`` must not tie."""
-    ranged = _cut_into_ranges(rows, order)
-    [earlier_rows] = _carried_over(ranged, [F.lit(1)])
-    return ranged.withColumn(name, earlier_rows + F.expr(f"_position + {after + 1}")).drop(
-        "_range", "_position"
+    """Add a column that counts from ``after + 1`` without gaps. ``order`` must not tie."""
+    ranged, [earlier] = _cut_into_ranges(rows, order, ["1"])
+    number = F.expr(f"{earlier} + _position + {after + 1}")
+    return ranged.withColumn(name, number).drop("_range", "_position")
+
+
+def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: str) -> DataFrame:
+    """Add running sums of whole-number SQL expressions, by name. ``order`` must not tie."""
+    ranged, carried = _cut_into_ranges(rows, order, list(amounts.values()))
+    so_far = "OVER (PARTITION BY _range ORDER BY _position)"
+    totals = (
+        f"{earlier} + sum(zeroifnull({amount})) {so_far} AS {name}"
+        for (name, amount), earlier in zip(amounts.items(), carried)
     )
+    return ranged.selectExpr("*", *totals).drop("_range", "_position")
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add the running sum of each whole-number amount under its name. ``order`` must not tie."""
-    ranged = _cut_into_ranges(rows, order)
-    so_far = Window.partitionBy("_range").orderBy("_position")
-    carried = _carried_over(ranged, list(amounts.values()))
-    totals = {
-        name: earlier + F.sum(F.zeroifnull(amount)).over(so_far)
-        for (name, amount), earlier in zip(amounts.items(), carried)
-    }
-    return ranged.withColumns(totals).drop("_range", "_position")
+def number_in_load_order(records: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Like ``number_rows`` by ``file_name`` and ``pos``, without sampling or storing the records.
+
+    A file is cut into blocks of positions, which are bounded however large it is. Only the
+    blocks' sizes are totalled in order, and the records are numbered within their blocks.
+    """
+    block = ["file_name", "_block"]
+    blocked = records.selectExpr("*", f"pos div {_BLOCK_POSITIONS} AS _block")
+    ends = running_totals(blocked.groupBy(*block).count(), block, end="count")
+    starts = ends.selectExpr(*block, f"end - count + {after} AS _start")
+    number = F.expr("_start + row_number() OVER (PARTITION BY file_name, _block ORDER BY pos)")
+    # As a merge join, it shares its one shuffle with the window.
+    located = blocked.join(starts.hint("merge"), block)
+    return located.withColumn(name, number).drop("_block", "_start")
 
 
 def rank_within(

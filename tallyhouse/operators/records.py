@@ -57,6 +57,11 @@ def type_reps(raw: DataFrame) -> DataFrame:
     )
 
 
+def content_digest() -> Column:
+    """The hexadecimal SHA-256 of a raw transaction's nine fields, with null apart from empty."""
+    return F.expr(f"sha2(to_json(array({', '.join(TXN_FIELDS)})), 256)")
+
+
 def screen_files(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Split parser output into raw records and quarantine rows for the malformed files."""
     malformed = parsed.where("problem IS NOT NULL").selectExpr(

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import new_customers, new_products, with_keys
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ordering import number_in_load_order
 from tallyhouse.operators.records import screen_files, screen_txns, type_txns
 from tallyhouse.plans.ledger import claim_new_files, ledger_of
 from tallyhouse.quality.keys import dangling_keys, require_none
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import TXN_FEED, FeedFolder
 from tallyhouse.sources.warehouse import Draft, Edition, Warehouse
-from tallyhouse.tables import CUSTOMERS, PLACE, PRODUCTS, QUARANTINE, REPS, SALES
+from tallyhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, REPS, SALES
 
 
 def extend_products(draft: Draft, txns: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def append_sales(draft: Draft, accepted: DataFrame) -> None:
     txns = type_txns(accepted)
     numbered, _, _ = concurrently(
         draft.spark,
-        lambda: number_rows(accepted, list(PLACE), "txn_id", draft.highest_key(SALES)),
+        lambda: number_in_load_order(accepted, "txn_id", draft.highest_key(SALES)),
         lambda: extend_products(draft, txns),
         lambda: extend_customers(draft, txns),
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.records import (
@@ -120,20 +121,23 @@ def stage_feed(folder: FeedFolder, feed: Feed, warehouse: Warehouse) -> DataFram
 
 def load_preview(folder: FeedFolder) -> DataFrame:
     """List every file with what a full load would do with it, without opening any."""
-
-    def listing(feed: Feed, is_read: str) -> DataFrame:
-        matching = number_rows(folder.files(feed).select("file_name"), ["file_name"], "place")
-        everything = folder.files(feed, pattern="*").join(matching, "file_name", "left")
-        return everything.selectExpr(
-            f"'{feed.name}' AS feed",
-            "file_name",
-            f"""CASE WHEN place IS NULL THEN 'ignored' WHEN {is_read} THEN 'read'
-                     ELSE 'skipped' END AS status""",
-            f"CASE WHEN {is_read} THEN place END AS load_order",
-            "size_bytes",
+    reps, txns = (
+        folder.listing(feed).withColumns(
+            {"feed": F.lit(feed.name), "matches": feed.matches("file_name")}
         )
-
-    reps, txns = concurrently(
-        folder.spark, lambda: listing(REP_FEED, "place = 1"), lambda: listing(TXN_FEED, "true")
+        for feed in (REP_FEED, TXN_FEED)
+    )
+    # The matching transaction files sort first, so that their numbers are their load order.
+    order = [F.desc("matches"), F.desc("feed"), "file_name"]
+    files = number_rows(reps.unionByName(txns), order, "n")
+    first_rep_file = files.where(f"feed = '{REP_FEED.name}'").select(F.min("n")).scalar()
+    load_order = F.when(F.col("feed") == TXN_FEED.name, F.col("n")).when(
+        F.col("n") == first_rep_file, 1
+    )
+    return files.withColumn("load_order", F.when(F.col("matches"), load_order)).selectExpr(
+        "feed",
+        "file_name",
+        "if(matches, if(load_order IS NULL, 'skipped', 'read'), 'ignored') AS status",
+        "load_order",
+        "size_bytes",
     )
-    return reps.unionByName(txns)

@@ -9,7 +9,7 @@ from tallyhouse.functions.feed_text import us_date, whole_number
 from tallyhouse.functions.periods import quarter_index, sale_period
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.records import TXN_FIELDS
+from tallyhouse.operators.records import TXN_FIELDS, content_digest
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import PLACE
 
@@ -38,42 +38,46 @@ def field_profile(raw: DataFrame) -> DataFrame:
     return profiles.select("file_name", F.inline("fields"))
 
 
-def _later_twins(files: DataFrame, fingerprint: list[str]) -> DataFrame:
-    """Pair each file with the earliest one that has the same fingerprint, unless it is that one."""
-    originals = files.groupBy(*fingerprint).agg(
-        F.expr("min(struct(arrived_at, file_name)).file_name AS original_file")
+def _possible_copies(raw: DataFrame) -> DataFrame:
+    """Find the files whose size and order-blind checksum some other file shares."""
+    checksum = F.expr(f"bit_xor(xxhash64({', '.join(TXN_FIELDS)})) AS checksum")
+    files = raw.groupBy("file_name").agg(F.expr("count(*) AS records"), checksum)
+    shared = files.groupBy("records", "checksum").count().where("count > 1")
+    return materialize(attach(files, shared, ["records", "checksum"]).select("file_name"))
+
+
+def _fingerprints(raw: DataFrame) -> DataFrame:
+    """Reduce each file to 128 bits of SHA-256 over its records and their ordinals."""
+    digests = materialize(raw.select(*PLACE, "arrived_at", content_digest().alias("digest")))
+    numbered = number_rows(digests, list(PLACE), "n")
+    starts = numbered.groupBy("file_name").agg(F.min("n").alias("start"))
+    placed = attach(numbered, starts, ["file_name"]).withColumn(
+        "digest", F.expr("sha2(digest || string(n - start), 256)")
+    )
+    words = [f"bit_xor(bigint(conv(substr(digest, {at}, 8), 16, 10)))" for at in (1, 9, 17, 25)]
+    return placed.groupBy("file_name").agg(
+        F.expr("count(*) AS records"),
+        F.expr("min(arrived_at) AS arrived_at"),
+        F.expr(f"concat_ws(' ', {', '.join(words)}) AS fingerprint"),
     )
-    return attach(files, originals, fingerprint).where("file_name != original_file")
 
 
 def redelivered_files(raw: DataFrame) -> DataFrame:
-    """Find files with the same raw records, in the same order, as an earlier file.
+    """Find files with the same raw records, in the same order, as one that arrived earlier.
 
-    A checksum that ignores order rules out nearly all files without shuffling a record. The rest
-    are compared by 128 bits of SHA-256 over each record and its ordinal. Both are combined by
-    XOR, which tasks can do in parts, so no file's records are ever gathered.
+    A cheap checksum rules out nearly all files without shuffling a record, and a strong
+    fingerprint decides among the rest. Both are combined by XOR, which tasks can do in parts,
+    so no file's records are ever gathered.
     """
-    fields = ", ".join(TXN_FIELDS)
-    size_and_arrival = F.expr("count(*) AS records"), F.expr("min(arrived_at) AS arrived_at")
-
-    checksum = F.expr(f"bit_xor(xxhash64({fields})) AS checksum")
-    files = raw.groupBy("file_name").agg(*size_and_arrival, checksum)
-    suspects = _later_twins(materialize(files), ["records", "checksum"]).selectExpr(
-        "explode(array(file_name, original_file)) AS file_name"
-    )
-
-    records = raw.join(materialize(suspects.distinct()), "file_name", "semi")
-    numbered = number_rows(records, list(PLACE), "n")
-    starts = numbered.groupBy("file_name").agg(F.min("n").alias("start"))
-    digested = attach(numbered, starts, ["file_name"]).withColumn(
-        "digest", F.expr(f"sha2(to_json(array(string(n - start), {fields})), 256)")
+    files = _fingerprints(raw.join(_possible_copies(raw), "file_name", "semi"))
+    originals = files.groupBy("records", "fingerprint").agg(
+        F.expr("min(struct(arrived_at, file_name)).file_name AS original_file")
     )
-    words = [f"bit_xor(bigint(conv(substr(digest, {at}, 8), 16, 10)))" for at in (1, 9, 17, 25)]
-    fingerprinted = digested.groupBy("file_name").agg(
-        *size_and_arrival, F.expr(f"array({', '.join(words)}) AS fingerprint")
+    return (
+        attach(files, originals, ["records", "fingerprint"])
+        .where("file_name != original_file")
+        .select("file_name", "original_file", "records")
     )
-    copies = _later_twins(fingerprinted, ["records", "fingerprint"])
-    return copies.select("file_name", "original_file", "records")
 
 
 def country_conflicts(raw: DataFrame, customers: DataFrame) -> DataFrame:

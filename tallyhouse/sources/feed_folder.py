@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
@@ -18,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import default_settings
+from tallyhouse.sources.large_xml import arrow_uri, can_seek_in, parse_large_files
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.xml_records import Layout, parse_files
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark's default treats every file as at least 4 MB, and so packs all the large ones into one task.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": 8192}
+_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -76,68 +76,100 @@ TXN_FEED = Feed(
 )
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a block that reads feed files.
+
+    By default Spark counts each file as 4 MB or more, and so packs all the large ones into one
+    task, and a file stream looks up each new file in a task of its own.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": 2048,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+    return default_settings(spark, settings)
+
+
+def _percent_decoded(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def _file_name(path: Column | str) -> Column:
-    return _percent_decoded(F.substring_index(path, "/", -1)).alias("file_name")
+_STORED_NAME = "substring_index(path, '/', -1)"
+_FILE_NAME = f"{_percent_decoded(_STORED_NAME)} AS file_name"
 
 
-def _listed_paths(scan: DataFrame) -> DataFrame:
-    """All paths in a scan's file index. Handed over inside the JVM, since there may be many."""
+def _listed(scan: DataFrame) -> DataFrame:
+    """All files in a scan's index, which unlike its rows include the empty ones."""
     spark = scan.sparkSession
+    # Handed over inside the JVM, since Python would fetch the paths one call at a time.
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
-    return listed.select(_percent_decoded(F.col("value")).alias("path"))
+    paths = listed.selectExpr(f"{_percent_decoded('value')} AS path")
+    return paths.selectExpr(_FILE_NAME, f"{_STORED_NAME} AS stored_name")
+
+
+def _unopened(scan: DataFrame) -> DataFrame:
+    tasks = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.selectExpr(_FILE_NAME, "path", "length").coalesce(tasks)
+
+
+def _except(files: DataFrame, skip: DataFrame | None) -> DataFrame:
+    return files if skip is None else files.join(skip, "file_name", "anti")
+
+
+def _empty_among(scan: DataFrame) -> DataFrame:
+    empty = _except(_listed(scan), _unopened(scan))
+    return empty.selectExpr("file_name", "X'' AS content").hint("rebalance")
 
 
 class FeedFolder:
-    """Lists, reads and watches the files under one folder."""
+    """Lists, reads and watches the files under one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A file of more than ``piece_bytes`` is parsed in pieces of that size, by several tasks.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, piece_bytes: int = 8 << 20):
         self.spark = spark
         self._root = SharedPath(spark, folder)
         self.folder = str(self._root)
+        self.piece_bytes = piece_bytes
 
-    def files(self, feed: Feed, pattern: str | None = None) -> DataFrame:
-        """Return ``file_name``, ``size_bytes`` and ``content`` of a feed's files.
-
-        A file is opened only if its content is asked for. ``pattern`` overrides the feed's own.
-        """
-        scan = self._scan(feed, pattern)
-        filled = scan.select(_file_name("path"), F.expr("length AS size_bytes"), "content")
-        return filled.unionByName(self._empty_among(scan))
-
-    def empty_files(self, feed: Feed) -> DataFrame:
-        """Return those of a feed's ``files`` that have no bytes."""
-        return self._empty_among(self._scan(feed))
+    def listing(self, feed: Feed) -> DataFrame:
+        """Return ``file_name`` and ``size_bytes`` of all that lies in a feed's place, unopened."""
+        scan = self._scan(feed, "*")
+        sized = _listed(scan).join(_unopened(scan), "file_name", "left")
+        return sized.selectExpr("file_name", "zeroifnull(length) AS size_bytes")
 
     def parse(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """Parse a feed's files once, except those named in ``skip``; see ``parse_files``."""
-        files = self.files(feed)
-        return self._parsed(files if skip is None else files.join(skip, "file_name", "anti"), feed)
+        scan = self._scan(feed)
+        with tuned_for_small_files(self.spark):
+            return self._parse(feed, scan, _except(self._ordinary(scan), skip), skip)
 
     def parse_first(self, feed: Feed) -> DataFrame:
-        """Parse only the feed's file with the bytewise first name."""
-        files = self.files(feed)
-        [(first,)] = files.agg(F.min("file_name")).collect()
-        return self._parsed(files.where(F.col("file_name") == first), feed)
+        """Parse only the feed's file with the bytewise first name. The others are not opened."""
+        scan = self._scan(feed)
+        if first := _listed(scan).orderBy("file_name").first():
+            scan = self._scan(feed, re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", first.stored_name))
+        return self._parse(feed, scan, self._ordinary(scan))
 
     def watch(self, feed: Feed, files_per_batch: int) -> DataFrame:
-        """Stream ``file_name`` and ``content`` of a feed's non-empty files as they appear."""
+        """Stream a feed's files as they appear, but for the empty and the large ones."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         reader = reader.options(pathGlobFilter=feed.pattern, maxFilesPerTrigger=files_per_batch)
         # By default the stream would ignore a file whose timestamp is a week behind the newest.
-        arriving = reader.option("maxFileAge", "36500d").load(self._location(feed))
-        return arriving.select(_file_name("path"), "content")
+        return self._ordinary(reader.option("maxFileAge", "36500d").load(self._location(feed)))
+
+    def parse_arrivals(self, feed: Feed, arrivals: DataFrame, seen: DataFrame) -> DataFrame:
+        """Parse a batch from ``watch``, and the empty and large files not named in ``seen``."""
+        return self._parse(feed, self._scan(feed), arrivals, seen)
 
     def restore(self, feed: Feed, archive: DataFrame) -> None:
         """Write archived files (``file_name``, ``body``) into the feed's subfolder, in parallel."""
         target = self._root / feed.name
         target.make_folder()
-        uri = re.sub("^s3[an]:", "s3:", quote(str(target), safe=":/@"))
+        uri = arrow_uri(str(target))
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, folder = FileSystem.from_uri(uri)
@@ -162,13 +194,23 @@ class FeedFolder:
         reader = self.spark.read.format("binaryFile").schema(_BINARY_FILES)
         return reader.load(self._location(feed), pathGlobFilter=pattern or feed.pattern)
 
-    def _parsed(self, files: DataFrame, feed: Feed) -> DataFrame:
-        with default_settings(self.spark, SMALL_FILE_SETTINGS):
-            return materialize(parse_files(files, feed.layout))
-
-    @staticmethod
-    def _empty_among(scan: DataFrame) -> DataFrame:
-        """A scan lists empty files but gives no rows for them, so they are the difference."""
-        listed = _listed_paths(scan).select(_file_name("path"))
-        empty = listed.join(scan.select(_file_name("path")), "file_name", "anti")
-        return empty.selectExpr("file_name", "0L AS size_bytes", "X'' AS content")
+    def _ordinary(self, scan: DataFrame) -> DataFrame:
+        return scan.where(f"length <= {self.piece_bytes}").selectExpr(_FILE_NAME, "content")
+
+    def _parse(
+        self, feed: Feed, scan: DataFrame, ordinary: DataFrame, skip: DataFrame | None = None
+    ) -> DataFrame:
+        """Parse ``ordinary`` files along with the scan's empty and large ones."""
+        whole = ordinary.unionByName(_except(_empty_among(scan), skip))
+        parsed = materialize(parse_files(whole, feed.layout))
+
+        oversized = scan.where(f"length > {self.piece_bytes}")
+        large = _except(_unopened(oversized), skip)
+        [(example, size)] = large.selectExpr("any_value(path)", "sum(length)").collect()
+        if example is None:
+            return parsed
+        if can_seek_in(example):
+            tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+            return parsed.unionByName(parse_large_files(large, feed.layout, self.piece_bytes, tasks))
+        uncut = _except(oversized.selectExpr(_FILE_NAME, "content"), skip)
+        return parsed.unionByName(materialize(parse_files(uncut, feed.layout)))

@@ -1,0 +1,125 @@
+"""Parsing one large XML file in many tasks.
+
+The file is cut where records start, and each piece is framed with the file's own opening and
+closing to make a document. If all these documents are well-formed then so is the file, and they
+hold its records. Otherwise the file is malformed or was cut in a bad place, such as inside a
+comment, and one task settles the matter by streaming through it.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.scratch import materialize, materialize_with_totals
+from tallyhouse.sources.xml_records import (
+    CHUNK_BYTES,
+    Layout,
+    document_rows,
+    map_documents,
+    problem_row,
+)
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def arrow_uri(path: str) -> str:
+    """Spell a Hadoop path the way Arrow's file systems expect it."""
+    return re.sub("^s3[an]:", "s3:", quote(path, safe=":/@"))
+
+
+def _open(path: str) -> pa.NativeFile:
+    system, location = FileSystem.from_uri(arrow_uri(path))
+    return system.open_input_file(location)
+
+
+def can_seek_in(path: str) -> bool:
+    """Tell whether Arrow reaches a file, which tasks need in order to read just their piece."""
+    try:
+        _open(path).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    return (file.read_at(min(CHUNK_BYTES, end - at), at) for at in range(start, end, CHUNK_BYTES))
+
+
+def _next_record(file: pa.NativeFile, tag: str, start: int, end: int) -> int:
+    """Find the first start tag of a record from ``start`` on; ``end`` if there is none before."""
+    pattern = re.compile(rb"<%b[\s/>]" % re.escape(tag.encode()))
+    for at in range(start, end, CHUNK_BYTES):
+        if found := pattern.search(file.read_at(CHUNK_BYTES + len(pattern.pattern), at)):
+            return min(at + found.start(), end)
+    return end
+
+
+def _piece_rows(layout: Layout, path: str, start: int, end: int) -> Iterator[tuple]:
+    """Parse the records that begin between two offsets."""
+    with _open(path) as file:
+        ending = file.read_at(CHUNK_BYTES, max(file.size() - CHUNK_BYTES, 0))
+        closing = re.search(rb"</[^<>]*>\s*\Z|\Z", ending)[0]
+        body_end = file.size() - len(closing)
+        opening = file.read_at(_next_record(file, layout.tag, 0, min(CHUNK_BYTES, body_end)), 0)
+
+        # The frame is sound if it is complete and a record placed in it comes out as the only one.
+        trial = document_rows(layout, lambda: [opening, f"<{layout.tag}/>".encode(), closing])
+        if len(opening) == CHUNK_BYTES or [pos for pos, *_ in trial] != [1]:
+            yield problem_row(layout, "the file cannot be cut")
+            return
+
+        end = min(end, body_end)
+        first = _next_record(file, layout.tag, start, end)
+        if first < end:
+            after = _next_record(file, layout.tag, end, body_end)
+            yield from document_rows(
+                layout, lambda: chain([opening], _chunks(file, first, after), [closing])
+            )
+
+
+def _whole_rows(layout: Layout, path: str) -> Iterator[tuple]:
+    with _open(path) as file:
+        yield from document_rows(layout, lambda: _chunks(file, 0, file.size()))
+
+
+def parse_large_files(files: DataFrame, layout: Layout, piece_bytes: int, tasks: int) -> DataFrame:
+    """Parse rows of ``file_name``, ``path`` and ``length`` into the output of ``parse_files``."""
+    pieces = (
+        files.selectExpr("*", f"explode(sequence(0, length - 1, {piece_bytes})) AS piece")
+        .selectExpr("file_name", "piece", "path", "piece AS start", f"piece + {piece_bytes} AS end")
+        .repartition(tasks)
+    )
+    keys = {"file_name": "string", "piece": "bigint"}
+    parsed = materialize(map_documents(pieces, keys, layout, _piece_rows))
+    counts = parsed.groupBy(*keys).agg(F.expr("count(pos) records"), F.expr("count(problem) problems"))
+    verdicts, found = materialize_with_totals(
+        counts.selectExpr(
+            *keys,
+            "sum(records) OVER (PARTITION BY file_name ORDER BY piece) - records AS earlier",
+            "sum(problems) OVER (PARTITION BY file_name) > 0 AS doubtful",
+        ),
+        doubts="count_if(doubtful)",
+    )
+    settled = (
+        parsed.join(verdicts.where("NOT doubtful"), list(keys))
+        .withColumn("pos", F.expr("earlier + pos"))
+        .drop("piece", "earlier", "doubtful")
+    )
+    if not found.doubts:
+        return settled
+    doubtful = files.join(verdicts.where("doubtful"), "file_name", "semi")
+    whole = doubtful.select("file_name", "path").repartition(tasks)
+    return settled.unionByName(
+        materialize(map_documents(whole, {"file_name": "string"}, layout, _whole_rows))
+    )

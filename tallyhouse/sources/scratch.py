@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.sources.paths import OwnFolder
 
@@ -51,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def materialize_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Like ``materialize``, and also return SQL aggregates of the stored rows, by name."""
+    stored = materialize(rows)
+    [totals] = stored.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()
+    return stored, totals
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in their present partitions and order."""
     _shared_folder(rows.sparkSession)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from tallyhouse.sources.scratch import materialize_with_totals, scratch_folder, short_lived_scratch
 from tallyhouse.tables import Table, conformed, ddl
 
 
@@ -46,7 +46,8 @@ class Edition:
     def _scan(self, table: Table, folders: list[str], lineage: bool = False) -> DataFrame:
         columns = {**table.columns, **(table.lineage if lineage else {})}
         if not folders:
-            return self.spark.createDataFrame([], ddl(columns)).limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(ddl(columns))
         if table.partition is None:
             return reader.parquet(*folders)
@@ -89,8 +90,10 @@ class Draft(Edition):
         ``combine`` is given their stored rows together with the changes and returns their new
         content.
         """
-        changes = materialize(changes)
-        values = [value for (value,) in changes.select(table.partition).distinct().collect()]
+        changes, found = materialize_with_totals(
+            changes, values=f"collect_set(struct({table.partition}))"
+        )
+        values = [value for (value,) in found.values]
         partition = F.col(table.partition)
         touched = partition.isin([value for value in values if value is not None])
         if None in values:
@@ -104,10 +107,11 @@ class Draft(Edition):
     def highest_key(self, table: Table) -> int:
         """Return the table's highest key, or 0. Each folder is scanned for it only once."""
         folders = self.folders(table)
-        scanned, known = self._highest_keys.get(table.name, (0, None))
-        [(found,)] = self._scan(table, folders[scanned:]).agg(F.max(table.key)).collect()
-        highest = max((key for key in (known, found) if key is not None), default=None)
-        self._highest_keys[table.name] = [len(folders), highest]
+        scanned, highest = self._highest_keys.get(table.name, (0, None))
+        if added := folders[scanned:]:
+            [(found,)] = self._scan(table, added).agg(F.max(table.key)).collect()
+            highest = max((key for key in (highest, found) if key is not None), default=None)
+            self._highest_keys[table.name] = [len(folders), highest]
         return highest or 0
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

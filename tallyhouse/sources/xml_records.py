@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, islice, repeat
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tallyhouse.tables import PLACE, ddl
+from tallyhouse.tables import ddl
 
 # Tasks receive this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 18
 _BATCH_ROWS = 10_000
+_FILE = ("file_name", "binary(content)")
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     ``problem``. Text is untrimmed, and null if missing or empty. A malformed file gives a single
     row, which has only its name and the parser's complaint in ``problem``.
     """
-    return _map_files(files, layout, _file_rows)
+    return map_documents(files.selectExpr(*_FILE), {"file_name": "string"}, layout, _file_rows)
 
 
 def salvage_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -53,47 +54,70 @@ def salvage_files(files: DataFrame, layout: Layout) -> DataFrame:
     A damaged record keeps its place and has only a ``problem``; nothing is guessed or repaired.
     Well-formed files give no rows.
     """
-    return _map_files(files, layout, _salvaged_rows)
+    return map_documents(files.selectExpr(*_FILE), {"file_name": "string"}, layout, _salvaged_rows)
 
 
-def _map_files(files: DataFrame, layout: Layout, rows_of: Callable) -> DataFrame:
-    columns = {**PLACE, **dict.fromkeys(layout.paths, "string"), "problem": "string"}
-    schema = pa.schema((name, pa.int64() if name == "pos" else pa.string()) for name in columns)
+def map_documents(
+    documents: DataFrame, keys: Mapping[str, str], layout: Layout, rows_of: Callable
+) -> DataFrame:
+    """Turn each row of ``documents`` into parser output, under its leading ``keys`` columns.
+
+    ``rows_of`` takes the layout and the remaining columns, and yields as ``document_rows`` does.
+    """
+    columns = {**keys, "pos": "bigint", **dict.fromkeys([*layout.paths, "problem"], "string")}
+    arrow_types = {"bigint": pa.int64(), "string": pa.string()}
+    schema = pa.schema((name, arrow_types[kind]) for name, kind in columns.items())
+
+    def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for cells in zip(*batch.columns):
+                document = tuple(cell.as_py() for cell in cells)
+                key = document[: len(keys)]
+                yield from (key + row for row in rows_of(layout, *document[len(keys) :]))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for name, content in zip(*batch.columns)
-            for row in rows_of(name.as_py(), content.as_py(), layout)
-        )
+        rows = rows_in(batches)
         while some := list(islice(rows, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    return files.selectExpr("file_name", "binary(content)").mapInArrow(convert, ddl(columns))
+    return documents.mapInArrow(convert, ddl(columns))
 
 
-def _file_rows(name: str, content: bytes, layout: Layout) -> Iterator[tuple]:
-    if problem := _syntax_error(content):
-        yield name, None, *repeat(None, len(layout.paths)), problem
+def document_rows(layout: Layout, chunks: Callable[[], Iterable[bytes]]) -> Iterator[tuple]:
+    """Yield position, values and problem for the document that ``chunks`` reads when called.
+
+    It is read twice, to check it and to take it apart, and is never held whole.
+    """
+    if problem := _syntax_error(chunks()):
+        yield problem_row(layout, problem)
         return
     done = 0
-    for records in _record_chunks(content, layout.tag):
+    for records in _record_chunks(chunks(), layout.tag):
         columns = [_values(records, path) for path in layout.paths.values()]
-        yield from zip(repeat(name), count(done + 1), *columns, repeat(None))
+        yield from zip(count(done + 1), *columns, repeat(None))
         done += len(records)
 
 
-def _salvaged_rows(name: str, content: bytes, layout: Layout) -> Iterator[tuple]:
-    if not _syntax_error(content):
+def problem_row(layout: Layout, problem: str) -> tuple:
+    """The one row of a document that cannot be parsed."""
+    return None, *repeat(None, len(layout.paths)), problem
+
+
+def _file_rows(layout: Layout, content: bytes) -> Iterator[tuple]:
+    starts = range(0, len(content), CHUNK_BYTES)
+    return document_rows(layout, lambda: (content[at : at + CHUNK_BYTES] for at in starts))
+
+
+def _salvaged_rows(layout: Layout, content: bytes) -> Iterator[tuple]:
+    if not _syntax_error([content]):
         return
     declaration = re.match(rb"(<\?xml\s[^>]*\?>)?", content)[0]
     for pos, fragment in enumerate(_fragments(content, layout.tag), start=1):
-        for row in islice(_file_rows(name, declaration + fragment, layout), 1):
-            yield name, pos, *row[2:]
+        for row in islice(_file_rows(layout, declaration + fragment), 1):
+            yield pos, *row[1:]
 
 
-def _syntax_error(content: bytes) -> str | None:
+def _syntax_error(chunks: Iterable[bytes]) -> str | None:
     """Say why a document is not well-formed. Entities kept in other files are never fetched."""
 
     def refuse(entity: str, *_: object) -> None:
@@ -102,23 +126,25 @@ def _syntax_error(content: bytes) -> str | None:
     parser = expat.ParserCreate(namespace_separator="}")
     parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = refuse
     try:
-        parser.Parse(content, True)
+        for chunk in chunks:
+            parser.Parse(chunk)
+        parser.Parse(b"", True)
     except (expat.ExpatError, LookupError, ValueError) as error:
         return str(error)
     return None
 
 
-def _record_chunks(content: bytes, tag: str) -> Iterator[list[Element]]:
-    """Yield a document's records a few at a time, so that its tree is never whole in memory."""
+def _record_chunks(chunks: Iterable[bytes], tag: str) -> Iterator[list[Element]]:
+    """Yield a document's records a few at a time, dropping the finished parts of its tree."""
     builder = TreeBuilder()
     document = builder.start("", {})
     parser = XMLParser(target=builder)
-    for start in range(0, len(content), _CHUNK_BYTES):
+    for chunk in chunks:
         for root in document:
             if root.tag != tag:
                 yield [record for finished in root[:-1] for record in finished.iter(tag)]
                 del root[:-1]
-        parser.feed(content[start : start + _CHUNK_BYTES])
+        parser.feed(chunk)
     parser.close()
     yield list(document.iter(tag))
 

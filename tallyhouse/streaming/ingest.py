@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.records import TXN_FIELDS, screen_files, type_txns
+from tallyhouse.operators.records import TXN_FIELDS, content_digest, screen_files, type_txns
 from tallyhouse.plans.batch_load import load_records
+from tallyhouse.plans.ledger import file_sizes, ledger_of
 from tallyhouse.plans.rep_changes import apply_rep_changes
-from tallyhouse.session import concurrently, default_settings
-from tallyhouse.sources.feed_folder import SMALL_FILE_SETTINGS, TXN_FEED, FeedFolder
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import concurrently
+from tallyhouse.sources.feed_folder import TXN_FEED, FeedFolder
 from tallyhouse.sources.warehouse import Draft
-from tallyhouse.sources.xml_records import parse_files
 from tallyhouse.streaming.sink import WarehouseSink
 from tallyhouse.tables import PLACE, QUARANTINE, Table
 
@@ -38,39 +41,44 @@ DISTINCT_TXNS = Table("distinct_txns", {**dict.fromkeys(TXN_FIELDS, "string"), *
 def ingest_xml(
     folder: FeedFolder, sink: WarehouseSink, files_per_batch: int = 100_000
 ) -> StreamingQuery:
-    """Append each new file's typed transactions to ``STAGED_TXNS``; quarantine malformed files."""
+    """Append each new file's typed transactions to ``STAGED_TXNS``; quarantine malformed files.
+
+    With many small files, keep the session ``tuned_for_small_files`` while the stream runs.
+    """
 
     def write(draft: Draft, files: DataFrame) -> None:
-        # Spark's file stream passes over empty files in silence, so look for them separately.
-        empty = folder.empty_files(TXN_FEED).join(draft.read(QUARANTINE), "file_name", "anti")
-        parsed = parse_files(files.unionByName(empty.select(files.columns)), TXN_FEED.layout)
-        raw, malformed = screen_files(materialize(parsed), TXN_FEED)
+        ledger = ledger_of(STAGED_TXNS)
+        staged, refused = (draft.read(table).select("file_name") for table in (ledger, QUARANTINE))
+        parsed = folder.parse_arrivals(TXN_FEED, files, seen=staged.unionByName(refused))
+        raw, malformed = screen_files(parsed, TXN_FEED)
         concurrently(
             draft.spark,
             lambda: draft.append(STAGED_TXNS, type_txns(raw)),
+            lambda: draft.append(ledger, file_sizes(raw)),
             lambda: draft.append(QUARANTINE, malformed),
         )
 
-    with default_settings(folder.spark, SMALL_FILE_SETTINGS):
-        return sink.start(STAGED_TXNS.name, folder.watch(TXN_FEED, files_per_batch), write)
+    return sink.start(STAGED_TXNS.name, folder.watch(TXN_FEED, files_per_batch), write)
 
 
 def drop_redelivered(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Append each raw transaction to ``DISTINCT_TXNS`` the first time its content is seen.
 
-    This is an aggregation because ``dropDuplicates`` would send every copy of a record to one
-    task. A record is new if all its copies so far came with the same batch.
+    The stream's state is one digest per distinct record. ``dropDuplicates`` combines nothing
+    before its shuffle, so each task first thins out its own repeats; otherwise a record that is
+    sent millions of times would flood one task.
     """
-    seen = (
-        raw.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TXN_FIELDS)
-        .agg(
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-            F.expr("min(struct(file_name, pos)) AS place"),
-        )
-    )
-    new = seen.where("is_new").select(*TXN_FIELDS, "place.*")
-    return sink.start(DISTINCT_TXNS.name, new, lambda draft, rows: draft.append(DISTINCT_TXNS, rows))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    def write(draft: Draft, first_seen: DataFrame) -> None:
+        draft.append(DISTINCT_TXNS, first_seen)
+
+    digested = raw.select(*DISTINCT_TXNS.columns, F.unhex(content_digest()).alias("digest"))
+    distinct = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"])
+    return sink.start(DISTINCT_TXNS.name, distinct, write)
 
 
 def load_transactions(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import concurrently
-from tallyhouse.sources.feed_folder import Feed, FeedFolder
+from tallyhouse.sources.feed_folder import Feed, FeedFolder, tuned_for_small_files
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.tables import PLACE
 
@@ -51,4 +51,5 @@ def replay_files(
     folder = FeedFolder(archive.sparkSession, scratch_folder(archive.sparkSession, "feed"))
     for number in range(instalments):
         folder.restore(feed, archive.where(_instalment(instalments, "file_name") == number))
-        start(folder).awaitTermination()
+        with tuned_for_small_files(folder.spark):
+            start(folder).awaitTermination()

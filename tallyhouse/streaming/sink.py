@@ -31,7 +31,7 @@ class WarehouseSink:
         name: str,
         stream: DataFrame,
         write: Callable[[Draft, DataFrame], object],
-        mode: str = "update",
+        mode: str = "append",
     ) -> StreamingQuery:
         """Start the stream called ``name``, or resume it from its checkpoint in the warehouse."""
 
@@ -51,6 +51,7 @@ class WarehouseSink:
             "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
         }
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(publish).outputMode(mode).trigger(**trigger)

@@ -26,6 +26,9 @@ def test_whole_numbers_truncate_exactly(spark):
         "9223372036854775807.9": 2**63 - 1,
         "-9223372036854775808": -(2**63),
         "0." + "9" * 50: 0,
+        "9" * 18 + "." + "9" * 30: 10**18 - 1,
+        "9" * 45 + "e-44": 9,
+        "1." + "9" * 19 + "5": 1,
         "0" * 50 + "7": 7,
         "0e99": 0,
         "1e-99999999999": 0,

@@ -1,0 +1,64 @@
+"""All XML here, broken or not, is made up for the tests."""
+
+import pytest
+
+from tallyhouse.sources import feed_folder, large_xml
+from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED, FeedFolder
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.ingest import STAGED_TXNS, ingest_xml
+from tallyhouse.streaming.sink import WarehouseSink
+from tests.support import assert_same_rows, rep_file, rep_xml, txn_file, txn_xml, write_files
+
+RECORDS = [txn_xml(ref=str(n), customer="Café") for n in range(1, 41)]
+PLAIN = txn_file(*RECORDS)
+DECOYS = txn_xml(ref="decoy") * 10
+
+BODIES = {
+    "plain": PLAIN,
+    "small": "<txns><txn/></txns>",
+    "other encoding": '<?xml version="1.0" encoding="ISO-8859-1"?>' + PLAIN,
+    "own entity": '<!DOCTYPE txns [<!ENTITY c "Cafe">]>' + PLAIN.replace("Café", "&c;"),
+    "comment": txn_file(*RECORDS[:20], f"<!-- {DECOYS} -->", *RECORDS[20:]),
+    "leading comment": f"<!-- {DECOYS} -->{PLAIN}",
+    "trailing comment": f"{PLAIN}<!-- {DECOYS} -->",
+    "cdata": txn_file(RECORDS[0], f"<remark><![CDATA[{DECOYS}]]></remark>", RECORDS[1]),
+    "groups": txn_file(f"<day>{DECOYS}</day>", f"<night>{DECOYS}</night>"),
+    "no records": txn_file("<remark/>" * 500),
+    "cut off": PLAIN.removesuffix("</txns>"),
+    "damaged": PLAIN.replace('"33"', '"&"'),
+    "two roots": PLAIN + PLAIN,
+}
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return write_files(tmp_path / "a feed", {f"SalesTxn {k}.xml": v for k, v in BODIES.items()})
+
+
+@pytest.mark.parametrize("piece_bytes", [97, 1000])
+def test_pieces_give_what_whole_files_give(spark, folder, piece_bytes):
+    whole = FeedFolder(spark, folder).parse(TXN_FEED)
+    assert whole.where("problem IS NOT NULL").count() == 3
+    assert_same_rows(FeedFolder(spark, folder, piece_bytes).parse(TXN_FEED), whole)
+
+
+def test_a_sound_file_is_never_read_by_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_xml, "_whole_rows", None)
+    reps = rep_file(*(rep_xml(str(n)) for n in range(1, 51)))
+    parsed = FeedFolder(spark, write_files(tmp_path, {"Reps[1].xml": reps}), 500).parse_first(REP_FEED)
+    assert_same_rows(parsed.select("pos", "rid"), [(n, str(n)) for n in range(1, 51)])
+
+
+def test_files_that_arrow_cannot_reach_are_parsed_whole(spark, folder, monkeypatch):
+    monkeypatch.setattr(feed_folder, "can_seek_in", lambda path: large_xml.can_seek_in("other:/x"))
+    whole = FeedFolder(spark, folder).parse(TXN_FEED)
+    assert_same_rows(FeedFolder(spark, folder, 1000).parse(TXN_FEED), whole)
+
+
+def test_a_stream_stages_large_files_once(spark, tmp_path):
+    warehouse = Warehouse.in_scratch(spark)
+    for name in ("SalesTxn-1.xml", "SalesTxn-2.xml"):
+        watched = FeedFolder(spark, write_files(tmp_path, {name: PLAIN}), piece_bytes=1000)
+        ingest_xml(watched, WarehouseSink(warehouse)).awaitTermination()
+    staged = warehouse.read(STAGED_TXNS).groupBy("file_name").count()
+    assert_same_rows(staged, [("SalesTxn-1.xml", 40), ("SalesTxn-2.xml", 40)])

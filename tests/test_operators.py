@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.medians import lower_medians
-from tallyhouse.operators.ordering import number_rows, rank_within, running_totals
+from tallyhouse.operators.ordering import (
+    number_in_load_order,
+    number_rows,
+    rank_within,
+    running_totals,
+)
 from tallyhouse.operators.picking import latest_per_key, top_per_group
 from tests.support import assert_same_rows, rows, settings
 
@@ -32,12 +37,21 @@ def test_rows_are_numbered_without_gaps(spark):
     assert rows(number_rows(frame.where("x > 10000"), ["x"], "n")) == []
 
 
+@pytest.mark.usefixtures("any_partitioning")
+def test_load_order_holds_across_the_blocks_of_a_long_file_with_gaps(spark):
+    positions = sorted(random.Random(1).sample(range(-20_000, 90_000), 300)) + [2**62]
+    places = [(name, pos) for name in ("a-10", "a-9") for pos in positions]
+    frame = spark.createDataFrame(places[::-1], "file_name string, pos bigint")
+    expected = [(*place, n) for n, place in enumerate(places, start=-4)]
+    assert_same_rows(number_in_load_order(frame, "n", after=-5), expected)
+
+
 @pytest.mark.usefixtures("any_partitioning")
 def test_running_totals_carry_across_ranges(spark):
     amounts = random.Random(2).choices([5, -3, 0, None, 10**12], k=300)
     frame = spark.createDataFrame(list(enumerate(amounts)), "i int, amount bigint")
     totals = accumulate(amount or 0 for amount in amounts)
-    found = running_totals(frame, ["i"], {"total": F.col("amount")})
+    found = running_totals(frame, ["i"], total="amount")
     assert_same_rows(found, zip(range(300), amounts, totals))
 
 
