@@ -46,10 +46,9 @@ def yearly_growth(product_facts: DataFrame) -> DataFrame:
         .agg(money_sum("total_sales").alias("total_sales"))
     )
     year_before = Window.partitionBy("pdt_id", "quarter").orderBy("year").rangeBetween(-1, -1)
-    return quarters.withColumn("prior_sales", F.max("total_sales").over(year_before)).selectExpr(
-        "*",
-        "CASE WHEN prior_sales > 0 THEN double(total_sales - prior_sales) / prior_sales END growth",
-    )
+    compared = quarters.withColumn("prior_sales", F.max("total_sales").over(year_before))
+    growth = "CASE WHEN prior_sales > 0 THEN double(total_sales - prior_sales) / prior_sales END"
+    return compared.withColumn("growth", F.expr(growth))
 
 
 def sales_cube(product_facts: DataFrame) -> DataFrame:
@@ -98,9 +97,8 @@ def top_products_by_region(product_facts: DataFrame, n: int = 5) -> DataFrame:
     )
     best = top_per_group(totals, market, F.desc("total_sales"), n, rank="sales_rank")
     sizes = totals.groupBy(*market).agg(F.sum("total_sales").alias("market_sales"))
-    return attach(best, sizes, market).selectExpr(
-        *best.columns, "CASE WHEN market_sales > 0 THEN double(total_sales) / market_sales END share"
-    )
+    share = F.expr("CASE WHEN market_sales > 0 THEN double(total_sales) / market_sales END")
+    return attach(best, sizes, market).select(*best.columns, share.alias("share"))
 
 
 def seasonality(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -175,12 +173,13 @@ def bought_together(sales: DataFrame, products: DataFrame, customers: DataFrame)
     bounded length, and each task adds the co-occurrences of two shelves straight into its pair
     counters. A huge basket is thus spread over many tasks, and only counters are shuffled.
     """
-    items = of_known_customers(of_known_products(sales.where(PURCHASE), products), customers)
     basket = ["cus_id", "month"]
+    items = of_known_products(sales.where(PURCHASE), products).selectExpr(
+        "*", "trunc(sale_date, 'MM') AS month", f"pdt_id div {_SHELF_WIDTH} AS shelf"
+    )
+    stocked = items.groupBy(*basket, "shelf").agg(F.collect_set("pdt_id").alias("held"))
     shelves, span = materialize_with_totals(
-        items.selectExpr("*", "trunc(sale_date, 'MM') month", f"pdt_id div {_SHELF_WIDTH} shelf")
-        .groupBy(*basket, "shelf")
-        .agg(F.collect_set("pdt_id").alias("held")),
+        of_known_customers(stocked, customers),
         first="zeroifnull(min(shelf))",
         last="zeroifnull(max(shelf))",
     )

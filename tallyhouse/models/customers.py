@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +73,8 @@ def _lapse_snapshot(moment: str, until: str) -> Column:
 
 def _lapse_cases(snapshots: DataFrame, moment: str) -> DataFrame:
     cases = snapshots.where(f"{moment} IS NOT NULL").select("cus_id", f"{moment}.*")
-    return cases.withColumns({"label": F.expr("int(lapsed)"), "features": array_to_vector("signals")})
+    labelled = cases.selectExpr("*", "int(lapsed) AS label")
+    return labelled.withColumn("features", array_to_vector("signals"))
 
 
 def lapse_risks(
@@ -95,7 +96,8 @@ def lapse_risks(
 
     [(examples, lapses)] = past.selectExpr("count(*)", "count_if(lapsed)").collect()
     if lapses in (0, examples):
-        return present.select("cus_id", "lapsed", F.lit((lapses + 1) / (examples + 2)).alias("risk"))
+        base_rate = (lapses + 1) / (examples + 2)
+        return present.select("cus_id", "lapsed", F.lit(base_rate).alias("risk"))
     model = LogisticRegression(regParam=1e-3, maxIter=15).fit(past)
     terms = (f"{weight}D * signals[{n}]" for n, weight in enumerate(model.coefficients.toArray()))
     log_odds = " + ".join([f"{model.intercept}D", *terms])
@@ -124,6 +126,21 @@ def _taste_groups(bought: DataFrame, groups: int) -> DataFrame:
     return Pipeline(stages=stages).fit(bags).transform(bags).select("cus_id", "taste")
 
 
+def _group_charts(bought: DataFrame, members: DataFrame) -> DataFrame:
+    """Rank all products for each taste group; a group's ``line`` numbers are consecutive."""
+    sizes = dict(members.groupBy("taste").count().collect())
+    prior = f"{_PRIOR_CUSTOMERS} * count(*) / {sum(sizes.values())}"
+    scores = (
+        f"""struct({taste} AS taste,
+                   (count_if(taste = {taste}) + {prior}) / {size + _PRIOR_CUSTOMERS} AS score)"""
+        for taste, size in sizes.items()
+    )
+    catalogue = bought.join(members, "cus_id").groupBy("pdt_id")
+    scored = catalogue.agg(F.expr(f"array({', '.join(scores)}) AS scores"))
+    entries = scored.select("pdt_id", F.inline("scores"))
+    return number_rows(entries, ["taste", F.desc("score"), "pdt_id"], "line")
+
+
 def recommend_products(
     sales: DataFrame,
     products: DataFrame,
@@ -147,17 +164,7 @@ def recommend_products(
 
     owned = bought.groupBy("cus_id").agg(F.count("*").alias("owned"))
     members = materialize(_taste_groups(bought, groups).join(owned, "cus_id"))
-    sizes = dict(members.groupBy("taste").count().collect())
-    prior = f"{_PRIOR_CUSTOMERS} * count(*) / {sum(sizes.values())}"
-    scores = (
-        f"struct({taste} taste, (count_if(taste = {taste}) + {prior}) / {size + _PRIOR_CUSTOMERS} score)"
-        for taste, size in sizes.items()
-    )
-    catalogue = bought.join(members, "cus_id").groupBy("pdt_id")
-    scored = catalogue.agg(F.expr(f"array({', '.join(scores)}) AS scores"))
-    charts = number_rows(
-        scored.select("pdt_id", F.inline("scores")), ["taste", F.desc("score"), "pdt_id"], "line"
-    )
+    charts = _group_charts(bought, members)
     tops = charts.groupBy("taste").agg(F.min("line").alias("top"))
     shortlists = attach(members, tops, ["taste"]).selectExpr(
         "cus_id", "taste", f"explode(sequence(top, top + owned + {n - 1})) AS line"

@@ -1,148 +1,127 @@
-"""Next year's quarterly units per product, from trend and season."""
+"""Next year's quarterly units per product, from trend and season.
+
+Series run backwards: index 0 is the last quarter before the forecast year, index 3 the first
+quarter of that year, and so on. Spark reduces the sales to one such series per product, whose
+length the calendar bounds, and a few lines of NumPy extend each.
+"""
 
 from __future__ import annotations
 
-import datetime
+import sys
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.functions.periods import QUARTERS, quarter_index
 from tallyhouse.operators.star import of_known_products
 from tallyhouse.sources.scratch import materialize
 
-# With this many sales a product's own trend or season counts as much as the market's.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FORECASTS = (
+    "pdt_id bigint, quarter string, actual_units bigint, prior_units bigint, forecast_units double"
+)
+
+# A product is on the market from its first quarter with this part of its busiest one's sales.
+_LAUNCH_SHARE = 0.1
+# With this many sales a product's own trend, or its own figure for a season, counts half.
 _TREND_PRIOR_SALES = 400
 _SEASON_PRIOR_SALES = 10
-# The part of a yearly trend that is expected to go on, and the weight a year has against the next.
+# The part of a yearly trend that is expected to go on.
 _DAMPING = 0.5
-_MEMORY = 0.5
-# A product is on the market from its first quarter with this part of its busiest one's sales.
-_LAUNCH_SHARE = 0.1
+# The weight of a year relative to the one after it.
+_MEMORY = 0.3
 
 
-def _market(history: DataFrame) -> DataFrame:
-    """Per quarter, the units of all products and the yearly growth of their sum."""
-    totals = history.groupBy("age", "quarter").agg(F.expr("double(sum(units)) AS market"))
-    year_before = Window.partitionBy("quarter").orderBy("age").rangeBetween(1, 1)
-    return totals.where("market > 0").withColumn("market_before", F.max("market").over(year_before))
+def _yearly_change(series: np.ndarray) -> float:
+    """The log growth of a series against itself a year earlier, within reason."""
+    later, earlier = series[:-4].sum(), series[4:].sum()
+    return float(np.clip(np.log(later / earlier), -1, 1)) if later and earlier else 0.0
 
 
-def _series(history: DataFrame, market: DataFrame) -> DataFrame:
-    """Each product's quarters since its launch, those without sales included.
+def _next_year(units: np.ndarray, sales: np.ndarray, market: np.ndarray) -> np.ndarray:
+    """Extend a product's series by four quarters, given backwards like the series itself."""
+    age, season = np.divmod(np.arange(len(units)), 4)
+    own_market = market[: len(units)]
 
-    The launch quarter itself is partial, and left out unless it opens or closes the history.
-    """
-    periods = history.selectExpr("*", "4 * age + 4 - quarter AS back")
-    busiest = F.max("sales").over(Window.partitionBy("pdt_id"))
-    lives = (
-        periods.withColumn("on_market", F.col("sales") >= _LAUNCH_SHARE * busiest)
-        .groupBy("pdt_id")
-        .agg(
-            F.expr("max(back) FILTER (WHERE on_market) AS launch"),
-            F.expr("map_from_entries(collect_list(struct(back, struct(units, sales)))) AS sold"),
-        )
-        .withColumn("oldest", periods.select(F.max("back")).scalar())
-        .selectExpr("*", "if(launch IN (0, oldest), launch, launch - 1) AS start")
-    )
-    quarters = lives.selectExpr("*", "explode(sequence(0, start)) AS back").selectExpr(
-        "pdt_id",
-        "int(back div 4) AS age",
-        "4 - pmod(back, 4) AS quarter",
-        "zeroifnull(sold[back].units) AS units",
-        "zeroifnull(sold[back].sales) AS sales",
-        "if(back + 4 <= start, zeroifnull(sold[back + 4].units), NULL) AS units_before",
-    )
-    return attach(quarters, market, ["age", "quarter"])
+    compared = sales[:-4].sum()
+    trust = compared / (compared + _TREND_PRIOR_SALES)
+    trend = trust * (_yearly_change(units) - _yearly_change(own_market))
+    exposure = own_market * np.exp(-trend * np.minimum(age, 20))
 
+    def sales_by_season(spread: np.ndarray) -> np.ndarray:
+        shares = np.bincount(season, spread, minlength=4) / (spread.sum() or 1)
+        return sales.sum() * shares + _SEASON_PRIOR_SALES
 
-def _forecasts(history: DataFrame) -> DataFrame:
-    market = _market(history)
-    product = "OVER (PARTITION BY pdt_id)"
-    season = "OVER (PARTITION BY pdt_id, quarter)"
-
-    def like_for_like(column: str) -> str:
-        return f"sum(if(units_before + market_before IS NULL, 0, {column})) {product}"
-
-    growth = f"try_divide({like_for_like('units')}, {like_for_like('units_before')})"
-    market_growth = f"try_divide({like_for_like('market')}, {like_for_like('market_before')})"
-    evidence = like_for_like("sales")
-    trust = f"{evidence} / ({evidence} + {_TREND_PRIOR_SALES})"
-    shaped = (
-        _series(history, market)
-        .selectExpr("*", f"zeroifnull(ln({growth} / {market_growth})) * {trust} AS trend")
-        .selectExpr("*", "market * exp(-trend * least(age, 10)) AS exposure")
-        .selectExpr(
-            "*",
-            f"sum(exposure) {season} / sum(exposure) {product} AS due",
-            f"try_divide(sum(units) {season}, sum(units) {product}) AS seen",
-            f"sum(sales) {product} AS n",
-        )
-        .selectExpr(
-            "*",
-            f"(n * seen + {_SEASON_PRIOR_SALES}) / (n * due + {_SEASON_PRIOR_SALES}) AS season",
-            f"pow({_MEMORY}, age) AS weight",
-        )
-    )
-    shares = shaped.groupBy("pdt_id").agg(
-        F.expr("try_divide(sum(weight * units), sum(weight * exposure * season)) AS share"),
-        F.expr(f"exp({_DAMPING} * max(trend)) AS own_growth"),
-        F.expr("map_from_entries(collect_set(struct(quarter, season))) AS seasons"),
-    )
-    outlook = market.select(
-        F.struct(
-            F.expr("sum(market) FILTER (WHERE age = 0 AND market_before > 0) AS now"),
-            F.expr("sum(market_before) FILTER (WHERE age = 0) AS before"),
-            F.expr("avg(market) AS usual"),
-            F.array(
-                *(F.expr(f"min_by(market, age) FILTER (WHERE quarter = {n})") for n in (1, 2, 3, 4))
-            ).alias("latest"),
-        )
+    seasonal_index = sales_by_season(units) / sales_by_season(exposure)
+    weight = _MEMORY**age
+    share = weight @ units / (weight @ (exposure * seasonal_index[season]))
+
+    market_seasons = np.bincount(np.arange(len(market)) % 4, market) / market.sum()
+    growth = np.exp(_DAMPING * (trend + _yearly_change(market[:8])))
+    return market[:4].sum() * growth * share * market_seasons * seasonal_index
+
+
+def _quarterly_series(sales: DataFrame, products: DataFrame, year: int) -> DataFrame:
+    """Units and sales per product and quarter ``back``, and how far back its ``launch`` lies."""
+    back = (4 * year - 1 - quarter_index("sale_date")).alias("back")
+    sold = sales.where(f"quantity IS NOT NULL AND sale_date <= make_date({year}, 12, 31)")
+    quarters = sold.groupBy("pdt_id", back).agg(
+        F.sum("quantity").alias("units"), F.count("*").alias("sales")
     )
+    product = "OVER (PARTITION BY pdt_id)"
     return (
-        shares.withColumn("outlook", outlook.scalar())
-        .selectExpr("*", "explode(sequence(1, 4)) AS quarter")
-        .selectExpr(
-            "pdt_id",
-            "quarter",
-            f"""share * own_growth * coalesce(seasons[quarter], 1)
-                * coalesce(outlook.latest[quarter - 1], outlook.usual)
-                * coalesce(pow(outlook.now / outlook.before, {_DAMPING}), 1) AS forecast""",
-        )
+        of_known_products(quarters, products)
+        .selectExpr("*", f"max(if(back >= 0, sales, NULL)) {product} AS busiest")
+        .selectExpr("*", f"sales >= {_LAUNCH_SHARE} * busiest AS on_market")
+        .selectExpr("*", f"max(if(on_market, back, NULL)) {product} AS launch")
+        .where("launch IS NOT NULL")
+        .drop("busiest", "on_market")
     )
 
 
+def _market(series: DataFrame) -> tuple[np.ndarray, int]:
+    """The units of the products sold for two years or more, in whole years, and when they start."""
+    established = series.where("launch >= 7 AND back BETWEEN 0 AND launch")
+    units = dict(established.groupBy("back").sum("units").collect())
+    opening = max([*units, 7])
+    usual = np.mean([*units.values()] or [1])
+    return np.maximum([units.get(back, usual) for back in range(opening // 4 * 4 + 4)], 1), opening
+
+
 def forecast_demand(sales: DataFrame, products: DataFrame, year: int) -> DataFrame:
     """Forecast the quarters of ``year`` from earlier sales, beside actual and prior-year units.
 
-    A forecast is the market's latest such quarter times the product's recent share of the market,
-    its seasonal index and both damped trends. Thin series lean on the market's trend and season,
-    and quarters before a product's launch don't count against it.
+    A forecast is the market's last year times the product's recent share of it, their seasonal
+    indexes and their damped trends. A thin series leans on the market's trend and season, and
+    quarters before a product's launch don't count against it.
     """
-    sold = sales.where("quantity IS NOT NULL").where(F.col("sale_date") < datetime.date(year + 1, 1, 1))
-    quarters = materialize(
-        of_known_products(sold, products)
-        .groupBy(
-            "pdt_id",
-            F.expr(f"{year - 1} - year(sale_date) AS age"),
-            F.expr("quarter(sale_date) AS quarter"),
+    series = materialize(_quarterly_series(sales, products, year))
+    market, opening = _market(series)
+
+    def forecast(rows: pa.Table) -> pa.Table:
+        product = rows.to_pydict()
+
+        def at(column: str, quarters: Iterable[int]) -> list[int]:
+            values = dict(zip(product["back"], product[column]))
+            return [values.get(back, 0) for back in quarters]
+
+        # A launch quarter is only partly one on the market, so leave it out where possible.
+        launch = product["launch"][0]
+        past = range(launch + 1 if launch in (0, opening) else launch)
+        units, counts = (np.maximum(at(column, past), 0.0) for column in ("units", "sales"))
+        return pa.table(
+            {
+                "pdt_id": product["pdt_id"][:1] * 4,
+                "quarter": QUARTERS,
+                "actual_units": at("units", [-1, -2, -3, -4]),
+                "prior_units": at("units", [3, 2, 1, 0]),
+                "forecast_units": _next_year(units, counts, market)[::-1],
+            }
         )
-        .agg(F.sum("quantity").alias("units"), F.count("*").alias("sales"))
-    )
-    history = quarters.where("age >= 0").withColumn("units", F.expr("greatest(units, 0)"))
-    known = history.select("pdt_id").distinct().selectExpr("*", "explode(sequence(1, 4)) quarter")
-    outcomes = quarters.groupBy("pdt_id", "quarter").agg(
-        F.expr("sum(units) FILTER (WHERE age = -1) AS actual"),
-        F.expr("sum(units) FILTER (WHERE age = 0) AS prior"),
-    )
-    return (
-        known.join(outcomes, ["pdt_id", "quarter"], "left")
-        .join(_forecasts(history), ["pdt_id", "quarter"], "left")
-        .selectExpr(
-            "pdt_id",
-            "'Q' || quarter AS quarter",
-            "zeroifnull(actual) AS actual_units",
-            "zeroifnull(prior) AS prior_units",
-            "zeroifnull(forecast) AS forecast_units",
-        )
-    )
+
+    return series.groupBy("pdt_id").applyInArrow(forecast, _FORECASTS)

@@ -93,7 +93,7 @@ def estimate_totals(sales: DataFrame, products: DataFrame, test_year: int) -> Da
     All three are learned from sales before ``test_year``, through medians and clipped residuals
     so that keying errors carry no weight. An unseen product gets the mean level.
     """
-    sold = of_known_products(sales.where("quantity > 0"), products).selectExpr(
+    sold = sales.where("quantity > 0").selectExpr(
         "*", f"least(greatest(coalesce(year(sale_date) - {test_year}, -1), -10), 10) AS time"
     )
     known = sold.where("total > 0").where(F.col("sale_date") < datetime.date(test_year, 1, 1))
@@ -102,7 +102,9 @@ def estimate_totals(sales: DataFrame, products: DataFrame, test_year: int) -> Da
     typical = F.expr(f"median(round({_LOG_PRICE}, 3)) AS price")
     yearly = known.groupBy("pdt_id", "time").agg(typical, F.expr("count(*) AS n"))
     levels, (drift, usual) = materialize_with_totals(
-        yearly.groupBy("pdt_id").agg(
+        of_known_products(yearly, products)
+        .groupBy("pdt_id")
+        .agg(
             F.expr("sum(n * price) / sum(n) AS level"),
             F.expr("sum(n * time) / sum(n) AS level_time"),
             F.expr("sum(n * time * price) - sum(n * time) / sum(n) * sum(n * price) AS moved"),
@@ -118,9 +120,9 @@ def estimate_totals(sales: DataFrame, products: DataFrame, test_year: int) -> Da
     habits = materialize(known.join(levels, "pdt_id").groupBy("rep_id").agg(habit))
 
     held_out = in_year("sale_date", test_year) & F.expr("total > 0")
+    price_list = products.join(levels, "pdt_id", "left")
     return (
-        sold.where(F.isnull("total") | held_out)
-        .join(levels, "pdt_id", "left")
+        attach(sold.where(F.isnull("total") | held_out), price_list, ["pdt_id"])
         .join(habits, "rep_id", "left")
         .selectExpr(
             "txn_id",

@@ -12,7 +12,8 @@ from tallyhouse.tables import PLACE
 
 def _first_appearances(txns: DataFrame, dimension: DataFrame, name: str, *others: str) -> DataFrame:
     """Find where each name that the dimension lacks first appears with each value of ``others``."""
-    unseen = txns.where(f"{name} IS NOT NULL").join(dimension, name, "anti")
+    known = dimension.select(name).distinct()
+    unseen = attach(txns.where(f"{name} IS NOT NULL"), known, [name], "anti")
     firsts = unseen.groupBy(name, *others).agg(F.expr("min(struct(file_name, pos)) AS first"))
     return firsts.select(name, *others, "first.*")
 
@@ -42,7 +43,7 @@ def lowest_keys(dimension: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def with_keys(txns: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Look up ``pdt_id`` and ``cus_id`` by name. Rows never multiply, and a null name has no key."""
+    """Look up ``pdt_id`` and ``cus_id`` by name. Rows never multiply; a null name has no key."""
     with_product = attach(txns, lowest_keys(products, "product", "pdt_id"), ["product"], "left")
     return attach(with_product, lowest_keys(customers, "customer", "cus_id"), ["customer"], "left")
 

@@ -21,9 +21,9 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to a summary with one row per key. A null key matches a null key.
 
-    Use this rather than a plain join whenever the summary is a fresh aggregate. A plain join
-    would reuse the aggregate's partitioning, and adaptive execution splits a hot key only when
-    both sides come straight from a shuffle. Null-safe keys hash differently, so here they do.
+    Adaptive execution splits a hot join key only if both sides come straight from a shuffle and
+    the next operator doesn't rely on that shuffle. A plain join fails this next to an aggregate
+    or window on the same keys. Null-safe keys hash differently, so this join always qualifies.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

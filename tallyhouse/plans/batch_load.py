@@ -13,11 +13,12 @@ from tallyhouse.operators.dimensions import new_customers, new_products, with_ke
 from tallyhouse.operators.ordering import number_in_load_order
 from tallyhouse.operators.records import screen_files, screen_txns, type_txns
 from tallyhouse.plans.ledger import claim_new_files, ledger_of
+from tallyhouse.plans.quarantine import quarantine_once, quarantined_records
 from tallyhouse.quality.keys import dangling_keys, require_none
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import TXN_FEED, FeedFolder
 from tallyhouse.sources.warehouse import Draft, Edition, Warehouse
-from tallyhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, REPS, SALES
+from tallyhouse.tables import CUSTOMERS, PLACE, PRODUCTS, QUARANTINE, REPS, SALES
 
 
 def extend_products(draft: Draft, txns: DataFrame) -> DataFrame:
@@ -71,13 +72,41 @@ def load_new_xml(spark: SparkSession, feed_folder: str, warehouse_folder: str) -
     with Warehouse(spark, warehouse_folder).edit() as draft:
         parsed = FeedFolder(spark, feed_folder).parse(TXN_FEED, skip=draft.read(ledger_of(SALES)))
         raw, malformed = screen_files(parsed, TXN_FEED)
-        unreported = malformed.join(draft.read(QUARANTINE), ["feed", "file_name", "reason"], "anti")
-        if not unreported.isEmpty():
-            draft.append(QUARANTINE, unreported)
+        quarantine_once(draft, malformed)
         if (unseen := claim_new_files(draft, SALES, raw)) is not None:
             load_records(draft, unseen)
 
 
+def release_quarantined(warehouse: Warehouse) -> None:
+    """Move refused transactions whose rep has since been delivered from quarantine to sales.
+
+    A new hire's first sales often arrive before the rep does. Their files count as loaded, so
+    offering those again would not bring them in.
+    """
+    with warehouse.edit() as draft:
+        quarantine = draft.read(QUARANTINE)
+        released, _ = screen_txns(quarantined_records(quarantine, TXN_FEED), draft.read(REPS))
+        if not released.isEmpty():
+            gone = released.withColumn("feed", F.lit(TXN_FEED.name))
+            concurrently(
+                draft.spark,
+                lambda: append_sales(draft, released),
+                lambda: draft.replace(QUARANTINE, quarantine.join(gone, ["feed", *PLACE], "anti")),
+            )
+
+
+def traced_sales(edition: Edition) -> DataFrame:
+    """List the sales that have a known place in the feed, with the names behind their keys."""
+    keys = ["txn_id", "rep_id", "cus_id", "pdt_id"]
+    return (
+        edition.read(SALES, lineage=True)
+        .where("file_name IS NOT NULL")
+        .join(edition.read(CUSTOMERS), "cus_id", "left")
+        .join(edition.read(PRODUCTS), "pdt_id", "left")
+        .select(*PLACE, *keys, "customer", "product", "sale_date", "quantity", "total")
+    )
+
+
 def loaded_files(edition: Edition) -> DataFrame:
     """Account for each loaded file: its records, and the number, keys and sum of its sales."""
     sales = edition.read(SALES, lineage=True).groupBy("file_name")

@@ -42,7 +42,7 @@ def refresh_facts(spark: SparkSession, warehouse_folder: str, facts_folder: str)
 
 
 def _stamped(totals: DataFrame, draft: Draft) -> DataFrame:
-    return totals.selectExpr("*", f"{draft.number}L AS inserted_in", f"{draft.number}L AS touched_in")
+    return totals.withColumns(dict.fromkeys(["inserted_in", "touched_in"], F.lit(draft.number)))
 
 
 def _added_up(facts: DataFrame, table: Table, *measures: str) -> DataFrame:
@@ -80,8 +80,8 @@ def merge_rep_facts(warehouse: Warehouse, raw: DataFrame) -> None:
     """Add raw transactions to the rep facts, in the manner of ``merge_product_facts``."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        additive = rows.drop("average_sold_amount")
-        return with_average(_added_up(additive, REP_FACTS, "total_transactions", "total_sold_amount"))
+        measures = "total_transactions", "total_sold_amount"
+        return with_average(_added_up(rows.drop("average_sold_amount"), REP_FACTS, *measures))
 
     with warehouse.edit() as draft:
         if (unseen := claim_new_files(draft, REP_FACTS, raw)) is not None:

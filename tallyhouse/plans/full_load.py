@@ -21,6 +21,7 @@ from tallyhouse.operators.records import (
 )
 from tallyhouse.plans.batch_load import append_sales
 from tallyhouse.plans.ledger import file_sizes, ledger_of
+from tallyhouse.plans.quarantine import quarantine_once
 from tallyhouse.plans.rep_changes import replace_reps
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED, Feed, FeedFolder
@@ -114,7 +115,7 @@ def stage_feed(folder: FeedFolder, feed: Feed, warehouse: Warehouse) -> DataFram
         concurrently(
             draft.spark,
             lambda: draft.replace(staging_table(feed), raw),
-            lambda: draft.append(QUARANTINE, malformed),
+            lambda: quarantine_once(draft, malformed),
         )
     return warehouse.read(staging_table(feed))
 

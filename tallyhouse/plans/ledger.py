@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import attach
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.tables import Table
 
@@ -26,7 +27,10 @@ def file_sizes(records: DataFrame) -> DataFrame:
 def claim_new_files(draft: Draft, table: Table, records: DataFrame) -> DataFrame | None:
     """Enter the files that are new to ``table`` and return their records, or None if none is."""
     ledger = ledger_of(table)
+    if not draft.folders(ledger):
+        draft.append(ledger, file_sizes(records))
+        return records
     unseen = file_sizes(records).join(draft.read(ledger), "file_name", "anti")
-    if draft.folders(ledger) and unseen.isEmpty():
+    if unseen.isEmpty():
         return None
-    return records.join(draft.append(ledger, unseen), "file_name", "semi")
+    return attach(records, draft.append(ledger, unseen), ["file_name"], "semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
@@ -41,6 +42,7 @@ from tallyhouse.tables import (
 )
 
 Extend = Callable[[Draft, DataFrame], DataFrame]
+Merge = Callable[[Warehouse, DataFrame], None]
 
 
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +201,19 @@ def upsert_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_changes.rep_differences(lake.reps, warehouse.read(REPS))
 
 
+def release_quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the next batch and then the rep changes, and list the refused sales that get in now."""
+    lake = Lake(spark, data_dir)
+    warehouse = lake.writable_copy()
+    batch_load.load_new_files(warehouse, records.flatten_txns(lake.txn_records))
+    with warehouse.edit() as draft:
+        rep_changes.apply_rep_changes(draft, records.flatten_reps(lake.rep_records))
+        loaded_before = draft.highest_key(SALES)
+    batch_load.release_quarantined(warehouse)
+    sales = batch_load.traced_sales(warehouse.latest())
+    return sales.where(F.col("txn_id") > loaded_before).drop("cus_id", "pdt_id")
+
+
 def rep_territory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each rep's territories as periods of validity."""
     lake, warehouse = Lake(spark, data_dir), Warehouse.in_scratch(spark)
@@ -240,7 +255,7 @@ def build_rep_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_with_facts(Lake(spark, data_dir), REP_FACTS).read(REP_FACTS)
 
 
-def _merge_facts(lake: Lake, table: Table, merge: Callable[[Warehouse, DataFrame], None]) -> DataFrame:
+def _merge_facts(lake: Lake, table: Table, merge: Merge) -> DataFrame:
     warehouse = copy_with_facts(lake, table)
     start = warehouse.latest().number
     merge(warehouse, records.flatten_txns(lake.txn_records))
@@ -270,6 +285,12 @@ def refresh_fact_tables(
     return report.facts_overview(facts, product, region, year)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the facts, and count the rows of all six tables."""
+    edition = copy_with_facts(Lake(spark, data_dir)).latest()
+    return report.row_counts(edition, REPS, PRODUCTS, CUSTOMERS, SALES, PRODUCT_FACTS, REP_FACTS)
+
+
 def build_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts and from them the report's four data sets, and return those stacked."""
     facts = copy_with_facts(Lake(spark, data_dir))
@@ -294,18 +315,20 @@ def extract_sales_from_database(
 ) -> DataFrame:
     """Put the stored sales and reps in a database, by default an embedded one, and extract them.
 
-    This replaces the database's ``sales`` and ``reps``. ``exchange.extract_sales`` only reads.
+    They go into the tables ``trial_sales`` and ``trial_reps``, never into the database's own.
     """
     lake = Lake(spark, data_dir)
+    sales = dataclasses.replace(exchange.SOURCE_SALES, name="trial_sales")
+    reps = dataclasses.replace(REPS, name="trial_reps")
     with nullcontext(database) if database else embedded_database(spark) as source:
-        source.replace({exchange.SOURCE_SALES: lake.sales, REPS: lake.reps})
-        return exchange.extract_sales(source, Warehouse.in_scratch(spark))
+        source.replace({sales: lake.sales, reps: lake.reps})
+        return exchange.extract_sales(source, Warehouse.in_scratch(spark), sales, reps)
 
 
 def publish_facts_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Publish the facts, then a second edition over the first, and return what the database holds."""
+    """Publish the facts, then again over the first edition, and return what the database holds."""
     facts = copy_with_facts(Lake(spark, data_dir)).latest()
     with nullcontext(database) if database else embedded_database(spark) as target:
         exchange.publish_facts(facts, target)

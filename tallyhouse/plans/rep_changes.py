@@ -14,10 +14,11 @@ from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.picking import latest_per_key
 from tallyhouse.operators.records import screen_rep_changes, type_reps
+from tallyhouse.plans.quarantine import quarantine_once
 from tallyhouse.quality.keys import require_none, unusable_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Draft
-from tallyhouse.tables import PLACE, QUARANTINE, REPS, Table
+from tallyhouse.tables import PLACE, REPS, Table
 
 TERRITORY_HISTORY = Table(
     "territory_history",
@@ -47,11 +48,10 @@ def apply_rep_changes(draft: Draft, raw: DataFrame) -> None:
     delivered = type_reps(usable).withColumnRenamed("arrived_at", "as_of")
     stored = draft.read(REPS, lineage=True)
     versions = stored.unionByName(delivered.select(stored.columns))
-    unreported = refused.join(draft.read(QUARANTINE), ["feed", *PLACE], "anti")
     concurrently(
         draft.spark,
         lambda: replace_reps(draft, latest_per_key(versions, [REPS.key], list(REPS.lineage))),
-        lambda: draft.append(QUARANTINE, unreported),
+        lambda: quarantine_once(draft, refused),
     )
 
 

@@ -88,7 +88,8 @@ def country_conflicts(raw: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.min("file_name").alias("first_file"))
     )
     stored = customers.groupBy("customer").agg(F.expr("min(struct(cus_id, country)) AS stored"))
-    conflicts = claims.join(customers, ["customer", "country"], "anti")
+    agreed = customers.select("customer", "country").distinct()
+    conflicts = claims.join(agreed, agreed.columns, "anti")
     return attach(conflicts, stored, ["customer"]).selectExpr(
         "customer",
         "country AS feed_country",

@@ -37,7 +37,7 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame, products: DataFrame, factor: float = 3) -> DataFrame:
     """Find unit prices more than ``factor`` times above or below their product's yearly median."""
-    priced = of_known_products(sales.where(f"{PURCHASE} AND total > 0"), products).select(
+    priced = sales.where(f"{PURCHASE} AND total > 0").select(
         "txn_id", "pdt_id", sale_year(), F.expr("total / quantity AS unit_price")
     )
     medians = lower_medians(priced, ["pdt_id", "year"], "unit_price", "median_price")
@@ -45,8 +45,8 @@ def price_outliers(sales: DataFrame, products: DataFrame, factor: float = 3) ->
         f"""CASE WHEN unit_price > {factor} * median_price THEN 'high'
                  WHEN {factor} * unit_price < median_price THEN 'low' END"""
     )
-    compared = attach(priced, medians, ["pdt_id", "year"]).withColumn("direction", direction)
-    return compared.where("direction IS NOT NULL")
+    compared = attach(priced, of_known_products(medians, products), ["pdt_id", "year"])
+    return compared.withColumn("direction", direction).where("direction IS NOT NULL")
 
 
 def audit_sample(sales: DataFrame, reps: DataFrame, n: int = 25, salt: str = "audit") -> DataFrame:
@@ -57,8 +57,10 @@ def audit_sample(sales: DataFrame, reps: DataFrame, n: int = 25, salt: str = "au
     stratum = ["region", "year"]
     placed = with_rep(sales, reps).select("txn_id", "region", sale_year(), "total")
     ticket = F.sha2(F.concat(F.lit(f"{salt}:"), F.col("txn_id").cast("string")), 256)
-    sizes = placed.groupBy(*stratum).agg(F.count("*").alias("stratum_sales"))
-    return attach(top_per_group(placed, stratum, ticket, n), sizes, stratum).selectExpr(
+    drawn = top_per_group(placed.withColumn("ticket", ticket), stratum, F.col("ticket"), n)
+    per_rep = with_rep(sales.groupBy("rep_id", sale_year()).count(), reps)
+    sizes = per_rep.groupBy(*stratum).agg(F.sum("count").alias("stratum_sales"))
+    return attach(drawn, sizes, stratum).selectExpr(
         *placed.columns, "stratum_sales", f"stratum_sales / least(stratum_sales, {n}) AS weight"
     )
 

@@ -211,6 +211,8 @@ class FeedFolder:
             return parsed
         if can_seek_in(example):
             tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-            return parsed.unionByName(parse_large_files(large, feed.layout, self.piece_bytes, tasks))
-        uncut = _except(oversized.selectExpr(_FILE_NAME, "content"), skip)
-        return parsed.unionByName(materialize(parse_files(uncut, feed.layout)))
+            rest = parse_large_files(large, feed.layout, self.piece_bytes, tasks)
+        else:
+            uncut = _except(oversized.selectExpr(_FILE_NAME, "content"), skip)
+            rest = materialize(parse_files(uncut, feed.layout))
+        return parsed.unionByName(rest)

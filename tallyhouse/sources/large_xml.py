@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
-from functools import partial
 from itertools import chain
 from urllib.parse import quote
 
@@ -102,7 +101,9 @@ def parse_large_files(files: DataFrame, layout: Layout, piece_bytes: int, tasks:
     )
     keys = {"file_name": "string", "piece": "bigint"}
     parsed = materialize(map_documents(pieces, keys, layout, _piece_rows))
-    counts = parsed.groupBy(*keys).agg(F.expr("count(pos) records"), F.expr("count(problem) problems"))
+    counts = parsed.groupBy(*keys).agg(
+        F.count("pos").alias("records"), F.count("problem").alias("problems")
+    )
     verdicts, found = materialize_with_totals(
         counts.selectExpr(
             *keys,

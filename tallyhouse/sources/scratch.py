@@ -54,7 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
     """Like ``materialize``, and also return SQL aggregates of the stored rows, by name."""
     stored = materialize(rows)
-    [totals] = stored.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()
+    named = (f"{sql} AS {name}" for name, sql in aggregates.items())
+    [totals] = stored.selectExpr(*named).collect()
     return stored, totals
 
 

@@ -24,7 +24,9 @@ RELEASED_SALES = Table("released_sales", _HELD_SALE)
 DELIVERED_REPS = Table("delivered_reps", {"rep_id": "bigint", "delivered_at": "timestamp_ntz"})
 
 
-def match_pending_reps(raw_txns: DataFrame, raw_reps: DataFrame, sink: WarehouseSink) -> StreamingQuery:
+def match_pending_reps(
+    raw_txns: DataFrame, raw_reps: DataFrame, sink: WarehouseSink
+) -> StreamingQuery:
     """Put the sales of unknown reps in ``WAITING_SALES`` and move them on when the rep arrives."""
     sales = type_txns(raw_txns).selectExpr(*_HELD_SALE, "true AS is_sale")
     reps = type_reps(raw_reps).selectExpr("rep_id", "arrived_at", "false AS is_sale")

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.records import flatten_reps, flatten_txns
+from tallyhouse.plans.batch_load import traced_sales
 from tallyhouse.sources.feed_folder import TXN_FEED
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Edition, Warehouse
 from tallyhouse.streaming import ingest, pending, totals
 from tallyhouse.streaming.replay import replay_files, replay_records
 from tallyhouse.streaming.sink import WarehouseSink
-from tallyhouse.tables import CUSTOMERS, PLACE, PRODUCTS, REPS, SALES
+from tallyhouse.tables import PLACE, REPS
 
 
 def _replayed(lake: Lake, job: Callable[..., StreamingQuery], *tables: DataFrame) -> Edition:
@@ -41,25 +42,7 @@ def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transactions as they arrive, and list the new sales with the names behind their keys."""
-    final = _replayed(Lake(spark, data_dir), ingest.load_transactions)
-    return (
-        final.read(SALES, lineage=True)
-        .where("file_name IS NOT NULL")
-        .join(final.read(CUSTOMERS), "cus_id", "left")
-        .join(final.read(PRODUCTS), "pdt_id", "left")
-        .select(
-            *PLACE,
-            "txn_id",
-            "rep_id",
-            "cus_id",
-            "pdt_id",
-            "customer",
-            "product",
-            "sale_date",
-            "quantity",
-            "total",
-        )
-    )
+    return traced_sales(_replayed(Lake(spark, data_dir), ingest.load_transactions))
 
 
 def stream_rep_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import Feed, FeedFolder, tuned_for_small_files
+from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.tables import PLACE
 
@@ -30,15 +32,22 @@ def replay_records(
 ) -> None:
     """Feed tables of records to a job; ``start`` is called with one stream for each table."""
     spark = tables[0].sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in tables]
+    root = SharedPath(spark, scratch_folder(spark, "replay"))
 
-    def deliver(table: DataFrame, inbox: str, number: int) -> DataFrame:
-        table.where(_instalment(instalments, *PLACE) == number).write.parquet(inbox, mode="append")
-        return spark.readStream.schema(table.schema).parquet(inbox)
+    def prepare(index: int, number: int) -> None:
+        part = tables[index].where(_instalment(instalments, *PLACE) == number)
+        part.write.parquet(f"{root}/{index}/held-{number}")
 
+    parts = product(range(len(tables)), range(instalments))
+    concurrently(spark, *(partial(prepare, *part) for part in parts))
+    streams = [
+        spark.readStream.schema(table.schema).parquet(f"{root}/{index}/delivered-*")
+        for index, table in enumerate(tables)
+    ]
     for number in range(instalments):
-        deliveries = (partial(deliver, *pair, number) for pair in zip(tables, inboxes))
-        start(*concurrently(spark, *deliveries)).awaitTermination()
+        for index in range(len(tables)):
+            (root / f"{index}/held-{number}").move_to(root / f"{index}/delivered-{number}")
+        start(*streams).awaitTermination()
 
 
 def replay_files(

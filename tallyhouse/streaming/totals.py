@@ -35,7 +35,13 @@ PRODUCT_TOTALS = Table(
 
 LEADERBOARD = Table(
     "leaderboard",
-    {**_PERIOD, "rep_id": "bigint", "rep_name": "string", "total_sales": MONEY, "sales_rank": "int"},
+    {
+        **_PERIOD,
+        "rep_id": "bigint",
+        "rep_name": "string",
+        "total_sales": MONEY,
+        "sales_rank": "int",
+    },
 )
 
 _COUNTERS = ("records", "undated", "stale", "without_total", "unknown_rep")
@@ -51,9 +57,13 @@ def keep_product_totals(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Keep ``PRODUCT_TOTALS``: sales and units per product name, quarter and rep territory."""
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        named = type_txns(batch).withColumnRenamed("product", "product_name")
-        totals = regional_totals(named.dropna(subset="product_name"), draft.read(REPS), "product_name")
-        draft.merge(PRODUCT_TOTALS, totals, lambda rows: _added_up(rows, "total_sales", "total_units"))
+        named = type_txns(batch).where("product IS NOT NULL")
+        totals = regional_totals(named, draft.read(REPS), "product")
+        draft.merge(
+            PRODUCT_TOTALS,
+            totals.withColumnRenamed("product", "product_name"),
+            lambda rows: _added_up(rows, "total_sales", "total_units"),
+        )
 
     return sink.start(PRODUCT_TOTALS.name, raw, write)
 

@@ -43,7 +43,8 @@ def _txn_fields(txn):
 
 
 def _rep_fields(rep):
-    return [rep.get("rID"), *map(rep.findtext, ["name/first", "name/sur", "territory", "commission"])]
+    paths = ["name/first", "name/sur", "territory", "commission"]
+    return [rep.get("rID"), *map(rep.findtext, paths)]
 
 
 def _parse(files, tag, fields_of):

@@ -14,7 +14,6 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Tiny inputs would otherwise end up in one partition and hide mistakes at the seams.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",
 }
 

@@ -1,7 +1,6 @@
 """The XML written here, broken or not, is made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import flatten_reps, flatten_txns, screen_txns, type_txns
 from tallyhouse.plans import batch_load, customer_merge, rep_changes
@@ -85,6 +84,21 @@ def test_applying_rep_changes_twice_changes_nothing(lake):
     assert {row.raw_id for row in warehouse.read(QUARANTINE).collect()} == {"R4", "r", None}
 
 
+def test_released_sales_leave_the_quarantine_and_are_loaded_once(lake, raw):
+    warehouse = lake.writable_copy()
+    batch_load.load_new_files(warehouse, raw)
+    with warehouse.edit() as draft:
+        rep_changes.apply_rep_changes(draft, flatten_reps(lake.rep_records))
+    refused_reps = warehouse.read(QUARANTINE).where("feed = 'reps'")
+    for _ in range(2):
+        batch_load.release_quarantined(warehouse)
+
+    still_refused = warehouse.read(QUARANTINE).where("feed = 'txns'")
+    assert {row.raw_id for row in still_refused.collect()} == {"99"}
+    assert warehouse.read(SALES).count() == lake.sales.count() + raw.count() - still_refused.count()
+    assert_same_rows(warehouse.read(QUARANTINE).where("feed = 'reps'"), refused_reps)
+
+
 def test_new_and_repaired_xml_files_are_added_once(spark, tmp_path):
     first = {"Reps.xml": rep_file(rep_xml()), "SalesTxn-1.xml": txn_file(txn_xml(total="1"))}
     feed, warehouse = write_files(tmp_path / "feed", first), Warehouse(spark, str(tmp_path / "out"))

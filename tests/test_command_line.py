@@ -39,7 +39,8 @@ def test_a_refused_strict_load_exits_with_an_error(feed, tmp_path):
 
 
 def test_the_database_comes_from_a_connection_file(spark, feed, tmp_path):
-    warehouse, connection = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "database.json"
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    connection = tmp_path / "database.json"
     main(["load", feed, warehouse.folder])
     main(["aggregate", warehouse.folder, warehouse.folder])
     with embedded_database(spark) as database:

@@ -45,7 +45,8 @@ def test_pieces_give_what_whole_files_give(spark, folder, piece_bytes):
 def test_a_sound_file_is_never_read_by_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_xml, "_whole_rows", None)
     reps = rep_file(*(rep_xml(str(n)) for n in range(1, 51)))
-    parsed = FeedFolder(spark, write_files(tmp_path, {"Reps[1].xml": reps}), 500).parse_first(REP_FEED)
+    folder = write_files(tmp_path, {"Reps[1].xml": reps})
+    parsed = FeedFolder(spark, folder, piece_bytes=500).parse_first(REP_FEED)
     assert_same_rows(parsed.select("pos", "rid"), [(n, str(n)) for n in range(1, 51)])
 
 

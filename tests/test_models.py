@@ -204,7 +204,8 @@ def test_later_sales_never_influence_a_model(spark, typical_dir, tmp_path, query
 
 
 def test_an_estimate_never_sees_the_total_it_estimates(spark, typical_dir, tmp_path):
-    changed = "SELECT * REPLACE (if(year(sale_date) = 2022, 5, 1) * total AS total) FROM stored_sales"
+    changed = """SELECT * REPLACE (if(year(sale_date) = 2022, 5, 1) * total AS total)
+                 FROM stored_sales"""
     folders = typical_dir, with_sales(typical_dir, tmp_path, changed)
     assert_same_rows(*(queries.estimate_missing_totals(spark, f).drop("total") for f in folders))
 

@@ -97,7 +97,8 @@ def test_lower_medians_are_exact(spark, sortable):
         None: [draw.choice([1.0, 1.0 + 2e-16, 3.0]) for _ in range(100)],
     }
     table = [(group, value) for group, values in groups.items() for value in values]
-    found = lower_medians(spark.createDataFrame(table, "g string, x double"), ["g"], "x", "m", sortable)
+    frame = spark.createDataFrame(table, "g string, x double")
+    found = lower_medians(frame, ["g"], "x", "median", sortable)
     assert dict(rows(found)) == {g: statistics.median_low(xs) for g, xs in groups.items()}
 
 

@@ -62,7 +62,11 @@ def test_a_customer_with_a_third_of_a_batch_is_looked_up_by_many_tasks(spark):
 
 def test_a_rep_with_a_third_of_the_sales_is_joined_by_many_tasks(spark, lake):
     sales = spark.range(90_000, numPartitions=16).selectExpr(
-        "if(id % 3 = 0, 887, id) rep_id", "8L pdt_id", "current_date sale_date", "id quantity", "id total"
+        "if(id % 3 = 0, 887, id) AS rep_id",
+        "8L AS pdt_id",
+        "DATE '2022-01-01' AS sale_date",
+        "id AS quantity",
+        "id AS total",
     )
     with settings(spark, NOTHING_IS_SMALL):
         assert "skew=true" in final_plan(product_facts(sales, lake.products, lake.reps))

@@ -54,8 +54,8 @@ def assert_heavy(found, counts):
 
 
 def test_heavy_customers(spark, data_dir):
-    counts = sql(data_dir, "SELECT customer, count(*) FROM txn_records WHERE customer != '' GROUP BY 1")
-    assert_heavy(rows(queries.approx_heavy_customers(spark, data_dir)), dict(counts))
+    counts = "SELECT customer, count(*) FROM txn_records WHERE customer != '' GROUP BY customer"
+    assert_heavy(rows(queries.approx_heavy_customers(spark, data_dir)), dict(sql(data_dir, counts)))
 
 
 def test_heavy_customers_among_far_more_names_than_counters(spark):

@@ -9,7 +9,7 @@ from tallyhouse.sources.feed_folder import TXN_FEED
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sql_specs import expand, sql_spec
+from tallyhouse.sql_specs import sql_spec
 from tallyhouse.streaming import ingest, pending, queries, totals
 from tallyhouse.streaming.replay import replay_files, replay_records
 from tallyhouse.streaming.sink import WarehouseSink
@@ -17,7 +17,8 @@ from tallyhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES
 from tests import by_hand
 from tests.support import assert_same_rows, rows, sql, write_lake
 
-DISTINCT_RECORDS = expand(f"SELECT DISTINCT {', '.join(TXN_FIELDS)} FROM {{{{raw_txns}}}}")
+FIELDS = ", ".join(TXN_FIELDS)
+DISTINCT_RECORDS = f"SELECT DISTINCT {FIELDS} FROM ({sql_spec('raw_txns')})"
 
 
 def test_xml_files_are_staged_once(spark, data_dir):
@@ -33,7 +34,8 @@ def test_xml_files_are_staged_once(spark, data_dir):
 
 def test_malformed_and_empty_files_are_quarantined_once(spark, lake):
     warehouse = Warehouse.in_scratch(spark)
-    replay_files(partial(ingest.ingest_xml, sink=WarehouseSink(warehouse)), TXN_FEED, lake.txn_files)
+    start = partial(ingest.ingest_xml, sink=WarehouseSink(warehouse))
+    replay_files(start, TXN_FEED, lake.txn_files)
     quarantined = [row.file_name for row in warehouse.read(QUARANTINE).collect()]
     assert sorted(quarantined) == sorted(by_hand.raw_txns(lake.folder)[1])
     assert warehouse.latest().number == 3
@@ -42,7 +44,8 @@ def test_malformed_and_empty_files_are_quarantined_once(spark, lake):
 def test_each_distinct_record_passes_once_with_the_place_of_a_copy(spark, data_dir):
     passed = rows(queries.stream_drop_redelivered(spark, data_dir))
     assert_same_rows([row[:9] for row in passed], sql(data_dir, DISTINCT_RECORDS))
-    assert set(passed) <= set(sql(data_dir, DISTINCT_RECORDS.replace(" FROM", ", file_name, pos FROM", 1)))
+    copies = f"SELECT {FIELDS}, file_name, pos FROM ({sql_spec('raw_txns')})"
+    assert set(passed) <= set(sql(data_dir, copies))
 
 
 def test_streamed_sales_get_dense_keys_and_one_key_per_name(spark, data_dir):

@@ -79,7 +79,8 @@ def test_a_long_file_keeps_document_order(spark):
     records = [txn_xml(ref=str(n)) for n in range(1, 12_001)]
     grouped = [f"<day>{''.join(records[at : at + 500])}</day>" for at in range(0, 12_000, 500)]
     for body in (txn_file(*records), txn_file(*grouped)):
-        assert parse(spark, {"a": body}, "pos", "int(txn_ref)") == [(n, n) for n in range(1, 12_001)]
+        found = parse(spark, {"a": body}, "pos", "int(txn_ref)")
+        assert found == [(n, n) for n in range(1, 12_001)]
 
 
 def test_salvage_keeps_intact_records_in_their_places(spark):
