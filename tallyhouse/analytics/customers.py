@@ -82,22 +82,38 @@ def cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ).selectExpr("*", "active_customers / cohort_size AS retention")
 
 
+def _cut_hashes(seed: int) -> tuple[str, str]:
+    """SQL for the hashes of a name cut just before a letter, and cut around it.
+
+    Letters of the head are hashed with their distance from the start and letters of the tail with
+    their distance from the end. Running XORs then give all cuts in time linear in the name.
+    """
+    as_head, as_tail = f"xxhash64({seed}, at, letter)", f"xxhash64({seed}, at - size, letter)"
+    up_to_here = "OVER (PARTITION BY owner ORDER BY at ROWS UNBOUNDED PRECEDING)"
+    throughout = """OVER (PARTITION BY owner ORDER BY at
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    after = f"bit_xor({as_head} ^ {as_tail}) {up_to_here} ^ bit_xor({as_tail}) {throughout}"
+    around = f"{after} ^ {as_head}"
+    return f"{around} ^ {as_tail} AS before{seed}", f"{around} AS around{seed}"
+
+
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Link distinct names that differ by one inserted, deleted or replaced character.
+    """Link distinct names that differ by one inserted, deleted or replaced letter.
 
-    Each name is cut at every position, once around a character and once between two. Two names
-    are one edit apart exactly if some cut gives them the same head and tail. All names under one
-    cut are linked to its lowest instead of pairwise, and they are at most one per character of
-    the alphabet. Cuts travel as 128-bit hashes, so a name's volume is linear in its length.
+    Two names are one edit apart exactly if each can be cut, between two letters or around one,
+    into the same head and tail. Cuts are compared by 128-bit hashes. The names under one cut are
+    at most one per letter of the alphabet, and are linked to their lowest instead of pairwise.
     """
-    cuts = (
-        spellings.repartition(spellings.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
-        .selectExpr("owner", "left(name, cut div 2) head", "substr(name, (cut + 3) div 2) tail")
-        .selectExpr("owner", "xxhash64(head, ' ', tail) AS h1", "xxhash64(' ', tail, head) AS h2")
+    tasks = spellings.sparkSession.sparkContext.defaultParallelism
+    return (
+        spellings.repartition(tasks, "owner")
+        # A closing space gives the cut after the last letter a place.
+        .selectExpr("owner", "name || ' ' AS closed", "length(name) + 1 AS size")
+        .selectExpr("owner", "size", "posexplode(split(closed, '')) AS (at, letter)")
+        .selectExpr("owner", *_cut_hashes(1), *_cut_hashes(2))
+        .selectExpr("owner", "stack(2, before1, before2, around1, around2) AS (hash1, hash2)")
+        .selectExpr("owner AS a", "min(owner) OVER (PARTITION BY hash1, hash2) AS b")
     )
-    lowest = F.min("owner").over(Window.partitionBy("h1", "h2"))
-    return cuts.select(F.expr("owner AS a"), lowest.alias("b"))
 
 
 def name_clusters(customers: DataFrame) -> DataFrame:

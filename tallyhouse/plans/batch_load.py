@@ -33,8 +33,8 @@ def extend_customers(draft: Draft, txns: DataFrame) -> DataFrame:
     return draft.append(CUSTOMERS, added)
 
 
-def append_sales(draft: Draft, accepted: DataFrame) -> None:
-    """Append screened raw transactions: first their new products and customers, then the sales."""
+def append_sales(draft: Draft, accepted: DataFrame, reps: DataFrame) -> None:
+    """Append raw transactions of ``reps``: their new products and customers, then the sales."""
     txns = type_txns(accepted)
     numbered, _, _ = concurrently(
         draft.spark,
@@ -42,17 +42,18 @@ def append_sales(draft: Draft, accepted: DataFrame) -> None:
         lambda: extend_products(draft, txns),
         lambda: extend_customers(draft, txns),
     )
-    reps, products, customers = (draft.read(table) for table in (REPS, PRODUCTS, CUSTOMERS))
+    products, customers = draft.read(PRODUCTS), draft.read(CUSTOMERS)
     sales = draft.append(SALES, with_keys(type_txns(numbered), products, customers))
     require_none(dangling_keys(sales, reps, products, customers), "sales point to missing rows")
 
 
 def load_records(draft: Draft, raw: DataFrame) -> None:
     """Append raw transactions, and quarantine those of unknown reps."""
-    accepted, refused = screen_txns(raw, draft.read(REPS))
+    reps = draft.read(REPS)
+    accepted, refused = screen_txns(raw, reps)
     concurrently(
         draft.spark,
-        lambda: append_sales(draft, accepted),
+        lambda: append_sales(draft, accepted, reps),
         lambda: draft.append(QUARANTINE, refused),
     )
 
@@ -84,13 +85,13 @@ def release_quarantined(warehouse: Warehouse) -> None:
     offering those again would not bring them in.
     """
     with warehouse.edit() as draft:
-        quarantine = draft.read(QUARANTINE)
-        released, _ = screen_txns(quarantined_records(quarantine, TXN_FEED), draft.read(REPS))
+        quarantine, reps = draft.read(QUARANTINE), draft.read(REPS)
+        released, _ = screen_txns(quarantined_records(quarantine, TXN_FEED), reps)
         if not released.isEmpty():
             gone = released.withColumn("feed", F.lit(TXN_FEED.name))
             concurrently(
                 draft.spark,
-                lambda: append_sales(draft, released),
+                lambda: append_sales(draft, released, reps),
                 lambda: draft.replace(QUARANTINE, quarantine.join(gone, ["feed", *PLACE], "anti")),
             )
 

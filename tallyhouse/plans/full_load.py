@@ -67,14 +67,11 @@ def read_delivery(folder: FeedFolder) -> Delivery:
 
 
 def _replace_tables(draft: Draft, delivery: Delivery) -> None:
-    def replace_star() -> None:
-        draft.clear(PRODUCTS, CUSTOMERS, SALES)
-        replace_reps(draft, delivery.reps)
-        append_sales(draft, delivery.accepted)
-
+    draft.clear(PRODUCTS, CUSTOMERS, SALES)
     concurrently(
         draft.spark,
-        replace_star,
+        lambda: append_sales(draft, delivery.accepted, delivery.reps),
+        lambda: replace_reps(draft, delivery.reps),
         lambda: draft.replace(QUARANTINE, delivery.refused),
         lambda: draft.replace(ledger_of(SALES), file_sizes(delivery.offered)),
     )

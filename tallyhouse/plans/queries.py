@@ -23,6 +23,7 @@ from tallyhouse.plans import (
     rep_changes,
     report,
 )
+from tallyhouse.session import concurrently
 from tallyhouse.sources.database import Database, embedded_database
 from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED
 from tallyhouse.sources.lake import Lake
@@ -106,8 +107,11 @@ def build_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     with warehouse.edit() as draft:
         reps, refused = full_load.read_reps(Lake(spark, data_dir).feed_folder(REP_FEED))
-        rep_changes.replace_reps(draft, reps)
-        draft.replace(QUARANTINE, refused)
+        concurrently(
+            spark,
+            lambda: rep_changes.replace_reps(draft, reps),
+            lambda: draft.replace(QUARANTINE, refused),
+        )
     return warehouse.read(REPS)
 
 

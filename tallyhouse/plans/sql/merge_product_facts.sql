@@ -1,5 +1,7 @@
 WITH sales AS (
-    SELECT *, txn_id NOT IN (SELECT txn_id FROM stored_sales) AS is_new FROM {{load_next_batch}}
+    SELECT *, false AS is_new FROM stored_sales SEMI JOIN stored_products USING (pdt_id)
+    UNION ALL
+    SELECT *, true FROM {{load_next_batch}} ANTI JOIN stored_sales USING (txn_id)
 )
 SELECT pdt_id, product AS product_name, year(sale_date)::INT AS year,
        'Q' || quarter(sale_date) AS quarter, territory AS region,

@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import concurrently, default_settings
 from tallyhouse.sources.large_xml import arrow_uri, can_seek_in, parse_large_files
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.scratch import materialize
@@ -111,7 +112,8 @@ def _listed(scan: DataFrame) -> DataFrame:
 
 def _unopened(scan: DataFrame) -> DataFrame:
     tasks = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.selectExpr(_FILE_NAME, "path", "length").coalesce(tasks)
+    modified = "unix_millis(modificationTime) AS modified"
+    return scan.selectExpr(_FILE_NAME, "path", "length", modified).coalesce(tasks)
 
 
 def _except(files: DataFrame, skip: DataFrame | None) -> DataFrame:
@@ -143,15 +145,21 @@ class FeedFolder:
 
     def parse(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """Parse a feed's files once, except those named in ``skip``; see ``parse_files``."""
-        scan = self._scan(feed)
+        scan = recent = self._scan(feed)
         with tuned_for_small_files(self.spark):
-            return self._parse(feed, scan, _except(self._ordinary(scan), skip), skip)
+            if skip is not None:
+                # Unlike the names, a time limit reaches the scan, so older files stay unopened.
+                [(since,)] = _except(_unopened(scan), skip).agg(F.min("modified")).collect()
+                recent = scan.where(f"modificationTime >= timestamp_millis({since or 0})")
+            return self._parse(feed, scan, _except(self._ordinary(recent), skip), skip)
 
     def parse_first(self, feed: Feed) -> DataFrame:
         """Parse only the feed's file with the bytewise first name. The others are not opened."""
         scan = self._scan(feed)
         if first := _listed(scan).orderBy("file_name").first():
             scan = self._scan(feed, re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", first.stored_name))
+            if 0 < (self._location(feed) / first.stored_name).size() <= self.piece_bytes:
+                return materialize(parse_files(self._ordinary(scan), feed.layout))
         return self._parse(feed, scan, self._ordinary(scan))
 
     def watch(self, feed: Feed, files_per_batch: int) -> DataFrame:
@@ -159,7 +167,7 @@ class FeedFolder:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         reader = reader.options(pathGlobFilter=feed.pattern, maxFilesPerTrigger=files_per_batch)
         # By default the stream would ignore a file whose timestamp is a week behind the newest.
-        return self._ordinary(reader.option("maxFileAge", "36500d").load(self._location(feed)))
+        return self._ordinary(reader.load(str(self._location(feed)), maxFileAge="36500d"))
 
     def parse_arrivals(self, feed: Feed, arrivals: DataFrame, seen: DataFrame) -> DataFrame:
         """Parse a batch from ``watch``, and the empty and large files not named in ``seen``."""
@@ -186,13 +194,13 @@ class FeedFolder:
         written = archive.select("file_name", "body").mapInArrow(write, "file_name string")
         written.write.format("noop").mode("append").save()
 
-    def _location(self, feed: Feed) -> str:
+    def _location(self, feed: Feed) -> SharedPath:
         subfolder = self._root / feed.name
-        return str(subfolder if subfolder.exists() else self._root)
+        return subfolder if subfolder.exists() else self._root
 
     def _scan(self, feed: Feed, pattern: str | None = None) -> DataFrame:
         reader = self.spark.read.format("binaryFile").schema(_BINARY_FILES)
-        return reader.load(self._location(feed), pathGlobFilter=pattern or feed.pattern)
+        return reader.load(str(self._location(feed)), pathGlobFilter=pattern or feed.pattern)
 
     def _ordinary(self, scan: DataFrame) -> DataFrame:
         return scan.where(f"length <= {self.piece_bytes}").selectExpr(_FILE_NAME, "content")
@@ -201,18 +209,23 @@ class FeedFolder:
         self, feed: Feed, scan: DataFrame, ordinary: DataFrame, skip: DataFrame | None = None
     ) -> DataFrame:
         """Parse ``ordinary`` files along with the scan's empty and large ones."""
-        whole = ordinary.unionByName(_except(_empty_among(scan), skip))
-        parsed = materialize(parse_files(whole, feed.layout))
-
+        empty = _except(_empty_among(scan), skip)
+        parts = concurrently(
+            self.spark,
+            lambda: materialize(parse_files(ordinary, feed.layout)),
+            lambda: materialize(parse_files(empty, feed.layout)),
+            lambda: self._parse_large(feed, scan, skip),
+        )
+        return reduce(DataFrame.unionByName, (part for part in parts if part is not None))
+
+    def _parse_large(self, feed: Feed, scan: DataFrame, skip: DataFrame | None) -> DataFrame | None:
         oversized = scan.where(f"length > {self.piece_bytes}")
         large = _except(_unopened(oversized), skip)
         [(example, size)] = large.selectExpr("any_value(path)", "sum(length)").collect()
         if example is None:
-            return parsed
-        if can_seek_in(example):
-            tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-            rest = parse_large_files(large, feed.layout, self.piece_bytes, tasks)
-        else:
+            return None
+        if not can_seek_in(example):
             uncut = _except(oversized.selectExpr(_FILE_NAME, "content"), skip)
-            rest = materialize(parse_files(uncut, feed.layout))
-        return parsed.unionByName(rest)
+            return materialize(parse_files(uncut, feed.layout))
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+        return parse_large_files(large, feed.layout, self.piece_bytes, tasks)

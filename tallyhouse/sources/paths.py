@@ -26,6 +26,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

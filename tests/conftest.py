@@ -10,6 +10,9 @@ from tests.support import write_lake
 
 TEST_SETTINGS = {
     "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    # Short jobs end before the optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # Tiny inputs would otherwise end up in one partition and hide mistakes at the seams.

@@ -56,7 +56,7 @@ def test_every_record_is_loaded_or_quarantined(lake, raw):
 def test_unscreened_sales_are_not_published(lake, raw):
     warehouse = lake.writable_copy()
     with pytest.raises(KeyViolation), warehouse.edit() as draft:
-        batch_load.append_sales(draft, raw)
+        batch_load.append_sales(draft, raw, lake.reps)
     assert warehouse.read(SALES).count() == lake.sales.count()
 
 

@@ -37,7 +37,7 @@ def test_clusters_equal_those_from_all_pairs(spark, data_dir):
 def test_crowded_names_and_edits_far_into_long_ones(spark, tmp_path):
     draw = random.Random(1)
     names = ["".join(draw.choices("abé😀", k=draw.randint(4, 7))) for _ in range(400)]
-    long = "".join(draw.choices("xyz", k=3000))
-    names += [long, long + "q", long[:-1] + "qq", long[:2900] + "qq" + long[2900:], "ab", "ba"]
+    long = "".join(draw.choices("xyz", k=100_000))
+    names += [long, long + "q", long[:-1] + "qq", long[:-50] + "qq" + long[-50:], "ab", "ba"]
     folder = write_lake(tmp_path, stored_customers=[(n, x, None) for n, x in enumerate(names)])
     assert_same_rows(customer_name_clusters(spark, folder), clusters_by_comparing_all_pairs(folder))
