@@ -70,8 +70,16 @@ def raw_txns(data_dir):
     return _parse(_matching(data_dir, "txn_files", r"SalesTxn.*\.xml"), "txn", _txn_fields)
 
 
+def typed_txns(data_dir):
+    def typed(name, pos, _, rep, customer, country, day, product, qty, amount, currency):
+        sale = date(day), product, whole(qty), currency, whole(amount)
+        return name, pos, whole(rep), customer, country, *sale
+
+    return [typed(*record) for record in raw_txns(data_dir)[0]]
+
+
 def raw_reps(data_dir, files=None):
-    """Likewise for the first few rep files, by default all."""
+    """The raw records of the first few rep files, by default all, and the malformed ones."""
     return _parse(_matching(data_dir, "rep_files", r"Reps.*\.xml")[:files], "rep", _rep_fields)
 
 

@@ -1,18 +1,20 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from tallyhouse.catalog import QUERIES
 from tallyhouse.session import start_session
 from tallyhouse.sources.lake import Lake
 from tests import awkward
-from tests.support import write_lake
+from tests.support import rows, write_lake
 
 TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
-    # Short jobs end before the optimizing compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # Tiny inputs would otherwise end up in one partition and hide mistakes at the seams.
@@ -59,6 +61,28 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def answer(request, spark):
+    """Gives the column types and rows of a named query on a data folder, computed once.
+
+    Small jobs leave most cores idle, so those that the module's tests name in their ``name`` and
+    ``data_dir`` parameters are started ahead, a few at a time.
+    """
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.dtypes, rows(result)
+
+    pool = ThreadPoolExecutor(4)
+    started = cache(lambda name, data_dir: pool.submit(run, name, data_dir))
+    for test in request.session.items:
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        if test.module is request.module and {"name", "data_dir"} <= given.keys():
+            started(given["name"], request.getfixturevalue(f"{given['data_dir']}_dir"))
+    yield lambda name, data_dir: started(name, data_dir).result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def lake(spark, awkward_dir):
     return Lake(spark, awkward_dir)

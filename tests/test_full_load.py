@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 from tallyhouse.operators.records import REFUSAL_REASONS
-from tallyhouse.plans import queries
 from tallyhouse.plans.full_load import LOAD_CHECKS, load_feed, load_feed_strictly
 from tallyhouse.sql_specs import sql_spec
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, REPS, SALES
@@ -26,46 +25,34 @@ STAR = (REPS, PRODUCTS, CUSTOMERS, SALES)
 SOUND = {"Reps.xml": rep_file(rep_xml()), "SalesTxn-1.xml": txn_file(txn_xml())}
 
 
-def test_raw_transactions(spark, data_dir):
-    assert_same_rows(queries.xml_scan_txns(spark, data_dir), by_hand.raw_txns(data_dir)[0])
-
-
-def test_raw_reps(spark, data_dir):
-    assert_same_rows(queries.xml_scan_reps(spark, data_dir), by_hand.raw_reps(data_dir)[0])
-
-
-def test_reps(spark, data_dir):
-    assert_same_rows(queries.build_reps(spark, data_dir), by_hand.full_load(data_dir).reps.values())
-
-
-def test_products(spark, data_dir):
-    assert_same_rows(queries.build_products(spark, data_dir), by_hand.full_load(data_dir).products)
-
-
-def test_customers(spark, data_dir):
-    expected = by_hand.full_load(data_dir).customers
-    assert_same_rows(queries.build_customers(spark, data_dir), expected)
-
-
-def test_sales(spark, data_dir):
-    assert_same_rows(queries.load_xml_warehouse(spark, data_dir), by_hand.full_load(data_dir).sales)
+def strict_checks(data_dir):
+    found = Counter(row[3] for row in by_hand.full_load(data_dir).quarantine)
+    return [(reason, found[reason], not found) for reason in REFUSAL_REASONS]
 
 
-def test_quarantine(spark, data_dir):
-    expected = by_hand.full_load(data_dir).quarantine
-    assert_same_rows(queries.load_quarantine(spark, data_dir), expected)
+BY_HAND = {
+    "xml_scan_txns": lambda data_dir: by_hand.raw_txns(data_dir)[0],
+    "xml_scan_reps": lambda data_dir: by_hand.raw_reps(data_dir)[0],
+    "build_reps": lambda data_dir: by_hand.full_load(data_dir).reps.values(),
+    "build_products": lambda data_dir: by_hand.full_load(data_dir).products,
+    "build_customers": lambda data_dir: by_hand.full_load(data_dir).customers,
+    "load_xml_warehouse": lambda data_dir: by_hand.full_load(data_dir).sales,
+    "load_quarantine": lambda data_dir: by_hand.full_load(data_dir).quarantine,
+    "load_all_or_nothing": strict_checks,
+    "stream_xml_ingest": by_hand.typed_txns,
+}
 
 
-def test_strict_checks(spark, data_dir):
-    found = Counter(row[3] for row in by_hand.full_load(data_dir).quarantine)
-    expected = [(reason, found[reason], not found) for reason in REFUSAL_REASONS]
-    assert_same_rows(queries.load_all_or_nothing(spark, data_dir), expected)
+@pytest.mark.parametrize("name", BY_HAND)
+def test_query_matches_a_load_by_hand(answer, data_dir, name):
+    assert_same_rows(answer(name, data_dir)[1], BY_HAND[name](data_dir))
 
 
-def test_ranking_from_xml(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("name", ["xml_to_report"])
+def test_ranking_from_xml(answer, data_dir, name, tmp_path):
     load = by_hand.full_load(data_dir)
     loaded = write_lake(tmp_path, stored_sales=load.sales, stored_reps=load.reps.values())
-    assert rows(queries.xml_to_report(spark, data_dir)) == sql(loaded, sql_spec("top_reps_by_year"))
+    assert answer(name, data_dir)[1] == sql(loaded, sql_spec("top_reps_by_year"))
 
 
 def test_keys_follow_file_names_and_the_first_file_fixes_countries(spark, tmp_path):

@@ -21,17 +21,6 @@ FIELDS = ", ".join(TXN_FIELDS)
 DISTINCT_RECORDS = f"SELECT DISTINCT {FIELDS} FROM ({sql_spec('raw_txns')})"
 
 
-def test_xml_files_are_staged_once(spark, data_dir):
-    expected = [
-        (name, pos, by_hand.whole(rep), customer, country, by_hand.date(day), product)
-        + (by_hand.whole(qty), currency, by_hand.whole(amount))
-        for name, pos, _, rep, customer, country, day, product, qty, amount, currency in (
-            by_hand.raw_txns(data_dir)[0]
-        )
-    ]
-    assert_same_rows(queries.stream_xml_ingest(spark, data_dir), expected)
-
-
 def test_malformed_and_empty_files_are_quarantined_once(spark, lake):
     warehouse = Warehouse.in_scratch(spark)
     start = partial(ingest.ingest_xml, sink=WarehouseSink(warehouse))
