@@ -78,7 +78,7 @@ def drop_redelivered(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
 
     digested = raw.select(*DISTINCT_TXNS.columns, F.unhex(content_digest()).alias("digest"))
     distinct = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"])
-    return sink.start(DISTINCT_TXNS.name, distinct, write)
+    return sink.start_stateful(DISTINCT_TXNS.name, distinct, write)
 
 
 def load_transactions(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:

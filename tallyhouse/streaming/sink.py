@@ -4,14 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, overridden_settings
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Write = Callable[[Draft, DataFrame], None]
+
+# No record is ever too late, so state never expires and belongs on disk rather than the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+
+# A stream copies the session's settings as it starts, so those with state start one at a time.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -20,18 +33,16 @@ class WarehouseSink:
 
     The edition records the batch's number, so a batch that Spark repeats after a crash is
     recognized and changes nothing. With an ``interval`` such as ``"1 minute"`` the stream runs
-    until it is stopped; without one it takes in what has arrived and ends.
+    until it is stopped; without one it takes in what has arrived and ends. ``state_partitions``
+    is fixed by a stream's first start, and is by default the number of cores.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
-        self,
-        name: str,
-        stream: DataFrame,
-        write: Callable[[Draft, DataFrame], object],
-        mode: str = "append",
+        self, name: str, stream: DataFrame, write: Write, mode: str = "append"
     ) -> StreamingQuery:
         """Start the stream called ``name``, or resume it from its checkpoint in the warehouse."""
 
@@ -44,16 +55,16 @@ class WarehouseSink:
                     # The tables have this batch, but the stream's own state may not.
                     batch.write.format("noop").mode("append").save()
 
-        spark = self.warehouse.spark
-        # No record is ever too late, so state never expires and belongs on disk, not the heap.
-        # Its partitions are fixed at the first start and are not merged adaptively.
-        state_settings = {
-            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-        }
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(publish).outputMode(mode).trigger(**trigger)
-        with default_settings(spark, state_settings):
-            return writer.start(checkpointLocation=f"{self.warehouse.folder}/_streams/{name}")
+        return writer.start(checkpointLocation=f"{self.warehouse.folder}/_streams/{name}")
+
+    def start_stateful(
+        self, name: str, stream: DataFrame, write: Write, mode: str = "append"
+    ) -> StreamingQuery:
+        """Like ``start``, for a stream that aggregates or de-duplicates across batches."""
+        spark = self.warehouse.spark
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        sized = overridden_settings(spark, {"spark.sql.shuffle.partitions": partitions})
+        with _starting, sized, default_settings(spark, _STATE_ON_DISK):
+            return self.start(name, stream, write, mode)

@@ -80,7 +80,7 @@ def keep_leaderboard(raw: DataFrame, sink: WarehouseSink, n: int = 5) -> Streami
         best = top_per_group(contenders, list(_PERIOD), F.desc("total_sales"), n, "sales_rank")
         draft.replace(LEADERBOARD, best)
 
-    return sink.start(LEADERBOARD.name, sums, write, mode="complete")
+    return sink.start_stateful(LEADERBOARD.name, sums, write, mode="complete")
 
 
 def monitor_feed(raw: DataFrame, sink: WarehouseSink, stale_days: int = 30) -> StreamingQuery:

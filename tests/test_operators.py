@@ -15,7 +15,8 @@ from tallyhouse.operators.ordering import (
     running_totals,
 )
 from tallyhouse.operators.picking import latest_per_key, top_per_group
-from tests.support import assert_same_rows, rows, settings
+from tallyhouse.session import overridden_settings
+from tests.support import assert_same_rows, rows
 
 
 @pytest.fixture(params=[1, 13])
@@ -24,7 +25,7 @@ def any_partitioning(request, spark):
         "spark.sql.shuffle.partitions": request.param,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    with settings(spark, fixed):
+    with overridden_settings(spark, fixed):
         yield
 
 

@@ -11,8 +11,8 @@ from tallyhouse.operators.dimensions import with_keys
 from tallyhouse.operators.facts import product_facts
 from tallyhouse.plans.queries import copy_with_facts
 from tallyhouse.quality.queries import audit_sample
+from tallyhouse.session import overridden_settings
 from tallyhouse.tables import REP_FACTS
-from tests.support import settings
 
 # A cluster's situation in miniature: nothing fits a broadcast, and a few kB make a large partition.
 NOTHING_IS_SMALL = {
@@ -55,7 +55,7 @@ def test_a_customer_with_a_third_of_a_batch_is_looked_up_by_many_tasks(spark):
         "xxhash64(id) AS pos", "string(id) AS product", "string(if(id % 3 = 0, 0, id)) AS customer"
     )
     products = spark.range(1000).selectExpr("id AS pdt_id", "string(id) AS product")
-    with settings(spark, NOTHING_IS_SMALL):
+    with overridden_settings(spark, NOTHING_IS_SMALL):
         plan = final_plan(with_keys(txns, products, products.toDF("cus_id", "customer")))
     assert "skew=true" in plan
 
@@ -68,5 +68,5 @@ def test_a_rep_with_a_third_of_the_sales_is_joined_by_many_tasks(spark, lake):
         "id AS quantity",
         "id AS total",
     )
-    with settings(spark, NOTHING_IS_SMALL):
+    with overridden_settings(spark, NOTHING_IS_SMALL):
         assert "skew=true" in final_plan(product_facts(sales, lake.products, lake.reps))
