@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import customers, demand, prices
+from tallyhouse.models import customers, demand, missing_totals, price_effects
 from tallyhouse.sources.lake import Lake
 
 
@@ -19,13 +19,13 @@ def forecast_product_demand(spark: SparkSession, data_dir: str, year: int = 2022
 def rep_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how high or low each rep prices, allowing for products and years."""
     lake = Lake(spark, data_dir)
-    return prices.rep_price_effects(lake.sales, lake.products, lake.reps)
+    return price_effects.rep_price_effects(lake.sales, lake.products, lake.reps)
 
 
 def estimate_missing_totals(spark: SparkSession, data_dir: str, test_year: int = 2022) -> DataFrame:
     """Estimate the totals that the load lost, and one year's known ones as a test."""
     lake = Lake(spark, data_dir)
-    return prices.estimate_totals(lake.sales, lake.products, test_year)
+    return missing_totals.estimate_totals(lake.sales, lake.products, test_year)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

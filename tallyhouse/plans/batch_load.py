@@ -117,4 +117,7 @@ def loaded_files(edition: Edition) -> DataFrame:
         F.max("txn_id").alias("last_txn_id"),
         F.sum("total").alias("total_amount"),
     )
-    return edition.read(ledger_of(SALES)).join(totals, "file_name", "left").fillna({"loaded": 0})
+    # A stream may have taken a file in over several batches.
+    files = edition.read(ledger_of(SALES)).groupBy("file_name")
+    sizes = files.agg(F.sum("records").alias("records"))
+    return sizes.join(totals, "file_name", "left").fillna({"loaded": 0})

@@ -11,6 +11,7 @@ from tallyhouse.operators.dimensions import lowest_keys
 from tallyhouse.operators.facts import product_facts, regional_totals, rep_facts, with_average
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.records import screen_txns, type_txns
+from tallyhouse.operators.star import with_rep
 from tallyhouse.plans.batch_load import extend_products
 from tallyhouse.plans.ledger import claim_new_files, ledger_of
 from tallyhouse.session import concurrently
@@ -77,16 +78,21 @@ def merge_product_facts(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def merge_rep_facts(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Add raw transactions to the rep facts, in the manner of ``merge_product_facts``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        measures = "total_transactions", "total_sold_amount"
-        return with_average(_added_up(rows.drop("average_sold_amount"), REP_FACTS, *measures))
+    """Add raw transactions to the rep facts, in the manner of ``merge_product_facts``.
 
+    The rewritten years take the reps' current names, so a renamed rep's facts stay together.
+    """
     with warehouse.edit() as draft:
-        if (unseen := claim_new_files(draft, REP_FACTS, raw)) is not None:
-            totals = rep_facts(type_txns(unseen), draft.read(REPS))
-            draft.merge(REP_FACTS, _stamped(totals, draft), combine)
+        if (unseen := claim_new_files(draft, REP_FACTS, raw)) is None:
+            return
+        reps = draft.read(REPS)
+
+        def combine(rows: DataFrame) -> DataFrame:
+            additive = rows.drop("rep_name", "average_sold_amount")
+            totals = _added_up(additive, REP_FACTS, "total_transactions", "total_sold_amount")
+            return with_average(with_rep(totals, reps))
+
+        draft.merge(REP_FACTS, _stamped(rep_facts(type_txns(unseen), reps), draft), combine)
 
 
 def fact_changes(edition: Edition, table: Table, since: int) -> DataFrame:

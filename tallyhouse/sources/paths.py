@@ -32,13 +32,14 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def count(self, pattern: str) -> int:
-        """Count the children that match a glob pattern."""
-        return len(self._matches(pattern))
+    def last_name(self, pattern: str) -> str | None:
+        """Return the last of ``names``, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def names(self, pattern: str) -> list[str]:
-        """List the children that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
+        """List the children that match a glob pattern, in order."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

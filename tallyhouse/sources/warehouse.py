@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from posixpath import basename
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.scratch import materialize_with_totals, scratch_folder, short_lived_scratch
 from tallyhouse.tables import Table, conformed, ddl
 
+_turns: dict[str, RLock] = {}
+
 
 class Edition:
     """The tables of a warehouse at one moment."""
@@ -130,6 +133,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._root = SharedPath(spark, folder)
+        self._editions = self._root / "_editions"
         self.folder = str(self._root)
 
     @classmethod
@@ -160,21 +164,22 @@ class Warehouse:
     def edit(self) -> Iterator[Draft]:
         """Draft the next edition and publish it if the block ends well and changed something.
 
-        Raises ``FileExistsError`` if another writer published in the meantime. Whatever the
-        block materializes is gone afterwards; results are read from the published tables.
+        Writers within this process, such as two streams, take turns. If one outside it publishes
+        in the meantime, ``FileExistsError`` is raised. Whatever the block materializes is gone
+        afterwards; results are read from the published tables.
         """
-        number, contents = self._latest_contents()
-        draft = Draft(self.spark, self._root, number + 1, contents)
-        before = json.dumps(contents, indent=1)
-        with short_lived_scratch():
-            yield draft
-        after = json.dumps(contents, indent=1)
-        if after != before:
-            self._edition_file(draft.number).create(after)
-
-    def _edition_file(self, number: int) -> SharedPath:
-        return self._root / f"_editions/{number:010d}.json"
+        with _turns.setdefault(self.folder, RLock()):
+            number, contents = self._latest_contents()
+            draft = Draft(self.spark, self._root, number + 1, contents)
+            before = json.dumps(contents, indent=1)
+            with short_lived_scratch():
+                yield draft
+            after = json.dumps(contents, indent=1)
+            if after != before:
+                (self._editions / f"{draft.number:010d}.json").create(after)
 
     def _latest_contents(self) -> tuple[int, dict]:
-        number = self._root.count("_editions/*.json")
-        return number, json.loads(self._edition_file(number).read_text()) if number else {}
+        name = self._editions.last_name("*.json")
+        if name is None:
+            return 0, {}
+        return int(name.removesuffix(".json")), json.loads((self._editions / name).read_text())

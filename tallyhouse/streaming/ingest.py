@@ -18,7 +18,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import TXN_FEED, FeedFolder
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.streaming.sink import WarehouseSink
-from tallyhouse.tables import PLACE, QUARANTINE, Table
+from tallyhouse.tables import PLACE, QUARANTINE, SALES, Table
 
 STAGED_TXNS = Table(
     "staged_txns",
@@ -82,8 +82,19 @@ def drop_redelivered(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
 
 
 def load_transactions(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
-    """Load raw transactions into the warehouse as they arrive. A published key never changes."""
-    return sink.start("load_transactions", raw, load_records)
+    """Load raw transactions into the warehouse as they arrive. A published key never changes.
+
+    Their files enter the ledger, so a later batch load will not add them again.
+    """
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        concurrently(
+            draft.spark,
+            lambda: load_records(draft, batch),
+            lambda: draft.append(ledger_of(SALES), file_sizes(batch)),
+        )
+
+    return sink.start("load_transactions", raw, write)
 
 
 def upsert_reps(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:

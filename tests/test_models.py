@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.models import queries
+from tallyhouse.models.price_effects import fit_rep_effects
 from tallyhouse.sql_specs import expand
 from tests.support import SCHEMAS, assert_same_rows, rows, sql, write_lake
 
@@ -110,6 +111,18 @@ def test_price_effects_converge_where_reps_barely_overlap(spark, tmp_path):
     assert_exact_price_indexes(spark, folder)
 
 
+def test_price_effects_converge_despite_the_rounding_errors_of_a_trillion_sales(spark):
+    effects = {rep: 0.01 * (rep - 3) for rep in range(7)}
+    links = [
+        (rep, product, 2021, 10**11 // (1 + rep * product) ** 2, effect + math.log(3 + product))
+        for rep, effect in effects.items()
+        for product in range(9)
+    ]
+    frame = spark.createDataFrame(links, ["rep_id", "pdt_id", "year", "sales", "value"])
+    found = dict(rows(fit_rep_effects(frame, max_steps=25).drop("sales")))
+    assert found == pytest.approx(effects, abs=1e-9)
+
+
 def test_segments_describe_each_paying_customer(spark, data_dir):
     found = rows(queries.customer_segments(spark, data_dir))
     expected = sql(

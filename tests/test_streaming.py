@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.records import TXN_FIELDS, flatten_reps, flatten_txns
+from tallyhouse.plans.batch_load import load_new_files
 from tallyhouse.sources.feed_folder import TXN_FEED
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.paths import SharedPath
@@ -54,7 +55,7 @@ def test_streamed_sales_get_dense_keys_and_one_key_per_name(spark, data_dir):
             assert given == lowest[text] if text in lowest else given > stored[0][1]
 
 
-def test_published_rows_never_change(lake):
+def test_streamed_rows_never_change_and_are_not_loaded_again(lake):
     warehouse, editions = lake.writable_copy(), []
 
     def start(stream):
@@ -66,6 +67,10 @@ def test_published_rows_never_change(lake):
     for table in (PRODUCTS, CUSTOMERS, SALES):
         assert editions[-1].read(table).exceptAll(warehouse.read(table)).isEmpty()
 
+    streamed = warehouse.latest()
+    load_new_files(warehouse, flatten_txns(lake.txn_records))
+    assert warehouse.latest().number == streamed.number
+
 
 @pytest.mark.parametrize("after_publishing", [False, True])
 @pytest.mark.parametrize(

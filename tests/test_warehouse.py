@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import PRODUCTS, REPS, Table
 from tests.support import assert_same_rows, rows
@@ -57,6 +58,24 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert rows(warehouse.read(PRODUCTS)) == [(1, "faster")]
 
 
+def test_writers_within_one_process_take_turns(spark, warehouse):
+    def add_one():
+        with Warehouse(spark, warehouse.folder).edit() as draft:
+            draft.append(PRODUCTS, products(spark, (draft.highest_key(PRODUCTS) + 1, "a")))
+
+    concurrently(spark, add_one, add_one, add_one)
+    assert_same_rows(warehouse.read(PRODUCTS), [(1, "a"), (2, "a"), (3, "a")])
+
+
+def test_only_the_latest_edition_file_is_needed(spark, warehouse, tmp_path):
+    for number in range(1, 13):
+        with warehouse.edit() as draft:
+            draft.last_batches["stream"] = number
+    old = shutil.ignore_patterns("000000000?.json")
+    pruned = shutil.copytree(tmp_path / "a warehouse", tmp_path / "pruned", ignore=old)
+    assert Warehouse(spark, str(pruned)).latest().last_batches == {"stream": 12}
+
+
 def test_a_copy_leaves_its_original_alone(spark, warehouse, tmp_path):
     original = tmp_path / "original"
     products(spark, (1, "a")).selectExpr("bigint(pdt_id)", "product").write.parquet(str(original))
