@@ -12,7 +12,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_products
@@ -127,7 +126,7 @@ def _taste_groups(bought: DataFrame, groups: int) -> DataFrame:
 
 
 def _group_charts(bought: DataFrame, members: DataFrame) -> DataFrame:
-    """Rank all products for each taste group; a group's ``line`` numbers are consecutive."""
+    """Give every product its ``line``, from 0, in each taste group's chart."""
     sizes = dict(members.groupBy("taste").count().collect())
     prior = f"{_PRIOR_CUSTOMERS} * count(*) / {sum(sizes.values())}"
     scores = (
@@ -136,9 +135,10 @@ def _group_charts(bought: DataFrame, members: DataFrame) -> DataFrame:
         for taste, size in sizes.items()
     )
     catalogue = bought.join(members, "cus_id").groupBy("pdt_id")
-    scored = catalogue.agg(F.expr(f"array({', '.join(scores)}) AS scores"))
+    scored = checkpoint(catalogue.agg(F.expr(f"array({', '.join(scores)}) AS scores")))
     entries = scored.select("pdt_id", F.inline("scores"))
-    return number_rows(entries, ["taste", F.desc("score"), "pdt_id"], "line")
+    numbered = number_rows(entries, ["taste", F.desc("score"), "pdt_id"], "line", after=-1)
+    return numbered.withColumn("line", F.col("line") % scored.count())
 
 
 def recommend_products(
@@ -165,10 +165,7 @@ def recommend_products(
     owned = bought.groupBy("cus_id").agg(F.count("*").alias("owned"))
     members = materialize(_taste_groups(bought, groups).join(owned, "cus_id"))
     charts = _group_charts(bought, members)
-    tops = charts.groupBy("taste").agg(F.min("line").alias("top"))
-    shortlists = attach(members, tops, ["taste"]).selectExpr(
-        "cus_id", "taste", f"explode(sequence(top, top + owned + {n - 1})) AS line"
-    )
+    shortlists = members.selectExpr("*", f"explode(sequence(0, owned + {n - 1})) AS line")
     unseen = shortlists.join(charts, ["taste", "line"]).join(bought, ["cus_id", "pdt_id"], "anti")
     best = top_per_group(unseen, ["cus_id"], F.col("line"), n, rank="place")
     return best.select("cus_id", "place", "pdt_id", "score")

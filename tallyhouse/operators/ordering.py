@@ -17,7 +17,7 @@ from tallyhouse.sources.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
-_BLOCK_POSITIONS = 10_000
+_BLOCK = "pos div 10000 AS _block"
 
 
 def _cut_into_ranges(
@@ -61,19 +61,24 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: st
     return ranged.selectExpr("*", *totals).drop("_range", "_position")
 
 
-def number_in_load_order(records: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Like ``number_rows`` by ``file_name`` and ``pos``, without sampling or storing the records.
+def block_starts(records: DataFrame, after: int = 0) -> DataFrame:
+    """Count the records that precede each block of a file's positions, starting at ``after``.
 
-    A file is cut into blocks of positions, which are bounded however large it is. Only the
-    blocks' sizes are totalled in order, and the records are numbered within their blocks.
+    A block is bounded however large its file is. Only the blocks' sizes are put in order.
     """
-    block = ["file_name", "_block"]
-    blocked = records.selectExpr("*", f"pos div {_BLOCK_POSITIONS} AS _block")
-    ends = running_totals(blocked.groupBy(*block).count(), block, end="count")
-    starts = ends.selectExpr(*block, f"end - count + {after} AS _start")
+    sizes = records.groupBy("file_name", F.expr(_BLOCK)).count()
+    ends = running_totals(sizes, ["file_name", "_block"], end="count")
+    return ends.selectExpr("file_name", "_block", f"end - count + {after} AS _start")
+
+
+def number_in_load_order(records: DataFrame, starts: DataFrame, name: str) -> DataFrame:
+    """Number records by ``file_name`` and ``pos``, given their ``block_starts``.
+
+    Unlike ``number_rows`` this neither samples nor stores the records. As a merge join, the
+    lookup shares its one shuffle with the window.
+    """
+    located = records.selectExpr("*", _BLOCK).join(starts.hint("merge"), ["file_name", "_block"])
     number = F.expr("_start + row_number() OVER (PARTITION BY file_name, _block ORDER BY pos)")
-    # As a merge join, it shares its one shuffle with the window.
-    located = blocked.join(starts.hint("merge"), block)
     return located.withColumn(name, number).drop("_block", "_start")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import new_customers, new_products, with_keys
-from tallyhouse.operators.ordering import number_in_load_order
+from tallyhouse.operators.ordering import block_starts, number_in_load_order
 from tallyhouse.operators.records import screen_files, screen_txns, type_txns
 from tallyhouse.plans.ledger import claim_new_files, ledger_of
 from tallyhouse.plans.quarantine import quarantine_once, quarantined_records
@@ -36,14 +36,15 @@ def extend_customers(draft: Draft, txns: DataFrame) -> DataFrame:
 def append_sales(draft: Draft, accepted: DataFrame, reps: DataFrame) -> None:
     """Append raw transactions of ``reps``: their new products and customers, then the sales."""
     txns = type_txns(accepted)
-    numbered, _, _ = concurrently(
+    starts, _, _ = concurrently(
         draft.spark,
-        lambda: number_in_load_order(accepted, "txn_id", draft.highest_key(SALES)),
+        lambda: block_starts(txns, draft.highest_key(SALES)),
         lambda: extend_products(draft, txns),
         lambda: extend_customers(draft, txns),
     )
     products, customers = draft.read(PRODUCTS), draft.read(CUSTOMERS)
-    sales = draft.append(SALES, with_keys(type_txns(numbered), products, customers))
+    keyed = with_keys(txns, products, customers)
+    sales = draft.append(SALES, number_in_load_order(keyed, starts, "txn_id"))
     require_none(dangling_keys(sales, reps, products, customers), "sales point to missing rows")
 
 

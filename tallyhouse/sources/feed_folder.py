@@ -91,6 +91,10 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, settings)
 
 
+def _literal_glob(path: str) -> str:
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path)
+
+
 def _percent_decoded(text: str) -> str:
     return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
@@ -112,8 +116,7 @@ def _listed(scan: DataFrame) -> DataFrame:
 
 def _unopened(scan: DataFrame) -> DataFrame:
     tasks = scan.sparkSession.sparkContext.defaultParallelism
-    modified = "unix_millis(modificationTime) AS modified"
-    return scan.selectExpr(_FILE_NAME, "path", "length", modified).coalesce(tasks)
+    return scan.selectExpr(_FILE_NAME, "path", "length", "modificationTime").coalesce(tasks)
 
 
 def _except(files: DataFrame, skip: DataFrame | None) -> DataFrame:
@@ -145,19 +148,16 @@ class FeedFolder:
 
     def parse(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """Parse a feed's files once, except those named in ``skip``; see ``parse_files``."""
-        scan = recent = self._scan(feed)
+        scan = self._scan(feed)
         with tuned_for_small_files(self.spark):
-            if skip is not None:
-                # Unlike the names, a time limit reaches the scan, so older files stay unopened.
-                [(since,)] = _except(_unopened(scan), skip).agg(F.min("modified")).collect()
-                recent = scan.where(f"modificationTime >= timestamp_millis({since or 0})")
+            recent = scan if skip is None else self._recent(feed, scan, skip)
             return self._parse(feed, scan, _except(self._ordinary(recent), skip), skip)
 
     def parse_first(self, feed: Feed) -> DataFrame:
         """Parse only the feed's file with the bytewise first name. The others are not opened."""
         scan = self._scan(feed)
         if first := _listed(scan).orderBy("file_name").first():
-            scan = self._scan(feed, re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", first.stored_name))
+            scan = self._scan(feed, _literal_glob(first.stored_name))
             if 0 < (self._location(feed) / first.stored_name).size() <= self.piece_bytes:
                 return materialize(parse_files(self._ordinary(scan), feed.layout))
         return self._parse(feed, scan, self._ordinary(scan))
@@ -198,10 +198,16 @@ class FeedFolder:
         subfolder = self._root / feed.name
         return subfolder if subfolder.exists() else self._root
 
-    def _scan(self, feed: Feed, pattern: str | None = None) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").schema(_BINARY_FILES)
+    def _scan(self, feed: Feed, pattern: str | None = None, **options: str) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").schema(_BINARY_FILES).options(**options)
         return reader.load(str(self._location(feed)), pathGlobFilter=pattern or feed.pattern)
 
+    def _recent(self, feed: Feed, scan: DataFrame, skip: DataFrame) -> DataFrame:
+        """Scan again from the day before the oldest wanted file, so older ones stay unopened."""
+        day_before = "date_format(min(modificationTime) - INTERVAL 1 DAY, 'yyyy-MM-dd')"
+        [(day,)] = _except(_unopened(scan), skip).selectExpr(day_before).collect()
+        return self._scan(feed, modifiedAfter=f"{day or '9999-01-01'}T00:00:00")
+
     def _ordinary(self, scan: DataFrame) -> DataFrame:
         return scan.where(f"length <= {self.piece_bytes}").selectExpr(_FILE_NAME, "content")
 
@@ -219,13 +225,14 @@ class FeedFolder:
         return reduce(DataFrame.unionByName, (part for part in parts if part is not None))
 
     def _parse_large(self, feed: Feed, scan: DataFrame, skip: DataFrame | None) -> DataFrame | None:
-        oversized = scan.where(f"length > {self.piece_bytes}")
-        large = _except(_unopened(oversized), skip)
+        # The subtraction keeps the test out of the scan, which recurses for each file it skips.
+        large = _except(_unopened(scan).where(f"length - {self.piece_bytes} > 0"), skip)
         [(example, size)] = large.selectExpr("any_value(path)", "sum(length)").collect()
         if example is None:
             return None
         if not can_seek_in(example):
-            uncut = _except(oversized.selectExpr(_FILE_NAME, "content"), skip)
+            paths = [_literal_glob(path) for (path,) in large.select("path").collect()]
+            uncut = self.spark.read.load(paths, "binaryFile").selectExpr(_FILE_NAME, "content")
             return materialize(parse_files(uncut, feed.layout))
         tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
         return parse_large_files(large, feed.layout, self.piece_bytes, tasks)

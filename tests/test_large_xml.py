@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.session import overridden_settings
 from tallyhouse.sources import feed_folder, large_xml
 from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED, FeedFolder
 from tallyhouse.sources.warehouse import Warehouse
@@ -56,6 +57,13 @@ def test_files_that_arrow_cannot_reach_are_parsed_whole(spark, folder, monkeypat
     assert_same_rows(FeedFolder(spark, folder, 1000).parse(TXN_FEED), whole)
 
 
+def test_a_large_file_is_found_among_very_many_small_ones(spark, tmp_path):
+    files = {f"SalesTxn-{n}.xml": "<txns/>" for n in range(30_000)} | {"SalesTxn.xml": PLAIN}
+    watched = FeedFolder(spark, write_files(tmp_path, files), piece_bytes=1000)
+    with overridden_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        assert watched.parse(TXN_FEED).count() == len(RECORDS)
+
+
 def test_a_stream_stages_large_files_once(spark, tmp_path):
     warehouse = Warehouse.in_scratch(spark)
     for name in ("SalesTxn-1.xml", "SalesTxn-2.xml"):

@@ -9,6 +9,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.medians import lower_medians
 from tallyhouse.operators.ordering import (
+    block_starts,
     number_in_load_order,
     number_rows,
     rank_within,
@@ -44,7 +45,7 @@ def test_load_order_holds_across_the_blocks_of_a_long_file_with_gaps(spark):
     places = [(name, pos) for name in ("a-10", "a-9") for pos in positions]
     frame = spark.createDataFrame(places[::-1], "file_name string, pos bigint")
     expected = [(*place, n) for n, place in enumerate(places, start=-4)]
-    assert_same_rows(number_in_load_order(frame, "n", after=-5), expected)
+    assert_same_rows(number_in_load_order(frame, block_starts(frame, after=-5), "n"), expected)
 
 
 @pytest.mark.usefixtures("any_partitioning")

@@ -37,6 +37,13 @@ def test_a_malformed_file_gives_one_complaint_and_no_records(spark):
     assert sorted(found) == sorted((name, None, True) for name in bodies)
 
 
+def test_sparks_own_reader_still_overlooks_a_cut_between_records(spark, tmp_path):
+    """Once this fails, Spark's XML source may be able to replace the parser."""
+    (tmp_path / "cut.xml").write_text(SOUND.removesuffix("</txns>"))
+    reader = spark.read.schema("customer string").options(rowTag="txn", mode="FAILFAST")
+    assert len(reader.xml(str(tmp_path)).collect()) == 3
+
+
 def test_entities_in_other_files_are_not_fetched(spark, tmp_path):
     (tmp_path / "private.txt").write_text("private")
     doctype = f'<!DOCTYPE txns [<!ENTITY x SYSTEM "file://{tmp_path}/private.txt">]>'
