@@ -1,4 +1,4 @@
-"""How products sell: by place, over time and together.
+"""How products sell: by place and over time.
 
 Sales are aggregated before any window, and every window runs along a calendar, so a best seller
 weighs no more on a task than any other product.
@@ -14,10 +14,6 @@ from tallyhouse.functions.periods import QUARTERS
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_products, with_product
-from tallyhouse.sources.scratch import materialize_with_totals
-
-# A basket is held as one list per run of this many product ids, which bounds every list.
-_SHELF_WIDTH = 256
 
 
 def units_by_country(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -164,39 +160,3 @@ def reorder_intervals(sales: DataFrame, products: DataFrame, customers: DataFram
             F.expr("median(gap) AS median_days"),
         )
     )
-
-
-def bought_together(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Count the monthly customer baskets that each two products share, with their lift.
-
-    Sales are never paired. They collapse into baskets of distinct products, cut into shelves of
-    bounded length, and each task adds the co-occurrences of two shelves straight into its pair
-    counters. A huge basket is thus spread over many tasks, and only counters are shuffled.
-    """
-    basket = ["cus_id", "month"]
-    items = of_known_products(sales.where(PURCHASE), products).selectExpr(
-        "*", "trunc(sale_date, 'MM') AS month", f"pdt_id div {_SHELF_WIDTH} AS shelf"
-    )
-    stocked = items.groupBy(*basket, "shelf").agg(F.collect_set("pdt_id").alias("held"))
-    shelves, span = materialize_with_totals(
-        of_known_customers(stocked, customers),
-        first="zeroifnull(min(shelf))",
-        last="zeroifnull(max(shelf))",
-    )
-    lower = shelves.where(f"shelf < {span.last}").toDF(*basket, "shelf_a", "held_a")
-    upper = shelves.where(f"shelf > {span.first}").toDF(*basket, "shelf_b", "held_b")
-    across = lower.join(upper, basket).where("shelf_a < shelf_b").select("held_a", "held_b")
-    pairs = (
-        shelves.selectExpr("held AS held_a", "held AS held_b")
-        .unionByName(across.hint("rebalance"))
-        .selectExpr("explode(held_a) AS pdt_a", "held_b")
-        .selectExpr("pdt_a", "explode(held_b) AS pdt_b")
-        .where("pdt_a < pdt_b")
-        .groupBy("pdt_a", "pdt_b")
-        .agg(F.count("*").alias("baskets"))
-    )
-    singles = shelves.select(F.explode("held").alias("pdt_id")).groupBy("pdt_id").count()
-    for side in "ab":
-        pairs = attach(pairs, singles.toDF(f"pdt_{side}", f"baskets_{side}"), [f"pdt_{side}"])
-    all_baskets = shelves.select(F.count_distinct(*basket)).scalar()
-    return pairs.withColumn("lift", F.expr("baskets / baskets_a / baskets_b") * all_baskets)

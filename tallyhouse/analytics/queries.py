@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import customers, products, questions, reps, sketches
+from tallyhouse.analytics import baskets, customers, products, questions, reps, sketches
 from tallyhouse.functions.periods import in_year
 from tallyhouse.operators.facts import product_facts, rep_facts
 from tallyhouse.operators.star import of_known_products
@@ -134,7 +134,7 @@ def reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products customers order in the same month."""
     lake = Lake(spark, data_dir)
-    return products.bought_together(lake.sales, lake.products, lake.customers)
+    return baskets.bought_together(lake.sales, lake.products, lake.customers)
 
 
 def rep_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
