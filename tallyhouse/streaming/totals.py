@@ -15,6 +15,7 @@ from tallyhouse.operators.facts import regional_totals
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.records import type_txns
 from tallyhouse.operators.star import with_rep
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.streaming.sink import WarehouseSink
 from tallyhouse.tables import MONEY, REPS, Table
@@ -76,7 +77,8 @@ def keep_leaderboard(raw: DataFrame, sink: WarehouseSink, n: int = 5) -> Streami
     sums = type_txns(raw).groupBy("rep_id", *sale_period()).agg(F.sum("total").alias("total_sales"))
 
     def write(draft: Draft, totals: DataFrame) -> None:
-        contenders = with_rep(totals.dropna(), draft.read(REPS))
+        # State advances only if the batch is read, which a join with no reps would skip.
+        contenders = with_rep(materialize(totals.dropna()), draft.read(REPS))
         best = top_per_group(contenders, list(_PERIOD), F.desc("total_sales"), n, "sales_rank")
         draft.replace(LEADERBOARD, best)
 

@@ -14,7 +14,7 @@ from tallyhouse.sql_specs import sql_spec
 from tallyhouse.streaming import ingest, pending, queries, totals
 from tallyhouse.streaming.replay import replay_files, replay_records
 from tallyhouse.streaming.sink import WarehouseSink
-from tallyhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SALES
+from tallyhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, REPS, SALES
 from tests import by_hand
 from tests.support import assert_same_rows, rows, sql, write_lake
 
@@ -103,6 +103,20 @@ def test_a_crash_neither_loses_nor_doubles_rows(
     assert_same_rows(warehouse.read(table).drop("file_name", "pos"), sql(lake.folder, statement))
 
 
+def test_the_leaderboard_remembers_sales_from_before_there_were_any_reps(spark, lake):
+    warehouse, reps = Warehouse.in_scratch(spark), iter([None, lake.reps.limit(0), lake.reps])
+
+    def start(stream):
+        if (known := next(reps)) is not None:
+            with warehouse.edit() as draft:
+                draft.replace(REPS, known)
+        return totals.keep_leaderboard(stream, WarehouseSink(warehouse))
+
+    replay_records(start, flatten_txns(lake.txn_records))
+    expected = sql(lake.folder, sql_spec("stream_top_reps"))
+    assert_same_rows(warehouse.read(totals.LEADERBOARD), expected)
+
+
 def test_a_running_stream_releases_a_sale_when_its_rep_arrives(spark, tmp_path):
     def at(day):
         return datetime.datetime(2023, 1, day)
