@@ -8,20 +8,19 @@ multiplies small blocks, and Spark adds the blocks up.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_products
+from tallyhouse.session import ship_with_tasks
 from tallyhouse.sources.scratch import materialize, materialize_with_totals
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _BASKET = ["cus_id", "month"]
 _SHELF_BITS = 8

@@ -29,7 +29,7 @@ def whole_number(text: str) -> Column:
     """Read a number and truncate it toward zero; null beyond 64 bits.
 
     A double would corrupt long ids, so it only sorts out extreme exponents and the value itself
-    is read as a decimal. That could round nineteen nines up to the next whole number; the digit
+    is read as a decimal. That could carry nineteen nines over to the next whole number; the digit
     after such a run is beyond 64-bit precision and is zeroed first.
     """
     unrounded = rf"regexp_replace({text}, r'((?:9\.?){{19}})[0-9]', r'$1\0')"

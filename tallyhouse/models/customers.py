@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_products
@@ -138,7 +139,9 @@ def _group_charts(bought: DataFrame, members: DataFrame) -> DataFrame:
     scored = checkpoint(catalogue.agg(F.expr(f"array({', '.join(scores)}) AS scores")))
     entries = scored.select("pdt_id", F.inline("scores"))
     numbered = number_rows(entries, ["taste", F.desc("score"), "pdt_id"], "line", after=-1)
-    return numbered.withColumn("line", F.col("line") % scored.count())
+    length = scored.count()
+    charts = numbered.withColumn("line", F.col("line") % length)
+    return broadcast_if_few(charts, rows=length * len(sizes))
 
 
 def recommend_products(

@@ -7,20 +7,19 @@ length the calendar bounds, and a few lines of NumPy extend each.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import QUARTERS, quarter_index
 from tallyhouse.operators.star import of_known_products
+from tallyhouse.session import ship_with_tasks
 from tallyhouse.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _FORECASTS = (
     "pdt_id bigint, quarter string, actual_units bigint, prior_units bigint, forecast_units double"

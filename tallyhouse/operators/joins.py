@@ -12,8 +12,8 @@ _BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_few(summary: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a narrow summary if its counted ``rows`` allow it; otherwise it is shuffled."""
-    return F.broadcast(summary) if rows <= _BROADCAST_ROWS else summary
+    """Broadcast a narrow summary if its counted ``rows`` allow it, and else shuffle both sides."""
+    return summary.hint("broadcast" if rows <= _BROADCAST_ROWS else "merge")
 
 
 def attach(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -32,6 +33,11 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallyhouse").config(map=chosen).getOrCreate()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 @contextmanager
 def overridden_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block."""

@@ -9,17 +9,16 @@ comment, and one task settles the matter by streaming through it.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import ship_with_tasks
 from tallyhouse.sources.scratch import materialize, materialize_with_totals
 from tallyhouse.sources.xml_records import (
     CHUNK_BYTES,
@@ -29,7 +28,7 @@ from tallyhouse.sources.xml_records import (
     problem_row,
 )
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def arrow_uri(path: str) -> str:

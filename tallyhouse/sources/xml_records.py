@@ -9,7 +9,6 @@ each task hands them to the standard library's parser, in Arrow batches.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, islice, repeat
@@ -17,13 +16,12 @@ from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tallyhouse.session import ship_with_tasks
 from tallyhouse.tables import ddl
 
-# Tasks receive this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 CHUNK_BYTES = 1 << 18
 _BATCH_ROWS = 10_000

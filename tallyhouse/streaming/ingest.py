@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.records import TXN_FIELDS, content_digest, screen_files, type_txns
+from tallyhouse.operators.records import (
+    MALFORMED_FILE,
+    TXN_FIELDS,
+    content_digest,
+    screen_files,
+    type_txns,
+)
 from tallyhouse.plans.batch_load import load_records
 from tallyhouse.plans.ledger import file_sizes, ledger_of
 from tallyhouse.plans.rep_changes import apply_rep_changes
@@ -48,9 +54,9 @@ def ingest_xml(
 
     def write(draft: Draft, files: DataFrame) -> None:
         ledger = ledger_of(STAGED_TXNS)
-        staged, refused = (draft.read(table).select("file_name") for table in (ledger, QUARANTINE))
-        parsed = folder.parse_arrivals(TXN_FEED, files, seen=staged.unionByName(refused))
-        raw, malformed = screen_files(parsed, TXN_FEED)
+        reported = draft.read(QUARANTINE).where(F.col("reason") == MALFORMED_FILE)
+        seen = draft.read(ledger).select("file_name").unionByName(reported.select("file_name"))
+        raw, malformed = screen_files(folder.parse_arrivals(TXN_FEED, files, seen), TXN_FEED)
         concurrently(
             draft.spark,
             lambda: draft.append(STAGED_TXNS, type_txns(raw)),
