@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tallyhouse.analytics import queries, questions
+from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.dimensions import with_keys
 from tallyhouse.operators.facts import product_facts
 from tallyhouse.plans.queries import copy_with_facts
@@ -14,6 +15,11 @@ from tallyhouse.quality.queries import audit_sample
 from tallyhouse.session import overridden_settings
 from tallyhouse.tables import REP_FACTS
 
+UNSCALABLE = re.compile(
+    r"NestedLoop|Cartesian|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+READ_ONLY = "analytics|quality"
+
 # A cluster's situation in miniature: nothing fits a broadcast, and a few kB make a large partition.
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -24,13 +30,29 @@ NOTHING_IS_SMALL = {
 }
 
 
-def final_plan(frame):
-    frame.collect()
+def plan_of(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 
+def final_plan(frame):
+    frame.collect()
+    return plan_of(frame, "formatted")
+
+
+def test_the_pattern_recognizes_plans_that_do_not_scale(lake):
+    assert UNSCALABLE.search(plan_of(lake.reps.join(lake.products)))
+    assert UNSCALABLE.search(plan_of(lake.reps.selectExpr("rank() OVER (ORDER BY rep_id)")))
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, query in QUERIES.items() if re.search(READ_ONLY, query.__module__)]
+)
+def test_no_cross_join_row_udf_or_single_task_window(spark, awkward_dir, name):
+    assert not UNSCALABLE.search(plan_of(QUERIES[name](spark, awkward_dir)))
+
+
 def test_a_year_filter_and_the_needed_columns_reach_the_sales_scan(spark, typical_dir):
     plan = final_plan(queries.best_rep(spark, typical_dir))
     assert "GreaterThanOrEqual(sale_date,2022-01-01)" in plan
