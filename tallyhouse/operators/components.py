@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node moves to whichever of itself and its neighbours hashes lowest, and edges
-move with their ends. A constant share of the nodes disappears per pass, so even a long chain
-takes logarithmically many. Neighbours are only ever aggregated, never listed.
+In each pass every node moves to whichever of itself and its neighbours comes first in some order,
+and edges move with their ends. Under a random order a constant share of the nodes disappears, so
+even a long chain takes logarithmically many passes. Each order serves two passes, which finishes
+any star, and the first is that of the nodes themselves. Neighbours are aggregated, never listed.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import attach, attach_salted
+from tallyhouse.sources.scratch import materialize, release, short_lived_scratch
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -23,14 +24,24 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Store each ``node`` with the ``label`` that it moves to and its ``degree``."""
+    order = f"xxhash64({seed}, choice)" if seed else "choice"
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label"))
+    label, degree = F.expr(f"min_by(choice, {order}) AS label"), F.expr("count(*) div 2 AS degree")
+    return materialize(choices.groupBy("node").agg(label, degree))
 
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    labelled = attach(rows, moves.toDF(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _moved_ends(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    for end, other in ("ab", "ba"):
+        labels = moves.toDF(end, f"{end}_label", "degree")
+        edges = attach_salted(edges, labels, [end], size="degree", spread=other).drop("degree")
+    return edges.selectExpr("a_label AS a", "b_label AS b")
+
+
+def _followed(labels: DataFrame, moves: DataFrame) -> DataFrame:
+    """Apply a later pass's moves to the labels so far."""
+    onward = attach(labels, moves.selectExpr("node AS label", "label AS next"), ["label"], "left")
+    return onward.selectExpr("node", "coalesce(next, label) AS label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,13 +49,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component``. Nodes linked to nothing but themselves are left out.
     """
-    edges = _simplified(edges)
-    passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        moves = _moves(edges, seed=len(passes))
-        edges = _simplified(_moved(_moved(edges, "a", moves), "b", moves))
-        passes.append(moves)
-
-    labels = materialize(reduce(lambda so_far, later: _moved(so_far, "label", later), passes))
-    lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return attach(labels, lowest, ["label"]).select("node", "component")
+    with short_lived_scratch() as keep:
+        edges = _simplified(edges)
+        passes: list[DataFrame] = []
+        while not passes or not edges.isEmpty():
+            passes.append(_moves(edges, seed=len(passes) // 2))
+            superseded, edges = edges, _simplified(_moved_ends(edges, passes[-1]))
+            release(superseded)
+
+        labels = reduce(_followed, passes).select("node", "label")
+        if len(passes) <= 2:
+            return keep(labels.toDF("node", "component"))
+        # After a pass in random order, a label is no longer its component's lowest node.
+        labels = materialize(labels)
+        lowest = labels.groupBy("label").agg(
+            F.min("node").alias("component"), F.count("*").alias("nodes")
+        )
+        named = attach_salted(labels, materialize(lowest), ["label"], size="nodes", spread="node")
+        return keep(named.select("node", "component"))

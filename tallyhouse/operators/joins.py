@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import materialize
+
 # Some tens of MB, for rows of a few numbers.
 _BROADCAST_ROWS = 500_000
+_LEAST_ROWS_PER_SALT = 250
 
 
 def broadcast_if_few(summary: DataFrame, rows: int) -> DataFrame:
@@ -28,3 +32,34 @@ def attach(
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def attach_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    size: str,
+    spread: str,
+) -> DataFrame:
+    """Like ``attach``, but deal the rows of each hot key over several tasks.
+
+    The stored ``summary`` gives each key's number of rows in its column ``size``. A key is hot if
+    it would overfill a shuffle partition by itself, so the list of hot keys, which is broadcast,
+    is shorter than the number of partitions. A row's salt is a hash of its column ``spread``.
+    """
+    total, largest = summary.agg(F.sum(size), F.max(size)).first()
+    share = max((total or 0) / shuffle_partitions(rows.sparkSession), _LEAST_ROWS_PER_SALT)
+    if (largest or 0) <= share:
+        return attach(rows, summary, keys, how)
+
+    salts = F.ceil(F.col(size) / share).alias("_salts")
+    hot = F.broadcast(summary.where(F.col(size) > share).select(*keys, salts))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return attach(side, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    dealt = salted(rows, f"pmod(xxhash64({spread}), coalesce(_salts, 1))")
+    repeated = materialize(salted(summary, "explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+    return attach(dealt, repeated, [*keys, "_salt"], how).drop("_salt")

@@ -33,6 +33,11 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallyhouse").config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have it."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -6,15 +6,18 @@ Nothing here lives on an executor, so losing one costs only the tasks it was run
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.sources.paths import OwnFolder
 
 _short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -48,7 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made := _short_lived.get()) is not None:
         made.append(folder)
     rows.write.parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Discard results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _folders.pop(rows).discard()
 
 
 def materialize_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
@@ -66,12 +77,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Discard what the block materializes when it ends, so an endless stream stays in bounds."""
+def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard what the block materializes when it ends.
+
+    Yields a function that materializes a result which is to outlive the block.
+    """
+    keep = partial(copy_context().run, materialize)
     made: list[OwnFolder] = []
     token = _short_lived.set(made)
     try:
-        yield
+        yield keep
     finally:
         _short_lived.reset(token)
         for folder in made:
