@@ -15,7 +15,7 @@ import zstandard
 
 # The magic number of the skippable frame that holds an archive's dictionary.
 _DICTIONARY_MAGIC = 0x184D2A5D
-_FRAME_HEAD = struct.Struct("<II")
+_FRAME_HEAD = "<II"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters besides letters and digits that a URI may hold.
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
@@ -69,11 +69,11 @@ def record_bytes(page: Mapping[str, Any], date: str, repeat: int = 0) -> bytes:
 
 def dictionary_frame(dictionary: bytes) -> bytes:
     """Wrap a dictionary in the skippable frame that an archive starts with."""
-    return _FRAME_HEAD.pack(_DICTIONARY_MAGIC, len(dictionary)) + dictionary
+    return struct.pack(_FRAME_HEAD, _DICTIONARY_MAGIC, len(dictionary)) + dictionary
 
 
 def _decompressed(archive: BinaryIO) -> BinaryIO:
-    magic, length = _FRAME_HEAD.unpack(archive.read(_FRAME_HEAD.size))
+    magic, length = struct.unpack(_FRAME_HEAD, archive.read(struct.calcsize(_FRAME_HEAD)))
     if magic != _DICTIONARY_MAGIC:
         raise ValueError("the archive doesn't start with a dictionary")
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(archive.read(length)))
