@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
+    ArrayFunction,
     as_lists,
     in_slices,
     joined_bytes,
@@ -202,3 +203,20 @@ def decode(
     """
     function = partial(_decode, vocabulary.pieces)
     return docs.withColumn(output, in_slices(lambda: function, F.col(tokens), "string"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does and ``decoded`` as ``decode`` does, in one pass."""
+
+    def prepare() -> ArrayFunction:
+        encoder = Encoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            tokens = encoder(texts)
+            fields = [tokens, _decode(vocabulary.pieces, tokens)]
+            return pa.StructArray.from_arrays(fields, ["ids", "text"])
+
+        return there_and_back
+
+    both = in_slices(prepare, text_or_empty(text), "struct<ids: array<int>, text: string>")
+    return docs.withColumns({"token_ids": both.ids, "decoded": both.text})

@@ -8,13 +8,13 @@ from itertools import pairwise
 import numpy as np
 
 from tallyhouse.llm.batches import Words, offsets_of, owners
-from tallyhouse.llm.fitting import Incidence, minimize
+from tallyhouse.llm.fitting import SparseMatrix, minimize
 
 _PRIOR_PRECISION = 1.0
 _TOLERANCE = 1e-3
 
 
-def _forward_backward(
+def forward_backward(
     scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Return label probabilities per word, expected transitions and the log partition function.
@@ -58,13 +58,13 @@ class ChainCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, words: Words, features: Incidence, labels: np.ndarray, n_labels: int) -> ChainCrf:
+    def fit(cls, words: Words, features: SparseMatrix, labels: np.ndarray, n_labels: int) -> ChainCrf:
         """Maximise the likelihood of the words' ``labels`` under a Gaussian prior.
 
         ``features`` has a row for each distinct word.
         """
         used, seen = features.without_empty_columns()
-        usage = Incidence(np.arange(len(labels)), words.codes, (len(labels), len(words.distinct)))
+        usage = SparseMatrix(np.arange(len(labels)), words.codes, (len(labels), len(words.distinct)))
         truth = np.eye(n_labels)[labels]
         later = np.setdiff1d(np.arange(len(labels)), words.offsets)
         true_transitions = truth[later - 1].T @ truth[later]
@@ -75,7 +75,7 @@ class ChainCrf:
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             model = unpack(point)
             scores = model._scores(words, seen)
-            found, expected, log_sum = _forward_backward(scores, words.offsets, model.transitions)
+            found, expected, log_sum = forward_backward(scores, words.offsets, model.transitions)
             loss = log_sum - (scores * truth).sum() - (model.transitions * true_transitions).sum()
             by_feature = [seen.column_sums(usage.column_sums(miss)) for miss in (found - truth).T]
             gradient = np.hstack([by_feature, expected - true_transitions]).ravel()
@@ -89,9 +89,9 @@ class ChainCrf:
         weights[:, used] = fitted.weights
         return cls(weights, fitted.transitions)
 
-    def marginals(self, words: Words, features: Incidence) -> np.ndarray:
+    def marginals(self, words: Words, features: SparseMatrix) -> np.ndarray:
         """Return each word's probability of each label, given its whole sequence."""
-        return _forward_backward(self._scores(words, features), words.offsets, self.transitions)[0]
+        return forward_backward(self._scores(words, features), words.offsets, self.transitions)[0]
 
-    def _scores(self, words: Words, features: Incidence) -> np.ndarray:
+    def _scores(self, words: Words, features: SparseMatrix) -> np.ndarray:
         return np.column_stack([features.row_sums(row) for row in self.weights])[words.codes]

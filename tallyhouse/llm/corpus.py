@@ -47,10 +47,9 @@ def with_language(docs: DataFrame) -> DataFrame:
 
 
 def encoded_and_checked(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Return each ``doc_id`` with its ``token_ids``, their number and digest, and that of their text."""
+    """Return each ``doc_id`` and its ``token_ids``, with digests of them and their decoding."""
     vocabulary = load_vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(docs, vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",

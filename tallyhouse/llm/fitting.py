@@ -24,25 +24,28 @@ def bounded_sample(rows: DataFrame, size: int, *key: Column | str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Incidence:
-    """A sparse matrix of counts, as the row and the column of each occurrence."""
+class SparseMatrix:
+    """The row, column and value of each entry. Entries in one place add up."""
 
     rows: np.ndarray
     columns: np.ndarray
     shape: tuple[int, int]
+    values: np.ndarray | float = 1.0
 
     def row_sums(self, by_column: np.ndarray) -> np.ndarray:
         """Multiply the matrix by a vector."""
-        return np.bincount(self.rows, by_column[self.columns], self.shape[0]).astype(float)
+        terms = by_column[self.columns] * self.values
+        return np.bincount(self.rows, terms, self.shape[0]).astype(float)
 
     def column_sums(self, by_row: np.ndarray) -> np.ndarray:
         """Multiply a vector by the matrix."""
-        return np.bincount(self.columns, by_row[self.rows], self.shape[1]).astype(float)
+        terms = by_row[self.rows] * self.values
+        return np.bincount(self.columns, terms, self.shape[1]).astype(float)
 
-    def without_empty_columns(self) -> tuple[np.ndarray, Incidence]:
+    def without_empty_columns(self) -> tuple[np.ndarray, SparseMatrix]:
         """Return the columns in use, and the matrix of those alone."""
         used, columns = np.unique(self.columns, return_inverse=True)
-        return used, Incidence(self.rows, columns, (self.shape[0], len(used)))
+        return used, SparseMatrix(self.rows, columns, (self.shape[0], len(used)), self.values)
 
 
 def minimize(

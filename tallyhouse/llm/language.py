@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Words, as_lists, in_slices, joined_code_points, owners, scrambled
 from tallyhouse.llm.chain_crf import ChainCrf
 from tallyhouse.llm.expressions import lower_case_words, text_or_empty, uniform_hash
-from tallyhouse.llm.fitting import Incidence
+from tallyhouse.llm.fitting import SparseMatrix
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -40,7 +40,7 @@ class Lexicon:
     words: pa.Array
     listed: np.ndarray
 
-    def features(self, words: pa.Array) -> Incidence:
+    def features(self, words: pa.Array) -> SparseMatrix:
         """Return the affix, n-gram and lexicon features of each word."""
         points, offsets = joined_code_points(words)
         word, at = owners(offsets), np.arange(len(points))
@@ -59,7 +59,7 @@ class Lexicon:
                 rows.append(word[present])
                 columns.append((gram[present] >> 20 * kind).view(np.int64) % _HASHED_FEATURES)
         shape = (len(words), _HASHED_FEATURES + self.listed.shape[1])
-        return Incidence(np.concatenate(rows), np.concatenate(columns), shape)
+        return SparseMatrix(np.concatenate(rows), np.concatenate(columns), shape)
 
 
 @dataclass(frozen=True)

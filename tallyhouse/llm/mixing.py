@@ -110,7 +110,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """Return the taken rows with all their columns: a partition per shard, in random order."""
+        """Return the taken rows with all their columns: a partition per shard, each shuffled."""
         row = F.struct(*map(column_named, self.docs.columns)).alias("document")
         rows = self.docs.select(self.identity.alias("identity"), row).dropDuplicates(["identity"])
         return (

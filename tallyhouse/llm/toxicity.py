@@ -1,19 +1,21 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., AIES 2019).
 
-The model is a logistic regression on which words and word pairs a text contains, so a toxic
-passage weighs the same in a text of any length. Labelled sentences that name a group are rewritten
-to name other groups, or just people, and the fit is penalised for each change of the score that
-this causes. A group that is mostly named in abuse thus doesn't become a sign of abuse.
+The model is a logistic regression on a text's words, word stems and word pairs. Labelled sentences
+that name a group are rewritten to name other groups, or just people, and the fit is penalised for
+each change of the score that this causes. A group that is mostly named in abuse thus doesn't
+become a sign of abuse.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from tallyhouse.llm.batches import (
     string_hashes,
 )
 from tallyhouse.llm.expressions import lower_case_words, text_or_empty
-from tallyhouse.llm.fitting import Incidence, bounded_sample, minimize
+from tallyhouse.llm.fitting import SparseMatrix, bounded_sample, minimize
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 
 # Words for groups of people in English, German, French and Spanish, in lower case.
@@ -47,43 +49,62 @@ IDENTITY_TERMS = tuple(
 NEUTRAL_TERMS = ("person", "people", "leute", "gens", "personas")
 
 _SWAPS_PER_SENTENCE = 4
-_MAX_FEATURES = 4096
-# A feature's G statistic against the label must be this large: one in ten thousand by chance.
-_LEAST_EVIDENCE = 15.1
-_PRIOR_PRECISION = 0.1
-_TOLERANCE = 1e-7
+_STEM_LENGTHS = (3, 4, 5, 6)
+_MAX_FEATURES = 2048
+# A feature's G statistic against the label must be this large: one in a thousand by chance.
+_LEAST_EVIDENCE = 10.8
+# As in BM25, counts saturate, and do so later in a long text: by one for each so many words.
+_WORDS_PER_COUNT = 1000
+_PRIOR_PRECISION = 0.03
+_TOLERANCE = 1e-6
+
+
+def _hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash each distinct word and its stems, and each word with the next or the end of its text."""
+    whole = string_hashes(words.distinct)
+    stems = (string_hashes(pc.utf8_slice_codeunits(words.distinct, 0, n)) for n in _STEM_LENGTHS)
+    own = np.column_stack([whole, *(stem + n for stem, n in zip(stems, _STEM_LENGTHS))])
+    following = np.roll(whole[words.codes], -1)
+    following[words.offsets[1:][np.diff(words.offsets) > 0] - 1] = 0
+    return own.view(np.int64), (scrambled(whole)[words.codes] + following).view(np.int64)
 
 
-def _feature_hashes(texts: pa.Array) -> pa.ListArray:
-    """Hash each word, alone and with the next word or the end of its text."""
+def _distinct_hashes(texts: pa.Array) -> pa.Array:
     words = Words.split(texts)
-    alone = string_hashes(words.distinct)[words.codes]
-    following = np.roll(alone, -1)
-    following[words.offsets[1:][np.diff(words.offsets) > 0] - 1] = 0
-    both = np.column_stack([alone, scrambled(alone) + following])
-    return as_lists(2 * words.offsets, both.ravel().view(np.int64))
+    own, pairs = _hashes(words)
+    spans = pairwise(words.offsets)
+    found = [pd.unique(np.append(own[words.codes[a:b]], pairs[a:b])) for a, b in spans]
+    return pa.array(found, pa.list_(pa.int64()))
 
 
 @dataclass(frozen=True)
 class Features:
-    """The hashes of the words and word pairs that a model knows."""
+    """The hashes of the words, stems and word pairs that a model knows."""
 
     hashes: np.ndarray
 
-    def present(self, texts: pa.Array) -> pa.ListArray:
-        """List for each text the numbers of the features that it contains, each once."""
-        hashed, count = _feature_hashes(texts), len(self.hashes) + 1
-        number = pd.Index(self.hashes).get_indexer(hashed.flatten().to_numpy())
-        found = np.unique((owners(list_offsets(hashed)) * count + number)[number >= 0])
-        offsets = np.searchsorted(found, np.arange(len(texts) + 1) * count)
-        return as_lists(offsets, (found % count).astype(np.int32))
+    def of_texts(self, texts: pa.Array) -> pa.ListArray:
+        """List for each text the ``number`` and the ``value`` of the features that it holds."""
+        words, known, width = Words.split(texts), pd.Index(self.hashes), len(self.hashes) + 1
+        own, pairs = _hashes(words)
+        own = known.get_indexer(own.ravel()).reshape(own.shape)
+        numbers = np.column_stack([own[words.codes], known.get_indexer(pairs)])
+        word, kind = np.nonzero(numbers >= 0)
+        cells = owners(words.offsets)[word] * width + numbers[word, kind]
+        cells, counts = np.unique(cells, return_counts=True)
+        text, number = np.divmod(cells, width)
+        value = 2 * counts / (counts + 0.5 + np.diff(words.offsets)[text] / _WORDS_PER_COUNT)
+        entries = pa.StructArray.from_arrays([number.astype(np.int32), value], ["number", "value"])
+        return as_lists(np.searchsorted(text, np.arange(len(texts) + 1)), entries)
 
     def column(self, words: str) -> Column:
-        return in_slices(lambda: self.present, F.col(words), "array<int>")
+        kind = "array<struct<number: int, value: double>>"
+        return in_slices(lambda: self.of_texts, F.col(words), kind).alias(words)
 
-    def matrix(self, present: pa.Array) -> Incidence:
-        rows = owners(list_offsets(present))
-        return Incidence(rows, present.flatten().to_numpy(), (len(present), len(self.hashes)))
+    def matrix(self, listed: pa.ListArray) -> SparseMatrix:
+        number, value = (field.to_numpy() for field in listed.flatten().flatten())
+        shape = (len(listed), len(self.hashes))
+        return SparseMatrix(owners(list_offsets(listed)), number, shape, value)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -99,7 +120,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        present = self.features.matrix(self.features.present(texts))
+        present = self.features.matrix(self.features.of_texts(texts))
         return pa.array(_sigmoid(present.row_sums(self.weights) + self.bias))
 
 
@@ -115,9 +136,9 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 def _select_features(examples: DataFrame) -> Features:
     """Choose the features whose presence says most about the label."""
     total, toxic = examples.agg(F.count("*"), F.count_if(examples.toxic == 1)).first()
-    hashes = in_slices(lambda: _feature_hashes, F.col("words"), "array<bigint>")
+    hashes = in_slices(lambda: _distinct_hashes, F.col("words"), "array<bigint>")
     counts = (
-        examples.select("toxic", F.explode(F.array_distinct(hashes)).alias("hash"))
+        examples.select("toxic", F.explode(hashes).alias("hash"))
         .groupBy("hash")
         .agg(F.count("*").alias("found"), F.sum("toxic").alias("in_toxic"))
     )
@@ -161,9 +182,8 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_T
 
 
 def _fit(features: Features, examples: pa.Table, pairs: pa.Table, penalty: float) -> ToxicityModel:
-    present, lost, gained = (
-        features.matrix(column.combine_chunks()) for column in (examples["present"], *pairs.columns)
-    )
+    columns = (examples["words"], pairs["original"], pairs["swapped"])
+    present, lost, gained = (features.matrix(column.combine_chunks()) for column in columns)
     toxic = examples["toxic"].to_numpy()
     pair_weight = penalty * len(toxic) / max(len(pairs), 1)
 
@@ -188,7 +208,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    sample_rows: int = 12_000,
+    sample_rows: int = 8000,
     pairing_penalty: float = 1.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     key: str = "doc_id",
@@ -209,11 +229,9 @@ def fit_toxicity(
         examples = sample.withColumn("words", lower_case_words(F.col("text")))
         features = _select_features(examples)
         rewritten = materialize(counterfactuals(sample, identity_terms))
-        before, after = features.column("original"), features.column("swapped")
-        pairs = bounded_sample(rewritten, sample_rows, "original", "swapped").select(
-            F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("gained")
-        )
-        known = examples.select("toxic", features.column("words").alias("present"))
+        pairs = bounded_sample(rewritten, sample_rows, "original", "swapped")
+        pairs = pairs.select(features.column("original"), features.column("swapped"))
+        known = examples.select("toxic", features.column("words"))
         return _fit(features, known.toArrow(), pairs.toArrow(), pairing_penalty)
 
 
