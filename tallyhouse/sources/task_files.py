@@ -8,7 +8,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 from tallyhouse.session import ship_with_tasks
 
@@ -18,26 +18,30 @@ ship_with_tasks(__name__)
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _located(path: str) -> tuple[FileSystem, str]:
-    """Resolve a path as Hadoop prints it: with a scheme, and without percent-encoding."""
-    scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+class TaskFolder:
+    """A folder, named as Hadoop prints it: with a scheme, and without percent-encoding."""
 
+    def __init__(self, path: str):
+        scheme, _, rest = path.partition(":")
+        uri = f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+        self._system, self._path = FileSystem.from_uri(uri)
 
-def opened(path: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    system, inner = _located(path)
-    return system.open_input_file(inner)
+    def files(self) -> Iterator[tuple[str, int]]:
+        """List names and lengths. Unlike Spark's own listing, this has empty and hidden files."""
+        entries = self._system.get_file_info(FileSelector(self._path))
+        return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        return self._system.open_input_file(f"{self._path}/{name}")
 
-@contextmanager
-def created(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name, and give it its own once it is whole.
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file under a hidden name, and give it its own once it is whole.
 
-    Several attempts at one task can therefore write the same content side by side.
-    """
-    system, inner = _located(path)
-    unfinished = f"{inner.rpartition('/')[0]}/.{uuid4().hex}.tmp"
-    with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(unfinished, inner)
+        Several attempts at one task can therefore write the same content side by side.
+        """
+        unfinished = f"{self._path}/.{uuid4().hex}.tmp"
+        with self._system.open_output_stream(unfinished, None, buffer_size=1 << 16) as stream:
+            yield stream
+        self._system.move(unfinished, f"{self._path}/{name}")
