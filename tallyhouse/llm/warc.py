@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from functools import partial
 from itertools import chain, groupby
 from typing import Any
-from uuid import uuid4
 
 import pyarrow as pa
 import zstandard
@@ -27,7 +26,7 @@ from tallyhouse.llm.warc_records import archived_pages, dictionary_frame, record
 from tallyhouse.operators.joins import attach_salted
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
-from tallyhouse.sources.task_files import created, opened
+from tallyhouse.sources.task_files import TaskFolder
 
 _INDEX = pa.schema(
     {"page_id": pa.int64(), "file_name": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -70,7 +69,7 @@ def _train_dictionary(pages: DataFrame, sample_records: int, date: str) -> bytes
 
 
 def _write_archive(
-    prefix: str, dictionary: bytes, level: int, date: str, batches: Iterator[pa.RecordBatch]
+    folder: str, dictionary: bytes, level: int, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict[str, Any]]:
     """Write a task's pages to one file, which appears only when it is whole, and index them."""
     pages = (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -78,14 +77,14 @@ def _write_archive(
         return
     shared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
-    path = f"{prefix}-{TaskContext.get().partitionId():06}.warc.zst"
-    with created(path) as archive:
+    name = f"pages-{TaskContext.get().partitionId():06}.warc.zst"
+    with TaskFolder(folder).create(name) as archive:
         archive.write(dictionary_frame(dictionary))
         for _, equal_pages in groupby(chain([first], pages)):
             for repeat, page in enumerate(equal_pages):
                 yield {
                     "page_id": page["page_id"],
-                    "file_name": path.rpartition("/")[2],
+                    "file_name": name,
                     "offset": archive.tell(),
                     "length": archive.write(compressor.compress(record_bytes(page, date, repeat))),
                 }
@@ -138,7 +137,7 @@ def write_archives(
         [total] = payloads.selectExpr(f"sum(copies * (size + {_RECORD_OVERHEAD}))").first()
         dictionary = _train_dictionary(pages, sample_records, date) if total else b""
 
-        write = partial(_write_archive, f"{target}/{uuid4().hex[:8]}", dictionary, level, date)
+        write = partial(_write_archive, str(target), dictionary, level, date)
         records = (
             _with_originals(pages, payloads, revisit_from_bytes)
             .repartition(math.ceil((total or 1) / archive_bytes), "page_id", "url")
@@ -152,7 +151,7 @@ def write_archives(
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     for file in (row for batch in batches for row in batch.to_pylist()):
         found = 0
-        with opened(f"{folder}/{file['file_name']}") as archive:
+        with TaskFolder(folder).open(file["file_name"]) as archive:
             for found, page in enumerate(archived_pages(archive), 1):
                 yield page
         if found != file["count"]:
