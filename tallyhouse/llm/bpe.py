@@ -85,7 +85,7 @@ class Encoder:
         return np.bincount(word[~sound], minlength=len(offsets) - 1) == 0
 
     def merge_in_rounds(self, words: pa.Array) -> pa.ListArray:
-        """Encode words exactly. In each round, every word merges its leftmost pair of lowest rank."""
+        """Encode words exactly. In a round, each merges its leftmost pair of the lowest rank."""
         data, offsets = joined_bytes(words)
         tokens, word = np.array(self._vocabulary.byte_ids)[data], owners(offsets)
         origin, final = np.arange(len(data)), np.full(len(data), -1, np.int32)
@@ -93,7 +93,8 @@ class Encoder:
             ranks = self._pairs.get_indexer(tokens * len(self._lengths) + np.roll(tokens, -1))
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             ranks[ranks < 0] = ranks[starts - 1] = len(self._merged)
-            rank, at = np.divmod(np.minimum.reduceat(ranks * count + np.arange(count), starts), count)
+            best = np.minimum.reduceat(ranks * count + np.arange(count), starts)
+            rank, at = np.divmod(best, count)
 
             merging = rank < len(self._merged)
             stays = np.repeat(merging, np.diff(starts, append=count))

@@ -58,13 +58,15 @@ class ChainCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, words: Words, features: SparseMatrix, labels: np.ndarray, n_labels: int) -> ChainCrf:
+    def fit(
+        cls, words: Words, features: SparseMatrix, labels: np.ndarray, n_labels: int
+    ) -> ChainCrf:
         """Maximise the likelihood of the words' ``labels`` under a Gaussian prior.
 
         ``features`` has a row for each distinct word.
         """
         used, seen = features.without_empty_columns()
-        usage = SparseMatrix(np.arange(len(labels)), words.codes, (len(labels), len(words.distinct)))
+        usage = SparseMatrix(np.arange(len(labels)), words.codes, (len(labels), seen.shape[0]))
         truth = np.eye(n_labels)[labels]
         later = np.setdiff1d(np.arange(len(labels)), words.offsets)
         true_transitions = truth[later - 1].T @ truth[later]
@@ -79,7 +81,8 @@ class ChainCrf:
             loss = log_sum - (scores * truth).sum() - (model.transitions * true_transitions).sum()
             by_feature = [seen.column_sums(usage.column_sums(miss)) for miss in (found - truth).T]
             gradient = np.hstack([by_feature, expected - true_transitions]).ravel()
-            return loss + _PRIOR_PRECISION * (point**2).sum() / 2, gradient + _PRIOR_PRECISION * point
+            pull = _PRIOR_PRECISION * point
+            return loss + (pull * point).sum() / 2, gradient + pull
 
         # Once the model is good, only a small share of the words still bends the likelihood.
         counts = seen.column_sums(usage.column_sums(np.ones(len(labels))))

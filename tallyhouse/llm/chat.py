@@ -32,7 +32,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         for marker in (self.opening, self.separator, self.closing):
             if not re.fullmatch(r"[^\s\\][^\\]*", marker):
-                raise ValueError("a marker must start with a visible character and hold no backslash")
+                raise ValueError("a marker may neither start with white space nor hold a backslash")
 
     def render(self, turn: Column) -> Column:
         """Write a ``struct<role, text>`` with the least escaping under which it parses back.
@@ -73,7 +73,8 @@ class ChatTemplate:
             def with_role(name: Column) -> Column:
                 start = F.length(name) + len(self.opening + self.separator)
                 body = written.substr(start + 1, F.length(written) - start - len(self.closing))
-                return F.struct(self.unescape(name).alias("role"), self.unescape(body).alias("text"))
+                name, body = self.unescape(name), self.unescape(body)
+                return F.struct(name.alias("role"), body.alias("text"))
 
             return let(F.regexp_extract(written, f"{opening}({role})", 1), with_role)
 

@@ -60,7 +60,8 @@ def _fit_index(distinct: DataFrame, search: VectorSearch) -> MultiIndex:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))), 0.0)
     fitting = distinct.where(F.size("item") == largest["length"])
     sample = bounded_sample(fitting, search.sample_rows, "digest").select("item").toArrow()["item"]
-    size = min(math.sqrt(largest["count"] / search.cell_rows), len(sample) / _SAMPLE_ROWS_PER_CENTROID)
+    cells = largest["count"] / search.cell_rows
+    size = min(math.sqrt(cells), len(sample) / _SAMPLE_ROWS_PER_CENTROID)
     matrix = pc.list_flatten(sample).to_numpy().reshape(len(sample), -1)
     return MultiIndex.fit(matrix, math.ceil(size), search.cosine, search.recall, search.seed)
 

@@ -84,7 +84,8 @@ class LanguageModel:
         words, chances = self._chances(texts)
         names = pa.array(self.languages).take(chances.argmax(axis=1))
         fields = [words.distinct.take(words.codes), names, chances.max(axis=1).clip(0, 1)]
-        return as_lists(words.offsets, pa.StructArray.from_arrays(fields, ["word", "lang", "score"]))
+        labelled = pa.StructArray.from_arrays(fields, ["word", "lang", "score"])
+        return as_lists(words.offsets, labelled)
 
     def _chances(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = Words.split(texts)

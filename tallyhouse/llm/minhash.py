@@ -246,9 +246,8 @@ def near_duplicate_texts(
         sets = materialize(comparable.groupBy("digest", "signature").agg(*totals))
 
         copied = materialize(sets.where("copies > 1").selectExpr("digest", "id AS b", "copies"))
-        copies = attach_salted(
-            comparable.selectExpr("digest", "id AS a"), copied, ["digest"], size="copies", spread="a"
-        )
+        holders = comparable.selectExpr("digest", "id AS a")
+        copies = attach_salted(holders, copied, ["digest"], size="copies", spread="a")
         with short_lived_scratch() as keep_families:
             families = keep_families(_families(sets, settings))
         release(sets)

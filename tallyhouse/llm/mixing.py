@@ -77,7 +77,7 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Store each source's number, size, target and quota, and the words of all sources before it."""
+    """Store each source's number, size, target and quota, and the words of those before it."""
     totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     if totals.count() > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources")
@@ -100,14 +100,14 @@ class Mix:
     shards: int
 
     def report(self) -> DataFrame:
-        """Return each row's ``id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
+        """List each row's ``id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
 
         The last is the number of its words in the mix, repeats counted.
         """
         times = self.places.groupBy("row").count()
-        return self.sizes.join(times, "row", "left").selectExpr(
-            "identity.id", "source", "size", "source_size", "target", "size * zeroifnull(count) taken"
-        )
+        counted = self.sizes.join(times, "row", "left")
+        taken = "size * zeroifnull(count) AS taken"
+        return counted.selectExpr("identity.id", "source", "size", "source_size", "target", taken)
 
     def documents(self) -> DataFrame:
         """Return the taken rows with all their columns: a partition per shard, each shuffled."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+_TINY = np.finfo(float).tiny
 _ROWS_AT_ONCE = 512
 _LEAST_TRIALS = 4000
 _KMEANS_TOLERANCE = 1e-3
@@ -19,8 +20,8 @@ _KMEANS_TOLERANCE = 1e-3
 def unit_length(vectors: np.ndarray) -> np.ndarray:
     """Scale rows to length 1 in double precision. Rows of zeros stay so."""
     vectors = vectors.astype(np.float64)
-    vectors /= np.maximum(np.abs(vectors).max(axis=1, keepdims=True), np.finfo(float).tiny)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+    vectors /= np.maximum(np.abs(vectors).max(axis=1, keepdims=True), _TINY)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _TINY)
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -33,7 +34,8 @@ def _strips(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.concatenate([_squared_distances(p, centroids).argmin(axis=1) for p in _strips(points)])
+    nearest = [_squared_distances(strip, centroids).argmin(axis=1) for strip in _strips(points)]
+    return np.concatenate(nearest)
 
 
 def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:

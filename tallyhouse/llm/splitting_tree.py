@@ -72,8 +72,8 @@ def _halved(nodes: DataFrame, seed: int) -> DataFrame:
         named_struct('shard', shard + half, 'shards', shards - half,
                      'counts', zip_with(counts, lower, (all, gone) -> all - gone),
                      'firsts', zip_with(firsts, lower, (first, gone) -> first + gone))))"""
-    split = sized.withColumn("lower", multivariate_hypergeometric(F.col("counts"), drawn, node_seed))
-    return split.selectExpr(halves).where("shards > 0")
+    lower = multivariate_hypergeometric(F.col("counts"), drawn, node_seed)
+    return sized.withColumn("lower", lower).selectExpr(halves).where("shards > 0")
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:

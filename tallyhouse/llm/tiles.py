@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.expressions import indexes
 from tallyhouse.operators.joins import attach_salted
 from tallyhouse.sources.scratch import materialize
 
@@ -27,6 +28,15 @@ Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 _TILE = ("bucket", "low_block", "high_block")
 
 
+def _beside(members: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
+    return attach_salted(members, summary, ["bucket"], how, size="n", spread="id").drop("n")
+
+
+def _with_totals(members: DataFrame, *totals: str) -> DataFrame:
+    summary = members.groupBy("bucket").agg(F.count("*").alias("n"), *map(F.expr, totals))
+    return _beside(members, materialize(summary))
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Members of groups, with ``in_core``, their ``block`` and the ``n_blocks`` that it meets."""
@@ -48,16 +58,9 @@ class Tiling:
         if crowded.isEmpty():
             return cls(members.withColumns(one_block))
 
-        def beside(rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
-            return attach_salted(rows, summary, ["bucket"], how, size="n", spread="id").drop("n")
-
-        def with_totals(rows: DataFrame, *totals: str) -> DataFrame:
-            summary = rows.groupBy("bucket").agg(F.count("*").alias("n"), *map(F.expr, totals))
-            return beside(rows, materialize(summary))
-
-        crowd = with_totals(beside(members, crowded), "min_by(item, xxhash64(id)) AS pivot_item")
+        crowd = _with_totals(_beside(members, crowded), "min_by(item, xxhash64(id)) AS pivot_item")
         in_core = is_close(F.col("item"), F.col("pivot_item"))
-        crowd = with_totals(
+        crowd = _with_totals(
             materialize(crowd.withColumn("in_core", in_core).drop("pivot_item")),
             f"int(ceil(sum(if(in_core, 0, load)) / {block_load})) AS n_rest",
             f"int(ceil(sum(if(in_core, load, 0)) / {block_load})) AS n_core",
@@ -67,13 +70,11 @@ class Tiling:
             "if(in_core, n_rest + pmod(hash(id), n_core), pmod(hash(id), n_rest)) AS block",
             "if(in_core, n_rest, n_rest + n_core) AS n_blocks",
         )
-        return cls(beside(members, crowded, "left_anti").withColumns(one_block).unionByName(dealt))
+        return cls(_beside(members, crowded, "left_anti").withColumns(one_block).unionByName(dealt))
 
     def core(self, *totals: str) -> DataFrame:
         """Return the members of all cores, each with SQL aggregates over its own core."""
-        core = self.members.where("in_core")
-        sums = materialize(core.groupBy("bucket").agg(F.count("*").alias("n"), *map(F.expr, totals)))
-        return attach_salted(core, sums, ["bucket"], size="n", spread="id")
+        return _with_totals(self.members.where("in_core"), *totals)
 
     def compare(self, linked: Comparison) -> DataFrame:
         """Test all pairs of a group except those within its core.
@@ -81,8 +82,7 @@ class Tiling:
         Returns a row for each member and tile in which it has links: its ``id``, the lowest id
         connected to it there as ``root``, and ``n_links``, the sum of its partners' ``copies``.
         """
-        tiles = self.members.withColumn("met", F.expr("explode(sequence(-1, n_blocks - 1))"))
-        tiles = tiles.where("met >= 0").selectExpr(
+        tiles = self.members.withColumn("met", F.explode(indexes(F.col("n_blocks")))).selectExpr(
             "* EXCEPT (load, in_core, n_blocks, met)",
             "least(block, met) AS low_block",
             "greatest(block, met) AS high_block",

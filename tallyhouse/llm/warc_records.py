@@ -1,4 +1,4 @@
-"""WARC 1.1 records (ISO 28500), and their framing in Zstandard files with an embedded dictionary."""
+"""WARC 1.1 records (ISO 28500), and their framing in Zstandard files that embed a dictionary."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def _record_id(*identity: Any) -> str:
 
 
 def record_bytes(page: Mapping[str, Any], date: str, repeat: int = 0) -> bytes:
-    """Make the record of a ``page_id``, ``url`` and ``payload``: a revisit if it has an ``original``.
+    """Make the record of ``page_id``, ``url`` and ``payload``: a revisit, given an ``original``.
 
     ``repeat`` tells equal pages apart. Page ids go into extension fields.
     """

@@ -25,7 +25,8 @@ def test_text_is_escaped_only_as_far_as_its_conflicts_need(spark):
         r"\### Assistant: </turn> ok": r"\\\#\#\# Assistant\: \</turn> ok",
     }
     parts = formatted(spark, [(n, 0, "user", text) for n, text in enumerate(written)])
-    assert [part.formatted for part in parts] == [f"### user: {x}</turn>\n" for x in written.values()]
+    expected = [f"### user: {text}</turn>\n" for text in written.values()]
+    assert [part.formatted for part in parts] == expected
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "]\n", "<|end|>")])

@@ -29,7 +29,8 @@ def search_and_compare_all(spark, vectors, labels, search):
 def test_links_just_above_the_threshold_are_found_and_none_below_it(spark):
     random = np.random.default_rng(0)
     originals = unit_length(random.standard_normal((1500, 64)))
-    vectors = np.vstack([originals, at_cosines(originals, random.uniform(0.92, 0.95, 1500), random)])
+    partners = at_cosines(originals, random.uniform(0.92, 0.95, 1500), random)
+    vectors = np.vstack([originals, partners])
     found, expected = search_and_compare_all(spark, vectors, np.arange(3000) % 2, VectorSearch())
     assert all(row in (true, (row[0], 0, row[0], True)) for row, true in zip(found, expected))
     assert sum(row[1] for row in found) >= 0.95 * sum(row[1] for row in expected) > 1500

@@ -8,7 +8,7 @@ from tallyhouse.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, frame, numbered, prose
 from tests.support import assert_same_rows, rows
 
-TEXTS = [*ODD_TEXTS, "a <|endoftext|>b <|ENDOFTEXT|>", "e \u0301 e\u0301", "it's  here", "it's\nhere "]
+TEXTS = [*ODD_TEXTS, "a <|endoftext|>b <|ENDOFTEXT|>", "e \u0301 e\u0301", "it's  so", "it's\nso "]
 
 
 def by_library(name, texts):

@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 from tallyhouse.llm import queries
 from tallyhouse.llm.warc import read_archives, write_archives
 from tests.llm.support import frame, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows
 
 SCHEMA = "page_id bigint, url string, html string"
 FRAME = "<html><head><title>Shop</title></head><body><nav>Home About Contact</nav>{}</body></html>"
