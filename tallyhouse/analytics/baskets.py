@@ -2,8 +2,8 @@
 
 The products of a basket are never paired. A basket is a row of bits, one per product, and the pair
 counts are the product of the basket matrix with its own transpose. The bits are cut into *shelves*
-of consecutive product ids, so that however large a basket or the catalogue grows, a task only ever
-multiplies small blocks, and Spark adds the blocks up.
+of densely numbered products, so that however large a basket or the catalogue grows, a task only
+ever multiplies small blocks, and Spark adds the blocks up.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_products
+from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.star import PURCHASE, of_known_customers
 from tallyhouse.session import ship_with_tasks
 from tallyhouse.sources.scratch import materialize, materialize_with_totals
 
@@ -32,8 +33,8 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     items = purchases.selectExpr(
         "cus_id",
         "trunc(sale_date, 'MM') AS month",
-        f"shiftright(pdt_id, {_SHELF_BITS}) AS shelf",
-        f"int(pmod(pdt_id, {_SHELF_WIDTH})) AS slot",
+        f"shiftright(number, {_SHELF_BITS}) AS shelf",
+        f"int(pmod(number, {_SHELF_WIDTH})) AS slot",
     )
     words = (
         f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0))"
@@ -59,13 +60,14 @@ def _multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             block = (left[:, start:end] @ right[start:end]).astype(np.int64)
             pairs = shelves[start] * _SHELF_WIDTH + np.argwhere(block)
             counted.append(np.column_stack([pairs, block[block > 0]]))
-        yield pa.record_batch(list(np.concatenate(counted).T), ["pdt_a", "pdt_b", "baskets"])
+        yield pa.record_batch(list(np.concatenate(counted).T), ["a", "b", "baskets"])
 
 
 def bought_together(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Count the monthly customer baskets that each two products share, with their lift."""
+    catalogue = materialize(number_rows(products.select("pdt_id"), ["pdt_id"], "number", after=-1))
     shelves, span = materialize_with_totals(
-        of_known_customers(_shelves(of_known_products(sales.where(PURCHASE), products)), customers),
+        of_known_customers(_shelves(sales.where(PURCHASE).join(catalogue, "pdt_id")), customers),
         first="zeroifnull(min(shelf))",
         last="zeroifnull(max(shelf))",
         baskets=f"count(DISTINCT {', '.join(_BASKET)})",
@@ -81,18 +83,20 @@ def bought_together(sales: DataFrame, products: DataFrame, customers: DataFrame)
         .groupBy(*within.columns)
         .count()
         .sortWithinPartitions("shelf_a", "shelf_b")
-        .mapInArrow(_multiply_blocks, "pdt_a bigint, pdt_b bigint, baskets bigint")
-        .where("pdt_a <= pdt_b")
-        .groupBy("pdt_a", "pdt_b")
+        .mapInArrow(_multiply_blocks, "a bigint, b bigint, baskets bigint")
+        .where("a <= b")
+        .groupBy("a", "b")
         .agg(F.sum("baskets").alias("baskets"))
     )
-    singles = counts.where("pdt_a = pdt_b").drop("pdt_b")
+    singles = catalogue.join(counts.where("a = b").selectExpr("a AS number", "baskets"), "number")
     return (
-        counts.where("pdt_a < pdt_b")
-        .join(singles.toDF("pdt_a", "baskets_a"), "pdt_a")
-        .join(singles.toDF("pdt_b", "baskets_b"), "pdt_b")
+        counts.where("a < b")
+        .join(singles.toDF("a", "pdt_a", "baskets_a"), "a")
+        .join(singles.toDF("b", "pdt_b", "baskets_b"), "b")
         .selectExpr(
-            *counts.columns,
+            "pdt_a",
+            "pdt_b",
+            "baskets",
             "baskets_a",
             "baskets_b",
             f"double(baskets) * {span.baskets} / (double(baskets_a) * baskets_b) AS lift",

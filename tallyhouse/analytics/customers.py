@@ -11,6 +11,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.star import PURCHASE, of_known_customers
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import CUSTOMERS
 
@@ -104,7 +105,7 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     into the same head and tail. Cuts are compared by 128-bit hashes. The names under one cut are
     at most one per letter of the alphabet, and are linked to their lowest instead of pairwise.
     """
-    tasks = spellings.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(spellings.sparkSession)
     return (
         spellings.repartition(tasks, "owner")
         # A closing space gives the cut after the last letter a place.

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import baskets, customers, products, questions, reps, sketches
-from tallyhouse.functions.periods import in_year
+from tallyhouse.functions.periods import in_year, sale_year
 from tallyhouse.operators.facts import product_facts, rep_facts
-from tallyhouse.operators.star import of_known_products
+from tallyhouse.operators.star import of_known_products, with_product, with_rep
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -72,12 +72,20 @@ def quarterly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_by_product_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time units per product and rep territory."""
-    return questions.units_by_product_region(_product_facts(spark, data_dir))
+    lake = Lake(spark, data_dir)
+    regions = with_rep(lake.sales, lake.reps).groupBy("pdt_id", "region")
+    units = regions.agg(F.sum("quantity").alias("total_units"))
+    return questions.units_by_product_region(with_product(units, lake.products))
 
 
 def avg_sale_by_rep_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean sale per rep name and year."""
-    return questions.avg_sale_by_rep_year(_rep_facts(spark, data_dir))
+    """The mean sale per rep name and year, even where their sum is too large for a fact."""
+    lake = Lake(spark, data_dir)
+    years = lake.sales.groupBy("rep_id", sale_year()).agg(
+        F.expr("count(total) AS total_transactions"),
+        F.expr("sum(CAST(total AS decimal(19))) AS total_sold_amount"),
+    )
+    return questions.avg_sale_by_rep_year(with_rep(years, lake.reps))
 
 
 def sales_spot_check(

@@ -38,12 +38,17 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def deal_size_quantiles(sales: DataFrame, reps: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Median, 90th and 99th percentile of totals per region and year, to 1/accuracy in rank."""
+def deal_size_quantiles(sales: DataFrame, reps: DataFrame, sketch_size: int = 16_000) -> DataFrame:
+    """Median, 90th and 99th percentile of totals per region and year.
+
+    KLL sketches keep whole numbers as they are, so each answer is one of its group's totals. Its
+    rank is off by about two in ``sketch_size``.
+    """
     deals = with_rep(sales.where("total IS NOT NULL"), reps).groupBy("region", sale_year())
+    sketch = f"kll_sketch_agg_bigint(total, {sketch_size})"
     summaries = deals.agg(
         F.expr("count(*) AS sales"),
-        F.expr(f"percentile_approx(total, array(0.5, 0.9, 0.99), {accuracy}) AS p"),
+        F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array(0.5D, 0.9D, 0.99D)) AS p"),
     )
     return summaries.selectExpr("region", "year", "sales", "p[0] p50", "p[1] p90", "p[2] p99")
 

@@ -17,5 +17,5 @@ def tidy_name(name: str) -> Column:
 
 
 def squeezed_name(name: str) -> Column:
-    """Lower-case a name and remove all its spaces."""
-    return F.replace(F.lower(name), F.lit(" "))
+    """Lower-case a name and remove its spaces, and with them the final form of the sigma."""
+    return F.translate(F.lower(name), "ς ", "σ")

@@ -7,7 +7,7 @@ import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,37 @@ from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_products
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.scratch import checkpoint, materialize, release
 
 _SEED = 7
-_TASTE_SLOTS = 4096
+_CUSTOMERS_PER_TASK = 100_000
+# A fit that has not converged after this many passes is an error.
+_MAX_PASSES = 500
 # A taste group's buying rates start from this many imagined average customers.
 _PRIOR_CUSTOMERS = 10
 
 
 def _in_fixed_order(customers: DataFrame) -> DataFrame:
     """Pin rows to partitions by key, so seeded training ignores how the input was laid out."""
-    tasks = customers.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(customers.repartition(tasks, "cus_id").sortWithinPartitions("cus_id"))
+    stored = materialize(customers)
+    tasks = stored.count() // _CUSTOMERS_PER_TASK + 1
+    pinned = checkpoint(stored.repartition(tasks, "cus_id").sortWithinPartitions("cus_id"))
+    release(stored)
+    return pinned
 
 
-def _k_means(clusters: int, label: str, **tuning: object) -> KMeans:
-    """The default block solver fails where there are fewer distinct points than clusters."""
-    return KMeans(k=clusters, predictionCol=label, seed=_SEED, solver="row", **tuning)
+def _require_convergence(passes: int, model: str) -> None:
+    if passes >= _MAX_PASSES:
+        raise RuntimeError(f"the {model} model did not converge in {_MAX_PASSES} passes")
+
+
+def _clustered(points: DataFrame, clusters: int, label: str, **tuning: object) -> DataFrame:
+    """Label points by k-means, run until no centre moves by more than the tolerance."""
+    # The default block solver fails where there are fewer distinct points than clusters.
+    settings = {"seed": _SEED, "solver": "row", "maxIter": _MAX_PASSES, **tuning}
+    model = KMeans(k=clusters, predictionCol=label, **settings).fit(points)
+    _require_convergence(model.summary.numIter, label)
+    return model.transform(points)
 
 
 def segment_customers(sales: DataFrame, customers: DataFrame, segments: int = 5) -> DataFrame:
@@ -54,8 +68,7 @@ def segment_customers(sales: DataFrame, customers: DataFrame, segments: int = 5)
     [moments] = habits.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in axes)).collect()
     scaled = (f"({x} - {mean}D) / {spread or 1}D" for x, (mean, spread) in zip(axes, moments))
     points = habits.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = _k_means(segments, "segment", maxIter=30, tol=0.02)
-    return model.fit(points).transform(points).drop("features")
+    return _clustered(points, segments, "segment", tol=0.01).drop("features")
 
 
 def _lapse_snapshot(moment: str, until: str) -> Column:
@@ -98,7 +111,8 @@ def lapse_risks(
     if lapses in (0, examples):
         base_rate = (lapses + 1) / (examples + 2)
         return present.select("cus_id", "lapsed", F.lit(base_rate).alias("risk"))
-    model = LogisticRegression(regParam=1e-3, maxIter=15).fit(past)
+    model = LogisticRegression(regParam=1e-3, maxIter=_MAX_PASSES, tol=1e-6).fit(past)
+    _require_convergence(model.summary.totalIterations, "lapse")
     terms = (f"{weight}D * signals[{n}]" for n, weight in enumerate(model.coefficients.toArray()))
     log_odds = " + ".join([f"{model.intercept}D", *terms])
     return present.selectExpr("cus_id", "lapsed", f"1 / (1 + exp(-({log_odds}))) AS risk")
@@ -107,23 +121,20 @@ def lapse_risks(
 def _taste_groups(bought: DataFrame, groups: int) -> DataFrame:
     """Cluster customers by the direction of their TF-IDF purchase vectors.
 
-    Products are hashed into a fixed number of slots and counts are taken as logarithms, which
-    bounds a customer's vector whatever it buys.
+    Every product that anyone buys is a feature of its own, and counts are taken as logarithms.
     """
-    slots = bought.groupBy("cus_id", F.expr(f"pmod(pdt_id, {_TASTE_SLOTS}) AS slot")).agg(
-        F.expr("int(log2(sum(orders))) + 1 AS weight")
-    )
-    bags = slots.groupBy("cus_id").agg(
-        F.expr("flatten(collect_list(array_repeat(slot, weight))) AS bag")
+    bags = bought.groupBy("cus_id").agg(
+        F.expr("flatten(collect_list(array_repeat(string(pdt_id), int(log2(orders)) + 1))) AS bag")
     )
     bags = _in_fixed_order(bags)
     stages = [
-        HashingTF(numFeatures=_TASTE_SLOTS, inputCol="bag", outputCol="counts"),
+        CountVectorizer(vocabSize=2**31 - 1, inputCol="bag", outputCol="counts"),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        _k_means(groups, "taste", initMode="random", maxIter=10),
     ]
-    return Pipeline(stages=stages).fit(bags).transform(bags).select("cus_id", "taste")
+    vectors = Pipeline(stages=stages).fit(bags).transform(bags)
+    tastes = _clustered(vectors, groups, "taste", initMode="random", tol=0.01)
+    return tastes.select("cus_id", "taste")
 
 
 def _group_charts(bought: DataFrame, members: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ _SEASON_PRIOR_SALES = 10
 _DAMPING = 0.5
 # The weight of a year relative to the one after it.
 _MEMORY = 0.3
+# A trend fades over about this many years into the past.
+_HORIZON = 20
 
 
 def _yearly_change(series: np.ndarray) -> float:
@@ -42,15 +44,24 @@ def _yearly_change(series: np.ndarray) -> float:
     return float(np.clip(np.log(later / earlier), -1, 1)) if later and earlier else 0.0
 
 
-def _next_year(units: np.ndarray, sales: np.ndarray, market: np.ndarray) -> np.ndarray:
+def _presence(sales: np.ndarray, quarters_on_market: int) -> np.ndarray:
+    """Weigh each earlier quarter by its sales against those of a usual quarter on the market."""
+    weights = np.minimum(sales / max(sales[:quarters_on_market].mean(), 1), 1)
+    weights[:quarters_on_market] = 1
+    return weights
+
+
+def _next_year(
+    units: np.ndarray, sales: np.ndarray, presence: np.ndarray, market: np.ndarray
+) -> np.ndarray:
     """Extend a product's series by four quarters, given backwards like the series itself."""
     age, season = np.divmod(np.arange(len(units)), 4)
-    own_market = market[: len(units)]
+    own_market = presence * np.resize(market, len(units))
 
-    compared = sales[:-4].sum()
+    compared = sales[:-4] @ presence[4:]
     trust = compared / (compared + _TREND_PRIOR_SALES)
     trend = trust * (_yearly_change(units) - _yearly_change(own_market))
-    exposure = own_market * np.exp(-trend * np.minimum(age, 20))
+    exposure = own_market * np.exp(-trend * _HORIZON * np.tanh(age / _HORIZON))
 
     def sales_by_season(spread: np.ndarray) -> np.ndarray:
         shares = np.bincount(season, spread, minlength=4) / (spread.sum() or 1)
@@ -97,7 +108,7 @@ def forecast_demand(sales: DataFrame, products: DataFrame, year: int) -> DataFra
 
     A forecast is the market's last year times the product's recent share of it, their seasonal
     indexes and their damped trends. A thin series leans on the market's trend and season, and
-    quarters before a product's launch don't count against it.
+    quarters before a product's launch count in proportion to their sales.
     """
     series = materialize(_quarterly_series(sales, products, year))
     market, opening = _market(series)
@@ -109,17 +120,18 @@ def forecast_demand(sales: DataFrame, products: DataFrame, year: int) -> DataFra
             values = dict(zip(product["back"], product[column]))
             return [values.get(back, 0) for back in quarters]
 
-        # A launch quarter is only partly one on the market, so leave it out where possible.
-        launch = product["launch"][0]
-        past = range(launch + 1 if launch in (0, opening) else launch)
+        past = range(max(product["back"]) + 1)
         units, counts = (np.maximum(at(column, past), 0.0) for column in ("units", "sales"))
+        # A launch quarter is only partly one on the market, unless the market opened with it.
+        launch = product["launch"][0]
+        presence = _presence(counts, launch + 1 if launch in (0, opening) else launch)
         return pa.table(
             {
                 "pdt_id": product["pdt_id"][:1] * 4,
                 "quarter": QUARTERS,
                 "actual_units": at("units", [-1, -2, -3, -4]),
                 "prior_units": at("units", [3, 2, 1, 0]),
-                "forecast_units": _next_year(units, counts, market)[::-1],
+                "forecast_units": _next_year(units, counts, presence, market)[::-1],
             }
         )
 

@@ -13,6 +13,8 @@ from tallyhouse.operators.star import of_known_products
 from tallyhouse.sources.scratch import materialize, materialize_with_totals
 
 _LOG_PRICE = "ln(total / quantity)"
+# A drift fades over about this many years, so that a mistyped century doesn't explode a price.
+_HORIZON = 20
 
 
 def _price_levels(known: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def estimate_totals(sales: DataFrame, products: DataFrame, test_year: int) -> Da
     so that keying errors carry little weight. An unseen product gets the mean level.
     """
     sold = sales.where("quantity > 0").selectExpr(
-        "*", f"least(greatest(coalesce(year(sale_date) - {test_year}, -1), -10), 10) AS time"
+        "*", f"{_HORIZON} * tanh(coalesce(year(sale_date) - {test_year}, -1) / {_HORIZON}) AS time"
     )
     known = sold.where("total > 0").where(F.col("sale_date") < datetime.date(test_year, 1, 1))
 

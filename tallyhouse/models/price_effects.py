@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import sale_year
 from tallyhouse.operators.joins import attach, broadcast_if_few
 from tallyhouse.operators.star import PURCHASE, of_known_products, of_known_reps
-from tallyhouse.sources.scratch import materialize, materialize_with_totals
+from tallyhouse.sources.scratch import (
+    materialize,
+    materialize_with_totals,
+    release,
+    short_lived_scratch,
+)
 
 _CELL = ["pdt_id", "year"]
+_LINKS_PER_TASK = 1_000_000
 
 
 def _beyond_cell_means(links: DataFrame, cells: int) -> DataFrame:
@@ -67,22 +73,35 @@ def fit_rep_effects(links: DataFrame, tolerance: float = 2e-8, max_steps: int =
     No effect is off by more than the spread of the residuals, and the iteration runs until that
     is within ``tolerance``. Well-mixed sales need fewer than ten steps.
     """
-    links = materialize(links)
-    cells = links.select(*_CELL).distinct().count()
-    state = materialize(
+    with short_lived_scratch() as keep:
+        stored, sizes = materialize_with_totals(
+            links, rows="count(*)", cells=f"count(DISTINCT {', '.join(_CELL)})"
+        )
+        # Dealt out by rep once, the links are neither shuffled to meet a step's values nor to sum.
+        by_rep = stored.repartition(sizes.rows // _LINKS_PER_TASK + 1, "rep_id").persist()
+        try:
+            by_rep.count()
+            return keep(_solve(by_rep, sizes.cells, tolerance, max_steps))
+        finally:
+            by_rep.unpersist()
+
+
+def _solve(links: DataFrame, cells: int, tolerance: float, max_steps: int) -> DataFrame:
+    state = stored = materialize(
         _beyond_cell_means(links, cells).selectExpr(
             "rep_id", "sales", "0D AS effect", "excess AS residual", "0D AS heading", "0D AS pull"
         )
     )
     energy = stride = None
     for _ in range(max_steps):
-        state, totals = _probe(links, cells, state)
+        superseded, (stored, totals) = stored, _probe(links, cells, state)
+        release(superseded)
         if totals.worst <= tolerance:
-            return state.select("rep_id", "sales", "effect")
+            return stored.select("rep_id", "sales", "effect")
         momentum = totals.energy / energy if energy else 0.0
         overlap = momentum * totals.energy / stride if energy else 0.0
         energy, stride = totals.energy, totals.energy / (totals.curvature - overlap)
-        state = _step(state, totals, momentum, stride)
+        state = _step(stored, totals, momentum, stride)
     raise RuntimeError(f"rep effects did not converge in {max_steps} steps")
 
 

@@ -14,7 +14,7 @@ def within_one_edit(a, b):
 
 def clusters_by_comparing_all_pairs(data_dir):
     stored = sql(data_dir, "SELECT cus_id, customer FROM stored_customers ORDER BY cus_id")
-    names = {key: (name or "").lower().replace(" ", "") for key, name in stored}
+    names = {key: (name or "").lower().replace("ς", "σ").replace(" ", "") for key, name in stored}
     cluster_of = {}
     for lowest in names:
         reached = [] if lowest in cluster_of else [lowest]
@@ -39,5 +39,6 @@ def test_crowded_names_and_edits_far_into_long_ones(spark, tmp_path):
     names = ["".join(draw.choices("abé😀", k=draw.randint(4, 7))) for _ in range(400)]
     long = "".join(draw.choices("xyz", k=100_000))
     names += [long, long + "q", long[:-1] + "qq", long[:-50] + "qq" + long[-50:], "ab", "ba"]
+    names += ["ΟΔΟΣ ΟΔΟΣ ΟΔΟΣ", "ΟΔΟΣΟΔΟΣΟΔΟΣ"]
     folder = write_lake(tmp_path, stored_customers=[(n, x, None) for n, x in enumerate(names)])
     assert_same_rows(customer_name_clusters(spark, folder), clusters_by_comparing_all_pairs(folder))
