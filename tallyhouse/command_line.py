@@ -10,10 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import QUERIES
-from tallyhouse.plans import batch_load, exchange, fact_tables, full_load, report
+from tallyhouse.operators.records import flatten_reps, flatten_txns
+from tallyhouse.plans import answers, batch_load, exchange, fact_tables, full_load, report
+from tallyhouse.plans.back_out import back_out_files
+from tallyhouse.plans.database_report import write_database_report
+from tallyhouse.plans.update_cycle import run_update_cycle
 from tallyhouse.session import start_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.feed_folder import FeedFolder, tuned_for_small_files
+from tallyhouse.sources.lake import REP_RECORDS, TXN_RECORDS
 from tallyhouse.sources.paths import SharedPath
 from tallyhouse.sources.warehouse import Edition, Warehouse
 from tallyhouse.streaming.ingest import ingest_xml
@@ -61,8 +66,52 @@ def append(spark: SparkSession, feed: str, warehouse: str) -> None:
 
 
 def aggregate(spark: SparkSession, warehouse: str, facts: str) -> None:
-    """Rebuild both fact tables from the warehouse. The two folders may be the same."""
-    _show_counts(fact_tables.refresh_facts(spark, warehouse, facts), PRODUCT_FACTS, REP_FACTS)
+    """Rebuild both fact tables from the warehouse's sales or, if it has none, from its extract."""
+    source = Warehouse(spark, warehouse).latest()
+    if source.holds(exchange.SALES_EXTRACT) and not source.holds(SALES):
+        source = exchange.extracted(source)
+    _show_counts(fact_tables.rebuild(source, Warehouse(spark, facts)), PRODUCT_FACTS, REP_FACTS)
+
+
+def update_facts(spark: SparkSession, warehouse: str, facts: str) -> None:
+    """Pass on to both fact tables just what has changed in the warehouse."""
+    updated = fact_tables.update(Warehouse(spark, warehouse).latest(), Warehouse(spark, facts))
+    _show_counts(updated, PRODUCT_FACTS, REP_FACTS)
+
+
+def cycle(spark: SparkSession, warehouse: str, facts: str, txns: str, reps: str) -> None:
+    """Apply Parquet deliveries of transactions and rep changes, and keep the facts current."""
+    raw_txns = flatten_txns(spark.read.schema(TXN_RECORDS).parquet(txns))
+    raw_reps = flatten_reps(spark.read.schema(REP_RECORDS).parquet(reps))
+    targets = Warehouse(spark, warehouse), Warehouse(spark, facts)
+    _show_counts(run_update_cycle(*targets, raw_txns, raw_reps), PRODUCT_FACTS, REP_FACTS)
+
+
+def back_out(spark: SparkSession, warehouse: str, facts: str, files: list[str]) -> None:
+    """Remove the sales of the named feed files, and correct both fact tables."""
+    names = spark.createDataFrame(zip(files), "file_name string")
+    corrected = back_out_files(Warehouse(spark, warehouse), Warehouse(spark, facts), names)
+    _show_counts(corrected, PRODUCT_FACTS, REP_FACTS)
+
+
+def ask(
+    spark: SparkSession,
+    warehouse: str,
+    *,
+    product: str,
+    region: str,
+    year: int,
+    quarters_year: int | None = None,
+    rep_id: int | None = None,
+    cus_id: int | None = None,
+    pdt_id: int | None = None,
+    facts: str | None = None,
+) -> None:
+    """Answer the standing questions and list some sales. Facts are reused if a folder is named."""
+    loaded = Warehouse(spark, warehouse).latest()
+    kept = Warehouse(spark, facts) if facts else Warehouse.in_scratch(spark)
+    enquiry = answers.Enquiry(product, region, year, quarters_year or year)
+    answers.ask(loaded, kept, enquiry, rep_id, cus_id, pdt_id).show(truncate=False)
 
 
 def write_report(spark: SparkSession, facts: str, output: str) -> None:
@@ -81,12 +130,43 @@ def publish(spark: SparkSession, facts: str, connection_file: str) -> None:
 
 
 def extract(spark: SparkSession, connection_file: str, warehouse: str) -> None:
-    """Copy a database's sales, with their reps, into the warehouse's sales_extract table."""
+    """Copy a database's sales, with their reps, and its products into the warehouse's extract."""
     target = Warehouse(spark, warehouse)
     exchange.extract_sales(_database(spark, connection_file), target)
     _show_counts(target.latest(), exchange.SALES_EXTRACT)
 
 
+def aggregate_database(
+    spark: SparkSession,
+    source_file: str,
+    reporting_file: str,
+    sales_query: str | None = None,
+    reps_query: str | None = None,
+    products_query: str | None = None,
+) -> None:
+    """Build both fact tables from one database's tables or queries, and publish them to another."""
+    queries = {SALES.name: sales_query, REPS.name: reps_query, PRODUCTS.name: products_query}
+    source, reporting = _database(spark, source_file), _database(spark, reporting_file)
+    for name, count in exchange.aggregate_between(source, reporting, queries).items():
+        print(f"{name}: {count} rows")
+
+
+def report_database(
+    spark: SparkSession,
+    connection_file: str,
+    output: str,
+    *,
+    product: str,
+    region: str,
+    year: int,
+    quarters_year: int | None = None,
+) -> None:
+    """Write the report and the standing answers from the facts in a reporting database."""
+    enquiry = answers.Enquiry(product, region, year, quarters_year or year)
+    database, target = _database(spark, connection_file), Warehouse(spark, output)
+    write_database_report(database, target, enquiry).read(report.TOP_REPS).show(truncate=False)
+
+
 def watch(spark: SparkSession, feed: str, warehouse: str, interval: str | None = None) -> None:
     """Stage new transaction files: those now there, or for ever at an interval like '1 minute'."""
     sink = WarehouseSink(Warehouse(spark, warehouse), interval)
@@ -108,15 +188,31 @@ _COMMANDS = (
     load_strictly,
     append,
     aggregate,
+    update_facts,
+    cycle,
+    back_out,
+    ask,
     write_report,
     run_all,
     publish,
     extract,
+    aggregate_database,
+    report_database,
     watch,
     query,
 )
 
 
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, required = parameter.name, parameter.default is parameter.empty
+    if required and parameter.kind is not parameter.KEYWORD_ONLY:
+        count = "+" if parameter.annotation.startswith("list") else None
+        parser.add_argument(name, nargs=count, choices=sorted(QUERIES) if name == "name" else None)
+    else:
+        kind = int if parameter.annotation.startswith("int") else str
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, required=required)
+
+
 def _parser() -> argparse.ArgumentParser:
     """One subcommand per function, whose parameters after ``spark`` are its arguments."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -126,9 +222,8 @@ def _parser() -> argparse.ArgumentParser:
             command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
         )
         subparser.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            flag = name if parameter.default is parameter.empty else f"--{name}"
-            subparser.add_argument(flag, choices=sorted(QUERIES) if name == "name" else None)
+        for parameter in list(inspect.signature(command).parameters.values())[1:]:
+            _add_argument(subparser, parameter)
     return parser
 
 

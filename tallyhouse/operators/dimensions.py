@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, look_up
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.tables import PLACE
 
 
 def _first_appearances(txns: DataFrame, dimension: DataFrame, name: str, *others: str) -> DataFrame:
     """Find where each name that the dimension lacks first appears with each value of ``others``."""
-    known = dimension.select(name).distinct()
-    unseen = attach(txns.where(f"{name} IS NOT NULL"), known, [name], "anti")
-    firsts = unseen.groupBy(name, *others).agg(F.expr("min(struct(file_name, pos)) AS first"))
-    return firsts.select(name, *others, "first.*")
+    named = txns.where(f"{name} IS NOT NULL").groupBy(name, *others)
+    firsts = named.agg(F.expr("min(struct(file_name, pos)) AS first"))
+    return firsts.join(dimension.select(name), name, "anti").select(name, *others, "first.*")
 
 
 def new_products(txns: DataFrame, products: DataFrame, after: int) -> DataFrame:
@@ -44,8 +43,9 @@ def lowest_keys(dimension: DataFrame, name: str, key: str) -> DataFrame:
 
 def with_keys(txns: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Look up ``pdt_id`` and ``cus_id`` by name. Rows never multiply; a null name has no key."""
-    with_product = attach(txns, lowest_keys(products, "product", "pdt_id"), ["product"], "left")
-    return attach(with_product, lowest_keys(customers, "customer", "cus_id"), ["customer"], "left")
+    for table, name, key in [(products, "product", "pdt_id"), (customers, "customer", "cus_id")]:
+        txns = look_up(txns, lowest_keys(table, name, key), name, spread=", ".join(PLACE))
+    return txns
 
 
 def known_customers(txns: DataFrame, customers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import exact_mean, money_sum
 from tallyhouse.functions.periods import sale_period
 from tallyhouse.operators.star import with_product, with_rep
-from tallyhouse.tables import MONEY, PRODUCT_FACTS, REP_FACTS
+from tallyhouse.tables import MONEY, PRODUCT_FACTS, REP_FACTS, stacked
 
 
 def regional_totals(sales: DataFrame, reps: DataFrame, product: str) -> DataFrame:
@@ -41,3 +41,28 @@ def with_average(totals: DataFrame) -> DataFrame:
     """Derive a rep fact's mean from its sum and count, which unlike means can be added up."""
     mean = exact_mean(F.col("total_sold_amount"), F.col("total_transactions"), places=2)
     return totals.withColumn("average_sold_amount", mean.cast(MONEY))
+
+
+def stacked_facts(by_product: DataFrame, by_rep: DataFrame) -> DataFrame:
+    """Put product facts and rep facts into one table, under common column names."""
+    by_product = by_product.selectExpr(
+        f"'{PRODUCT_FACTS.name}' AS fact_table",
+        "pdt_id AS member_id",
+        "product_name AS member_name",
+        "year",
+        "quarter",
+        "region",
+        "total_sales AS amount",
+        "total_units",
+    )
+    by_rep = by_rep.selectExpr(
+        f"'{REP_FACTS.name}' AS fact_table",
+        "rep_id AS member_id",
+        "rep_name AS member_name",
+        "year",
+        "quarter",
+        "total_sold_amount AS amount",
+        "total_transactions",
+        "average_sold_amount",
+    )
+    return stacked(by_product, by_rep)

@@ -47,7 +47,7 @@ def attach_salted(
 
     The stored ``summary`` gives each key's number of rows in its column ``size``. A key is hot if
     it would overfill a shuffle partition by itself, so the list of hot keys, which is broadcast,
-    is shorter than the number of partitions. A row's salt is a hash of its column ``spread``.
+    is shorter than the number of partitions. A row's salt is a hash of the columns in ``spread``.
     """
     total, largest = summary.agg(F.sum(size), F.max(size)).first()
     share = max((total or 0) / shuffle_partitions(rows.sparkSession), _LEAST_ROWS_PER_SALT)
@@ -63,3 +63,18 @@ def attach_salted(
     dealt = salted(rows, f"pmod(xxhash64({spread}), coalesce(_salts, 1))")
     repeated = materialize(salted(summary, "explode(sequence(0L, coalesce(_salts, 1) - 1))"))
     return attach(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, dimension: DataFrame, key: str, *, spread: str) -> DataFrame:
+    """Add to each row the columns of the dimension's one row with its key, or nulls.
+
+    A dimension within Spark's broadcast threshold is left to Spark. Beyond that, the rows of hot
+    keys, null included, are salted as in ``attach_salted``.
+    """
+    planner = rows.sparkSession._jsparkSession.sessionState().conf()
+    size = int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= planner.autoBroadcastJoinThreshold():
+        return attach(rows, dimension, [key], "left")
+    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
+    used = materialize(attach(uses, dimension, [key], "left"))
+    return attach_salted(rows, used, [key], size="_uses", spread=spread).drop("_uses")

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.feed_text import number, plain_text, rep_number, us_date, whole_number
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, look_up
 from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED, Feed
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import PLACE
 
 TXN_FIELDS = tuple(TXN_FEED.layout.paths)
+TYPED_TXN = (*PLACE, *"rep_id customer country sale_date product quantity currency total".split())
 
 MALFORMED_FILE = "malformed_file"
 NULL_REP_ID = "null_rep_id"
@@ -94,15 +96,21 @@ def screen_rep_file(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def screen_txns(raw: DataFrame, reps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw transactions into those to load and quarantine rows for those of unknown reps.
+    """Split raw transactions into typed ones to load, and quarantine rows for unknown reps.
 
-    A missing or unreadable rep id passes, as a null foreign key does in a database.
+    A missing or unreadable rep id passes, as a null foreign key does in a database. The records
+    are typed and judged once and stored, however often the two results are read.
     """
     known = reps.selectExpr("rep_id", "true AS known")
-    judged = raw.withColumn("rep_id", whole_number("rep_ref")).join(known, "rep_id", "left")
-    passes = F.expr("coalesce(known, rep_id IS NULL)")
-    refused = _refusals(judged.where(~passes), TXN_FEED, "rep_ref", F.lit(UNKNOWN_REP))
-    return judged.where(passes).select(raw.columns), refused
+    typed = type_txns(raw.withColumn("fields", F.struct(*TXN_FIELDS)))
+    judged = materialize(
+        look_up(typed, known, "rep_id", spread=", ".join(PLACE))
+        .withColumn("accepted", F.expr("coalesce(known, rep_id IS NULL)"))
+        .selectExpr(*TYPED_TXN, "accepted", "if(accepted, NULL, fields) AS fields")
+    )
+    refused = judged.where("NOT accepted").select(*PLACE, "fields.*")
+    accepted = judged.where("accepted").select(*TYPED_TXN)
+    return accepted, _refusals(refused, TXN_FEED, "rep_ref", F.lit(UNKNOWN_REP))
 
 
 def _refusals(raw: DataFrame, feed: Feed, id_field: str, reason: Column) -> DataFrame:

@@ -11,14 +11,29 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import new_customers, new_products, with_keys
 from tallyhouse.operators.ordering import block_starts, number_in_load_order
-from tallyhouse.operators.records import screen_files, screen_txns, type_txns
-from tallyhouse.plans.ledger import claim_new_files, ledger_of
+from tallyhouse.operators.records import MALFORMED_FILE, screen_files, screen_txns
+from tallyhouse.plans.ledger import (
+    claim_new_records,
+    closed_files,
+    ledger_of,
+    records_lacking,
+    whole_files,
+)
 from tallyhouse.plans.quarantine import quarantine_once, quarantined_records
-from tallyhouse.quality.keys import dangling_keys, require_none
+from tallyhouse.quality.keys import missing_members, require_none
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import TXN_FEED, FeedFolder
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Edition, Warehouse
-from tallyhouse.tables import CUSTOMERS, PLACE, PRODUCTS, QUARANTINE, REPS, SALES
+from tallyhouse.tables import CUSTOMER_KEY_MAP, CUSTOMERS, PLACE, PRODUCTS, QUARANTINE, REPS, SALES
+
+
+def _customer_names(draft: Draft) -> DataFrame:
+    """Every name that has a ``cus_id``: those of the customers, and those merged into them."""
+    names = draft.read(CUSTOMERS).select("cus_id", "customer")
+    if not draft.folders(CUSTOMER_KEY_MAP):
+        return names
+    return names.union(draft.read(CUSTOMER_KEY_MAP).select("survivor_id", "customer"))
 
 
 def extend_products(draft: Draft, txns: DataFrame) -> DataFrame:
@@ -29,13 +44,12 @@ def extend_products(draft: Draft, txns: DataFrame) -> DataFrame:
 
 def extend_customers(draft: Draft, txns: DataFrame) -> DataFrame:
     """Append the customers that typed transactions name for the first time, and return them."""
-    added = new_customers(txns, draft.read(CUSTOMERS), draft.highest_key(CUSTOMERS))
+    added = new_customers(txns, _customer_names(draft), draft.highest_key(CUSTOMERS))
     return draft.append(CUSTOMERS, added)
 
 
-def append_sales(draft: Draft, accepted: DataFrame, reps: DataFrame) -> None:
-    """Append raw transactions of ``reps``: their new products and customers, then the sales."""
-    txns = type_txns(accepted)
+def append_sales(draft: Draft, txns: DataFrame, reps: DataFrame) -> None:
+    """Append typed transactions of ``reps``: their new products and customers, then the sales."""
     starts, _, _ = concurrently(
         draft.spark,
         lambda: block_starts(txns, draft.highest_key(SALES)),
@@ -43,57 +57,91 @@ def append_sales(draft: Draft, accepted: DataFrame, reps: DataFrame) -> None:
         lambda: extend_customers(draft, txns),
     )
     products, customers = draft.read(PRODUCTS), draft.read(CUSTOMERS)
-    keyed = with_keys(txns, products, customers)
+    keyed = with_keys(txns, products, _customer_names(draft))
     sales = draft.append(SALES, number_in_load_order(keyed, starts, "txn_id"))
-    require_none(dangling_keys(sales, reps, products, customers), "sales point to missing rows")
+    require_none(missing_members(sales, reps, products, customers), "sales point to missing rows")
 
 
-def load_records(draft: Draft, raw: DataFrame) -> None:
-    """Append raw transactions, and quarantine those of unknown reps."""
+def _load_records(draft: Draft, raw: DataFrame) -> None:
     reps = draft.read(REPS)
     accepted, refused = screen_txns(raw, reps)
-    concurrently(
-        draft.spark,
-        lambda: append_sales(draft, accepted, reps),
-        lambda: draft.append(QUARANTINE, refused),
-    )
+
+    def quarantine() -> None:
+        if not refused.isEmpty():
+            draft.append(QUARANTINE, refused)
+
+    concurrently(draft.spark, lambda: append_sales(draft, accepted, reps), quarantine)
+
+
+def load_new_records(draft: Draft, raw: DataFrame) -> None:
+    """Append the raw transactions not loaded before, and quarantine those of unknown reps."""
+    draft.require(REPS)
+    if (unseen := claim_new_records(draft, SALES, raw)) is not None:
+        _load_records(draft, unseen)
 
 
 def load_new_files(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Load the raw transactions of files not loaded before. Safe to rerun after any stop."""
+    """Publish ``load_new_records`` as one edition. Safe to rerun after any stop."""
     with warehouse.edit() as draft:
-        if (unseen := claim_new_files(draft, SALES, raw)) is not None:
-            load_records(draft, unseen)
+        load_new_records(draft, raw)
+
+
+def read_new_xml(
+    draft: Draft, table: Table, folder: FeedFolder, files: DataFrame
+) -> DataFrame | None:
+    """Open those of the listed files that ``table`` lacks, and return their new raw records.
+
+    Well-formed files enter the table's ledger, even without records. A malformed one is
+    quarantined once, and leaves the quarantine when it is read repaired. Returns None if there is
+    no new well-formed file.
+    """
+    files = materialize(files.join(closed_files(draft, table), "file_name", "anti"))
+    if files.isEmpty():
+        return None
+    raw, malformed = screen_files(folder.parse(TXN_FEED, files), TXN_FEED)
+    quarantine_once(draft, malformed)
+    sound = materialize(files.select("file_name").join(malformed, "file_name", "anti"))
+    if sound.isEmpty():
+        return None
+
+    partly_streamed = not draft.read(ledger_of(table)).where("word IS NOT NULL").isEmpty()
+    unseen = records_lacking(draft, table, raw) if partly_streamed else raw
+    repaired = sound.withColumns({"feed": F.lit(TXN_FEED.name), "reason": F.lit(MALFORMED_FILE)})
+    concurrently(
+        draft.spark,
+        lambda: draft.append(ledger_of(table), whole_files(sound, unseen)),
+        lambda: draft.delete(QUARANTINE, repaired),
+    )
+    return unseen
 
 
 def load_new_xml(spark: SparkSession, feed_folder: str, warehouse_folder: str) -> None:
     """Load the transaction files of a feed folder that the warehouse has not loaded yet.
 
-    A malformed file is quarantined once and tried again on each run, until its sender repairs it.
+    Only those are opened. A malformed file is tried again on each run, until it is repaired.
     """
+    folder = FeedFolder(spark, feed_folder)
     with Warehouse(spark, warehouse_folder).edit() as draft:
-        parsed = FeedFolder(spark, feed_folder).parse(TXN_FEED, skip=draft.read(ledger_of(SALES)))
-        raw, malformed = screen_files(parsed, TXN_FEED)
-        quarantine_once(draft, malformed)
-        if (unseen := claim_new_files(draft, SALES, raw)) is not None:
-            load_records(draft, unseen)
+        draft.require(REPS)
+        if (unseen := read_new_xml(draft, SALES, folder, folder.files(TXN_FEED))) is not None:
+            _load_records(draft, unseen)
 
 
 def release_quarantined(warehouse: Warehouse) -> None:
     """Move refused transactions whose rep has since been delivered from quarantine to sales.
 
-    A new hire's first sales often arrive before the rep does. Their files count as loaded, so
-    offering those again would not bring them in.
+    A new hire's first sales often arrive before the rep does. They are in the ledger already, so
+    offering them again would not bring them in.
     """
     with warehouse.edit() as draft:
-        quarantine, reps = draft.read(QUARANTINE), draft.read(REPS)
+        quarantine, reps = draft.read(QUARANTINE), draft.require(REPS).read(REPS)
         released, _ = screen_txns(quarantined_records(quarantine, TXN_FEED), reps)
         if not released.isEmpty():
-            gone = released.withColumn("feed", F.lit(TXN_FEED.name))
+            gone = released.select(F.lit(TXN_FEED.name).alias("feed"), *PLACE)
             concurrently(
                 draft.spark,
                 lambda: append_sales(draft, released, reps),
-                lambda: draft.replace(QUARANTINE, quarantine.join(gone, ["feed", *PLACE], "anti")),
+                lambda: draft.delete(QUARANTINE, gone),
             )
 
 
@@ -118,7 +166,6 @@ def loaded_files(edition: Edition) -> DataFrame:
         F.max("txn_id").alias("last_txn_id"),
         F.sum("total").alias("total_amount"),
     )
-    # A stream may have taken a file in over several batches.
     files = edition.read(ledger_of(SALES)).groupBy("file_name")
     sizes = files.agg(F.sum("records").alias("records"))
     return sizes.join(totals, "file_name", "left").fillna({"loaded": 0})

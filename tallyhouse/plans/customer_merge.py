@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import tidy_name
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, look_up
 from tallyhouse.session import concurrently
 from tallyhouse.sources.warehouse import Edition, Warehouse
-from tallyhouse.tables import CUSTOMERS, SALES, Table
-
-# Only keys that were merged away are listed, so the map stays far smaller than the dimension.
-CUSTOMER_KEY_MAP = Table("customer_key_map", {"cus_id": "bigint", "survivor_id": "bigint"})
+from tallyhouse.tables import CUSTOMER_KEY_MAP, CUSTOMERS, SALES
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -26,17 +23,21 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
 
 
 def merge_duplicate_customers(warehouse: Warehouse) -> Edition:
-    """Drop duplicate customers and point their sales at the survivors, all in one edition."""
+    """Drop duplicate customers and point their sales at the survivors, all in one edition.
+
+    Their keys are never given again, and later sales under their spellings go to the survivors.
+    """
     with warehouse.edit() as draft:
-        customers = draft.read(CUSTOMERS)
+        customers = draft.require(CUSTOMERS, SALES).read(CUSTOMERS)
         merged = draft.append(CUSTOMER_KEY_MAP, duplicate_customers(customers))
         if not merged.isEmpty():
-            sales = draft.read(SALES, lineage=True).join(merged, "cus_id", "left")
+            sales = draft.read(SALES, lineage=True)
+            sales = look_up(sales, merged.drop("customer"), "cus_id", spread="txn_id")
             repointed = sales.withColumn("cus_id", F.coalesce("survivor_id", "cus_id"))
             concurrently(
                 draft.spark,
-                lambda: draft.replace(CUSTOMERS, customers.join(merged, "cus_id", "anti")),
-                lambda: draft.replace(SALES, repointed),
+                lambda: draft.revise(CUSTOMERS, customers.join(merged, "cus_id", "anti")),
+                lambda: draft.revise(SALES, repointed),
             )
     return warehouse.latest()
 

@@ -1,98 +1,228 @@
-"""Keeping the two fact tables current: a full rebuild, or merging in one batch at a time."""
+"""Keeping the two fact tables equal to what a full rebuild would give.
+
+Facts remember the folders of sales, reps and products that they were made from. Comparing these
+with a warehouse's present folders shows what any job has changed since. New sales are added to the
+stored facts, and only the facts that other changes affect are counted again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import lowest_keys
-from tallyhouse.operators.facts import product_facts, regional_totals, rep_facts, with_average
-from tallyhouse.operators.joins import attach
-from tallyhouse.operators.records import screen_txns, type_txns
-from tallyhouse.operators.star import with_rep
+from tallyhouse.operators.facts import product_facts, rep_facts, with_average
+from tallyhouse.operators.joins import attach, look_up
+from tallyhouse.operators.records import screen_txns
 from tallyhouse.plans.batch_load import extend_products
-from tallyhouse.plans.ledger import claim_new_files, ledger_of
+from tallyhouse.plans.ledger import records_lacking
 from tallyhouse.session import concurrently
+from tallyhouse.sources.scratch import materialize, materialize_with_totals
 from tallyhouse.sources.warehouse import Draft, Edition, Warehouse
-from tallyhouse.tables import PRODUCT_FACTS, PRODUCTS, REP_FACTS, REPS, SALES, Table
+from tallyhouse.tables import PLACE, PRODUCT_FACTS, PRODUCTS, REP_FACTS, REPS, SALES, Table, stacked
 
+FACT_TABLES = (PRODUCT_FACTS, REP_FACTS)
 
-def rebuild(source: Edition, target: Warehouse, *tables: Table) -> Edition:
-    """Replace the given fact tables in ``target`` by aggregating all sales of ``source``."""
-    sales, reps = source.read(SALES), source.read(REPS)
+_COUNTED = {
+    **PLACE,
+    **{name: SALES.columns[name] for name in "rep_id pdt_id sale_date quantity total".split()},
+}
 
-    def replace(draft: Draft, table: Table) -> None:
-        if table is PRODUCT_FACTS:
-            draft.replace(table, product_facts(sales, source.read(PRODUCTS), reps))
-        else:
-            draft.replace(table, rep_facts(sales, reps))
-        # The facts now cover the very files that the sales do, so no merge may add those again.
-        draft.share(ledger_of(table), *source.folders(ledger_of(SALES)))
 
-    with target.edit() as draft:
-        concurrently(draft.spark, *(partial(replace, draft, table) for table in tables))
-    return target.latest()
+@dataclass(frozen=True)
+class _Facts:
+    """A fact table, the key of its members, its sums, and the dimension columns that it uses."""
 
+    table: Table
+    member: str
+    sums: tuple[str, ...]
+    uses: Mapping[Table, tuple[str, ...]]
+    build: Callable[..., DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
 
-def refresh_facts(spark: SparkSession, warehouse_folder: str, facts_folder: str) -> Edition:
-    """Rebuild both fact tables from a warehouse. The two folders may be the same."""
-    source = Warehouse(spark, warehouse_folder).latest()
-    return rebuild(source, Warehouse(spark, facts_folder), PRODUCT_FACTS, REP_FACTS)
+    @property
+    def sources(self) -> tuple[Table, ...]:
+        return SALES, *self.uses
+
+    @property
+    def ahead(self) -> Table:
+        """The transactions that were merged into the facts before they were loaded as sales."""
+        return Table(f"{self.table.name}_ahead", _COUNTED)
+
+    def seen(self, source: Table) -> Table:
+        """A source table as it was when the facts were last brought up to date."""
+        return replace(source, name=f"{self.table.name}_from_{source.name}")
 
+    def of(self, sales: DataFrame, source: Edition) -> DataFrame:
+        return self.build(sales, *map(source.read, self.uses))
 
-def _stamped(totals: DataFrame, draft: Draft) -> DataFrame:
-    return totals.withColumns(dict.fromkeys(["inserted_in", "touched_in"], F.lit(draft.number)))
+    def remember(self, draft: Draft, source: Edition) -> None:
+        for table in self.sources:
+            draft.share(self.seen(table), *source.folders(table))
 
 
-def _added_up(facts: DataFrame, table: Table, *measures: str) -> DataFrame:
+_KINDS = {
+    PRODUCT_FACTS: _Facts(
+        PRODUCT_FACTS,
+        member="pdt_id",
+        sums=("total_sales", "total_units"),
+        uses={PRODUCTS: ("product",), REPS: ("territory",)},
+        build=product_facts,
+        finish=lambda sums: sums,
+    ),
+    REP_FACTS: _Facts(
+        REP_FACTS,
+        member="rep_id",
+        sums=("total_transactions", "total_sold_amount"),
+        uses={REPS: ("first_name", "last_name")},
+        build=rep_facts,
+        finish=with_average,
+    ),
+}
+
+
+def _rebuild(source: Edition, draft: Draft, facts: _Facts) -> None:
+    draft.replace(facts.table, facts.of(source.read(SALES), source))
+    draft.clear(facts.ahead)
+    facts.remember(draft, source)
+
+
+def _stamped(rows: DataFrame, draft: Draft, *stamps: str) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(stamps, F.lit(draft.number)))
+
+
+def _added_up(facts: _Facts, rows: DataFrame) -> DataFrame:
     """Add up the stored and the new row of each fact."""
-    keys = [name for name in facts.columns if name not in (*measures, *table.lineage)]
-    return facts.groupBy(*keys).agg(
-        *(F.sum(measure).alias(measure) for measure in measures),
+    others = (*facts.sums, *facts.table.lineage, "average_sold_amount")
+    sums = rows.groupBy(*(name for name in rows.columns if name not in others)).agg(
+        *(F.sum(name).alias(name) for name in facts.sums),
         F.expr("min(zeroifnull(inserted_in)) AS inserted_in"),
         F.expr("max(touched_in) AS touched_in"),
     )
+    return facts.finish(sums)
+
+
+def _changed_sales(
+    source: Edition, draft: Draft, facts: _Facts
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Return the sales added and those removed. Folders that are still the same aren't read."""
+    new = source.read_except(SALES, draft.folders(facts.seen(SALES)))
+    old = draft.read_except(facts.seen(SALES), source.folders(SALES))
+    new, old = (None if rows is None else rows.select(*_COUNTED) for rows in (new, old))
+    if new is None or old is None:
+        return new, old
+    return materialize(new.exceptAll(old)), old.exceptAll(new)
+
+
+def _of_changed_members(
+    sales: DataFrame, source: Edition, draft: Draft, facts: _Facts
+) -> list[DataFrame]:
+    """Find the sales of the reps and products that have come, gone or changed for these facts."""
+    found = []
+    for table, columns in facts.uses.items():
+        if source.folders(table) != draft.folders(facts.seen(table)):
+            versions = source.read(table).union(draft.read(facts.seen(table)))
+            unmatched = versions.groupBy(table.key, *columns).count().where("count = 1")
+            changed, (lowest,) = materialize_with_totals(unmatched, lowest=f"min({table.key})")
+            if lowest is not None:
+                # New members have the highest keys, so this filter skips the stored row groups.
+                possible = sales.where(F.col(table.key) >= lowest)
+                found.append(possible.join(changed, table.key, "semi"))
+    return found
+
+
+def _update(source: Edition, draft: Draft, facts: _Facts) -> None:
+    if not draft.holds(facts.seen(SALES)):
+        _rebuild(source, draft, facts)
+        return
+    added, removed = _changed_sales(source, draft, facts)
+    if added is not None and draft.folders(facts.ahead):
+        added = added.join(draft.delete(facts.ahead, added.select(*PLACE)), list(PLACE), "anti")
+    counted = stacked(source.read(SALES), draft.read(facts.ahead))
+    altered = _of_changed_members(counted, source, draft, facts)
+    altered += [] if removed is None else [removed]
+    if altered:
+        # Stored sales have to be read anyway, so the new ones are counted along with them.
+        altered += [] if added is None else [added]
+        _recount(source, draft, facts, counted, stacked(*altered))
+    elif added is not None:
+        _add(source, draft, facts, added)
+    facts.remember(draft, source)
+
+
+def _recount(
+    source: Edition, draft: Draft, facts: _Facts, counted: DataFrame, altered: DataFrame
+) -> None:
+    """Count again each year of a member in which one of the ``altered`` sales falls."""
+    grain, year = [facts.member, "year"], F.year("sale_date").alias("year")
+    stale = materialize(altered.select(facts.member, year).distinct())
+    sales = attach(counted.select("*", year), stale, grain, "semi").drop("year")
+    anew = _stamped(facts.of(sales, source), draft, "touched_in")
+    draft.rewrite(facts.table, stale, lambda old: stacked(attach(old, stale, grain, "anti"), anew))
+
+
+def _add(source: Edition, draft: Draft, facts: _Facts, sales: DataFrame) -> None:
+    changes = _stamped(facts.of(sales, source), draft, *facts.table.lineage)
+    draft.merge(facts.table, changes, partial(_added_up, facts))
+
+
+def _apply(job: Callable, source: Edition, target: Warehouse, tables: tuple[Table, ...]) -> Edition:
+    kinds = [_KINDS[table] for table in tables or FACT_TABLES]
+    source.require(*{table: None for facts in kinds for table in facts.sources})
+    with target.edit() as draft:
+        concurrently(draft.spark, *(partial(job, source, draft, facts) for facts in kinds))
+    return target.latest()
 
 
-def merge_product_facts(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Add raw transactions to the product facts, extending the products where needed.
+def rebuild(source: Edition, target: Warehouse, *tables: Table) -> Edition:
+    """Replace fact tables in ``target``, by default both, from all the sales of ``source``."""
+    return _apply(_rebuild, source, target, tables)
 
-    The stored sales are not read, only the years that the batch touches are rewritten, and
-    files that the facts already cover are skipped.
-    """
+
+def update(source: Edition, target: Warehouse, *tables: Table) -> Edition:
+    """Pass on to fact tables, by default both, whatever has changed in ``source`` since."""
+    return _apply(_update, source, target, tables)
+
+
+def refresh_facts(spark: SparkSession, warehouse_folder: str, facts_folder: str) -> Edition:
+    """Rebuild both fact tables from a warehouse. The two folders may be the same."""
+    return rebuild(Warehouse(spark, warehouse_folder).latest(), Warehouse(spark, facts_folder))
+
+
+def _merge(warehouse: Warehouse, raw: DataFrame, facts: _Facts) -> None:
     with warehouse.edit() as draft:
-        if (unseen := claim_new_files(draft, PRODUCT_FACTS, raw)) is None:
+        _update(draft.require(*facts.sources), draft, facts)
+        unloaded = records_lacking(draft, SALES, raw)
+        unseen = unloaded.join(draft.read(facts.ahead), list(PLACE), "anti")
+        txns, _ = screen_txns(unseen, draft.read(REPS))
+        if txns.isEmpty():
             return
-        reps = draft.read(REPS)
-        accepted, _ = screen_txns(unseen, reps)
-        extend_products(draft, type_txns(accepted))
-        keys = lowest_keys(draft.read(PRODUCTS), "product", "pdt_id")
-        totals = attach(regional_totals(type_txns(unseen), reps, "product"), keys, ["product"])
-        draft.merge(
-            PRODUCT_FACTS,
-            _stamped(totals.withColumnRenamed("product", "product_name"), draft),
-            lambda rows: _added_up(rows, PRODUCT_FACTS, "total_sales", "total_units"),
-        )
+        if PRODUCTS in facts.uses:
+            extend_products(draft, txns)
+            facts.remember(draft, draft)
+            keys = lowest_keys(draft.read(PRODUCTS), "product", "pdt_id")
+            txns = look_up(txns, keys, "product", spread=", ".join(PLACE))
+        else:
+            txns = txns.withColumn("pdt_id", F.lit(None))
+        _add(draft, draft, facts, draft.append(facts.ahead, txns))
 
 
-def merge_rep_facts(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Add raw transactions to the rep facts, in the manner of ``merge_product_facts``.
+def merge_product_facts(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Add raw transactions to a warehouse's product facts, whether or not they are loaded yet.
 
-    The rewritten years take the reps' current names, so a renamed rep's facts stay together.
+    Products are extended where needed. The stored sales are not read, only the years that the
+    batch touches are rewritten, and no record counts twice, even if it is loaded afterwards.
     """
-    with warehouse.edit() as draft:
-        if (unseen := claim_new_files(draft, REP_FACTS, raw)) is None:
-            return
-        reps = draft.read(REPS)
+    _merge(warehouse, raw, _KINDS[PRODUCT_FACTS])
 
-        def combine(rows: DataFrame) -> DataFrame:
-            additive = rows.drop("rep_name", "average_sold_amount")
-            totals = _added_up(additive, REP_FACTS, "total_transactions", "total_sold_amount")
-            return with_average(with_rep(totals, reps))
 
-        draft.merge(REP_FACTS, _stamped(rep_facts(type_txns(unseen), reps), draft), combine)
+def merge_rep_facts(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Add raw transactions to the rep facts, in the manner of ``merge_product_facts``."""
+    _merge(warehouse, raw, _KINDS[REP_FACTS])
 
 
 def fact_changes(edition: Edition, table: Table, since: int) -> DataFrame:

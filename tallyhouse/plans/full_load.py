@@ -20,14 +20,14 @@ from tallyhouse.operators.records import (
     type_reps,
 )
 from tallyhouse.plans.batch_load import append_sales
-from tallyhouse.plans.ledger import file_sizes, ledger_of
+from tallyhouse.plans.ledger import ledger_of, whole_files
 from tallyhouse.plans.quarantine import quarantine_once
 from tallyhouse.plans.rep_changes import replace_reps
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED, Feed, FeedFolder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Edition, Warehouse
-from tallyhouse.tables import CUSTOMERS, PLACE, PRODUCTS, QUARANTINE, SALES, Table
+from tallyhouse.tables import CUSTOMER_KEY_MAP, CUSTOMERS, PLACE, PRODUCTS, QUARANTINE, SALES, Table
 
 LOAD_CHECKS = Table(
     "load_checks", {"check_name": "string", "violations": "bigint", "published": "boolean"}
@@ -40,10 +40,10 @@ class Delivery:
 
     reps: DataFrame
     """The typed reps."""
-    offered: DataFrame
-    """The raw transactions of all well-formed files."""
+    files: DataFrame
+    """The ledger entries of the well-formed transaction files."""
     accepted: DataFrame
-    """Those of them that may be loaded."""
+    """Their typed transactions that may be loaded."""
     refused: DataFrame
     """A quarantine row for each refused file and record of either feed."""
 
@@ -57,23 +57,28 @@ def read_reps(folder: FeedFolder) -> tuple[DataFrame, DataFrame]:
 
 def read_delivery(folder: FeedFolder) -> Delivery:
     """Parse and screen both feeds."""
-    (reps, refused_reps), parsed = concurrently(
-        folder.spark, lambda: read_reps(folder), lambda: folder.parse(TXN_FEED)
+
+    def read_txns() -> tuple[DataFrame, DataFrame, DataFrame]:
+        files = folder.files(TXN_FEED)
+        return files, *screen_files(folder.parse(TXN_FEED, files), TXN_FEED)
+
+    (reps, refused_reps), (files, offered, malformed) = concurrently(
+        folder.spark, lambda: read_reps(folder), read_txns
     )
-    offered, malformed = screen_files(parsed, TXN_FEED)
     accepted, strangers = screen_txns(offered, reps)
     refused = refused_reps.unionByName(malformed).unionByName(strangers)
-    return Delivery(reps, offered, accepted, refused)
+    sound = files.join(malformed, "file_name", "anti")
+    return Delivery(reps, whole_files(sound, offered), accepted, refused)
 
 
 def _replace_tables(draft: Draft, delivery: Delivery) -> None:
-    draft.clear(PRODUCTS, CUSTOMERS, SALES)
+    draft.clear(PRODUCTS, CUSTOMERS, CUSTOMER_KEY_MAP, SALES)
     concurrently(
         draft.spark,
         lambda: append_sales(draft, delivery.accepted, delivery.reps),
         lambda: replace_reps(draft, delivery.reps),
         lambda: draft.replace(QUARANTINE, delivery.refused),
-        lambda: draft.replace(ledger_of(SALES), file_sizes(delivery.offered)),
+        lambda: draft.replace(ledger_of(SALES), delivery.files),
     )
 
 
@@ -137,5 +142,5 @@ def load_preview(folder: FeedFolder) -> DataFrame:
         "file_name",
         "if(matches, if(load_order IS NULL, 'skipped', 'read'), 'ignored') AS status",
         "load_order",
-        "size_bytes",
+        "length AS size_bytes",
     )

@@ -1,7 +1,10 @@
-"""Ledgers of the feed files that a table has taken in.
+"""Ledgers of the feed records that a table has taken in.
 
-A ledger is published in the same edition as the rows it accounts for. A file is therefore either
+A ledger is published in the same edition as the rows it accounts for. A record is therefore either
 in both or in neither, wherever a job stops, and offering it again is harmless.
+
+An entry without a ``word`` stands for a whole file. Records that come without their file, as those
+of a stream do, are entered as ``bits``: one for each of the 64 positions of a word.
 """
 
 from __future__ import annotations
@@ -9,28 +12,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.tables import Table
 
+_WORD = "shiftright(pos, 6) AS word"
+_BIT = "shiftleft(1L, int(pos & 63))"
+
 
 def ledger_of(table: Table) -> Table:
-    """The table that lists the files behind ``table`` with their numbers of records."""
-    return Table(f"{table.name}_files", {"file_name": "string", "records": "bigint"})
+    """The table that lists what ``table`` has taken in, with the numbers of records."""
+    columns = {"file_name": "string", "records": "bigint", "word": "bigint", "bits": "bigint"}
+    return Table(f"{table.name}_files", columns)
+
+
+def closed_files(draft: Draft, table: Table) -> DataFrame:
+    """The ``file_name`` of each file that ``table`` has taken in whole."""
+    return draft.read(ledger_of(table)).where("word IS NULL").select("file_name")
+
 
+def whole_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The ledger entries that close ``files``, whose ``records`` were not entered yet."""
+    mentions = files.selectExpr("file_name", "0 AS n").union(records.selectExpr("file_name", "1"))
+    counts = mentions.groupBy("file_name").agg(F.sum("n").alias("records"))
+    return counts.selectExpr("*", "bigint(NULL) AS word", "bigint(NULL) AS bits")
 
-def file_sizes(records: DataFrame) -> DataFrame:
-    """The ledger rows for some records."""
-    return records.groupBy("file_name").agg(F.count("*").alias("records"))
 
+def _new_words(draft: Draft, table: Table, records: DataFrame) -> DataFrame:
+    """Store the ledger entries for those of the records that the ledger lacks."""
+    offered = records.groupBy("file_name", F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS bits"))
+    if draft.folders(ledger_of(table)):
+        offered = materialize(offered)
+        ledger = draft.read(ledger_of(table)).join(offered, "file_name", "semi")
+        entered = ledger.groupBy("file_name", "word").agg(F.bit_or("bits").alias("entered"))
+        offered = (
+            offered.join(entered.where("word IS NULL"), "file_name", "anti")
+            .join(entered, ["file_name", "word"], "left")
+            .selectExpr("file_name", "word", "bits & ~zeroifnull(entered) AS bits")
+        )
+    return materialize(offered.where("bits != 0").withColumn("records", F.bit_count("bits")))
 
-def claim_new_files(draft: Draft, table: Table, records: DataFrame) -> DataFrame | None:
-    """Enter the files that are new to ``table`` and return their records, or None if none is."""
-    ledger = ledger_of(table)
-    if not draft.folders(ledger):
-        draft.append(ledger, file_sizes(records))
+
+def _among(records: DataFrame, words: DataFrame) -> DataFrame:
+    placed = records.selectExpr("*", _WORD).join(words, ["file_name", "word"])
+    return placed.where(f"bits & {_BIT} != 0").select(records.columns)
+
+
+def records_lacking(draft: Draft, table: Table, records: DataFrame) -> DataFrame:
+    """Return the records that ``table`` has not taken in, without entering them."""
+    if not draft.folders(ledger_of(table)):
         return records
-    unseen = file_sizes(records).join(draft.read(ledger), "file_name", "anti")
-    if unseen.isEmpty():
+    return _among(records, _new_words(draft, table, records))
+
+
+def claim_new_records(draft: Draft, table: Table, records: DataFrame) -> DataFrame | None:
+    """Enter the records that are new to ``table`` and return them, or None if none is."""
+    words = _new_words(draft, table, records)
+    if words.isEmpty():
         return None
-    return attach(records, draft.append(ledger, unseen), ["file_name"], "semi")
+    draft.append(ledger_of(table), words)
+    return _among(records, words)

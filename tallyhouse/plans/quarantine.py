@@ -15,7 +15,7 @@ def quarantine_once(draft: Draft, refused: DataFrame) -> None:
     """Append the refusals that the quarantine doesn't hold yet, so that a rerun adds none."""
     key = ["feed", *PLACE]
     unreported = attach(refused, draft.read(QUARANTINE).select(key), key, "anti")
-    if not draft.folders(QUARANTINE) or not unreported.isEmpty():
+    if not draft.holds(QUARANTINE) or not unreported.isEmpty():
         draft.append(QUARANTINE, unreported)
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import dataclasses
 import datetime
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +14,27 @@ from tallyhouse.analytics import questions
 from tallyhouse.functions.names import full_name
 from tallyhouse.functions.periods import iso_date, quarter_label, sale_year
 from tallyhouse.operators import dimensions, records
+from tallyhouse.operators.facts import stacked_facts
 from tallyhouse.plans import (
+    answers,
+    back_out,
     batch_load,
     customer_merge,
+    database_report,
     exchange,
     fact_tables,
     full_load,
     rep_changes,
     report,
+    update_cycle,
 )
+from tallyhouse.quality.feeds import redelivered_files
 from tallyhouse.session import concurrently
 from tallyhouse.sources.database import Database, embedded_database
 from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Draft, Warehouse
-from tallyhouse.sources.xml_records import salvage_files
 from tallyhouse.tables import (
     CUSTOMERS,
     PLACE,
@@ -45,6 +50,8 @@ from tallyhouse.tables import (
 Extend = Callable[[Draft, DataFrame], DataFrame]
 Merge = Callable[[Warehouse, DataFrame], None]
 
+STANDING_ENQUIRY = answers.Enquiry("Quorvanex", "EMEA", year=2022, quarters_year=2021)
+
 
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the feed folder's files a load will read, and in which order."""
@@ -65,8 +72,7 @@ def xml_scan_reps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the intact transactions of malformed XML files as raw records, ready to load."""
-    archive = Lake(spark, data_dir).txn_files.where(TXN_FEED.matches("file_name"))
-    found = salvage_files(archive.withColumnRenamed("body", "content"), TXN_FEED.layout)
+    found = Lake(spark, data_dir).feed_folder(TXN_FEED).salvage(TXN_FEED)
     return found.where("problem IS NULL").drop("problem")
 
 
@@ -119,7 +125,7 @@ def _build_dimension(lake: Lake, table: Table, extend: Extend) -> DataFrame:
     warehouse = Warehouse.in_scratch(lake.spark)
     with warehouse.edit() as draft:
         draft.clear(table)
-        extend(draft, records.type_txns(full_load.read_delivery(lake.feed_folder()).accepted))
+        extend(draft, full_load.read_delivery(lake.feed_folder()).accepted)
     return warehouse.read(table)
 
 
@@ -162,6 +168,28 @@ def xml_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.top_reps_by_year(warehouse.read(REP_FACTS))
 
 
+def ask_loaded_warehouse(
+    spark: SparkSession, data_dir: str, enquiry: answers.Enquiry = STANDING_ENQUIRY
+) -> DataFrame:
+    """Run the full XML load, and put the standing questions and a spot check to its warehouse."""
+    feed = Lake(spark, data_dir).feed_folder()
+    loaded = full_load.load_feed(spark, feed.folder, scratch_folder(spark, "warehouse"))
+    return answers.ask(loaded, Warehouse.in_scratch(spark), enquiry)
+
+
+def load_new_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, let its later files arrive, load what is new twice, and list all sales."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.in_scratch(spark)
+    feed = lake.feed_folder()
+    first_load = full_load.load_feed(spark, feed.folder, warehouse.folder).read(SALES).count()
+    feed.restore(TXN_FEED, lake.later_txn_files)
+    batch_load.load_new_xml(spark, feed.folder, warehouse.folder)
+    batch_load.load_new_xml(spark, feed.folder, warehouse.folder)
+    key, *values = SALES.columns
+    load_run = f"if({key} <= {first_load}, 1, 2) AS load_run"
+    return warehouse.read(SALES, lineage=True).selectExpr(key, load_run, *PLACE, *values)
+
+
 def batch_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the stored customers that the next batch names."""
     lake = Lake(spark, data_dir)
@@ -174,7 +202,7 @@ def _extend_dimension(lake: Lake, table: Table, extend: Extend) -> DataFrame:
     with warehouse.edit() as draft:
         stored_keys = draft.highest_key(table)
         accepted, _ = records.screen_txns(records.flatten_txns(lake.txn_records), draft.read(REPS))
-        extend(draft, records.type_txns(accepted))
+        extend(draft, accepted)
     return warehouse.read(table).withColumn("is_new", F.col(table.key) > stored_keys)
 
 
@@ -245,7 +273,7 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_with_facts(lake: Lake, *tables: Table) -> Warehouse:
     """Copy the stored tables and build fact tables beside them, by default both."""
     warehouse = lake.writable_copy()
-    fact_tables.rebuild(warehouse.latest(), warehouse, *(tables or (PRODUCT_FACTS, REP_FACTS)))
+    fact_tables.rebuild(warehouse.latest(), warehouse, *tables)
     return warehouse
 
 
@@ -276,6 +304,25 @@ def merge_rep_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_facts(Lake(spark, data_dir), REP_FACTS, fact_tables.merge_rep_facts)
 
 
+def run_update_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the next batch, apply the rep changes, release waiting sales, and return the facts."""
+    lake = Lake(spark, data_dir)
+    warehouse = copy_with_facts(lake)
+    deliveries = records.flatten_txns(lake.txn_records), records.flatten_reps(lake.rep_records)
+    final = update_cycle.run_update_cycle(warehouse, warehouse, *deliveries)
+    return stacked_facts(final.read(PRODUCT_FACTS), final.read(REP_FACTS))
+
+
+def back_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the next batch, back out its redelivered files, and list the corrected facts."""
+    lake = Lake(spark, data_dir)
+    warehouse, raw = lake.writable_copy(), records.flatten_txns(lake.txn_records)
+    batch_load.load_new_files(warehouse, raw)
+    before = fact_tables.rebuild(warehouse.latest(), warehouse)
+    after = back_out.back_out_files(warehouse, warehouse, redelivered_files(raw))
+    return back_out.corrections(after, before, after)
+
+
 def refresh_fact_tables(
     spark: SparkSession,
     data_dir: str,
@@ -314,19 +361,24 @@ def export_sales_extract(
     return exchange.export_sales(stored, folder, territories, first_day, last_day)
 
 
+def _given_or_embedded(spark: SparkSession, database: Database | None) -> AbstractContextManager:
+    return nullcontext(database) if database else embedded_database(spark)
+
+
+def _fill_trial_tables(lake: Lake, database: Database) -> dict[str, str]:
+    """Fill ``trial_`` tables, never the database's own, and return the queries that read them."""
+    stored = {exchange.SOURCE_SALES: lake.sales, REPS: lake.reps, PRODUCTS: lake.products}
+    database.replace({replace(t, name=f"trial_{t.name}"): rows for t, rows in stored.items()})
+    return {table.name: f"SELECT * FROM trial_{table.name}" for table in stored}
+
+
 def extract_sales_from_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Put the stored sales and reps in a database, by default an embedded one, and extract them.
-
-    They go into the tables ``trial_sales`` and ``trial_reps``, never into the database's own.
-    """
-    lake = Lake(spark, data_dir)
-    sales = dataclasses.replace(exchange.SOURCE_SALES, name="trial_sales")
-    reps = dataclasses.replace(REPS, name="trial_reps")
-    with nullcontext(database) if database else embedded_database(spark) as source:
-        source.replace({sales: lake.sales, reps: lake.reps})
-        return exchange.extract_sales(source, Warehouse.in_scratch(spark), sales, reps)
+    """Put the stored tables in a database, by default an embedded one, and extract the sales."""
+    with _given_or_embedded(spark, database) as source:
+        queries = _fill_trial_tables(Lake(spark, data_dir), source)
+        return exchange.extract_sales(source, Warehouse.in_scratch(spark), queries)
 
 
 def publish_facts_to_database(
@@ -334,7 +386,33 @@ def publish_facts_to_database(
 ) -> DataFrame:
     """Publish the facts, then again over the first edition, and return what the database holds."""
     facts = copy_with_facts(Lake(spark, data_dir)).latest()
-    with nullcontext(database) if database else embedded_database(spark) as target:
+    with _given_or_embedded(spark, database) as target:
         exchange.publish_facts(facts, target)
         exchange.publish_facts(facts, target)
         return materialize(exchange.published_facts(target))
+
+
+def build_facts_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    source: Database | None = None,
+    reporting: Database | None = None,
+) -> DataFrame:
+    """Put the stored tables in one database, and build and publish their facts in another."""
+    with _given_or_embedded(spark, source) as first, _given_or_embedded(spark, reporting) as second:
+        exchange.aggregate_between(first, second, _fill_trial_tables(Lake(spark, data_dir), first))
+        return materialize(exchange.published_facts(second))
+
+
+def report_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    enquiry: answers.Enquiry = STANDING_ENQUIRY,
+) -> DataFrame:
+    """Publish the facts, and write the report and the standing answers from the database alone."""
+    facts, output = copy_with_facts(Lake(spark, data_dir)).latest(), Warehouse.in_scratch(spark)
+    with _given_or_embedded(spark, database) as reporting:
+        exchange.publish_facts(facts, reporting)
+        written = database_report.write_database_report(reporting, output, enquiry)
+    return database_report.overview(written, enquiry)

@@ -52,3 +52,16 @@ def dangling_keys(
         for key, dimension in dimensions.items()
     )
     return reduce(DataFrame.unionByName, findings)
+
+
+def missing_members(
+    sales: DataFrame, reps: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Find the distinct keys that sales use and their dimensions lack, in one scan of the sales."""
+    dimensions = {"rep_id": reps, "cus_id": customers, "pdt_id": products}
+    pairs = ", ".join(f"'{key}', {key}" for key in dimensions)
+    mentions = sales.selectExpr(f"stack(3, {pairs}) AS (column_name, missing_id)", "false AS held")
+    for key, dimension in dimensions.items():
+        mentions = mentions.union(dimension.selectExpr(f"'{key}'", key, "true"))
+    keys = mentions.groupBy("column_name", "missing_id").agg(F.max("held").alias("held"))
+    return keys.where("missing_id IS NOT NULL AND NOT held").drop("held")

@@ -1,7 +1,7 @@
 """The folder that senders drop their XML files into.
 
 The two feeds may share the folder or have the subfolders ``reps`` and ``txns``. File names are
-percent-decoded, which lets a folder hold names that Hadoop would reject or hide.
+taken as they are, except in a folder that was restored from an archive and is marked as such.
 """
 
 from __future__ import annotations
@@ -10,23 +10,22 @@ import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import concurrently, default_settings
-from tallyhouse.sources.large_xml import arrow_uri, can_seek_in, parse_large_files
+from tallyhouse.session import default_settings
 from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.xml_records import Layout, parse_files
+from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.task_files import TaskFolder
+from tallyhouse.sources.xml_files import XmlFiles, list_files
+from tallyhouse.sources.xml_records import Layout
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_TASK_BYTES = 128 << 20
+_RESTORED = "_restored"
+# What no file name may hold, and the percent signs that would be mistaken for its escapes.
+_ESCAPED = r"[/:\x00]|%(?=2F|3A|00|25)"
 
 
 @dataclass(frozen=True)
@@ -78,60 +77,16 @@ TXN_FEED = Feed(
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Settings for a block that reads feed files.
-
-    By default Spark counts each file as 4 MB or more, and so packs all the large ones into one
-    task, and a file stream looks up each new file in a task of its own.
-    """
+    """Keep a file stream from looking up each new file in a task of its own."""
     tasks = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.files.openCostInBytes": 2048,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-    }
-    return default_settings(spark, settings)
-
-
-def _literal_glob(path: str) -> str:
-    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path)
-
-
-def _percent_decoded(text: str) -> str:
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
-
-
-_STORED_NAME = "substring_index(path, '/', -1)"
-_FILE_NAME = f"{_percent_decoded(_STORED_NAME)} AS file_name"
-
-
-def _listed(scan: DataFrame) -> DataFrame:
-    """All files in a scan's index, which unlike its rows include the empty ones."""
-    spark = scan.sparkSession
-    # Handed over inside the JVM, since Python would fetch the paths one call at a time.
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
-    paths = listed.selectExpr(f"{_percent_decoded('value')} AS path")
-    return paths.selectExpr(_FILE_NAME, f"{_STORED_NAME} AS stored_name")
-
-
-def _unopened(scan: DataFrame) -> DataFrame:
-    tasks = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.selectExpr(_FILE_NAME, "path", "length", "modificationTime").coalesce(tasks)
-
-
-def _except(files: DataFrame, skip: DataFrame | None) -> DataFrame:
-    return files if skip is None else files.join(skip, "file_name", "anti")
-
-
-def _empty_among(scan: DataFrame) -> DataFrame:
-    empty = _except(_listed(scan), _unopened(scan))
-    return empty.selectExpr("file_name", "X'' AS content").hint("rebalance")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: tasks})
 
 
 class FeedFolder:
     """Lists, reads and watches the files under one folder.
 
-    A file of more than ``piece_bytes`` is parsed in pieces of that size, by several tasks.
+    No task reads much more than ``piece_bytes`` of a file at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, piece_bytes: int = 8 << 20):
@@ -139,100 +94,84 @@ class FeedFolder:
         self._root = SharedPath(spark, folder)
         self.folder = str(self._root)
         self.piece_bytes = piece_bytes
+        if not self._root.exists():
+            raise FileNotFoundError(f"there is no feed folder {self.folder}")
+        self._restored = (self._root / _RESTORED).exists()
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> FeedFolder:
+        """Make an empty folder in the shared scratch space, to restore archived files to."""
+        root = SharedPath(spark, scratch_folder(spark, "feed"))
+        (root / _RESTORED).make_folder()
+        return cls(spark, str(root))
 
     def listing(self, feed: Feed) -> DataFrame:
-        """Return ``file_name`` and ``size_bytes`` of all that lies in a feed's place, unopened."""
-        scan = self._scan(feed, "*")
-        sized = _listed(scan).join(_unopened(scan), "file_name", "left")
-        return sized.selectExpr("file_name", "zeroifnull(length) AS size_bytes")
-
-    def parse(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        """Parse a feed's files once, except those named in ``skip``; see ``parse_files``."""
-        scan = self._scan(feed)
-        with tuned_for_small_files(self.spark):
-            recent = scan if skip is None else self._recent(feed, scan, skip)
-            return self._parse(feed, scan, _except(self._ordinary(recent), skip), skip)
+        """Store ``file_name``, ``stored_name`` and ``length`` of all files in a feed's place."""
+        return materialize(self._named(list_files(self.spark, self._location(feed))))
+
+    def files(self, feed: Feed) -> DataFrame:
+        """List the files whose names match the feed's pattern. None is opened."""
+        return self.listing(feed).where(feed.matches("file_name"))
+
+    def parse(self, feed: Feed, files: DataFrame | None = None) -> DataFrame:
+        """Parse listed files, by default all of the feed's; see ``XmlFiles.parse``."""
+        return self._xml(feed, self.files(feed) if files is None else files).parse()
 
     def parse_first(self, feed: Feed) -> DataFrame:
         """Parse only the feed's file with the bytewise first name. The others are not opened."""
-        scan = self._scan(feed)
-        if first := _listed(scan).orderBy("file_name").first():
-            scan = self._scan(feed, _literal_glob(first.stored_name))
-            if 0 < (self._location(feed) / first.stored_name).size() <= self.piece_bytes:
-                return materialize(parse_files(self._ordinary(scan), feed.layout))
-        return self._parse(feed, scan, self._ordinary(scan))
+        return self.parse(feed, self.files(feed).orderBy("file_name").limit(1))
+
+    def salvage(self, feed: Feed) -> DataFrame:
+        """Parse each record of the feed's malformed files on its own; see ``XmlFiles.salvage``."""
+        files = self.files(feed)
+        malformed = self.parse(feed, files).where("problem IS NOT NULL")
+        return self._xml(feed, materialize(files.join(malformed, "file_name", "semi"))).salvage()
 
     def watch(self, feed: Feed, files_per_batch: int) -> DataFrame:
-        """Stream a feed's files as they appear, but for the empty and the large ones."""
+        """Stream a feed's files as they appear, as rows of a listing."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         reader = reader.options(pathGlobFilter=feed.pattern, maxFilesPerTrigger=files_per_batch)
         # By default the stream would ignore a file whose timestamp is a week behind the newest.
-        return self._ordinary(reader.load(str(self._location(feed)), maxFileAge="36500d"))
+        arrivals = reader.load(self._location(feed), maxFileAge="36500d")
+        stored_name = "substring_index(path, '/', -1) AS stored_name"
+        return self._named(arrivals.selectExpr(stored_name, "length"))
+
+    def unwatchable_files(self, feed: Feed) -> DataFrame:
+        """List the files that ``watch`` may overlook.
 
-    def parse_arrivals(self, feed: Feed, arrivals: DataFrame, seen: DataFrame) -> DataFrame:
-        """Parse a batch from ``watch``, and the empty and large files not named in ``seen``."""
-        return self._parse(feed, self._scan(feed), arrivals, seen)
+        Spark passes over empty and hidden files, and under an ASCII locale over non-ASCII names.
+        """
+        overlooked = F.col("stored_name").rlike(r"^[._]|_COPYING_$|[^ -~]")
+        return self.files(feed).where((F.col("length") == 0) | overlooked)
 
     def restore(self, feed: Feed, archive: DataFrame) -> None:
         """Write archived files (``file_name``, ``body``) into the feed's subfolder, in parallel."""
-        target = self._root / feed.name
-        target.make_folder()
-        uri = arrow_uri(str(target))
+        if not self._restored:
+            raise ValueError("files can be restored only to a folder from FeedFolder.in_scratch")
+        (self._root / feed.name).make_folder()
+        target = self._location(feed)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = FileSystem.from_uri(uri)
-            unfinished = f"{folder}/_{uuid4().hex}"
+            folder = TaskFolder(target)
             for batch in batches:
                 for name, body in zip(*batch.columns):
-                    with system.open_output_stream(unfinished, compression=None) as stream:
+                    stored = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", name.as_py())
+                    with folder.create(stored) as stream:
                         stream.write(body.as_buffer())
-                    escaped = quote(name.as_py(), safe="")
-                    visible = re.sub("^[._]|_$", lambda found: f"%{ord(found[0]):X}", escaped)
-                    system.move(unfinished, f"{folder}/{visible}")
                 yield batch.select(["file_name"])
 
         written = archive.select("file_name", "body").mapInArrow(write, "file_name string")
         written.write.format("noop").mode("append").save()
 
-    def _location(self, feed: Feed) -> SharedPath:
+    def _location(self, feed: Feed) -> str:
         subfolder = self._root / feed.name
-        return subfolder if subfolder.exists() else self._root
-
-    def _scan(self, feed: Feed, pattern: str | None = None, **options: str) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").schema(_BINARY_FILES).options(**options)
-        return reader.load(str(self._location(feed)), pathGlobFilter=pattern or feed.pattern)
-
-    def _recent(self, feed: Feed, scan: DataFrame, skip: DataFrame) -> DataFrame:
-        """Scan again from the day before the oldest wanted file, so older ones stay unopened."""
-        day_before = "date_format(min(modificationTime) - INTERVAL 1 DAY, 'yyyy-MM-dd')"
-        [(day,)] = _except(_unopened(scan), skip).selectExpr(day_before).collect()
-        return self._scan(feed, modifiedAfter=f"{day or '9999-01-01'}T00:00:00")
-
-    def _ordinary(self, scan: DataFrame) -> DataFrame:
-        return scan.where(f"length <= {self.piece_bytes}").selectExpr(_FILE_NAME, "content")
-
-    def _parse(
-        self, feed: Feed, scan: DataFrame, ordinary: DataFrame, skip: DataFrame | None = None
-    ) -> DataFrame:
-        """Parse ``ordinary`` files along with the scan's empty and large ones."""
-        empty = _except(_empty_among(scan), skip)
-        parts = concurrently(
-            self.spark,
-            lambda: materialize(parse_files(ordinary, feed.layout)),
-            lambda: materialize(parse_files(empty, feed.layout)),
-            lambda: self._parse_large(feed, scan, skip),
-        )
-        return reduce(DataFrame.unionByName, (part for part in parts if part is not None))
-
-    def _parse_large(self, feed: Feed, scan: DataFrame, skip: DataFrame | None) -> DataFrame | None:
-        # The subtraction keeps the test out of the scan, which recurses for each file it skips.
-        large = _except(_unopened(scan).where(f"length - {self.piece_bytes} > 0"), skip)
-        [(example, size)] = large.selectExpr("any_value(path)", "sum(length)").collect()
-        if example is None:
-            return None
-        if not can_seek_in(example):
-            paths = [_literal_glob(path) for (path,) in large.select("path").collect()]
-            uncut = self.spark.read.load(paths, "binaryFile").selectExpr(_FILE_NAME, "content")
-            return materialize(parse_files(uncut, feed.layout))
-        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-        return parse_large_files(large, feed.layout, self.piece_bytes, tasks)
+        return str(subfolder if subfolder.exists() else self._root)
+
+    def _named(self, files: DataFrame) -> DataFrame:
+        name = F.col("stored_name")
+        for character in "/:\x00%" if self._restored else "":
+            name = F.replace(name, F.lit(f"%{ord(character):02X}"), F.lit(character))
+        return files.withColumn("file_name", name)
+
+    def _xml(self, feed: Feed, files: DataFrame) -> XmlFiles:
+        return XmlFiles(self._location(feed), files, feed.layout, self.piece_bytes)

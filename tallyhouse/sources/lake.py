@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import REP_FEED, TXN_FEED, Feed, FeedFolder
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, REPS, SALES, Table, ddl
 
@@ -66,6 +65,11 @@ class Lake:
         """The archived transaction feed, one row per file."""
         return self._read("txn_files", ARCHIVED_FILES)
 
+    @property
+    def later_txn_files(self) -> DataFrame:
+        """What senders added to the transaction feed, or replaced in it, after it was loaded."""
+        return self._read("later_txn_files", ARCHIVED_FILES)
+
     @property
     def rep_files(self) -> DataFrame:
         """The archived rep feed, one row per file."""
@@ -73,7 +77,7 @@ class Lake:
 
     def feed_folder(self, *feeds: Feed) -> FeedFolder:
         """Restore archived feeds, by default both, as files in a scratch folder."""
-        folder = FeedFolder(self.spark, scratch_folder(self.spark, "feed"))
+        folder = FeedFolder.in_scratch(self.spark)
         restores = (
             partial(folder.restore, feed, self.rep_files if feed is REP_FEED else self.txn_files)
             for feed in feeds or (REP_FEED, TXN_FEED)

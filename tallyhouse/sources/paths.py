@@ -27,7 +27,8 @@ class SharedPath:
         return self._system.exists(self._path)
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+        """Return the bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -8,7 +8,7 @@ its edition has changed nothing, and replacing a table never deletes the files b
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from posixpath import basename
 from threading import RLock
@@ -18,12 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.paths import SharedPath
-from tallyhouse.sources.scratch import materialize_with_totals, scratch_folder, short_lived_scratch
+from tallyhouse.sources.scratch import (
+    materialize,
+    materialize_with_totals,
+    scratch_folder,
+    short_lived_scratch,
+)
 from tallyhouse.tables import Table, conformed, ddl
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDERS_PER_COMPACTION = 6
+_SMALL_FOLDER_BYTES = 1 << 20
+_LARGE_FOLDER_BYTES = 1 << 30
+
 _turns: dict[str, RLock] = {}
 
 
+class MissingTable(LookupError):
+    """A job's source lacks a table that the job reads, as when its folder is mistyped."""
+
+
 class Edition:
     """The tables of a warehouse at one moment."""
 
@@ -43,6 +57,21 @@ class Edition:
         """Read a table. One that was never written is empty."""
         return self._scan(table, self.folders(table), lineage)
 
+    def holds(self, table: Table) -> bool:
+        """Tell whether a table was ever written, even without rows."""
+        return table.name in self._folders
+
+    def require(self, *tables: Table) -> Edition:
+        """Return this edition, or raise ``MissingTable`` unless it holds all these tables."""
+        if missing := [table.name for table in tables if not self.holds(table)]:
+            raise MissingTable(f"{self._root} has no table {', '.join(missing)}")
+        return self
+
+    def read_except(self, table: Table, folders: Iterable[str]) -> DataFrame | None:
+        """Read, with lineage, the part of a table outside some folders; None if there is none."""
+        rest = sorted(set(self.folders(table)).difference(folders))
+        return self._scan(table, rest, lineage=True) if rest else None
+
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._root}/{folder}"
 
@@ -61,10 +90,15 @@ class Edition:
 class Draft(Edition):
     """The next edition while it is being written. It sees its own changes; nobody else does."""
 
+    def __init__(self, spark: SparkSession, root: SharedPath, number: int, contents: dict):
+        super().__init__(spark, root, number, contents)
+        self._appended: dict[str, Table] = {}
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
         folders = self._write(table, rows)
         self._folders.setdefault(table.name, []).extend(folders)
+        self._appended[table.name] = table
         return self._scan(table, [self._locate(folder) for folder in folders])
 
     def clear(self, *tables: Table) -> None:
@@ -85,27 +119,66 @@ class Draft(Edition):
             folder = str(SharedPath(self.spark, location)).removeprefix(f"{self._root}/")
             self._folders[table.name].append(folder)
 
+    def revise(self, table: Table, rows: DataFrame) -> None:
+        """Like ``replace``, but remember the highest key, so that no key is ever given twice."""
+        self._exchange(table, self._folders.get(table.name, []), rows)
+
+    def delete(self, table: Table, doomed: DataFrame) -> DataFrame:
+        """Remove the rows that match one of ``doomed`` in its columns, and return them.
+
+        Only the folders that hold such rows are rewritten, and their keys are never given again.
+        """
+        folders = self._folders.get(table.name, [])
+        rows = self.read(table, lineage=True)
+        if not folders:
+            return rows
+        homes = rows.withColumn("_home", F.expr("split_part(_metadata.file_path, '/', -2)"))
+        removed, found = materialize_with_totals(
+            homes.join(doomed, doomed.columns, "semi"), homes="collect_set(_home)"
+        )
+        # A shared table may be a single file, which the name of its parent doesn't identify.
+        known = set(found.homes) <= set(map(basename, folders))
+        if hit := [folder for folder in folders if basename(folder) in found.homes or not known]:
+            affected = self._scan(table, list(map(self._locate, hit)), lineage=True)
+            self._exchange(table, hit, affected.join(doomed, doomed.columns, "anti"))
+        return removed.select(rows.columns)
+
     def merge(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite just the partitions that ``changes`` falls into.
+    ) -> DataFrame:
+        """Rewrite just the partitions that ``changes`` falls into, and return their new content.
 
-        ``combine`` is given their stored rows together with the changes and returns their new
-        content.
+        ``combine`` makes that content from their stored rows together with the changes.
         """
-        changes, found = materialize_with_totals(
-            changes, values=f"collect_set(struct({table.partition}))"
-        )
-        values = [value for (value,) in found.values]
-        partition = F.col(table.partition)
-        touched = partition.isin([value for value in values if value is not None])
-        if None in values:
-            touched |= partition.isNull()
-        stored = self.read(table, lineage=True).where(touched)
-        written = self._write(table, combine(stored.unionByName(changes)))
-        rewritten = {basename(folder) for folder in written}
-        kept = [f for f in self._folders.get(table.name, []) if basename(f) not in rewritten]
-        self._folders[table.name] = kept + written
+        changes = materialize(changes)
+        return self.rewrite(table, changes, lambda stored: combine(stored.unionByName(changes)))
+
+    def rewrite(
+        self, table: Table, touching: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply ``change`` to the partitions that rows of ``touching`` name, and return them."""
+        [(found,)] = touching.selectExpr(f"collect_set(struct({table.partition}))").collect()
+        names = {f"{table.partition}={_NULL_PARTITION if v is None else v}" for (v,) in found}
+        touched = [f for f in self._folders.get(table.name, []) if basename(f) in names]
+        stored = self._scan(table, list(map(self._locate, touched)), lineage=True)
+        return self._exchange(table, touched, change(stored)) if names else stored
+
+    def compact(self) -> None:
+        """Join the small folders of the tables that were appended to, once they are several.
+
+        A folder is taken along only if it isn't much larger than the later ones together, so a row
+        is rewritten logarithmically often, and a table keeps logarithmically many small folders.
+        """
+        for table in self._appended.values():
+            run, total = [], 0
+            for folder in reversed(self._folders[table.name]):
+                size = max(SharedPath(self.spark, self._locate(folder)).size(), _SMALL_FOLDER_BYTES)
+                if table.partition or size > _LARGE_FOLDER_BYTES or size > 2 * total > 0:
+                    break
+                run, total = [folder, *run], total + size
+            if len(run) >= _FOLDERS_PER_COMPACTION:
+                rows = self._scan(table, list(map(self._locate, run)), lineage=True)
+                self._exchange(table, run, rows.hint("rebalance"))
 
     def highest_key(self, table: Table) -> int:
         """Return the table's highest key, or 0. Each folder is scanned for it only once."""
@@ -117,6 +190,16 @@ class Draft(Edition):
             self._highest_keys[table.name] = [len(folders), highest]
         return highest or 0
 
+    def _exchange(self, table: Table, folders: list[str], rows: DataFrame) -> DataFrame:
+        """Put rows in the place of some of a table's folders, keeping its highest key."""
+        highest = self.highest_key(table) if table.key else None
+        kept = [folder for folder in self._folders.get(table.name, []) if folder not in folders]
+        written = self._write(table, rows)
+        self._folders[table.name] = kept + written
+        if table.key:
+            self._highest_keys[table.name] = [len(kept), highest]
+        return self._scan(table, list(map(self._locate, written)))
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         lineage = {name: kind for name, kind in table.lineage.items() if name in rows.columns}
         typed = conformed(rows, {**table.columns, **lineage})
@@ -135,6 +218,7 @@ class Warehouse:
         self._root = SharedPath(spark, folder)
         self._editions = self._root / "_editions"
         self.folder = str(self._root)
+        self._last_seen = 0
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -176,10 +260,17 @@ class Warehouse:
                 yield draft
             after = json.dumps(contents, indent=1)
             if after != before:
-                (self._editions / f"{draft.number:010d}.json").create(after)
+                self._edition_file(draft.number).create(after)
+
+    def _edition_file(self, number: int) -> SharedPath:
+        return self._editions / f"{number:010d}.json"
 
     def _latest_contents(self) -> tuple[int, dict]:
-        name = self._editions.last_name("*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads((self._editions / name).read_text())
+        """Look onward from the edition last seen, so a stream doesn't list them all per batch."""
+        number = self._last_seen
+        if not self._edition_file(number).exists():
+            number = int((self._editions.last_name("*.json") or "0").removesuffix(".json"))
+        while self._edition_file(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return number, json.loads(self._edition_file(number).read_text()) if number else {}

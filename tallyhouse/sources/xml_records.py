@@ -1,31 +1,26 @@
-"""Turning XML files into rows of raw text, under a declared layout.
+"""Turning one XML document into rows of raw text, under a declared layout.
 
 A file's records count only if the whole file is well-formed. Spark's own XML readers cannot
 promise that: the file source accepts a file that is cut off between two records, and
-``from_xml`` accepts anything after the root element. So Spark spreads the files over tasks and
-each task hands them to the standard library's parser, in Arrow batches.
+``from_xml`` accepts anything after the root element. So tasks use the standard library's parser.
+Names are matched without their namespace prefixes, which need not be declared.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, islice, repeat
-from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
+from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
 from tallyhouse.session import ship_with_tasks
-from tallyhouse.tables import ddl
 
 ship_with_tasks(__name__)
 
-CHUNK_BYTES = 1 << 18
-_BATCH_ROWS = 10_000
-_FILE = ("file_name", "binary(content)")
+# How comments and CDATA sections begin and end.
+SECTIONS = ((b"<!--", b"-->"), (b"<![CDATA[", b"]]>"))
 
 
 @dataclass(frozen=True)
@@ -35,116 +30,89 @@ class Layout:
     tag: str
     paths: Mapping[str, str]
 
+    @property
+    def name_pattern(self) -> bytes:
+        """A pattern for the record's tag name, with or without a prefix."""
+        return rb"(?:[^\s<>/:!?]+:)?%b(?![^\s/>])" % re.escape(self.tag.encode())
 
-def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """Parse rows of ``file_name`` and ``content``.
-
-    Returns ``file_name``, ``pos`` (from 1, in document order), the layout's columns and
-    ``problem``. Text is untrimmed, and null if missing or empty. A malformed file gives a single
-    row, which has only its name and the parser's complaint in ``problem``.
-    """
-    return map_documents(files.selectExpr(*_FILE), {"file_name": "string"}, layout, _file_rows)
-
-
-def salvage_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """Parse each record of the malformed files on its own, into the columns of ``parse_files``.
-
-    A damaged record keeps its place and has only a ``problem``; nothing is guessed or repaired.
-    Well-formed files give no rows.
-    """
-    return map_documents(files.selectExpr(*_FILE), {"file_name": "string"}, layout, _salvaged_rows)
-
-
-def map_documents(
-    documents: DataFrame, keys: Mapping[str, str], layout: Layout, rows_of: Callable
-) -> DataFrame:
-    """Turn each row of ``documents`` into parser output, under its leading ``keys`` columns.
-
-    ``rows_of`` takes the layout and the remaining columns, and yields as ``document_rows`` does.
-    """
-    columns = {**keys, "pos": "bigint", **dict.fromkeys([*layout.paths, "problem"], "string")}
-    arrow_types = {"bigint": pa.int64(), "string": pa.string()}
-    schema = pa.schema((name, arrow_types[kind]) for name, kind in columns.items())
 
-    def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for cells in zip(*batch.columns):
-                document = tuple(cell.as_py() for cell in cells)
-                key = document[: len(keys)]
-                yield from (key + row for row in rows_of(layout, *document[len(keys) :]))
+def syntax_error(chunks: Iterable[bytes], offset: int = 0) -> str | None:
+    """Say why a document is not well-formed. Entities kept in other files are never fetched."""
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_in(batches)
-        while some := list(islice(rows, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*some)), schema=schema)
+    def refuse(entity: str, *_: object) -> None:
+        raise ValueError(f"undefined entity {entity}")
 
-    return documents.mapInArrow(convert, ddl(columns))
+    parser = expat.ParserCreate()
+    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = refuse
+    try:
+        for chunk in chunks:
+            parser.Parse(chunk)
+        parser.Parse(b"", True)
+    except expat.ExpatError as error:
+        return f"{expat.ErrorString(error.code)} at byte {max(parser.ErrorByteIndex + offset, 0)}"
+    except (LookupError, ValueError) as error:
+        return str(error)
+    return None
 
 
-def document_rows(layout: Layout, chunks: Callable[[], Iterable[bytes]]) -> Iterator[tuple]:
-    """Yield position, values and problem for the document that ``chunks`` reads when called.
+def record_rows(layout: Layout, chunks: Iterable[bytes]) -> Iterator[tuple]:
+    """Yield position, values and no problem for each record of a well-formed document.
 
-    It is read twice, to check it and to take it apart, and is never held whole.
+    Text is untrimmed, and None if missing or empty. The document is never held whole.
     """
-    if problem := _syntax_error(chunks()):
-        yield problem_row(layout, problem)
-        return
     done = 0
-    for records in _record_chunks(chunks(), layout.tag):
+    for records in _record_chunks(chunks, layout.tag):
         columns = [_values(records, path) for path in layout.paths.values()]
         yield from zip(count(done + 1), *columns, repeat(None))
         done += len(records)
 
 
-def problem_row(layout: Layout, problem: str) -> tuple:
-    """The one row of a document that cannot be parsed."""
-    return None, *repeat(None, len(layout.paths)), problem
-
+def problem_row(layout: Layout, problem: str, pos: int | None = None) -> tuple:
+    """The one row of a document or record that cannot be parsed."""
+    return pos, *repeat(None, len(layout.paths)), problem
 
-def _file_rows(layout: Layout, content: bytes) -> Iterator[tuple]:
-    starts = range(0, len(content), CHUNK_BYTES)
-    return document_rows(layout, lambda: (content[at : at + CHUNK_BYTES] for at in starts))
 
-
-def _salvaged_rows(layout: Layout, content: bytes) -> Iterator[tuple]:
-    if not _syntax_error([content]):
-        return
-    declaration = re.match(rb"(<\?xml\s[^>]*\?>)?", content)[0]
-    for pos, fragment in enumerate(_fragments(content, layout.tag), start=1):
-        for row in islice(_file_rows(layout, declaration + fragment), 1):
-            yield pos, *row[1:]
-
-
-def _syntax_error(chunks: Iterable[bytes]) -> str | None:
-    """Say why a document is not well-formed. Entities kept in other files are never fetched."""
-
-    def refuse(entity: str, *_: object) -> None:
-        raise expat.ExpatError(f"undefined entity {entity}")
-
-    parser = expat.ParserCreate(namespace_separator="}")
-    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = refuse
-    try:
-        for chunk in chunks:
-            parser.Parse(chunk)
-        parser.Parse(b"", True)
-    except (expat.ExpatError, LookupError, ValueError) as error:
-        return str(error)
-    return None
+def salvaged_rows(layout: Layout, prolog: bytes, content: bytes) -> Iterator[tuple]:
+    """Parse each record on its own. A damaged one keeps its place and has only a problem."""
+    for pos, fragment in enumerate(_fragments(content, layout), start=1):
+        if problem := syntax_error([prolog, fragment], -len(prolog)):
+            yield problem_row(layout, problem, pos)
+        else:
+            for row in islice(record_rows(layout, [prolog, fragment]), 1):
+                yield pos, *row[1:]
 
 
 def _record_chunks(chunks: Iterable[bytes], tag: str) -> Iterator[list[Element]]:
     """Yield a document's records a few at a time, dropping the finished parts of its tree."""
-    builder = TreeBuilder()
+    builder, parser = TreeBuilder(), expat.ParserCreate()
     document = builder.start("", {})
-    parser = XMLParser(target=builder)
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler, parser.buffer_text = builder.data, True
+
+    def records_in(finished: Iterable[Element]) -> list[Element]:
+        if any(":" in name for name in parser.intern if name):
+            finished = map(_without_prefixes, finished)
+        return [record for element in finished for record in element.iter(tag)]
+
     for chunk in chunks:
         for root in document:
-            if root.tag != tag:
-                yield [record for finished in root[:-1] for record in finished.iter(tag)]
+            if _local(root.tag) != tag:
+                yield records_in(root[:-1])
                 del root[:-1]
-        parser.feed(chunk)
-    parser.close()
-    yield list(document.iter(tag))
+        parser.Parse(chunk)
+    parser.Parse(b"", True)
+    yield records_in(document)
+
+
+def _local(name: str) -> str:
+    return name.rpartition(":")[2]
+
+
+def _without_prefixes(tree: Element) -> Element:
+    for element in tree.iter():
+        element.tag = _local(element.tag)
+        element.attrib = {_local(name): value for name, value in element.items()} | element.attrib
+    return tree
 
 
 def _values(nodes: list[Element | None], path: str) -> list[str | None]:
@@ -159,19 +127,18 @@ def _own_text(node: Element) -> str | None:
     return "".join(filter(None, [node.text, *(child.tail for child in node)])) or None
 
 
-def _fragments(content: bytes, tag: str) -> Iterator[bytes]:
+def _fragments(content: bytes, layout: Layout) -> Iterator[bytes]:
     """Cut from each record's start tag to its end tag, or else to the next record.
 
-    Tags inside comments and CDATA sections are not tags.
+    Tags inside a comment or CDATA section are not tags. One that doesn't end before the next of
+    its kind begins is no section, and damages only the record that it stands in.
     """
-    name = re.escape(tag.encode())
-    markup = re.compile(
-        rb"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
-        rb"|(?P<start><%b(?![^\s/>])(?P<empty>[^<>]*/>)?)|(?P<end></%b\s*>)" % (name, name),
-        re.DOTALL,
-    )
+    marks = (map(re.escape, pair) for pair in SECTIONS)
+    sections = (rb"%b(?:(?!%b).)*?%b" % (begin, begin, end) for begin, end in marks)
+    start = rb"(?P<start><%b(?P<empty>[^<>]*/>)?)" % layout.name_pattern
+    end = rb"(?P<end></%b\s*>)" % layout.name_pattern
     opened = None
-    for found in markup.finditer(content):
+    for found in re.finditer(b"|".join([*sections, start, end]), content, re.DOTALL):
         if found["start"]:
             if opened is not None:
                 yield content[opened : found.start()]

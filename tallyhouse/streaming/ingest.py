@@ -10,21 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.records import (
-    MALFORMED_FILE,
-    TXN_FIELDS,
-    content_digest,
-    screen_files,
-    type_txns,
-)
-from tallyhouse.plans.batch_load import load_records
-from tallyhouse.plans.ledger import file_sizes, ledger_of
+from tallyhouse.operators.records import TXN_FIELDS, content_digest, type_txns
+from tallyhouse.plans.batch_load import load_new_records, read_new_xml
 from tallyhouse.plans.rep_changes import apply_rep_changes
-from tallyhouse.session import concurrently
 from tallyhouse.sources.feed_folder import TXN_FEED, FeedFolder
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.streaming.sink import WarehouseSink
-from tallyhouse.tables import PLACE, QUARANTINE, SALES, Table
+from tallyhouse.tables import PLACE, Table
 
 STAGED_TXNS = Table(
     "staged_txns",
@@ -49,21 +41,18 @@ def ingest_xml(
 ) -> StreamingQuery:
     """Append each new file's typed transactions to ``STAGED_TXNS``; quarantine malformed files.
 
-    With many small files, keep the session ``tuned_for_small_files`` while the stream runs.
+    Each batch parses just its own files. The few that Spark's file stream cannot see are taken in
+    whenever the stream starts. With many small files, keep the session ``tuned_for_small_files``.
     """
 
     def write(draft: Draft, files: DataFrame) -> None:
-        ledger = ledger_of(STAGED_TXNS)
-        reported = draft.read(QUARANTINE).where(F.col("reason") == MALFORMED_FILE)
-        seen = draft.read(ledger).select("file_name").unionByName(reported.select("file_name"))
-        raw, malformed = screen_files(folder.parse_arrivals(TXN_FEED, files, seen), TXN_FEED)
-        concurrently(
-            draft.spark,
-            lambda: draft.append(STAGED_TXNS, type_txns(raw)),
-            lambda: draft.append(ledger, file_sizes(raw)),
-            lambda: draft.append(QUARANTINE, malformed),
-        )
+        # Spark's file stream lists a file twice if its name holds a space or a percent sign.
+        arrivals = files.dropDuplicates(["file_name"])
+        if (raw := read_new_xml(draft, STAGED_TXNS, folder, arrivals)) is not None:
+            draft.append(STAGED_TXNS, type_txns(raw))
 
+    with sink.warehouse.edit() as opening:
+        write(opening, folder.unwatchable_files(TXN_FEED))
     return sink.start(STAGED_TXNS.name, folder.watch(TXN_FEED, files_per_batch), write)
 
 
@@ -90,17 +79,9 @@ def drop_redelivered(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
 def load_transactions(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
     """Load raw transactions into the warehouse as they arrive. A published key never changes.
 
-    Their files enter the ledger, so a later batch load will not add them again.
+    The stream shares its ledger with the batch loads, so neither repeats or skips the other's work.
     """
-
-    def write(draft: Draft, batch: DataFrame) -> None:
-        concurrently(
-            draft.spark,
-            lambda: load_records(draft, batch),
-            lambda: draft.append(ledger_of(SALES), file_sizes(batch)),
-        )
-
-    return sink.start("load_transactions", raw, write)
+    return sink.start("load_transactions", raw, load_new_records)
 
 
 def upsert_reps(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:

@@ -57,7 +57,7 @@ def replay_files(
     instalments: int = INSTALMENTS,
 ) -> None:
     """Feed archived files to a job; ``start`` is called with the folder in which they appear."""
-    folder = FeedFolder(archive.sparkSession, scratch_folder(archive.sparkSession, "feed"))
+    folder = FeedFolder.in_scratch(archive.sparkSession)
     for number in range(instalments):
         folder.restore(feed, archive.where(_instalment(instalments, "file_name") == number))
         with tuned_for_small_files(folder.spark):

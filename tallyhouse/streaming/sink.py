@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings, overridden_settings
+from tallyhouse.session import default_settings, overridden_settings, shuffle_partitions
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
 Write = Callable[[Draft, DataFrame], None]
@@ -34,7 +34,8 @@ class WarehouseSink:
     The edition records the batch's number, so a batch that Spark repeats after a crash is
     recognized and changes nothing. With an ``interval`` such as ``"1 minute"`` the stream runs
     until it is stopped; without one it takes in what has arrived and ends. ``state_partitions``
-    is fixed by a stream's first start, and is by default the number of cores.
+    is fixed by a stream's first start, and is by default the number of shuffle partitions. Small
+    folders are compacted as the stream goes, so a batch costs the same however many came before.
     """
 
     warehouse: Warehouse
@@ -50,6 +51,7 @@ class WarehouseSink:
             with self.warehouse.edit() as draft:
                 if number > draft.last_batches.get(name, -1):
                     write(draft, batch)
+                    draft.compact()
                     draft.last_batches[name] = number
                 else:
                     # The tables have this batch, but the stream's own state may not.
@@ -64,7 +66,7 @@ class WarehouseSink:
     ) -> StreamingQuery:
         """Like ``start``, for a stream that aggregates or de-duplicates across batches."""
         spark = self.warehouse.spark
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        partitions = self.state_partitions or shuffle_partitions(spark)
         sized = overridden_settings(spark, {"spark.sql.shuffle.partitions": partitions})
         with _starting, sized, default_settings(spark, _STATE_ON_DISK):
             return self.start(name, stream, write, mode)

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.periods import sale_period
+from tallyhouse.functions.periods import quarter_index, sale_period
 from tallyhouse.operators.facts import regional_totals
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.records import type_txns
 from tallyhouse.operators.star import with_rep
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.streaming.sink import WarehouseSink
 from tallyhouse.tables import MONEY, REPS, Table
@@ -45,6 +44,13 @@ LEADERBOARD = Table(
     },
 )
 
+REP_QUARTERS = Table(
+    "rep_quarters",
+    {"period": "int", **_PERIOD, "rep_id": "bigint", "total_sales": "bigint"},
+    partition="period",
+)
+_RANKED_REPS = Table("leaderboard_reps", REPS.columns)
+
 _COUNTERS = ("records", "undated", "stale", "without_total", "unknown_rep")
 FEED_DAYS = Table("feed_days", {"arrival_day": "date", **dict.fromkeys(_COUNTERS, "bigint")})
 
@@ -72,17 +78,27 @@ def keep_product_totals(raw: DataFrame, sink: WarehouseSink) -> StreamingQuery:
 def keep_leaderboard(raw: DataFrame, sink: WarehouseSink, n: int = 5) -> StreamingQuery:
     """Keep ``LEADERBOARD``: the ``n`` best reps of each quarter, with ties.
 
-    Returns can unseat a leader, so the stream's state holds every rep's quarterly sum.
+    Returns can unseat a leader, so ``REP_QUARTERS`` holds every rep's sums. A batch ranks only the
+    quarters that it adds to, or all of them after the reps have changed.
     """
-    sums = type_txns(raw).groupBy("rep_id", *sale_period()).agg(F.sum("total").alias("total_sales"))
 
-    def write(draft: Draft, totals: DataFrame) -> None:
-        # State advances only if the batch is read, which a join with no reps would skip.
-        contenders = with_rep(materialize(totals.dropna()), draft.read(REPS))
+    def write(draft: Draft, batch: DataFrame) -> None:
+        counted = type_txns(batch).dropna(subset=["rep_id", "sale_date", "total"])
+        period = quarter_index("sale_date").alias("period")
+        quarters = counted.groupBy(period, *sale_period(), "rep_id")
+        sums = quarters.agg(F.sum("total").alias("total_sales"))
+        touched = draft.merge(REP_QUARTERS, sums, lambda rows: _added_up(rows, "total_sales"))
+        if draft.folders(_RANKED_REPS) != draft.folders(REPS):
+            draft.share(_RANKED_REPS, *draft.folders(REPS))
+            touched = draft.read(REP_QUARTERS)
+
+        contenders = with_rep(touched, draft.read(REPS))
         best = top_per_group(contenders, list(_PERIOD), F.desc("total_sales"), n, "sales_rank")
-        draft.replace(LEADERBOARD, best)
+        reranked = touched.select(*_PERIOD).distinct()
+        settled = draft.read(LEADERBOARD).join(reranked, list(_PERIOD), "anti")
+        draft.replace(LEADERBOARD, settled.unionByName(best.select(*LEADERBOARD.columns)))
 
-    return sink.start_stateful(LEADERBOARD.name, sums, write, mode="complete")
+    return sink.start(LEADERBOARD.name, raw, write)
 
 
 def monitor_feed(raw: DataFrame, sink: WarehouseSink, stale_days: int = 30) -> StreamingQuery:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,11 @@ def conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """Put frames below one another, matching columns by name. Missing ones are null."""
+    return reduce(lambda above, part: above.unionByName(part, allowMissingColumns=True), parts)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and layout.
@@ -59,6 +65,11 @@ CUSTOMERS = Table(
     "customers", {"cus_id": "bigint", "customer": "string", "country": "string"}, key="cus_id"
 )
 
+# Only keys that were merged away are listed, each with its spelling of the survivor's name.
+CUSTOMER_KEY_MAP = Table(
+    "customer_key_map", {"cus_id": "bigint", "survivor_id": "bigint", "customer": "string"}
+)
+
 SALES = Table(
     "sales",
     {

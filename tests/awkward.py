@@ -150,9 +150,17 @@ def _files(random):
         "Reps-0.txt": "notes",
         "Archive-reps.xml": rep_file(rep_xml("r99")),
     }
+    txns |= {f"SalesTxn{name}.xml": some_txns() for name in ("薬" * 80, " A", "%20A", "%2F", "%25")}
+    later = {
+        "SalesTxn-5 %.xml": txn_file(txn_xml(customer="Late", product="Late"), txn_xml(rep="99")),
+        "SalesTxn-cut.xml": some_txns(),
+        "SalesTxn-ampersand.xml": "<txns><!--",
+        "SalesTxn-none.xml": some_txns(),
+        "SalesTxn-9.xml": some_txns(),
+    }
     return {
         table: [(name, random.choice(ARRIVALS), body) for name, body in files.items()]
-        for table, files in {"txn_files": txns, "rep_files": reps}.items()
+        for table, files in {"txn_files": txns, "rep_files": reps, "later_txn_files": later}.items()
     }
 
 

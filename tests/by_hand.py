@@ -70,6 +70,14 @@ def raw_txns(data_dir):
     return _parse(_matching(data_dir, "txn_files", r"SalesTxn.*\.xml"), "txn", _txn_fields)
 
 
+def later_txns(data_dir):
+    """The raw transactions that a second load adds, in load order."""
+    offered = {name for (name,) in sql(data_dir, "SELECT file_name FROM txn_files")}
+    loaded = offered.difference(raw_txns(data_dir)[1])
+    files = _matching(data_dir, "later_txn_files", r"SalesTxn.*\.xml")
+    return _parse([file for file in files if file[0] not in loaded], "txn", _txn_fields)[0]
+
+
 def typed_txns(data_dir):
     def typed(name, pos, _, rep, customer, country, day, product, qty, amount, currency):
         sale = date(day), product, whole(qty), currency, whole(amount)
@@ -89,10 +97,11 @@ class Load:
     products: list = field(default_factory=list)
     customers: list = field(default_factory=list)
     sales: list = field(default_factory=list)
+    places: list = field(default_factory=list)
     quarantine: list = field(default_factory=list)
 
 
-def full_load(data_dir):
+def full_load(data_dir, later=()):
     load = Load()
     (reps, bad_rep_files), (txns, bad_txn_files) = raw_reps(data_dir, 1), raw_txns(data_dir)
     for feed, names in {"reps": bad_rep_files, "txns": bad_txn_files}.items():
@@ -107,6 +116,7 @@ def full_load(data_dir):
             load.reps[rep_id] = (rep_id, first, last, territory, double(commission))
 
     product_keys, customer_keys, first_files, pairs = {None: None}, {None: None}, {}, set()
+    txns += later
     for name, pos, _, rep, customer, country, day, product, qty, amount, currency in txns:
         if whole(rep) is not None and whole(rep) not in load.reps:
             load.quarantine.append(("txns", name, pos, "unknown_rep", rep))
@@ -121,4 +131,5 @@ def full_load(data_dir):
             customer_keys.setdefault(customer, len(pairs))
         keys = len(load.sales) + 1, whole(rep), customer_keys[customer], product_keys[product]
         load.sales.append((*keys, date(day), whole(qty), currency, whole(amount)))
+        load.places.append((name, pos))
     return load

@@ -9,6 +9,7 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.session import start_session
 from tallyhouse.sources.lake import Lake
 from tests import awkward
+from tests.plan_guard import watching_plans
 from tests.support import rows, write_lake
 
 TEST_SETTINGS = {
@@ -66,7 +67,8 @@ def answer(request, spark):
     """Gives the column types and rows of a named query on a data folder, computed once.
 
     Small jobs leave most cores idle, so those that the module's tests name in their ``name`` and
-    ``data_dir`` parameters are started ahead, a few at a time.
+    ``data_dir`` parameters are started ahead, a few at a time. Every plan that runs meanwhile must
+    be one that scales.
     """
 
     def run(name, data_dir):
@@ -75,12 +77,14 @@ def answer(request, spark):
 
     pool = ThreadPoolExecutor(4)
     started = cache(lambda name, data_dir: pool.submit(run, name, data_dir))
-    for test in request.session.items:
-        given = test.callspec.params if hasattr(test, "callspec") else {}
-        if test.module is request.module and {"name", "data_dir"} <= given.keys():
-            started(given["name"], request.getfixturevalue(f"{given['data_dir']}_dir"))
-    yield lambda name, data_dir: started(name, data_dir).result()
-    pool.shutdown(cancel_futures=True)
+    with watching_plans() as unscalable:
+        for test in request.session.items:
+            given = test.callspec.params if hasattr(test, "callspec") else {}
+            if test.module is request.module and {"name", "data_dir"} <= given.keys():
+                started(given["name"], request.getfixturevalue(f"{given['data_dir']}_dir"))
+        yield lambda name, data_dir: started(name, data_dir).result()
+        pool.shutdown(cancel_futures=True)
+    assert not unscalable, unscalable[0]
 
 
 @pytest.fixture

@@ -21,6 +21,7 @@ _SALE = {**_texts("sale_date", "product", "qty"), "total": pa.struct(_texts("amo
 
 SCHEMAS = {
     "txn_files": _FILES,
+    "later_txn_files": _FILES,
     "rep_files": _FILES,
     "txn_records": {
         **_RECORD,
@@ -140,8 +141,8 @@ def rep_file(*records):
 
 
 def write_files(folder, files):
-    """Write a mapping of file names to their text into a folder."""
+    """Write a mapping of file names to their text or bytes into a folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, body in files.items():
-        (Path(folder) / name).write_bytes(body.encode())
+        (Path(folder) / name).write_bytes(body.encode() if isinstance(body, str) else body)
     return str(folder)

@@ -7,6 +7,7 @@ from tallyhouse.plans import batch_load, customer_merge, rep_changes
 from tallyhouse.plans.full_load import load_feed
 from tallyhouse.plans.ledger import ledger_of
 from tallyhouse.quality.keys import KeyViolation, dangling_keys
+from tallyhouse.sources.feed_folder import FeedFolder
 from tallyhouse.sources.warehouse import Draft, Warehouse
 from tallyhouse.tables import CUSTOMERS, PRODUCTS, QUARANTINE, REPS, SALES
 from tests.support import assert_same_rows, rep_file, rep_xml, rows, txn_file, txn_xml, write_files
@@ -56,7 +57,7 @@ def test_every_record_is_loaded_or_quarantined(lake, raw):
 def test_unscreened_sales_are_not_published(lake, raw):
     warehouse = lake.writable_copy()
     with pytest.raises(KeyViolation), warehouse.edit() as draft:
-        batch_load.append_sales(draft, raw, lake.reps)
+        batch_load.append_sales(draft, type_txns(raw), lake.reps)
     assert warehouse.read(SALES).count() == lake.sales.count()
 
 
@@ -67,7 +68,7 @@ def test_repeated_rep_ids_are_not_published(lake):
 
 @pytest.mark.parametrize("extend", [batch_load.extend_products, batch_load.extend_customers])
 def test_extending_a_dimension_twice_adds_nothing(lake, raw, extend):
-    txns = type_txns(screen_txns(raw, lake.reps)[0])
+    txns, _ = screen_txns(raw, lake.reps)
     with lake.writable_copy().edit() as draft:
         assert extend(draft, txns).count() > 0
         assert extend(draft, txns).count() == 0
@@ -113,6 +114,24 @@ def test_new_and_repaired_xml_files_are_added_once(spark, tmp_path):
     write_files(feed, {"SalesTxn-2.xml": txn_file(txn_xml(total="2"))})
     batch_load.load_new_xml(spark, feed, warehouse.folder)
     assert_same_rows(warehouse.read(SALES).select("txn_id", "total"), [(1, 1), (2, 3), (3, 2)])
+    assert rows(warehouse.read(QUARANTINE)) == []
+
+
+def test_only_new_names_are_opened_and_odd_ones_are_new_too(spark, tmp_path, monkeypatch):
+    first = {"Reps.xml": rep_file(rep_xml()), "SalesTxn A.xml": "<txns/>"}
+    feed, warehouse = write_files(tmp_path / "feed", first), Warehouse(spark, str(tmp_path / "out"))
+    load_feed(spark, feed, warehouse.folder)
+    names, opened, parse = ["SalesTxn%20A.xml", "_SalesTxn-2.xml"], [], FeedFolder.parse
+
+    def noting_files(folder, kind, files):
+        opened.extend(row.file_name for row in files.collect())
+        return parse(folder, kind, files)
+
+    monkeypatch.setattr(FeedFolder, "parse", noting_files)
+    write_files(feed, dict.fromkeys(names, txn_file(txn_xml())))
+    batch_load.load_new_xml(spark, feed, warehouse.folder)
+    assert sorted(opened) == names
+    assert_same_rows(warehouse.read(SALES, lineage=True).select("file_name"), zip(names))
 
 
 def test_merging_customers_loses_no_sale_and_is_done_after_one_run(lake):

@@ -1,6 +1,7 @@
 """The XML written here, broken or not, is made up for the tests."""
 
 import json
+import re
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallyhouse.plans import exchange, report
 from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.ingest import STAGED_TXNS
-from tallyhouse.tables import REPS, SALES
+from tallyhouse.tables import PRODUCT_FACTS, PRODUCTS, REP_FACTS, REPS, SALES
 from tests.support import rep_file, rep_xml, rows, txn_file, txn_xml, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -32,6 +33,17 @@ def test_a_full_run_and_then_each_stage_alone(spark, feed, tmp_path, capsys):
     main(["write-report", warehouse, output])
     assert rows(Warehouse(spark, output).read(report.TOP_REPS)) == [(2021, "Ann Oak", 57)]
 
+    capsys.readouterr()
+    main(["ask", warehouse, "--product", "Balm", "--region", "EMEA", "--year", "2021"])
+    figures = re.findall(r"^\|(\w+).*\|([\d.]+) *\|$", capsys.readouterr().out, re.MULTILINE)
+    assert figures == [
+        ("product_sales_by_quarter", "57.00"),
+        ("best_rep", "57.00"),
+        ("product_units_in_region", "20.00"),
+        ("sales_spot_check", "50.00"),
+        ("sales_spot_check", "7.00"),
+    ]
+
 
 def test_a_refused_strict_load_exits_with_an_error(feed, tmp_path):
     write_files(feed, {"SalesTxn-2.xml": ""})
@@ -40,7 +52,7 @@ def test_a_refused_strict_load_exits_with_an_error(feed, tmp_path):
 
 def test_the_database_comes_from_a_connection_file(spark, feed, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    connection = tmp_path / "database.json"
+    lake, connection = Warehouse(spark, str(tmp_path / "lake")), tmp_path / "database.json"
     main(["load", feed, warehouse.folder])
     main(["aggregate", warehouse.folder, warehouse.folder])
     with embedded_database(spark) as database:
@@ -48,9 +60,13 @@ def test_the_database_comes_from_a_connection_file(spark, feed, tmp_path):
         main(["publish", warehouse.folder, str(connection)])
         assert exchange.published_facts(database).count() == 2
 
-        database.replace({table: warehouse.read(table) for table in (SALES, REPS)})
-        main(["extract", str(connection), warehouse.folder])
-    assert warehouse.read(exchange.SALES_EXTRACT).first().rep_name == "Ann Oak"
+        database.replace({table: warehouse.read(table) for table in (SALES, REPS, PRODUCTS)})
+        main(["extract", str(connection), lake.folder])
+    assert lake.read(exchange.SALES_EXTRACT).first().rep_name == "Ann Oak"
+
+    main(["aggregate", lake.folder, lake.folder])
+    for table in (PRODUCT_FACTS, REP_FACTS):
+        assert rows(lake.read(table)) == rows(warehouse.read(table)) != []
 
 
 def test_watching_twice_stages_a_file_once(spark, feed, tmp_path):

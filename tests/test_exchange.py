@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.exchange import export_sales
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.database import Database, RowCountMismatch, embedded_database
+from tallyhouse.sources.database import Database, RowCountMismatch, column_types, embedded_database
 from tallyhouse.tables import PRODUCTS
 from tests.support import assert_same_rows, rows
 
@@ -62,9 +62,9 @@ def test_rows_inserted_twice_are_never_published(
     database.replace({PRODUCTS: products(spark, [(1, "old")])})
     write, faults = Database._write, iter(range(doubled_writes))
 
-    def rerun_tasks(self, table, name, sent, mode):
-        doubled = mode == "overwrite" and next(faults, None) is not None
-        write(self, table, name, sent.union(sent) if doubled else sent, mode)
+    def rerun_tasks(self, declared, name, sent, mode):
+        doubled = mode == "append" and next(faults, None) is not None
+        write(self, declared, name, sent.union(sent) if doubled else sent, mode)
 
     monkeypatch.setattr(Database, "_write", rerun_tasks)
     try:
@@ -72,3 +72,25 @@ def test_rows_inserted_twice_are_never_published(
     except RowCountMismatch:
         assert expected == "old"
     assert rows(database.read(PRODUCTS)) == [(1, expected)]
+
+
+def test_the_result_of_a_query_is_read_in_parallel(spark, database):
+    database.replace({PRODUCTS: products(spark, [(n // 2, "ab"[n % 2]) for n in range(200)])})
+    query = 'SELECT "pdt_id" AS pdt_id, MAX("product") AS product FROM products GROUP BY "pdt_id"'
+    read = database.read(PRODUCTS, query=query)
+    assert_same_rows(read, [(n, "b") for n in range(100)])
+    assert read.groupBy(F.spark_partition_id()).count().count() == database.connections
+
+
+def test_texts_are_declared_as_wide_as_they_need(spark):
+    texts = spark.sql("SELECT 1L, 'Q1' a, repeat('é', 200) b, string(NULL) c, repeat('x', 5000) d")
+    expected = ["bigint", "varchar(16)", "varchar(1000)", "varchar(16)", "string"]
+    assert list(column_types(texts).values()) == expected
+
+
+def test_mysql_swaps_all_tables_in_one_statement(spark):
+    assert Database(spark, "jdbc:mysql://example.invalid/made_up").swap_statements(["a", "b"]) == [
+        "DROP TABLE IF EXISTS a_retired, b_retired",
+        "RENAME TABLE a TO a_retired, a_staging TO a, b TO b_retired, b_staging TO b",
+        "DROP TABLE IF EXISTS a_retired, b_retired",
+    ]

@@ -30,6 +30,15 @@ def strict_checks(data_dir):
     return [(reason, found[reason], not found) for reason in REFUSAL_REASONS]
 
 
+def two_loads(data_dir):
+    later = by_hand.later_txns(data_dir)
+    load, added = by_hand.full_load(data_dir, later), {record[0] for record in later}
+    return [
+        (key, 2 if place[0] in added else 1, *place, *values)
+        for (key, *values), place in zip(load.sales, load.places)
+    ]
+
+
 BY_HAND = {
     "xml_scan_txns": lambda data_dir: by_hand.raw_txns(data_dir)[0],
     "xml_scan_reps": lambda data_dir: by_hand.raw_reps(data_dir)[0],
@@ -37,6 +46,7 @@ BY_HAND = {
     "build_products": lambda data_dir: by_hand.full_load(data_dir).products,
     "build_customers": lambda data_dir: by_hand.full_load(data_dir).customers,
     "load_xml_warehouse": lambda data_dir: by_hand.full_load(data_dir).sales,
+    "load_new_xml_files": two_loads,
     "load_quarantine": lambda data_dir: by_hand.full_load(data_dir).quarantine,
     "load_all_or_nothing": strict_checks,
     "stream_xml_ingest": by_hand.typed_txns,
@@ -55,6 +65,26 @@ def test_ranking_from_xml(answer, data_dir, name, tmp_path):
     assert answer(name, data_dir)[1] == sql(loaded, sql_spec("top_reps_by_year"))
 
 
+@pytest.mark.parametrize("name", ["ask_loaded_warehouse"])
+def test_answers_from_a_loaded_warehouse(answer, data_dir, name, tmp_path):
+    load = by_hand.full_load(data_dir)
+    tables = {"sales": load.sales, "reps": load.reps.values(), "products": load.products}
+    loaded = write_lake(tmp_path, **{f"stored_{table}": held for table, held in tables.items()})
+    columns = {
+        "product_sales_by_quarter": "NULL, *",
+        "best_rep": "*",
+        "product_units_in_region": "NULL, NULL, *",
+    }
+    asked = (f"SELECT '{item}', {shown} FROM ({sql_spec(item)})" for item, shown in columns.items())
+    complete = [sale for sale in load.sales if None not in sale[1:4]]
+    checked = [sale for sale in complete if sale[1:4] == complete[0][1:4]][:10]
+    expected = [
+        *(row for statement in asked for row in sql(loaded, statement)),
+        *(("sales_spot_check", sale[0], sale[4] and str(sale[4]), sale[7]) for sale in checked),
+    ]
+    assert Counter(answer(name, data_dir)[1]) == Counter(expected)
+
+
 def test_keys_follow_file_names_and_the_first_file_fixes_countries(spark, tmp_path):
     files = {
         "Reps.xml": rep_file(rep_xml()),

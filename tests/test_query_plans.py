@@ -1,10 +1,9 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics import queries, questions
 from tallyhouse.catalog import QUERIES
@@ -14,10 +13,8 @@ from tallyhouse.plans.queries import copy_with_facts
 from tallyhouse.quality.queries import audit_sample
 from tallyhouse.session import overridden_settings
 from tallyhouse.tables import REP_FACTS
+from tests.plan_guard import UNSCALABLE, plan_of
 
-UNSCALABLE = re.compile(
-    r"NestedLoop|Cartesian|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
-)
 READ_ONLY = "analytics|quality"
 
 # A cluster's situation in miniature: nothing fits a broadcast, and a few kB make a large partition.
@@ -30,12 +27,6 @@ NOTHING_IS_SMALL = {
 }
 
 
-def plan_of(frame, mode="simple"):
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
-
-
 def final_plan(frame):
     frame.collect()
     return plan_of(frame, "formatted")
@@ -72,14 +63,17 @@ def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, typical_di
     assert re.search(r"rank\(.*\), \d+, Partial", final_plan(query(spark, typical_dir)))
 
 
-def test_a_customer_with_a_third_of_a_batch_is_looked_up_by_many_tasks(spark):
+def test_a_hot_customer_and_null_names_are_looked_up_by_many_tasks(spark):
+    customer = "string(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END) AS customer"
     txns = spark.range(90_000, numPartitions=16).selectExpr(
-        "xxhash64(id) AS pos", "string(id) AS product", "string(if(id % 3 = 0, 0, id)) AS customer"
+        "'a' AS file_name", "id AS pos", "string(id) AS product", customer
     )
     products = spark.range(1000).selectExpr("id AS pdt_id", "string(id) AS product")
-    with overridden_settings(spark, NOTHING_IS_SMALL):
-        plan = final_plan(with_keys(txns, products, products.toDF("cus_id", "customer")))
-    assert "skew=true" in plan
+    with overridden_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": False}):
+        keyed = with_keys(txns, products, products.toDF("cus_id", "customer"))
+        tasks = keyed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("cus_id")).collect()
+    _, sizes, found = zip(*tasks)
+    assert sum(sizes) == 90_000 and sum(found) == 30_333 and max(sizes) < 9000
 
 
 def test_a_rep_with_a_third_of_the_sales_is_joined_by_many_tasks(spark, lake):

@@ -28,7 +28,7 @@ def test_malformed_and_empty_files_are_quarantined_once(spark, lake):
     replay_files(start, TXN_FEED, lake.txn_files)
     quarantined = [row.file_name for row in warehouse.read(QUARANTINE).collect()]
     assert sorted(quarantined) == sorted(by_hand.raw_txns(lake.folder)[1])
-    assert warehouse.latest().number == 3
+    assert warehouse.latest().last_batches == {ingest.STAGED_TXNS.name: 2}
 
 
 def test_each_distinct_record_passes_once_with_the_place_of_a_copy(spark, data_dir):
@@ -117,6 +117,24 @@ def test_the_leaderboard_remembers_sales_from_before_there_were_any_reps(spark,
     assert_same_rows(warehouse.read(totals.LEADERBOARD), expected)
 
 
+def test_a_table_keeps_few_folders_over_many_small_batches(spark, tmp_path):
+    arrivals = spark.range(0, 30, 1, 30).selectExpr("string(id) AS product")
+    arrivals.write.parquet(str(tmp_path / "in"))
+    reader = spark.readStream.schema("product string").option("maxFilesPerTrigger", 1)
+    warehouse, folders = Warehouse.in_scratch(spark), []
+
+    def write(draft, batch):
+        folders.append(len(draft.folders(PRODUCTS)))
+        key = draft.highest_key(PRODUCTS) + 1
+        draft.append(PRODUCTS, batch.selectExpr("*", f"{key} AS pdt_id"))
+
+    stream = reader.parquet(str(tmp_path / "in"))
+    WarehouseSink(warehouse).start("products", stream, write).awaitTermination()
+    keys, names = zip(*rows(warehouse.read(PRODUCTS)))
+    assert len(folders) == 30 and max(folders) <= 6
+    assert sorted(keys) == list(range(1, 31)) and len(set(names)) == 30
+
+
 def test_a_running_stream_releases_a_sale_when_its_rep_arrives(spark, tmp_path):
     def at(day):
         return datetime.datetime(2023, 1, day)

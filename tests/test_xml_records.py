@@ -1,24 +1,26 @@
 """All XML here, broken or not, is made up for the tests."""
 
+import pytest
+
 from tallyhouse.plans.queries import salvage_malformed_files
-from tallyhouse.sources.feed_folder import TXN_FEED
-from tallyhouse.sources.xml_records import parse_files, salvage_files
+from tallyhouse.sources.feed_folder import TXN_FEED, Feed, FeedFolder
 from tests import by_hand
-from tests.support import rows, sql, txn_file, txn_xml
+from tests.support import rows, sql, txn_file, txn_xml, write_files
 
 SOUND = txn_file(txn_xml("1"), txn_xml("2"), txn_xml("3"))
+ANY_FILE = Feed("any", "*", TXN_FEED.layout)
 
 
-def files(spark, bodies):
-    encoded = [(k, v.encode() if isinstance(v, str) else v) for k, v in bodies.items()]
-    return spark.createDataFrame(encoded, "file_name string, content binary")
-
+@pytest.fixture
+def parse(spark, tmp_path_factory):
+    def parsed(bodies, *columns):
+        folder = FeedFolder(spark, write_files(tmp_path_factory.mktemp("feed"), bodies))
+        return rows(folder.parse(ANY_FILE).selectExpr(*columns))
 
-def parse(spark, bodies, *columns):
-    return rows(parse_files(files(spark, bodies), TXN_FEED.layout).selectExpr(*columns))
+    return parsed
 
 
-def test_a_malformed_file_gives_one_complaint_and_no_records(spark):
+def test_a_malformed_file_gives_one_complaint_and_no_records(parse):
     bodies = {
         "no bytes": "",
         "blank": " \n",
@@ -33,7 +35,7 @@ def test_a_malformed_file_gives_one_complaint_and_no_records(spark):
         "unknown encoding": '<?xml version="1.0" encoding="none"?>' + SOUND,
         "undefined entity": '<!DOCTYPE txns SYSTEM "x.dtd">' + SOUND.replace("Ash", "&x;"),
     }
-    found = parse(spark, bodies, "file_name", "pos", "problem IS NOT NULL")
+    found = parse(bodies, "file_name", "pos", "problem IS NOT NULL")
     assert sorted(found) == sorted((name, None, True) for name in bodies)
 
 
@@ -44,14 +46,14 @@ def test_sparks_own_reader_still_overlooks_a_cut_between_records(spark, tmp_path
     assert len(reader.xml(str(tmp_path)).collect()) == 3
 
 
-def test_entities_in_other_files_are_not_fetched(spark, tmp_path):
+def test_entities_in_other_files_are_not_fetched(parse, tmp_path):
     (tmp_path / "private.txt").write_text("private")
     doctype = f'<!DOCTYPE txns [<!ENTITY x SYSTEM "file://{tmp_path}/private.txt">]>'
     body = doctype + SOUND.replace("Ash", "&x;")
-    assert parse(spark, {"a": body}, "customer", "problem IS NOT NULL") == [(None, True)]
+    assert parse({"a": body}, "customer", "problem IS NOT NULL") == [(None, True)]
 
 
-def test_text_is_decoded_but_not_trimmed(spark):
+def test_text_is_decoded_but_not_trimmed(parse):
     expected = {
         "<customer> a </customer>": " a ",
         "<customer> </customer>": " ",
@@ -63,35 +65,49 @@ def test_text_is_decoded_but_not_trimmed(spark):
         "<customer id='4'>a<note>x</note>b</customer>": "ab",
         "<remark><customer>no</customer></remark><Customer>no</Customer>": None,
     }
-    bodies = {markup: txn_file(f"<txn>{markup}</txn>") for markup in expected}
-    assert dict(parse(spark, bodies, "file_name", "customer")) == expected
+    body = txn_file(*(f"<txn>{markup}</txn>" for markup in expected))
+    assert parse({"a": body}, "customer") == list(zip(expected.values()))
 
 
-def test_a_file_declares_its_own_encoding(spark):
+def test_a_file_declares_its_own_encoding(parse):
     body = txn_file(txn_xml(customer="Café"))
     bodies = {
         encoding: f'<?xml version="1.0" encoding="{encoding}"?>{body}'.encode(encoding)
         for encoding in ("UTF-8", "ISO-8859-1", "UTF-16")
     }
-    assert parse(spark, {**bodies, "marked": "﻿" + body}, "customer") == [("Café",)] * 4
+    assert parse({**bodies, "marked": "﻿" + body}, "customer") == [("Café",)] * 4
 
 
-def test_a_missing_value_never_shifts_to_another_record(spark):
+def test_a_missing_value_never_shifts_to_another_record(parse):
     body = txn_file(txn_xml(country=None), "<txn/>", txn_xml(country="Chad", currency=None))
-    found = parse(spark, {"a": body}, "pos", "country", "currency")
+    found = parse({"a": body}, "pos", "country", "currency")
     assert found == [(1, None, "USD"), (2, None, None), (3, "Chad", None)]
 
 
-def test_a_long_file_keeps_document_order(spark):
+def test_a_long_file_keeps_document_order(parse):
     records = [txn_xml(ref=str(n)) for n in range(1, 12_001)]
     grouped = [f"<day>{''.join(records[at : at + 500])}</day>" for at in range(0, 12_000, 500)]
     for body in (txn_file(*records), txn_file(*grouped)):
-        found = parse(spark, {"a": body}, "pos", "int(txn_ref)")
+        found = parse({"a": body}, "pos", "int(txn_ref)")
         assert found == [(n, n) for n in range(1, 12_001)]
 
 
-def test_salvage_keeps_intact_records_in_their_places(spark):
+def test_namespaces_are_ignored_whether_declared_or_not(parse):
+    bodies = {
+        "default": SOUND.replace("<txns>", '<txns xmlns="urn:x">'),
+        "prefixed": SOUND.replace("<", "<s:").replace("<s:/", "</s:").replace(" txnID", " s:txnID"),
+        "stray prefix": SOUND.replace("<sale>", "<x:remark/><sale>"),
+    }
+    expected = [(name, ref, "Balm") for name in bodies for ref in "123"]
+    assert sorted(parse(bodies, "file_name", "txn_ref", "product")) == expected
+
+
+@pytest.mark.parametrize("piece_bytes", [50, 10_000])
+def test_salvage_keeps_intact_records_in_their_places(spark, tmp_path, piece_bytes):
+    with_cdata = txn_xml("3").replace("Ash", "<![CDATA[Ash]]>")
     bodies = {
+        "open cdata": txn_file("<txn><![CDATA[a</txn>", txn_xml("2"), with_cdata),
+        "open comment": txn_file("<txn><!--</txn>", txn_xml("2"), f"<!--{SOUND}-->", txn_xml("3")),
         "sound": SOUND,
         "cut": SOUND[:-30],
         "ampersand": txn_file(txn_xml("1"), "<txn>a & b</txn>", txn_xml("3")),
@@ -99,11 +115,13 @@ def test_salvage_keeps_intact_records_in_their_places(spark):
         "commented": f"<txns><!-- {txn_xml('9')} --><txn txnID='1'/>",
         "cdata": "<txns><txn txnID='1'><customer><![CDATA[</txn>]]></customer></txn>",
     }
-    found = salvage_files(files(spark, bodies), TXN_FEED.layout)
+    found = FeedFolder(spark, write_files(tmp_path, bodies), piece_bytes).salvage(ANY_FILE)
     by_file = {}
     for row in found.orderBy("pos").collect():
         by_file.setdefault(row.file_name, []).append("lost" if row.problem else row.txn_ref)
     assert by_file == {
+        "open cdata": ["lost", "2", "3"],
+        "open comment": ["lost", "2", "3"],
         "cut": ["1", "2", "lost"],
         "ampersand": ["1", "lost", "3"],
         "end tag": ["lost", "2", "3"],
