@@ -134,7 +134,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _select_features(examples: DataFrame) -> Features:
-    """Choose the features whose presence says most about the label."""
+    """Choose the strongest signs of toxicity. Signs of its absence would let padding hide it."""
     total, toxic = examples.agg(F.count("*"), F.count_if(examples.toxic == 1)).first()
     hashes = in_slices(lambda: _distinct_hashes, F.col("words"), "array<bigint>")
     counts = (
@@ -150,7 +150,8 @@ def _select_features(examples: DataFrame) -> Features:
     before = entropy(F.lit(toxic), F.lit(total - toxic))
     where_absent = entropy(toxic - in_toxic, total - toxic - found + in_toxic)
     evidence = 2 * (before - entropy(in_toxic, found - in_toxic) - where_absent)
-    best = counts.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "hash")
+    signs = counts.where((in_toxic * total > found * toxic) & (evidence >= _LEAST_EVIDENCE))
+    best = signs.orderBy(evidence.desc(), "hash")
     return Features(best.limit(_MAX_FEATURES).toArrow()["hash"].to_numpy())
 
 
