@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.star import PURCHASE, of_known_customers
 from tallyhouse.session import ship_with_tasks
@@ -66,8 +67,9 @@ def _multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def bought_together(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Count the monthly customer baskets that each two products share, with their lift."""
     catalogue = materialize(number_rows(products.select("pdt_id"), ["pdt_id"], "number", after=-1))
+    purchases = look_up(sales.where(PURCHASE), catalogue, "pdt_id")
     shelves, span = materialize_with_totals(
-        of_known_customers(_shelves(sales.where(PURCHASE).join(catalogue, "pdt_id")), customers),
+        of_known_customers(_shelves(purchases), customers),
         first="zeroifnull(min(shelf))",
         last="zeroifnull(max(shelf))",
         baskets=f"count(DISTINCT {', '.join(_BASKET)})",

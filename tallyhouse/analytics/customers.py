@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import squeezed_name
 from tallyhouse.functions.periods import quarter_index, quarter_label
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach_salted
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.star import PURCHASE, of_known_customers
 from tallyhouse.session import shuffle_partitions
@@ -120,11 +120,14 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
 def name_clusters(customers: DataFrame) -> DataFrame:
     """Cluster rows whose names, ignoring case and spaces, are joined by a chain of single edits."""
     named = customers.select("cus_id", squeezed_name("customer").alias("name")).where("name != ''")
-    spellings = materialize(named.groupBy("name").agg(F.min("cus_id").alias("owner")))
-    namesakes = named.join(spellings, "name").selectExpr("cus_id AS a", "owner AS b")
+    totals = F.min("cus_id").alias("owner"), F.count("*").alias("count")
+    spellings = materialize(named.groupBy("name").agg(*totals))
+    owned = attach_salted(named, spellings, ["name"], size="count", spread="cus_id")
+    namesakes = owned.selectExpr("cus_id AS a", "owner AS b")
     components = connected_components(namesakes.unionByName(_one_edit_links(spellings)))
     linked = components.toDF("cus_id", "cluster_id")
-    sized = attach(linked, linked.groupBy("cluster_id").count(), ["cluster_id"])
+    sizes = materialize(linked.groupBy("cluster_id").count())
+    sized = attach_salted(linked, sizes, ["cluster_id"], size="count", spread="cus_id")
     return customers.join(sized, "cus_id", "left").selectExpr(
         "cus_id", "coalesce(cluster_id, cus_id) AS cluster_id", "coalesce(count, 1) AS cluster_size"
     )

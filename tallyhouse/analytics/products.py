@@ -19,7 +19,7 @@ from tallyhouse.operators.star import PURCHASE, of_known_customers, of_known_pro
 def units_by_country(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Units, sales and distinct buyers per product name and customer country."""
     per_buyer = (
-        with_product(sales, products)
+        with_product(sales, products, detail=True)
         .groupBy("product_name", "cus_id")
         .agg(F.sum("quantity").alias("quantity"), F.sum("total").alias("total"))
     )

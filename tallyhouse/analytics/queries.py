@@ -73,7 +73,7 @@ def quarterly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def units_by_product_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time units per product and rep territory."""
     lake = Lake(spark, data_dir)
-    regions = with_rep(lake.sales, lake.reps).groupBy("pdt_id", "region")
+    regions = with_rep(lake.sales, lake.reps, detail=True).groupBy("pdt_id", "region")
     units = regions.agg(F.sum("quantity").alias("total_units"))
     return questions.units_by_product_region(with_product(units, lake.products))
 

@@ -44,9 +44,9 @@ def deal_size_quantiles(sales: DataFrame, reps: DataFrame, sketch_size: int = 16
     KLL sketches keep whole numbers as they are, so each answer is one of its group's totals. Its
     rank is off by about two in ``sketch_size``.
     """
-    deals = with_rep(sales.where("total IS NOT NULL"), reps).groupBy("region", sale_year())
+    deals = with_rep(sales.where("total IS NOT NULL"), reps, detail=True)
     sketch = f"kll_sketch_agg_bigint(total, {sketch_size})"
-    summaries = deals.agg(
+    summaries = deals.groupBy("region", sale_year()).agg(
         F.expr("count(*) AS sales"),
         F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array(0.5D, 0.9D, 0.99D)) AS p"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import in_year
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.star import of_known_products
 from tallyhouse.sources.scratch import materialize, materialize_with_totals
 
@@ -54,13 +54,13 @@ def estimate_totals(sales: DataFrame, products: DataFrame, test_year: int) -> Da
 
     residual = f"least(greatest({_LOG_PRICE} - {list_price}, -0.25), 0.25)"
     habit = F.expr(f"sum({residual}) / (count(*) + 1) AS habit")
-    habits = materialize(known.join(levels, "pdt_id").groupBy("rep_id").agg(habit))
+    habits = materialize(look_up(known, levels, "pdt_id").groupBy("rep_id").agg(habit))
 
     held_out = in_year("sale_date", test_year) & F.expr("total > 0")
-    price_list = products.join(levels, "pdt_id", "left")
+    price_list = materialize(products.join(levels, "pdt_id", "left"))
     return (
-        attach(sold.where(F.isnull("total") | held_out), price_list, ["pdt_id"])
-        .join(habits, "rep_id", "left")
+        look_up(sold.where(F.isnull("total") | held_out), price_list, "pdt_id")
+        .transform(look_up, habits, "rep_id", "left")
         .selectExpr(
             "txn_id",
             "if(total IS NULL, 'missing', 'test') AS role",

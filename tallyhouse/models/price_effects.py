@@ -75,10 +75,10 @@ def fit_rep_effects(links: DataFrame, tolerance: float = 2e-8, max_steps: int =
     """
     with short_lived_scratch() as keep:
         stored, sizes = materialize_with_totals(
-            links, rows="count(*)", cells=f"count(DISTINCT {', '.join(_CELL)})"
+            links, links="count(*)", cells=f"count(DISTINCT {', '.join(_CELL)})"
         )
         # Dealt out by rep once, the links are neither shuffled to meet a step's values nor to sum.
-        by_rep = stored.repartition(sizes.rows // _LINKS_PER_TASK + 1, "rep_id").persist()
+        by_rep = stored.repartition(sizes.links // _LINKS_PER_TASK + 1, "rep_id").persist()
         try:
             by_rep.count()
             return keep(_solve(by_rep, sizes.cells, tolerance, max_steps))

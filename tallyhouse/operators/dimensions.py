@@ -44,7 +44,7 @@ def lowest_keys(dimension: DataFrame, name: str, key: str) -> DataFrame:
 def with_keys(txns: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Look up ``pdt_id`` and ``cus_id`` by name. Rows never multiply; a null name has no key."""
     for table, name, key in [(products, "product", "pdt_id"), (customers, "customer", "cus_id")]:
-        txns = look_up(txns, lowest_keys(table, name, key), name, spread=", ".join(PLACE))
+        txns = look_up(txns, lowest_keys(table, name, key), name, "left")
     return txns
 
 

@@ -13,7 +13,7 @@ from tallyhouse.tables import MONEY, PRODUCT_FACTS, REP_FACTS, stacked
 
 def regional_totals(sales: DataFrame, reps: DataFrame, product: str) -> DataFrame:
     """Sum sales and units per value of the ``product`` column, year, quarter and rep territory."""
-    groups = with_rep(sales, reps).groupBy(product, *sale_period(), "region")
+    groups = with_rep(sales, reps, detail=True).groupBy(product, *sale_period(), "region")
     return groups.agg(
         money_sum("total").alias("total_sales"), F.sum("quantity").alias("total_units")
     )

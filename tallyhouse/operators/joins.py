@@ -1,4 +1,4 @@
-"""Joining detail rows back to a summary of them."""
+"""Joining detail rows to a summary of them or to a dimension, however hot one key is."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def attach_salted(
 
     The stored ``summary`` gives each key's number of rows in its column ``size``. A key is hot if
     it would overfill a shuffle partition by itself, so the list of hot keys, which is broadcast,
-    is shorter than the number of partitions. A row's salt is a hash of the columns in ``spread``.
+    is shorter than the number of partitions. A row's salt is a hash of the SQL ``spread``.
     """
     total, largest = summary.agg(F.sum(size), F.max(size)).first()
     share = max((total or 0) / shuffle_partitions(rows.sparkSession), _LEAST_ROWS_PER_SALT)
@@ -65,16 +65,26 @@ def attach_salted(
     return attach(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str, *, spread: str) -> DataFrame:
-    """Add to each row the columns of the dimension's one row with its key, or nulls.
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
-    A dimension within Spark's broadcast threshold is left to Spark. Beyond that, the rows of hot
-    keys, null included, are salted as in ``attach_salted``.
+
+def look_up(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join detail rows to a dimension with one row per key: inner, left, semi or anti.
+
+    A dimension within Spark's broadcast threshold is left to Spark. Beyond that, the rows are
+    counted by key, and those of hot keys, null included, are salted by their partition. Unlike
+    adaptive execution, which goes by compressed bytes, this also splits a key of identical rows.
     """
-    planner = rows.sparkSession._jsparkSession.sessionState().conf()
-    size = int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= planner.autoBroadcastJoinThreshold():
-        return attach(rows, dimension, [key], "left")
+    if how in ("semi", "anti"):
+        dimension = dimension.select(key)
+    plain = rows.join(dimension, key, how)
+    if _fits_a_broadcast(dimension):
+        return plain
     uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
-    used = materialize(attach(uses, dimension, [key], "left"))
-    return attach_salted(rows, used, [key], size="_uses", spread=spread).drop("_uses")
+    used = materialize(uses.join(dimension.withColumn("_found", F.lit(True)), key, "left"))
+    joined = attach_salted(rows, used, [key], size="_uses", spread="spark_partition_id()")
+    kept = {"left": "true", "anti": "_found IS NULL"}.get(how, "_found")
+    return joined.where(kept).select(plain.columns)

@@ -104,7 +104,7 @@ def screen_txns(raw: DataFrame, reps: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = reps.selectExpr("rep_id", "true AS known")
     typed = type_txns(raw.withColumn("fields", F.struct(*TXN_FIELDS)))
     judged = materialize(
-        look_up(typed, known, "rep_id", spread=", ".join(PLACE))
+        look_up(typed, known, "rep_id", "left")
         .withColumn("accepted", F.expr("coalesce(known, rep_id IS NULL)"))
         .selectExpr(*TYPED_TXN, "accepted", "if(accepted, NULL, fields) AS fields")
     )

@@ -1,8 +1,8 @@
 """Inner joins from sales, or totals of sales, to the dimensions.
 
-None carries a broadcast hint. Spark broadcasts a dimension while its files are small, and beyond
-that shuffles it and splits hot keys adaptively. Callers aggregate first wherever the result's
-grain allows, so that only totals reach the join.
+None carries a broadcast hint. Callers aggregate first wherever the result's grain allows, so that
+only totals reach the join. Those that join single sales say so with ``detail``, and have their hot
+keys salted once the dimension is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import full_name
+from tallyhouse.operators.joins import look_up
 
 PURCHASE = "sale_date IS NOT NULL AND quantity > 0"
 
 
-def with_rep(rows: DataFrame, reps: DataFrame) -> DataFrame:
+def with_rep(rows: DataFrame, reps: DataFrame, detail: bool = False) -> DataFrame:
     """Keep rows of known reps and add ``rep_name`` and ``region``, which is the rep's territory."""
     described = reps.select("rep_id", full_name().alias("rep_name"), F.expr("territory AS region"))
-    return rows.join(described, "rep_id")
+    return look_up(rows, described, "rep_id") if detail else rows.join(described, "rep_id")
 
 
-def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_product(rows: DataFrame, products: DataFrame, detail: bool = False) -> DataFrame:
     """Keep rows of known products and add ``product_name``."""
-    return rows.join(products.selectExpr("pdt_id", "product AS product_name"), "pdt_id")
+    named = products.selectExpr("pdt_id", "product AS product_name")
+    return look_up(rows, named, "pdt_id") if detail else rows.join(named, "pdt_id")
 
 
 def of_known_reps(rows: DataFrame, reps: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def back_out_files(warehouse: Warehouse, facts: Warehouse, files: DataFrame) ->
 
 def corrections(warehouse: Edition, before: Edition, after: Edition) -> DataFrame:
     """List the facts in which backed-out sales had counted, with their old and new figures."""
-    removed = with_rep(warehouse.read(BACKED_OUT_SALES), warehouse.read(REPS))
+    removed = with_rep(warehouse.read(BACKED_OUT_SALES), warehouse.read(REPS), detail=True)
     in_both_tables = F.expr(
         f"""stack(2, '{PRODUCT_FACTS.name}', pdt_id, region, '{REP_FACTS.name}', rep_id, NULL)
             AS (fact_table, member_id, region)"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import new_customers, new_products, with_keys
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordering import block_starts, number_in_load_order
 from tallyhouse.operators.records import MALFORMED_FILE, screen_files, screen_txns
 from tallyhouse.plans.ledger import (
@@ -151,8 +152,8 @@ def traced_sales(edition: Edition) -> DataFrame:
     return (
         edition.read(SALES, lineage=True)
         .where("file_name IS NOT NULL")
-        .join(edition.read(CUSTOMERS), "cus_id", "left")
-        .join(edition.read(PRODUCTS), "pdt_id", "left")
+        .transform(look_up, edition.read(CUSTOMERS), "cus_id", "left")
+        .transform(look_up, edition.read(PRODUCTS), "pdt_id", "left")
         .select(*PLACE, *keys, "customer", "product", "sale_date", "quantity", "total")
     )
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import tidy_name
-from tallyhouse.operators.joins import attach, look_up
+from tallyhouse.operators.joins import attach_salted, look_up
 from tallyhouse.session import concurrently
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Edition, Warehouse
 from tallyhouse.tables import CUSTOMER_KEY_MAP, CUSTOMERS, SALES
 
@@ -18,7 +19,8 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     groups = named.groupBy("name", "country").agg(
         F.min("cus_id").alias("survivor_id"), F.count("*").alias("members")
     )
-    members = attach(named, groups.where("members > 1"), ["name", "country"])
+    repeated = materialize(groups.where("members > 1"))
+    members = attach_salted(named, repeated, ["name", "country"], size="members", spread="cus_id")
     return members.where("cus_id != survivor_id").select(*CUSTOMER_KEY_MAP.columns)
 
 
@@ -32,7 +34,7 @@ def merge_duplicate_customers(warehouse: Warehouse) -> Edition:
         merged = draft.append(CUSTOMER_KEY_MAP, duplicate_customers(customers))
         if not merged.isEmpty():
             sales = draft.read(SALES, lineage=True)
-            sales = look_up(sales, merged.drop("customer"), "cus_id", spread="txn_id")
+            sales = look_up(sales, merged.drop("customer"), "cus_id", "left")
             repointed = sales.withColumn("cus_id", F.coalesce("survivor_id", "cus_id"))
             concurrently(
                 draft.spark,

@@ -205,7 +205,7 @@ def _merge(warehouse: Warehouse, raw: DataFrame, facts: _Facts) -> None:
             extend_products(draft, txns)
             facts.remember(draft, draft)
             keys = lowest_keys(draft.read(PRODUCTS), "product", "pdt_id")
-            txns = look_up(txns, keys, "product", spread=", ".join(PLACE))
+            txns = look_up(txns, keys, "product", "left")
         else:
             txns = txns.withColumn("pdt_id", F.lit(None))
         _add(draft, draft, facts, draft.append(facts.ahead, txns))

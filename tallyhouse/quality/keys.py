@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import look_up
+
 
 class KeyViolation(ValueError):
     """Rows about to be published break a key rule."""
@@ -47,7 +49,7 @@ def dangling_keys(
     dimensions = {"rep_id": reps, "cus_id": customers, "pdt_id": products}
     findings = (
         sales.where(f"{key} IS NOT NULL")
-        .join(dimension, key, "anti")
+        .transform(look_up, dimension, key, "anti")
         .selectExpr("txn_id", f"'{key}' AS column_name", f"{key} AS missing_id")
         for key, dimension in dimensions.items()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import sale_period, sale_year
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, attach_salted, look_up
 from tallyhouse.operators.medians import lower_medians
 from tallyhouse.operators.picking import top_per_group
 from tallyhouse.operators.star import PURCHASE, of_known_products, with_rep
@@ -28,8 +28,9 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
     groups = sales.groupBy(*content).agg(
         F.min("txn_id").alias("first_txn_id"), F.count("*").alias("copies")
     )
+    repeated = materialize(groups.where("copies > 1"))
     return (
-        attach(sales, materialize(groups.where("copies > 1")), content)
+        attach_salted(sales, repeated, content, size="copies", spread="txn_id")
         .where("txn_id > first_txn_id")
         .select("txn_id", "first_txn_id", "copies", "total")
     )
@@ -55,7 +56,7 @@ def audit_sample(sales: DataFrame, reps: DataFrame, n: int = 25, salt: str = "au
     Anyone with the salt can redraw the sample. ``weight`` is how many sales each one stands for.
     """
     stratum = ["region", "year"]
-    placed = with_rep(sales, reps).select("txn_id", "region", sale_year(), "total")
+    placed = with_rep(sales, reps, detail=True).select("txn_id", "region", sale_year(), "total")
     ticket = F.sha2(F.concat(F.lit(f"{salt}:"), F.col("txn_id").cast("string")), 256)
     drawn = top_per_group(placed.withColumn("ticket", ticket), stratum, F.col("ticket"), n)
     per_rep = with_rep(sales.groupBy("rep_id", sale_year()).count(), reps)
@@ -68,7 +69,7 @@ def audit_sample(sales: DataFrame, reps: DataFrame, n: int = 25, salt: str = "au
 def sales_by_currency(sales: DataFrame, reps: DataFrame) -> DataFrame:
     """Split each region's quarter by currency; ``mixed`` marks where the facts add unlike money."""
     totals = (
-        with_rep(sales, reps)
+        with_rep(sales, reps, detail=True)
         .groupBy("region", *sale_period(), "currency")
         .agg(F.count("*").alias("sales"), F.sum("total").alias("total_amount"))
     )
@@ -110,8 +111,8 @@ def reconcile_facts(
     less ``without_product`` is ``product_facts_amount``.
     """
     classified = (
-        sales.join(reps.selectExpr("rep_id", "true AS has_rep"), "rep_id", "left")
-        .join(products.selectExpr("pdt_id", "true AS has_product"), "pdt_id", "left")
+        look_up(sales, reps.selectExpr("rep_id", "true AS has_rep"), "rep_id", "left")
+        .transform(look_up, products.selectExpr("pdt_id", "true AS has_product"), "pdt_id", "left")
         .groupBy(*sale_period())
         .agg(
             F.expr("count(*) AS sales"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.records import type_reps, type_txns
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
@@ -42,8 +43,8 @@ def match_pending_reps(
         held = draft.read(WAITING_SALES).unionByName(strangers.where("is_sale").select(*_HELD_SALE))
         concurrently(
             draft.spark,
-            lambda: draft.append(RELEASED_SALES, held.join(delivered, "rep_id", "semi")),
-            lambda: draft.replace(WAITING_SALES, held.join(delivered, "rep_id", "anti")),
+            lambda: draft.append(RELEASED_SALES, look_up(held, delivered, "rep_id", "semi")),
+            lambda: draft.replace(WAITING_SALES, look_up(held, delivered, "rep_id", "anti")),
         )
 
     return sink.start("pending_reps", sales.unionByName(reps, allowMissingColumns=True), write)
@@ -56,7 +57,7 @@ def held_sales(edition: Edition) -> DataFrame:
     reach the stream.
     """
     shown = [*PLACE, "rep_id", "total"]
-    released = edition.read(RELEASED_SALES).join(edition.read(DELIVERED_REPS), "rep_id")
+    released = look_up(edition.read(RELEASED_SALES), edition.read(DELIVERED_REPS), "rep_id")
     return released.selectExpr(
         *shown, "'released' AS status", "greatest(arrived_at, delivered_at) AS released_at"
     ).unionByName(

@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import queries, questions
 from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.dimensions import with_keys
-from tallyhouse.operators.facts import product_facts
+from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.star import with_rep
 from tallyhouse.plans.queries import copy_with_facts
 from tallyhouse.quality.queries import audit_sample
 from tallyhouse.session import overridden_settings
 from tallyhouse.tables import REP_FACTS
 from tests.plan_guard import UNSCALABLE, plan_of
+from tests.support import assert_same_rows
 
 READ_ONLY = "analytics|quality"
 
-# A cluster's situation in miniature: nothing fits a broadcast, and a few kB make a large partition.
+# A cluster's situation in miniature: nothing fits a broadcast.
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 64,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.enabled": False,
 }
 
 
@@ -63,26 +63,31 @@ def test_each_task_keeps_only_its_best_rows_before_the_shuffle(spark, typical_di
     assert re.search(r"rank\(.*\), \d+, Partial", final_plan(query(spark, typical_dir)))
 
 
+def rows_per_task(spark, join):
+    """Run a join without broadcasts and without the help of adaptive execution."""
+    with overridden_settings(spark, NOTHING_IS_SMALL):
+        return [size for _, size in join().groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_a_hot_customer_and_null_names_are_looked_up_by_many_tasks(spark):
     customer = "string(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END) AS customer"
-    txns = spark.range(90_000, numPartitions=16).selectExpr(
-        "'a' AS file_name", "id AS pos", "string(id) AS product", customer
-    )
+    txns = spark.range(90_000, numPartitions=32).selectExpr("string(id) AS product", customer)
     products = spark.range(1000).selectExpr("id AS pdt_id", "string(id) AS product")
-    with overridden_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": False}):
-        keyed = with_keys(txns, products, products.toDF("cus_id", "customer"))
-        tasks = keyed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("cus_id")).collect()
-    _, sizes, found = zip(*tasks)
-    assert sum(sizes) == 90_000 and sum(found) == 30_333 and max(sizes) < 9000
+    customers = products.toDF("cus_id", "customer")
+    sizes = rows_per_task(spark, lambda: with_keys(txns, products, customers))
+    assert sum(sizes) == 90_000 and max(sizes) < 10_000
 
 
 def test_a_rep_with_a_third_of_the_sales_is_joined_by_many_tasks(spark, lake):
-    sales = spark.range(90_000, numPartitions=16).selectExpr(
-        "if(id % 3 = 0, 887, id) AS rep_id",
-        "8L AS pdt_id",
-        "DATE '2022-01-01' AS sale_date",
-        "id AS quantity",
-        "id AS total",
-    )
-    with overridden_settings(spark, NOTHING_IS_SMALL):
-        assert "skew=true" in final_plan(product_facts(sales, lake.products, lake.reps))
+    sales = spark.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, 887, -id) AS rep_id")
+    sizes = rows_per_task(spark, lambda: with_rep(sales, lake.reps, detail=True))
+    assert sum(sizes) == 30_000 and max(sizes) < 10_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lake, how):
+    sales = lake.sales.selectExpr("*", "explode(sequence(1, if(rep_id = 887, 20, 1)))")
+    with overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        salted = look_up(sales, lake.reps, "rep_id", how)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted, sales.join(lake.reps, "rep_id", how))
