@@ -130,11 +130,12 @@ def _sure_successes(trials: int, chance: float) -> int:
     return sum(total <= _MISS_CHANCE for total in accumulate(chances))
 
 
-def _bucket_members(sets: DataFrame, settings: MinHash) -> DataFrame:
-    """Put signatures into the buckets of their bands.
+def _with_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Store the sets that share enough bands with others, with their ``buckets``.
 
     Linked texts share ``sure_bands`` buckets, so they still meet in the smallest of these if each
     text stays out of its ``sure_bands - 1`` largest. That empties the buckets of common passages.
+    ``company``, the total size of its buckets, is largest for a text that others were copied from.
     """
     starts = f"sequence(1, {settings.coordinates}, {settings.band_rows})"
     keys = f"transform({starts}, at -> xxhash64(at, slice(signature, at, {settings.band_rows})))"
@@ -143,14 +144,14 @@ def _bucket_members(sets: DataFrame, settings: MinHash) -> DataFrame:
     by_size = (
         attach_salted(banded, shared, ["bucket"], size="count", spread="id")
         .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS buckets"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS buckets"),
+            F.sum("count").alias("company"),
+        )
         .where(F.size("buckets") >= settings.sure_bands)
     )
     smallest = f"slice(buckets, 1, size(buckets) - {settings.sure_bands - 1}) AS buckets"
-    placed = materialize(by_size.join(sets, "id").selectExpr("id", "signature", smallest))
-    return placed.selectExpr(
-        "explode(buckets) AS bucket", "id", "signature AS item", "1 AS load", "1L AS copies"
-    )
+    return materialize(by_size.join(sets, "id").selectExpr("id", "signature", "company", smallest))
 
 
 def _signatures_agree(
@@ -170,9 +171,13 @@ def _families(sets: DataFrame, settings: MinHash) -> DataFrame:
         agreeing = F.array_remove(F.zip_with(signature, pivot, lambda a, b: a == b), False)
         return F.size(agreeing) >= least
 
-    tiling = Tiling.of(_bucket_members(sets, settings), is_close, settings.block_rows)
+    placed = _with_buckets(sets, settings)
+    members = placed.selectExpr(
+        "explode(buckets) AS bucket", "signature AS item", "id", "company", "1 load", "1L copies"
+    )
+    tiling = Tiling.of(members, is_close, settings.block_rows, centrality="company")
     edges = tiling.spanning_edges(partial(_signatures_agree, least))
-    return connected_components(edges).toDF("id", "bucket")
+    return connected_components(edges).toDF("id", "bucket").join(placed["id", "company"], "id")
 
 
 def _similar(similarity: Fraction, common, both_sizes):
@@ -214,12 +219,12 @@ def _confirmed_edges(texts: DataFrame, families: DataFrame, settings: MinHash) -
         common = F.size(F.array_intersect(shingles, pivot)).cast("long")
         return _similar(similarity, common, F.size(shingles) + F.size(pivot))
 
-    members = texts.join(broadcast_if_few(families, families.count()), "id").select(
-        "bucket", "id", in_slices(lambda: full_sets, F.col("text"), "array<bigint>").alias("item")
-    )
+    item = in_slices(lambda: full_sets, F.col("text"), "array<bigint>").alias("item")
+    members = texts.join(broadcast_if_few(families, families.count()), "id")
+    members = materialize(members.select(*families.columns, item)).where("size(item) > 0")
     load = f"greatest(size(item) / {_SHINGLES_PER_LOAD}, 1) AS load"
-    members = materialize(members).where("size(item) > 0").selectExpr("*", load, "1L AS copies")
-    tiling = Tiling.of(members, is_close, settings.block_rows)
+    members = members.selectExpr("*", load, "1L AS copies")
+    tiling = Tiling.of(members, is_close, settings.block_rows, centrality="company")
     return tiling.spanning_edges(partial(_sets_similar, similarity))
 
 

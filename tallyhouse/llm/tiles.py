@@ -45,12 +45,17 @@ class Tiling:
 
     @classmethod
     def of(
-        cls, members: DataFrame, is_close: Callable[[Column, Column], Column], block_load: int
+        cls,
+        members: DataFrame,
+        is_close: Callable[[Column, Column], Column],
+        block_load: int,
+        centrality: str = "0",
     ) -> Tiling:
         """Deal ``members`` into blocks whose ``load`` adds up to about ``block_load``.
 
         Members also have a ``bucket``, which names their group, an ``id`` and an ``item`` to
-        compare, none of them null. ``is_close`` tests an item against that of the pivot.
+        compare, none of them null. ``is_close`` tests an item against that of the pivot, which is
+        a random one of the members with the highest ``centrality``.
         """
         sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("load").alias("total"))
         crowded = materialize(sizes.where(F.col("total") > block_load).drop("total"))
@@ -58,7 +63,8 @@ class Tiling:
         if crowded.isEmpty():
             return cls(members.withColumns(one_block))
 
-        crowd = _with_totals(_beside(members, crowded), "min_by(item, xxhash64(id)) AS pivot_item")
+        pivot = f"max_by(item, struct({centrality}, xxhash64(id))) AS pivot_item"
+        crowd = _with_totals(_beside(members, crowded), pivot)
         in_core = is_close(F.col("item"), F.col("pivot_item"))
         crowd = _with_totals(
             materialize(crowd.withColumn("in_core", in_core).drop("pivot_item")),
