@@ -72,6 +72,7 @@ def _load_records(draft: Draft, raw: DataFrame) -> None:
             draft.append(QUARANTINE, refused)
 
     concurrently(draft.spark, lambda: append_sales(draft, accepted, reps), quarantine)
+    draft.compact()
 
 
 def load_new_records(draft: Draft, raw: DataFrame) -> None:

@@ -115,7 +115,8 @@ def _changed_sales(
     new, old = (None if rows is None else rows.select(*_COUNTED) for rows in (new, old))
     if new is None or old is None:
         return new, old
-    return materialize(new.exceptAll(old)), old.exceptAll(new)
+    differences = map(materialize, (new.exceptAll(old), old.exceptAll(new)))
+    return tuple(None if rows.isEmpty() else rows for rows in differences)
 
 
 def _of_changed_members(
