@@ -29,7 +29,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def _in_fold(folds: int, fold: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

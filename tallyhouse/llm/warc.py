@@ -140,8 +140,8 @@ def write_archives(
         write = partial(_write_archive, str(target), dictionary, level, date)
         records = (
             _with_originals(pages, payloads, revisit_from_bytes)
-            .repartition(math.ceil((total or 1) / archive_bytes), "page_id", "url")
-            .sortWithinPartitions("page_id", "url", "payload")
+            .repartition(math.ceil((total or 1) / archive_bytes), *pages.columns)
+            .sortWithinPartitions(*pages.columns)
         )
         target.make_folder()
         index = records.mapInArrow(lambda b: _batches(write(b), _INDEX), from_arrow_schema(_INDEX))
