@@ -30,6 +30,7 @@ from tallyhouse.llm.batches import (
 )
 from tallyhouse.llm.expressions import lower_case_words, text_or_empty
 from tallyhouse.llm.fitting import SparseMatrix, bounded_sample, minimize
+from tallyhouse.llm.minhash import MinHash
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 
 # Words for groups of people in English, German, French and Spanish, in lower case.
@@ -124,13 +125,23 @@ class ToxicityModel:
         return pa.array(_sigmoid(present.row_sums(self.weights) + self.bias))
 
 
+def _lowest_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles[:1].tobytes() for shingles in MinHash().shingle_sets(texts)])
+
+
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Store the distinct ``text`` and ``toxic`` of at most ``size`` keys, half of each kind."""
+    """Store the ``text`` and ``toxic`` of at most ``size`` keys, half of each kind.
+
+    Texts with the same lowest shingle hash count once. Otherwise every word of one insult with many
+    near copies would pass for a sign of toxicity.
+    """
     usable = labels.where("toxic IN (0, 1)").join(docs.select("id"), "id", "left_semi")
     marks = materialize(usable.groupBy("id").agg(F.max("toxic").alias("toxic")))
     clean, toxic = (bounded_sample(marks.where(marks.toxic == n), size // 2, "id") for n in (0, 1))
     chosen = docs.join(F.broadcast(clean.union(toxic)), "id")
-    return materialize(chosen.select("text", "toxic").distinct())
+    kin = in_slices(lambda: _lowest_shingles, F.col("text"), "binary")
+    families = chosen.withColumn("kin", kin).groupBy("toxic", "kin")
+    return materialize(families.agg(F.min("text").alias("text")).drop("kin"))
 
 
 def _select_features(examples: DataFrame) -> Features:
@@ -184,22 +195,22 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_T
 
 def _fit(features: Features, examples: pa.Table, pairs: pa.Table, penalty: float) -> ToxicityModel:
     columns = (examples["words"], pairs["original"], pairs["swapped"])
-    present, lost, gained = (features.matrix(column.combine_chunks()) for column in columns)
+    present, original, swapped = (features.matrix(each.combine_chunks()) for each in columns)
     toxic = examples["toxic"].to_numpy()
     pair_weight = penalty * len(toxic) / max(len(pairs), 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
         logits = present.row_sums(weights) + bias
-        shifts = gained.row_sums(weights) - lost.row_sums(weights)
+        shifts = swapped.row_sums(weights) - original.row_sums(weights)
         loss = (np.logaddexp(0, logits) - toxic * logits).sum()
         loss += (pair_weight * (shifts**2).sum() + _PRIOR_PRECISION * (point**2).sum()) / 2
         errors = _sigmoid(logits) - toxic
-        pairing = pair_weight * (gained.column_sums(shifts) - lost.column_sums(shifts))
+        pairing = pair_weight * (swapped.column_sums(shifts) - original.column_sums(shifts))
         gradient = np.append(present.column_sums(errors) + pairing, errors.sum())
         return loss, gradient + _PRIOR_PRECISION * point
 
-    swaps = sum(side.column_sums(np.ones(len(pairs))) for side in (lost, gained))
+    swaps = sum(side.column_sums(np.ones(len(pairs))) for side in (original, swapped))
     bend = present.column_sums(np.full(len(toxic), 0.01)) + pair_weight * swaps
     fitted = minimize(objective, _PRIOR_PRECISION + np.append(bend, 0.01 * len(toxic)), _TOLERANCE)
     return ToxicityModel(features, fitted[:-1], fitted[-1])
