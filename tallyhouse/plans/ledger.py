@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_with_totals
 from tallyhouse.sources.warehouse import Draft
 from tallyhouse.tables import Table
 
@@ -38,37 +38,38 @@ def whole_files(files: DataFrame, records: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "bigint(NULL) AS word", "bigint(NULL) AS bits")
 
 
-def _new_words(draft: Draft, table: Table, records: DataFrame) -> DataFrame:
-    """Store the ledger entries for those of the records that the ledger lacks."""
-    offered = records.groupBy("file_name", F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS bits"))
+def _compare(draft: Draft, table: Table, records: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Return the records that the ledger lacks, their ledger entries and their number."""
+    words = records.groupBy("file_name", F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS offered"))
     if draft.folders(ledger_of(table)):
-        offered = materialize(offered)
-        ledger = draft.read(ledger_of(table)).join(offered, "file_name", "semi")
+        words = materialize(words)
+        ledger = draft.read(ledger_of(table)).join(words, "file_name", "semi")
         entered = ledger.groupBy("file_name", "word").agg(F.bit_or("bits").alias("entered"))
-        offered = (
-            offered.join(entered.where("word IS NULL"), "file_name", "anti")
-            .join(entered, ["file_name", "word"], "left")
-            .selectExpr("file_name", "word", "bits & ~zeroifnull(entered) AS bits")
-        )
-    return materialize(offered.where("bits != 0").withColumn("records", F.bit_count("bits")))
-
-
-def _among(records: DataFrame, words: DataFrame) -> DataFrame:
-    placed = records.selectExpr("*", _WORD).join(words, ["file_name", "word"])
-    return placed.where(f"bits & {_BIT} != 0").select(records.columns)
+        closed = entered.where("word IS NULL").selectExpr("file_name", "true AS closed")
+        words = words.join(closed, "file_name", "left").join(entered, ["file_name", "word"], "left")
+        bits = F.expr("if(closed, 0, offered & ~zeroifnull(entered))")
+    else:
+        bits = F.col("offered")
+    words, (new, offered) = materialize_with_totals(
+        words.withColumns({"bits": bits, "records": F.bit_count(bits)}),
+        new="zeroifnull(sum(records))",
+        offered="zeroifnull(sum(bit_count(offered)))",
+    )
+    if new < offered:
+        placed = records.selectExpr("*", _WORD).join(words, ["file_name", "word"])
+        records = placed.where(f"bits & {_BIT} != 0").select(records.columns)
+    return records, words.where("records > 0"), new
 
 
 def records_lacking(draft: Draft, table: Table, records: DataFrame) -> DataFrame:
     """Return the records that ``table`` has not taken in, without entering them."""
-    if not draft.folders(ledger_of(table)):
-        return records
-    return _among(records, _new_words(draft, table, records))
+    return _compare(draft, table, records)[0] if draft.folders(ledger_of(table)) else records
 
 
 def claim_new_records(draft: Draft, table: Table, records: DataFrame) -> DataFrame | None:
     """Enter the records that are new to ``table`` and return them, or None if none is."""
-    words = _new_words(draft, table, records)
-    if words.isEmpty():
+    unseen, entries, count = _compare(draft, table, records)
+    if not count:
         return None
-    draft.append(ledger_of(table), words)
-    return _among(records, words)
+    draft.append(ledger_of(table), entries)
+    return unseen
