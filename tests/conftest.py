@@ -9,17 +9,22 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.session import start_session
 from tallyhouse.sources.lake import Lake
 from tests import awkward
-from tests.plan_guard import watching_plans
+from tests.plan_guard import watched_elsewhere, watching_plans
 from tests.support import rows, write_lake
 
 TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        # Without its native library, Hadoop starts a process for each file that it writes.
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # Tiny inputs would otherwise end up in one partition and hide mistakes at the seams.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
 
@@ -33,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,15 +70,16 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def answer(request, spark):
+def answer(request, spark, awkward_dir):
     """Gives the column types and rows of a named query on a data folder, computed once.
 
     Small jobs leave most cores idle, so those that the module's tests name in their ``name`` and
-    ``data_dir`` parameters are started ahead, a few at a time. Every plan that runs meanwhile must
-    be one that scales.
+    ``data_dir`` parameters are started ahead, a few at a time. Every plan that they run on the
+    awkward data must be one that scales.
     """
 
     def run(name, data_dir):
+        watched_elsewhere.set(data_dir != awkward_dir)
         result = QUERIES[name](spark, data_dir)
         return result.dtypes, rows(result)
 
