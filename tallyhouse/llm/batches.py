@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The work arrays of an operator are some tens of times the size of the text in hand.
-_SLICE_SIZE = 1 << 21
+_SLICE_SIZE = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -101,12 +102,20 @@ def _slices(rows: pa.Array) -> Iterator[pa.Array]:
 def in_slices(prepare: Callable[[], ArrayFunction], values: Column, returns: str) -> Column:
     """Apply an array function to a column of strings or arrays, a few MB of whole rows at a time.
 
-    ``prepare`` makes the function, once in each task that has any rows.
+    ``prepare`` makes the function, once in each task that has any rows. If the session leaves the
+    size of Arrow batches unset, it is lowered for good, since the plan runs only later. Otherwise
+    a task would hold several copies of 64 MB outside the heap.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 4 * _SLICE_SIZE)
 
     def apply_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         prepared = cache(prepare)
         for batch in batches:
             yield from map(prepared(), _slices(batch))
+        # The worker now waits for another task, and shouldn't keep its peak memory meanwhile.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return F.arrow_udf(apply_in_slices, returns)(values)
