@@ -123,10 +123,9 @@ def _taste_groups(bought: DataFrame, groups: int) -> DataFrame:
 
     Every product that anyone buys is a feature of its own, and counts are taken as logarithms.
     """
-    bags = bought.groupBy("cus_id").agg(
-        F.expr("flatten(collect_list(array_repeat(string(pdt_id), int(log2(orders)) + 1))) AS bag")
-    )
-    bags = _in_fixed_order(bags)
+    mentions = "array_repeat(string(pdt_id), int(log2(orders)) + 1)"
+    bag = F.expr(f"sort_array(flatten(collect_list({mentions}))) AS bag")
+    bags = _in_fixed_order(bought.groupBy("cus_id").agg(bag))
     stages = [
         CountVectorizer(vocabSize=2**31 - 1, inputCol="bag", outputCol="counts"),
         IDF(inputCol="counts", outputCol="weighted"),
