@@ -32,10 +32,14 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` and ``held_out``, which marks the third of the ids whose labels aren't used."""
+def with_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Add ``score``, as learned from a folder's labelled documents, and ``held_out``.
+
+    That marks the third of the ids whose labels aren't used.
+    """
+    texts, labels = (read_table(docs.sparkSession, data_dir, n) for n in ("documents", "labels"))
     held_out = _in_fold(3, 1)
-    model = fit_toxicity(docs, labels.where(~held_out))
+    model = fit_toxicity(texts, labels.where(~held_out))
     return score_toxicity(docs, model).withColumn("held_out", held_out)
 
 

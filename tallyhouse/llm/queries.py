@@ -59,9 +59,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that hasn't seen the labels of those marked held out."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = corpus.with_toxicity(read_table(spark, data_dir, "documents"), data_dir)
     predicted = (F.col("score") >= corpus.TOXIC_FROM).cast("int").alias("predicted")
-    return corpus.with_toxicity(docs, labels).select("doc_id", "held_out", "score", predicted)
+    return scored.select("doc_id", "held_out", "score", predicted)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     frame(spark, marks, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
 
     docs, results = frame(spark, clean + toxic + letterless + copies, SCHEMA), []
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, str(tmp_path)))
         results.append(rows(docs))
