@@ -24,12 +24,11 @@ def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's labels, scores as toxic.
+    """Drop the documents that a classifier, fitted to the folder's labelled ones, finds toxic.
 
     Null and empty texts score like clean ones, and without usable labels all documents stay.
     """
-    labels = corpus.read_table(spark, sf_dir, "labels")
-    scored = corpus.with_toxicity(_packed(docs, "doc_id", "text"), labels)
+    scored = corpus.with_toxicity(_packed(docs, "doc_id", "text"), sf_dir)
     return scored.where(F.col("score") < corpus.TOXIC_FROM).select("document.*")
 
 
