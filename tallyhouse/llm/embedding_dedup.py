@@ -80,6 +80,7 @@ def _cell_members(distinct: DataFrame, index: MultiIndex) -> DataFrame:
     visits = placed.selectExpr("*", "explode(filter(cells, cell -> cell >= cells[0])) AS cell")
     return visits.selectExpr(
         "concat_ws(' ', cell, size(item), label) AS bucket",
+        f"hash(cell div {index.width}, size(item), label) AS grid_row",
         "cell = cells[0] AS resident",
         *("id", "item", "copies", "1 AS load"),
     )
@@ -114,7 +115,8 @@ def _links(members: DataFrame, search: VectorSearch) -> DataFrame:
     within_cores = cores.where("root IS NOT NULL").selectExpr(
         "id", "root", "if(resident, present - copies, residents) AS n_links"
     )
-    return tiling.compare(partial(_verified, search.cosine)).unionByName(within_cores)
+    compared = tiling.compare(partial(_verified, search.cosine), route="grid_row")
+    return compared.unionByName(within_cores)
 
 
 def near_duplicate_vectors(

@@ -100,6 +100,11 @@ class MultiIndex:
     def dimensions(self) -> int:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
+    @property
+    def width(self) -> int:
+        """The number of cells in a row of the grid, whose cells are numbered row by row."""
+        return len(self.codebooks[1])
+
     def cells(self, vectors: np.ndarray) -> list[list[int]]:
         """List the cells within reach of each vector, nearest first."""
         visited = []
@@ -121,7 +126,7 @@ class MultiIndex:
         cells, frontier = [], [(0.0, 0, 0)]
         while frontier and frontier[0][0] <= self.reach:
             _, i, j = heapq.heappop(frontier)
-            cells.append(rows[i][1] * len(self.codebooks[1]) + columns[j][1])
+            cells.append(rows[i][1] * self.width + columns[j][1])
             if j + 1 < len(columns):
                 heapq.heappush(frontier, (rows[i][0] + columns[j + 1][0], i, j + 1))
             if j == 0 and i + 1 < len(rows):

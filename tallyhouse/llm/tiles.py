@@ -25,7 +25,8 @@ from tallyhouse.sources.scratch import materialize
 # Takes the members of a tile and two sets of their row numbers; tells which pairs are linked.
 Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
-_TILE = ("bucket", "low_block", "high_block")
+_BLOCKS = ("low_block", "high_block")
+_TILE = ("bucket", *_BLOCKS)
 
 
 def _beside(members: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
@@ -82,11 +83,15 @@ class Tiling:
         """Return the members of all cores, each with SQL aggregates over its own core."""
         return _with_totals(self.members.where("in_core"), *totals)
 
-    def compare(self, linked: Comparison) -> DataFrame:
+    def compare(self, linked: Comparison, route: str = "bucket") -> DataFrame:
         """Test all pairs of a group except those within its core.
 
         Returns a row for each member and tile in which it has links: its ``id``, the lowest id
         connected to it there as ``root``, and ``n_links``, the sum of its partners' ``copies``.
+
+        Groups that agree in the column ``route`` go to the same tasks, so their number must be
+        bounded. A member's rows for them then lie side by side in the shuffle, whose compression
+        stores the item once.
         """
         tiles = self.members.withColumn("met", F.explode(indexes(F.col("n_blocks")))).selectExpr(
             "* EXCEPT (load, in_core, n_blocks, met)",
@@ -98,7 +103,7 @@ class Tiling:
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_links(rows, cuts, linked) for rows, cuts in _whole_tiles(batches))
 
-        in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
+        in_order = tiles.repartition(route, *_BLOCKS).sortWithinPartitions(*_TILE, "id")
         return in_order.mapInArrow(compare_tiles, result)
 
     def spanning_edges(self, linked: Comparison) -> DataFrame:
