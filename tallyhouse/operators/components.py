@@ -8,12 +8,10 @@ any star, and the first is that of the nodes themselves. Neighbours are aggregat
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach, attach_salted
+from tallyhouse.operators.joins import attach_salted, look_up
 from tallyhouse.sources.scratch import materialize, release, short_lived_scratch
 
 
@@ -38,10 +36,16 @@ def _moved_ends(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return edges.selectExpr("a_label AS a", "b_label AS b")
 
 
-def _followed(labels: DataFrame, moves: DataFrame) -> DataFrame:
-    """Apply a later pass's moves to the labels so far."""
-    onward = attach(labels, moves.selectExpr("node AS label", "label AS next"), ["label"], "left")
-    return onward.selectExpr("node", "coalesce(next, label) AS label")
+def _last_labels(moves: DataFrame, *later: DataFrame) -> DataFrame:
+    """Follow each ``node`` of a pass through all later passes to its last ``label``.
+
+    Passes shrink, so they are joined from the last to the first, and the largest only once.
+    """
+    if not later:
+        return moves.select("node", "label")
+    onward = _last_labels(*later).toDF("label", "last")
+    followed = look_up(moves, materialize(onward) if len(later) > 1 else onward, "label", "left")
+    return followed.selectExpr("node", "coalesce(last, label) AS label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             superseded, edges = edges, _simplified(_moved_ends(edges, passes[-1]))
             release(superseded)
 
-        labels = reduce(_followed, passes).select("node", "label")
+        labels = _last_labels(*passes)
         if len(passes) <= 2:
             return keep(labels.toDF("node", "component"))
         # After a pass in random order, a label is no longer its component's lowest node.

@@ -33,8 +33,8 @@ def match_pending_reps(
     reps = type_reps(raw_reps).selectExpr("rep_id", "arrived_at", "false AS is_sale")
 
     def write(draft: Draft, events: DataFrame) -> None:
-        strangers = events.where("rep_id IS NOT NULL").join(draft.read(REPS), "rep_id", "anti")
-        strangers = materialize(strangers)
+        named = events.where("rep_id IS NOT NULL")
+        strangers = materialize(look_up(named, draft.read(REPS), "rep_id", "anti"))
         arrivals = strangers.where("NOT is_sale").selectExpr("rep_id", "arrived_at AS delivered_at")
         deliveries = draft.read(DELIVERED_REPS).unionByName(arrivals).groupBy("rep_id")
         delivered = draft.replace(

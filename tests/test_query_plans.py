@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import queries, questions
 from tallyhouse.catalog import QUERIES
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dimensions import with_keys
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.star import with_rep
+from tallyhouse.plans.exchange import SOURCE_SALES, extract_sales
 from tallyhouse.plans.queries import copy_with_facts
 from tallyhouse.quality.queries import audit_sample
 from tallyhouse.session import overridden_settings
-from tallyhouse.tables import REP_FACTS
+from tallyhouse.sources.database import embedded_database
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.tables import PRODUCTS, REP_FACTS, REPS
 from tests.plan_guard import UNSCALABLE, plan_of
 from tests.support import assert_same_rows
 
@@ -84,6 +88,28 @@ def test_a_rep_with_a_third_of_the_sales_is_joined_by_many_tasks(spark, lake):
     assert sum(sizes) == 30_000 and max(sizes) < 10_000
 
 
+def rows_per_file(spark, job):
+    """Like ``rows_per_task``, for a job that stores the result of its last join."""
+    with overridden_settings(spark, {**NOTHING_IS_SMALL, "spark.sql.shuffle.partitions": 16}):
+        return [size for _, size in job().groupBy(F.input_file_name()).count().collect()]
+
+
+def test_the_nodes_of_one_huge_component_are_labelled_by_many_tasks(spark):
+    star_with_a_tail = spark.range(1, 30_000).selectExpr("if(id = 2, 1L, 0L) AS a", "id AS b")
+    sizes = rows_per_file(spark, lambda: connected_components(star_with_a_tail))
+    assert sum(sizes) == 30_000 and max(sizes) < 20_000
+
+
+def test_the_sales_of_one_rep_are_extracted_by_many_tasks(spark, lake):
+    blanks = {name: F.lit(None).cast(kind) for name, kind in SOURCE_SALES.columns.items()}
+    columns = {**blanks, "txn_id": F.col("id"), "rep_id": F.lit(887).cast("bigint")}
+    sales = spark.range(3000).withColumns(columns).drop("id")
+    with embedded_database(spark) as database:
+        database.replace({SOURCE_SALES: sales, REPS: lake.reps, PRODUCTS: lake.products})
+        sizes = rows_per_file(spark, lambda: extract_sales(database, Warehouse.in_scratch(spark)))
+    assert sum(sizes) == 3000 and max(sizes) < 2000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lake, how):
     sales = lake.sales.selectExpr("*", "explode(sequence(1, if(rep_id = 887, 20, 1)))")
