@@ -197,21 +197,22 @@ def _fit(features: Features, examples: pa.Table, pairs: pa.Table, penalty: float
     columns = (examples["words"], pairs["original"], pairs["swapped"])
     present, original, swapped = (features.matrix(each.combine_chunks()) for each in columns)
     toxic = examples["toxic"].to_numpy()
+    row_weights = len(toxic) / (2 * np.bincount(toxic)[toxic])
     pair_weight = penalty * len(toxic) / max(len(pairs), 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
         logits = present.row_sums(weights) + bias
         shifts = swapped.row_sums(weights) - original.row_sums(weights)
-        loss = (np.logaddexp(0, logits) - toxic * logits).sum()
+        loss = (row_weights * (np.logaddexp(0, logits) - toxic * logits)).sum()
         loss += (pair_weight * (shifts**2).sum() + _PRIOR_PRECISION * (point**2).sum()) / 2
-        errors = _sigmoid(logits) - toxic
+        errors = row_weights * (_sigmoid(logits) - toxic)
         pairing = pair_weight * (swapped.column_sums(shifts) - original.column_sums(shifts))
         gradient = np.append(present.column_sums(errors) + pairing, errors.sum())
         return loss, gradient + _PRIOR_PRECISION * point
 
     swaps = sum(side.column_sums(np.ones(len(pairs))) for side in (original, swapped))
-    bend = present.column_sums(np.full(len(toxic), 0.01)) + pair_weight * swaps
+    bend = present.column_sums(0.01 * row_weights) + pair_weight * swaps
     fitted = minimize(objective, _PRIOR_PRECISION + np.append(bend, 0.01 * len(toxic)), _TOLERANCE)
     return ToxicityModel(features, fitted[:-1], fitted[-1])
 
@@ -231,8 +232,9 @@ def fit_toxicity(
 
     ``labels`` marks keys of ``docs`` with 0 or 1. Other marks, null keys and unknown keys are
     ignored, a key marked both ways is toxic, and a repeated text counts once. ``pairing_penalty``
-    weighs the mean squared change of the logit against the mean log loss. Without any labelled
-    text, every score is 0.5.
+    weighs the mean squared change of the logit against the mean log loss. Both labels weigh the
+    same in that loss, so a score means the same whether or not the toxic texts fill their half of
+    the sample. Without any labelled text, every score is 0.5.
     """
     texts = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
     marks = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))

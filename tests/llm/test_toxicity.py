@@ -63,8 +63,15 @@ def test_without_labels_every_score_is_a_half(spark):
     assert scores(spark, blank, "idiots", None) == [0.5, 0.5]
 
 
+def test_a_score_does_not_depend_on_how_many_labels_are_clean(spark):
+    docs = numbered(spark, [prose(8, n) for n in range(100)])
+    for clean in (10, 90):
+        marks = frame(spark, [(n, int(n < 10)) for n in range(10 + clean)], LABELS)
+        assert scores(spark, fit_toxicity(docs, marks), "") == [pytest.approx(0.5, abs=0.1)]
+
+
 def test_held_out_documents_are_told_apart(spark, typical_dir):
     found = queries.toxicity_scores(spark, typical_dir).where("held_out")
     known = found.join(read_table(spark, typical_dir, "labels"), "doc_id")
     flagged = dict(rows(known.groupBy("toxic").avg("predicted")))
-    assert flagged[0] <= 0.01 and flagged[1] >= 0.7
+    assert flagged[0] <= 0.01 and flagged[1] >= 0.8
