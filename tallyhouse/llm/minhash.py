@@ -2,7 +2,8 @@
 
 1. One permutation scatters a text's shingles. A second, shifted by one place for each coordinate,
    gives the whole signature. Texts with equal sets of shingles go on as one.
-2. Signatures are cut into bands, and texts that agree in a band share a bucket.
+2. Signatures are cut into bands, and texts that agree in a band share a bucket. Texts leave crowded
+   buckets, such as those of a page template, if too many of their shingles are theirs alone.
 3. Within buckets, whole signatures are compared. Texts that may be similar form families.
 4. Within families, full sets of shingles are compared. Only this step links texts.
 
@@ -75,6 +76,11 @@ class MinHash:
     def coordinates(self) -> int:
         return self.bands * self.band_rows
 
+    @property
+    def ratio(self) -> Fraction:
+        """The similarity as a ratio of whole numbers."""
+        return Fraction(self.similarity).limit_denominator(10**6)
+
     @property
     def sure_bands(self) -> int:
         """The number of bands in which two linked texts all but surely agree."""
@@ -131,7 +137,7 @@ def _sure_successes(trials: int, chance: float) -> int:
 
 
 def _with_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
-    """Store the sets that share enough bands with others, with their ``buckets``.
+    """Store the sets that share enough bands with others, with their ``buckets`` and their sizes.
 
     Linked texts share ``sure_bands`` buckets, so they still meet in the smallest of these if each
     text stays out of its ``sure_bands - 1`` largest. That empties the buckets of common passages.
@@ -145,7 +151,7 @@ def _with_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
         attach_salted(banded, shared, ["bucket"], size="count", spread="id")
         .groupBy("id")
         .agg(
-            F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS buckets"),
+            F.expr("sort_array(collect_list(struct(count, bucket))) AS buckets"),
             F.sum("count").alias("company"),
         )
         .where(F.size("buckets") >= settings.sure_bands)
@@ -154,6 +160,54 @@ def _with_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
     return materialize(by_size.join(sets, "id").selectExpr("id", "signature", "company", smallest))
 
 
+def _full_sets(texts: DataFrame, placed: DataFrame, settings: MinHash) -> DataFrame:
+    """Store the shingles of the texts that have buckets as ``item``. No other is shingled again."""
+
+    def as_arrays(batch: pa.Array) -> pa.Array:
+        sets = [shingles.view(np.int64) for shingles in settings.shingle_sets(batch)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    item = in_slices(lambda: as_arrays, F.col("text"), "array<bigint>").alias("item")
+    return materialize(_among(texts, placed).select("id", item))
+
+
+def _among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_few(chosen.select("id"), chosen.count()), "id", "left_semi")
+
+
+def _thinned(placed: DataFrame, full_sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Take texts out of the crowded buckets in which they can have no link, and add ``aloof``.
+
+    A shingle that no other text of any crowded bucket holds is in no intersection there. A text
+    leaves if even a partner made of all its other shingles would fall short. It is aloof if any
+    partner of at least its own size would, which can't be true of both ends of a link.
+    """
+    is_crowded = f"each.count > {settings.block_rows}"
+    crowd = placed.where(f"exists(buckets, each -> {is_crowded})")
+    if crowd.isEmpty():
+        return placed.withColumn("aloof", F.lit(False))
+
+    held = _among(full_sets, crowd).withColumn("holder", F.xxhash64("item"))
+    uses = held.selectExpr("holder", "explode(item) AS shingle").groupBy("shingle")
+    own = uses.agg(F.min("holder").alias("holder"), F.count("*").alias("uses")).where("uses = 1")
+    sizes = held.selectExpr("id", "holder", "bigint(size(item)) AS size").distinct()
+    size, shared = F.col("size"), F.expr("size - zeroifnull(count)")
+    bounds = (
+        sizes.join(own.groupBy("holder").count(), "holder", "left")
+        .groupBy("id")
+        .agg(
+            F.every(~_similar(settings.ratio, shared, size + shared)).alias("leaves"),
+            F.every(~_similar(settings.ratio, shared, 2 * size)).alias("aloof"),
+        )
+    )
+    return materialize(
+        placed.join(bounds, "id", "left").selectExpr(
+            *("id", "signature", "company", "aloof IS TRUE AS aloof"),
+            f"filter(buckets, each -> NOT ({is_crowded} AND leaves)) AS buckets",
+        )
+    )
+
+
 def _signatures_agree(
     least: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
@@ -163,7 +217,7 @@ def _signatures_agree(
     return np.vstack([(strip == others).sum(axis=2, dtype=np.uint16) >= least for strip in strips])
 
 
-def _families(sets: DataFrame, settings: MinHash) -> DataFrame:
+def _families(placed: DataFrame, settings: MinHash) -> DataFrame:
     """Return the ``id`` of each set that may have a link, and its family as ``bucket``."""
     least = settings.sure_coordinates
 
@@ -171,13 +225,13 @@ def _families(sets: DataFrame, settings: MinHash) -> DataFrame:
         agreeing = F.array_remove(F.zip_with(signature, pivot, lambda a, b: a == b), False)
         return F.size(agreeing) >= least
 
-    placed = _with_buckets(sets, settings)
+    traits = ("id", "company", "aloof")
     members = placed.selectExpr(
-        "explode(buckets) AS bucket", "signature AS item", "id", "company", "1 load", "1L copies"
+        "explode(buckets.bucket) AS bucket", "signature AS item", *traits, "1 load", "1L copies"
     )
-    tiling = Tiling.of(members, is_close, settings.block_rows, centrality="company")
+    tiling = Tiling.of(members, is_close, settings.block_rows, centrality="company", aloof="aloof")
     edges = tiling.spanning_edges(partial(_signatures_agree, least))
-    return connected_components(edges).toDF("id", "bucket").join(placed["id", "company"], "id")
+    return connected_components(edges).toDF("id", "bucket").join(placed[traits], "id")
 
 
 def _similar(similarity: Fraction, common, both_sizes):
@@ -207,25 +261,17 @@ def _sets_similar(
     return _similar(similarity, common[np.ix_(left, right)], sizes[left, None] + sizes[right])
 
 
-def _confirmed_edges(texts: DataFrame, families: DataFrame, settings: MinHash) -> DataFrame:
-    """Compare the full sets of each family. Texts outside all families aren't shingled again."""
-    similarity = Fraction(settings.similarity).limit_denominator(10**6)
-
-    def full_sets(batch: pa.Array) -> pa.Array:
-        sets = [shingles.view(np.int64) for shingles in settings.shingle_sets(batch)]
-        return pa.array(sets, pa.list_(pa.int64()))
+def _confirmed_edges(members: DataFrame, settings: MinHash) -> DataFrame:
+    """Compare the full sets of each family."""
 
     def is_close(shingles: Column, pivot: Column) -> Column:
         common = F.size(F.array_intersect(shingles, pivot)).cast("long")
-        return _similar(similarity, common, F.size(shingles) + F.size(pivot))
+        return _similar(settings.ratio, common, F.size(shingles) + F.size(pivot))
 
-    item = in_slices(lambda: full_sets, F.col("text"), "array<bigint>").alias("item")
-    members = texts.join(broadcast_if_few(families, families.count()), "id")
-    members = materialize(members.select(*families.columns, item)).where("size(item) > 0")
     load = f"greatest(size(item) / {_SHINGLES_PER_LOAD}, 1) AS load"
-    members = members.selectExpr("*", load, "1L AS copies")
-    tiling = Tiling.of(members, is_close, settings.block_rows, centrality="company")
-    return tiling.spanning_edges(partial(_sets_similar, similarity))
+    members = members.where("size(item) > 0").selectExpr("*", load, "1L AS copies")
+    tiling = Tiling.of(members, is_close, settings.block_rows, centrality="company", aloof="aloof")
+    return tiling.spanning_edges(partial(_sets_similar, settings.ratio))
 
 
 def near_duplicate_texts(
@@ -253,11 +299,15 @@ def near_duplicate_texts(
         copied = materialize(sets.where("copies > 1").selectExpr("digest", "id AS b", "copies"))
         holders = comparable.selectExpr("digest", "id AS a")
         copies = attach_salted(holders, copied, ["digest"], size="copies", spread="a")
-        with short_lived_scratch() as keep_families:
-            families = keep_families(_families(sets, settings))
-        release(sets)
-
-        edges = _confirmed_edges(texts, families, settings).union(copies.select("a", "b"))
+        with short_lived_scratch() as keep_members:
+            placed = _with_buckets(sets, settings)
+            release(sets)
+            full_sets = _full_sets(texts, placed, settings)
+            families = materialize(_families(_thinned(placed, full_sets, settings), settings))
+            families = broadcast_if_few(families, families.count())
+            members = keep_members(full_sets.join(families, "id"))
+
+        edges = _confirmed_edges(members, settings).union(copies.select("a", "b"))
         components = connected_components(edges).toDF("id", "component")
         grouped = signed.join(components, "id", "left").selectExpr(
             "id",

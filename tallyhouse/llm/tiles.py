@@ -1,16 +1,17 @@
 """Finding the links within groups of any size, in tiles of bounded size.
 
 A group that fits one block is one tile. A crowded group gets a pivot, and the members close to the
-pivot form its core, which is known to hang together. The core and the rest are dealt into blocks,
-and every two blocks form a tile unless both are core. So a large group of near copies costs linear
-time, and no other pair is left out. A tile returns a row per linked member, never the pairs.
+pivot form its core, which is known to hang together. Members may also be aloof: known to have no
+link with any other aloof one. Each kind of member is dealt into blocks, and every two blocks form a
+tile unless both are core or both are aloof. So a large group of either kind costs linear time, and
+no other pair is left out. A tile returns a row per linked member, never the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 _BLOCKS = ("low_block", "high_block")
 _TILE = ("bucket", *_BLOCKS)
+# Blocks are numbered by kind: core, plain, aloof, aloof core. Each kind then meets one run of kinds.
+_FIRST_KIND_MET = "array(1, 0, 0, 1)[kind]"
+_LAST_KIND_MET = "array(2, 3, 1, 1)[kind]"
 
 
 def _beside(members: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
@@ -40,7 +44,7 @@ def _with_totals(members: DataFrame, *totals: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tiling:
-    """Members of groups, with ``in_core``, their ``block`` and the ``n_blocks`` that it meets."""
+    """Members of groups with ``in_core`` and a ``block``: it meets ``n_met`` from ``first_met``."""
 
     members: DataFrame
 
@@ -51,40 +55,41 @@ class Tiling:
         is_close: Callable[[Column, Column], Column],
         block_load: int,
         centrality: str = "0",
+        aloof: str = "false",
     ) -> Tiling:
         """Deal ``members`` into blocks whose ``load`` adds up to about ``block_load``.
 
         Members also have a ``bucket``, which names their group, an ``id`` and an ``item`` to
         compare, none of them null. ``is_close`` tests an item against that of the pivot, which is
-        a random one of the members with the highest ``centrality``.
+        a random one of the members with the highest ``centrality``. That and ``aloof`` are SQL.
         """
         sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("load").alias("total"))
         crowded = materialize(sizes.where(F.col("total") > block_load).drop("total"))
-        one_block = {"in_core": F.lit(False), "block": F.lit(0), "n_blocks": F.lit(1)}
+        one_block = ("*", "false AS in_core", "0 AS block", "0 AS first_met", "1 AS n_met")
         if crowded.isEmpty():
-            return cls(members.withColumns(one_block))
+            return cls(members.selectExpr(*one_block))
 
         pivot = f"max_by(item, struct({centrality}, xxhash64(id))) AS pivot_item"
         crowd = _with_totals(_beside(members, crowded), pivot)
         in_core = is_close(F.col("item"), F.col("pivot_item"))
-        crowd = _with_totals(
-            materialize(crowd.withColumn("in_core", in_core).drop("pivot_item")),
-            f"int(ceil(sum(if(in_core, 0, load)) / {block_load})) AS n_rest",
-            f"int(ceil(sum(if(in_core, load, 0)) / {block_load})) AS n_core",
+        crowd = materialize(crowd.withColumn("in_core", in_core).drop("pivot_item"))
+        kind = F.expr(f"if({aloof}, if(in_core, 3, 2), if(in_core, 0, 1))")
+        blocks = (f"int(ceil(sum(if(kind = {n}, load, 0)) / {block_load}))" for n in range(4))
+        starts = f"array(0, {', '.join(accumulate(blocks, '{} + {}'.format))}) AS starts"
+        dealt = _with_totals(crowd.withColumn("kind", kind), starts).selectExpr(
+            "* EXCEPT (kind, starts)",
+            "starts[kind] + pmod(hash(id), starts[kind + 1] - starts[kind]) AS block",
+            f"starts[{_FIRST_KIND_MET}] AS first_met",
+            f"starts[{_LAST_KIND_MET} + 1] - starts[{_FIRST_KIND_MET}] AS n_met",
         )
-        dealt = crowd.selectExpr(
-            "* EXCEPT (n_rest, n_core)",
-            "if(in_core, n_rest + pmod(hash(id), n_core), pmod(hash(id), n_rest)) AS block",
-            "if(in_core, n_rest, n_rest + n_core) AS n_blocks",
-        )
-        return cls(_beside(members, crowded, "left_anti").withColumns(one_block).unionByName(dealt))
+        return cls(_beside(members, crowded, "left_anti").selectExpr(*one_block).unionByName(dealt))
 
     def core(self, *totals: str) -> DataFrame:
         """Return the members of all cores, each with SQL aggregates over its own core."""
         return _with_totals(self.members.where("in_core"), *totals)
 
     def compare(self, linked: Comparison, route: str = "bucket") -> DataFrame:
-        """Test all pairs of a group except those within its core.
+        """Test all pairs of a group except those within its core or among its aloof members.
 
         Returns a row for each member and tile in which it has links: its ``id``, the lowest id
         connected to it there as ``root``, and ``n_links``, the sum of its partners' ``copies``.
@@ -93,10 +98,10 @@ class Tiling:
         bounded. A member's rows for them then lie side by side in the shuffle, whose compression
         stores the item once.
         """
-        tiles = self.members.withColumn("met", F.explode(indexes(F.col("n_blocks")))).selectExpr(
-            "* EXCEPT (load, in_core, n_blocks, met)",
-            "least(block, met) AS low_block",
-            "greatest(block, met) AS high_block",
+        tiles = self.members.withColumn("step", F.explode(indexes(F.col("n_met")))).selectExpr(
+            "* EXCEPT (load, in_core, first_met, n_met, step)",
+            "least(block, first_met + step) AS low_block",
+            "greatest(block, first_met + step) AS high_block",
         )
         result = tiles.selectExpr("id", "id AS root", "0L AS n_links").schema.toNullable()
 

@@ -5,8 +5,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_texts
+from tallyhouse.llm.tiles import Tiling
 from tests.llm.support import DOCS, ODD_TEXTS, frame, lowest_connected, numbered, prose, words
 from tests.support import assert_same_rows, rows
 
@@ -52,6 +54,34 @@ def test_groups_equal_those_from_all_pairs_also_when_buckets_are_crowded(spark):
     assert_same_rows(found, by_comparing_all_pairs(texts, 85))
 
 
+def from_one_template(own_words):
+    """Pages of 100 common shingles, each followed by so many words of its own."""
+    return [f"{prose(104)} {prose(count, seed)}" for seed, count in enumerate(own_words, 1)]
+
+
+def test_links_between_pages_of_one_template_are_all_found(spark):
+    # Two pages are linked if they have at most 25 own words between them, or share those.
+    pages = from_one_template([5, *range(10, 45), *range(10, 45)])
+    texts = [*pages, *(f"{page} and more" for page in pages[14::9])]
+    found = near_duplicate_texts(numbered(spark, texts), MinHash(block_rows=8))
+    assert_same_rows(found, by_comparing_all_pairs(texts, 80))
+
+
+@pytest.mark.parametrize("own_words, stay", [(14, True), (30, False)])
+def test_unlinked_pages_of_one_template_never_meet(spark, monkeypatch, own_words, stay):
+    meetings, compare = [], Tiling.compare
+
+    def counted(tiling, linked):
+        crowds = tiling.members.groupBy("bucket").agg(F.count("*").alias("n"), F.max("n_met"))
+        meetings.extend(met for _, n, met in crowds.collect() if n > 16)
+        return compare(tiling, linked)
+
+    monkeypatch.setattr(Tiling, "compare", counted)
+    docs = numbered(spark, from_one_template([own_words] * 300))
+    assert near_duplicate_texts(docs, MinHash(block_rows=16)).where("kept").count() == 300
+    assert sum(meetings) == 0 and bool(meetings) == stay
+
+
 def test_each_coordinate_is_the_minimum_under_one_more_shift_of_one_permutation():
     settings, texts = MinHash(universe=1024), pa.array([prose(60)])
     random_numbers = np.random.default_rng(settings.seed)
