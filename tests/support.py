@@ -64,8 +64,8 @@ def write_lake(folder, **tables):
 def connect(data_dir):
     """Open DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
