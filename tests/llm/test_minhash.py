@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import queries
 from tallyhouse.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_texts
 from tallyhouse.llm.tiles import Tiling
+from tallyhouse.sql_specs import sql_spec
 from tests.llm.support import DOCS, ODD_TEXTS, frame, lowest_connected, numbered, prose, words
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, sql
 
 
 def shingles(text):
@@ -54,6 +56,12 @@ def test_groups_equal_those_from_all_pairs_also_when_buckets_are_crowded(spark):
     assert_same_rows(found, by_comparing_all_pairs(texts, 85))
 
 
+def test_the_query_matches_its_sql_on_a_whole_corpus(spark, typical_dir):
+    expected = sql(typical_dir, sql_spec("text_near_duplicates"))
+    assert not all(kept for *_, kept in expected)
+    assert_same_rows(queries.text_near_duplicates(spark, typical_dir), expected)
+
+
 def from_one_template(own_words):
     """Pages of 100 common shingles, each followed by so many words of its own."""
     return [f"{prose(104)} {prose(count, seed)}" for seed, count in enumerate(own_words, 1)]
