@@ -15,13 +15,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import column_named, indexes, text_or_empty
 from tallyhouse.llm.splitting_tree import split_quotas
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, attach_salted
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 
@@ -110,15 +111,23 @@ class Mix:
         return counted.selectExpr("identity.id", "source", "size", "source_size", "target", taken)
 
     def documents(self) -> DataFrame:
-        """Return the taken rows with all their columns: a partition per shard, each shuffled."""
+        """Return the taken rows with all their columns: a partition per shard, each shuffled.
+
+        Only rows that repeat one another are grouped, and their places are salted.
+        """
         row = F.struct(*map(column_named, self.docs.columns)).alias("document")
-        rows = self.docs.select(self.identity.alias("identity"), row).dropDuplicates(["identity"])
-        return (
-            rows.join(self.places, "identity")
-            .repartitionById(self.shards, F.col("shard").cast("int"))
-            .sortWithinPartitions("order")
-            .select("document.*")
-        )
+        rows = self.docs.select(self.identity.alias("identity"), row)
+        places = self.places.drop("row")
+        beside = partial(attach_salted, keys=["identity"], size="count", spread="order")
+
+        repeated = materialize(self.sizes.groupBy("identity").count().where("count > 1"))
+        taken = rows.join(materialize(beside(places, repeated, how="left_anti")), "identity")
+        if not repeated.isEmpty():
+            equals = beside(rows, repeated, spread="spark_partition_id()")
+            stand_ins = materialize(equals.dropDuplicates(["identity"]))
+            taken = taken.unionByName(beside(places, stand_ins).drop("count"))
+        in_shards = taken.repartitionById(self.shards, F.col("shard").cast("int"))
+        return in_shards.sortWithinPartitions("order").select("document.*")
 
 
 def mix_sources(

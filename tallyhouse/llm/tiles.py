@@ -28,7 +28,7 @@ Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 _BLOCKS = ("low_block", "high_block")
 _TILE = ("bucket", *_BLOCKS)
-# Blocks are numbered by kind: core, plain, aloof, aloof core. Each kind then meets one run of kinds.
+# Blocks are numbered by kind: core, plain, aloof, aloof core. Each then meets one run of kinds.
 _FIRST_KIND_MET = "array(1, 0, 0, 1)[kind]"
 _LAST_KIND_MET = "array(2, 3, 1, 1)[kind]"
 
@@ -44,7 +44,7 @@ def _with_totals(members: DataFrame, *totals: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tiling:
-    """Members of groups with ``in_core`` and a ``block``: it meets ``n_met`` from ``first_met``."""
+    """Members with ``in_core`` and a ``block`` that meets ``n_met`` blocks from ``first_met``."""
 
     members: DataFrame
 

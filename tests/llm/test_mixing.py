@@ -64,6 +64,12 @@ def test_odd_rows_are_counted_and_those_without_words_never_taken(spark):
     assert_same_rows(found.documents(), docs[2:] * 2)
 
 
+def test_a_row_that_fills_most_of_the_table_is_taken_as_often_as_it_is_there(spark):
+    docs = [*[(7, "the same row", "a")] * 900, *((key, f"row {key}", "a") for key in range(50))]
+    found = mix_sources(frame(spark, docs, SCHEMA), Recipe([1], budget=2, max_repeats=2))
+    assert Counter(rows(found.documents())) == Counter(docs * 2)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     found = mix_sources(frame(spark, [], SCHEMA), RECIPE)
     assert rows(found.report()) == rows(found.documents()) == []
