@@ -25,7 +25,6 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import attach_salted
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 
-_SAMPLE_ROWS_PER_CENTROID = 4
 _CELL_OF_OTHER_LENGTHS = -1
 
 
@@ -60,8 +59,7 @@ def _fit_index(distinct: DataFrame, search: VectorSearch) -> MultiIndex:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))), 0.0)
     fitting = distinct.where(F.size("item") == largest["length"])
     sample = bounded_sample(fitting, search.sample_rows, "digest").select("item").toArrow()["item"]
-    cells = largest["count"] / search.cell_rows
-    size = min(math.sqrt(cells), len(sample) / _SAMPLE_ROWS_PER_CENTROID)
+    size = math.sqrt(largest["count"] / search.cell_rows)
     matrix = pc.list_flatten(sample).to_numpy().reshape(len(sample), -1)
     return MultiIndex.fit(matrix, math.ceil(size), search.cosine, search.recall, search.seed)
 

@@ -14,6 +14,8 @@ import numpy as np
 _TINY = np.finfo(float).tiny
 _ROWS_AT_ONCE = 512
 _LEAST_TRIALS = 4000
+_ROWS_PER_CENTROID = 4
+_HELD_OUT_SHARE = 0.25
 _KMEANS_TOLERANCE = 1e-3
 
 
@@ -82,18 +84,28 @@ class MultiIndex:
         """Learn the codebooks, and the reach that finds a share ``recall`` of the hardest links.
 
         These are each sampled vector's farthest link within the sample, and made-up links at just
-        the given ``cosine``. Near copies train the codebooks once, so they can't claim the grid.
+        the given ``cosine``. Near copies train the codebooks once, so they can't claim the grid,
+        and the codebooks stay below ``codebook_size`` if too few vectors are left to train them.
+
+        A vector lies unusually close to the centroids that it trained, and needs less reach than
+        one outside the sample. So some are held out, with their near copies, to set the reach.
         """
         random, sample = np.random.default_rng(seed), unit_length(sample)
         first, farthest = _partners(sample, cosine)
-        unlike = sample[np.unique(first)]
-        halves = np.array_split(unlike, 2, axis=1)
-        index = cls(tuple(_codebook(half, codebook_size, random) for half in halves), 0.0)
-
-        trials = np.tile(unlike, (-(-_LEAST_TRIALS // len(unlike)), 1))
+        unlike = random.permutation(np.unique(first))
+        held_out, training = np.split(unlike, [int(len(unlike) * _HELD_OUT_SHARE)])
+        size = min(codebook_size, max(len(training) // _ROWS_PER_CENTROID, 1))
+        halves = np.array_split(sample[training], 2, axis=1)
+        index = cls(tuple(_codebook(half, size, random) for half in halves), 0.0)
+        if size == 1:
+            return index
+
+        trials = np.tile(sample[held_out], (-(-_LEAST_TRIALS // len(held_out)), 1))
         needs = [index._reach_needed(trials, _turned(trials, cosine, random))]
-        if (linked := farthest != np.arange(len(sample))).any():
-            needs.append(index._reach_needed(sample[linked], sample[farthest[linked]]))
+        linked = farthest != np.arange(len(sample))
+        for tried in (linked, linked & np.isin(first, held_out)):
+            if tried.any():
+                needs.append(index._reach_needed(sample[tried], sample[farthest[tried]]))
         return replace(index, reach=max(np.quantile(need, recall) for need in needs) + 1e-9)
 
     @property

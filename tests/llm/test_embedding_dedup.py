@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tallyhouse.llm.embedding_dedup import VectorSearch, near_duplicate_vectors
 from tallyhouse.llm.multi_index import MultiIndex, unit_length
@@ -75,3 +76,17 @@ def test_traversal_visits_the_cells_within_reach_in_order_of_distance():
         distances = ((grid - vector) ** 2).sum(axis=1)
         within = (distances <= distances.min() + index.reach).sum()
         assert cells == np.argsort(distances)[:within].tolist() and within < len(grid) / 2
+
+
+@pytest.mark.parametrize("near_copies", [0, 3600])
+def test_the_largest_codebooks_keep_the_recall_for_vectors_outside_the_sample(near_copies):
+    random = np.random.default_rng(3)
+    sample, unseen = unit_length(random.standard_normal((8192, 64))).reshape(2, 4096, 64)
+    centre = np.repeat(sample[:1], near_copies, axis=0)
+    sample[:near_copies] = at_cosines(centre, np.full(near_copies, 0.995), random)
+    index = MultiIndex.fit(sample, codebook_size=1024, cosine=0.93, recall=0.97, seed=0)
+
+    partners = at_cosines(unseen, np.full(len(unseen), 0.93), random)
+    pairs = map(sorted, zip(index.cells(unseen), index.cells(partners)))
+    assert np.mean([higher[0] in lower for lower, higher in pairs]) >= 0.95
+    assert index.width <= (len(sample) - near_copies) / 4
