@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import let, text_or_empty
+from tallyhouse.operators.joins import attach_salted
+from tallyhouse.operators.ordering import running_totals
+from tallyhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -108,6 +112,30 @@ class ChatTemplate:
         return rf"(?:{plain}++|\\{special}|(?!{controls}){special})*+"
 
 
+def _in_parts(sources: DataFrame, size: int) -> DataFrame:
+    """Add ``part``: the number of rows before a row in its conversation, divided by ``size``.
+
+    Only conversations of several parts are sorted. Equal rows go through the sort as one, with
+    their number, since no range could divide them.
+    """
+    long = materialize(sources.groupBy("conv_id").count().where(F.col("count") > size))
+    if long.isEmpty():
+        return sources.selectExpr("*", "0L AS part")
+
+    ends = materialize(running_totals(long, ["conv_id"], conversation_end="count"))
+    beside = partial(attach_salted, keys=["conv_id"], size="count", spread="spark_partition_id()")
+    placed = beside(sources, ends).withColumn("before", F.expr("conversation_end - count"))
+    distinct = materialize(placed.groupBy(*sources.columns, "before").count())
+    cut = (
+        running_totals(distinct, ["conv_id", "turn", "source"], end="count")
+        .withColumns({"first": F.expr("end - before - count"), "last": F.expr("end - before - 1")})
+        .withColumn("part", F.expr(f"explode(sequence(first div {size}, last div {size}))"))
+    )
+    places = f"sequence(greatest(first, part * {size}), least(last, (part + 1) * {size} - 1))"
+    repeated = cut.selectExpr(*sources.columns, "part", f"explode({places}) AS place").drop("place")
+    return beside(sources, ends, how="left_anti").selectExpr("*", "0L AS part").union(repeated)
+
+
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -118,9 +146,9 @@ def format_chats(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
     Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start``, from 0, and the
-    ``length`` in code points of each text of the ``trained_role``. A part covers ``turns_per_part``
-    turn numbers, so an endless conversation is spread over rows and tasks. Its parts, joined in
-    order, are its whole text.
+    ``length`` in code points of each text of the ``trained_role``. A part holds ``turns_per_part``
+    rows, or fewer if it is the last, so an endless conversation is spread over rows and tasks
+    however its turns are numbered. Its parts count from 0 and, joined in order, are its whole text.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
@@ -129,7 +157,7 @@ def format_chats(
     role, text = (F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     sources = turns.select("conv_id", number.alias("turn"), F.struct(role, text).alias("source"))
-    sources = sources.withColumn("part", F.expr(f"turn div {turns_per_part}"))
+    sources = _in_parts(sources, turns_per_part)
 
     written, source = F.col("written"), F.col("source")
     earlier = Window.partitionBy("conv_id", "part").orderBy("turn", "source")

@@ -66,3 +66,19 @@ def test_the_parser_refuses_text_outside_the_grammar(spark):
     texts = ["x### a: b</turn>\n", "### a: b</turn>\nx", "### a: b", "### a: ### b</turn>\n"]
     given = frame(spark, zip(texts), "text string")
     assert rows(given.select(ChatTemplate().parse(F.col("text")))) == [(None,)] * 4
+
+
+def test_parts_are_cut_by_rows_however_the_turns_are_numbered(spark):
+    chats = {
+        None: [(None, "user", f"{n:02}") for n in range(45)],
+        1: [(0, "user", "first"), *[(7, "assistant", "again")] * 50, (None, "user", "last")],
+        2: [(1000 * n, "user", f"{n}") for n in range(-10, 10)],
+        3: [(n, "user", f"{n}") for n in range(-15, 15)],
+    }
+    turns = [(key, *turn) for key, chat in chats.items() for turn in reversed(chat)]
+    parts = formatted(spark, turns, turns_per_part=20)
+    assert [(part.conv_id, part.part, [*map(tuple, part.turns)]) for part in parts] == [
+        (key, at // 20, [turn[1:] for turn in chat[at : at + 20]])
+        for key, chat in chats.items()
+        for at in range(0, len(chat), 20)
+    ]
