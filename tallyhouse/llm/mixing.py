@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import column_named, indexes, text_or_empty
 from tallyhouse.llm.splitting_tree import split_quotas
-from tallyhouse.operators.joins import attach, attach_salted
+from tallyhouse.operators.joins import attach_salted
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 
-MAX_SOURCES = 20_000
-
 # A prime above any quota, so multiplying by it permutes the numbers modulo the quota.
 _STRIDE = 2**61 - 1
 
@@ -65,29 +63,33 @@ class Recipe:
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``target``, raising the words per unit of weight until no more sources are full."""
+    """Add ``target``, raising the words per unit of weight until no more sources are full.
+
+    Tasks add only whole numbers, for each of the recipe's weights, so their order doesn't matter.
+    """
     ceiling, weight = F.col("source_size") * float(recipe.max_repeats), F.col("weight")
     level = 0.0
     while True:
-        full = ceiling <= weight * level
-        spare = F.sum("source_size") * recipe.budget - F.sum(F.when(full, ceiling).otherwise(0))
-        [higher] = sources.agg(F.try_divide(spare, F.sum(F.when(~full, weight)))).first()
-        if higher is None or higher <= level * (1 + 1e-12):
+        kinds = sources.groupBy("weight", (ceiling <= weight * level).alias("full"))
+        kinds = kinds.agg(F.count("*").alias("n"), F.sum("source_size").alias("words")).collect()
+        spare = sum(kind.words for kind in kinds) * recipe.budget
+        spare -= sum(kind.words for kind in kinds if kind.full) * recipe.max_repeats
+        open_weight = math.fsum(kind.weight * kind.n for kind in kinds if not kind.full)
+        if not open_weight or (higher := spare / open_weight) <= level * (1 + 1e-12):
             return sources.withColumn("target", F.least(ceiling, weight * level))
         level = higher
 
 
 def _sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Store each source's number, size, target and quota, and the words of those before it."""
-    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    if totals.count() > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources")
+    """Store each source's number, rows, size, target and quota, and the words before it."""
+    totals = (F.count("*").alias("source_rows"), F.sum("size").alias("source_size"))
+    totals = materialize(sizes.groupBy("source").agg(*totals))
     numbered = running_totals(totals, [F.asc_nulls_last("source")], place="1", end="source_size")
     weighted = numbered.selectExpr(
-        "source", "source_size", "int(place - 1) AS source_number", "end - source_size AS before"
+        *totals.columns, "int(place - 1) AS source_number", "end - source_size AS before"
     ).withColumn("weight", recipe.weight_of(F.col("source"), F.col("source_number")))
-    targets = _with_targets(materialize(weighted.coalesce(1)), recipe)
-    return targets.withColumn("quota", F.ceil(F.col("target") / recipe.block_words))
+    targets = _with_targets(materialize(weighted), recipe)
+    return materialize(targets.withColumn("quota", F.ceil(F.col("target") / recipe.block_words)))
 
 
 @dataclass(frozen=True)
@@ -143,8 +145,8 @@ def mix_sources(
     A document's size is its number of words: runs of anything but ASCII white space. One with a
     null text or no words has size 0 and is never taken. A null source is a source like any other,
     and keys may be null. Rows equal in key, source and text all count, and one of them stands for
-    all in the mixed documents. An empty table gives an empty mix. The table of sources is
-    broadcast, so more than ``MAX_SOURCES`` are an error.
+    all in the mixed documents. An empty table gives an empty mix. There may be any number of
+    sources.
     """
     name, content = F.col(source).cast("string"), text_or_empty(text)
     lot = F.xxhash64(F.lit(recipe.seed), F.col(key), name.isNull(), name, content)
@@ -158,9 +160,9 @@ def mix_sources(
         lined_up = running_totals(
             measured, [F.asc_nulls_last("source"), "identity"], row="1", end="size"
         )
-        sizes = keep(attach(lined_up, F.broadcast(sources), ["source"]))
+        sizes = keep(attach_salted(lined_up, sources, ["source"], size="source_rows", spread="row"))
 
-        [words] = sources.agg(F.sum("target")).first()
+        [words] = sources.agg(F.sum(F.col("target").cast("decimal(28, 6)"))).first()
         shards = max(recipe.least_shards, math.ceil((words or 0) / recipe.shard_words), 1)
         places = _copies(sizes, recipe).join(
             _blocks(sources, shards, recipe.seed), ["source_number", "block"]
@@ -186,5 +188,6 @@ def _blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """Give every block of every source the ``shard`` that draws it."""
     quotas = sources.select("source_number", "quota")
     permuted = f"cast(draw AS decimal(18)) * {_STRIDE} + xxhash64({seed}, source_number)"
-    draws = split_quotas(quotas, shards, seed).join(F.broadcast(quotas), "source_number")
+    draws = split_quotas(quotas, shards, seed)
+    draws = attach_salted(draws, quotas, ["source_number"], size="quota", spread="draw")
     return draws.selectExpr("source_number", f"bigint(pmod({permuted}, quota)) AS block", "shard")

@@ -4,6 +4,10 @@ A node of the tree holds a range of shards and a number of blocks for each sourc
 lower half a multivariate hypergeometric draw of them and its upper half the rest (Sanders et al.,
 "Efficient Parallel Random Sampling", ACM TOMS 2018). So shards are filled as a shuffle of all
 blocks would fill them, and yet only counts are handled.
+
+A node holds one range of sources. Where there are several ranges, each counts as a single source in
+the tier above, whose draw says how many of the range's blocks go to the lower half. Drawing in such
+steps follows the same law as drawing from all sources at once.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from tallyhouse.sources.scratch import materialize
 # Values further from the mean than so many standard deviations are rarer than one in 10^20.
 _DEVIATIONS = 10
 _LEVELS_PER_STAGE = 8
+_SOURCES_PER_NODE = 256
 
 
 def hypergeometric(total: Column, marked: Column, drawn: Column, seed: Column) -> Column:
@@ -63,38 +68,67 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
-def _halved(nodes: DataFrame, seed: int) -> DataFrame:
-    """Replace each node by its halves. A node of one shard stays as its own upper half."""
-    sized = nodes.withColumns({"half": F.expr("shards div 2"), "total": _total(F.col("counts"))})
+def _roots(quotas: DataFrame, shards: int, width: int) -> list[DataFrame]:
+    """Return a node per range of ``width`` sources, tier by tier from the one with one range."""
+    [last] = quotas.agg(F.max("source_number")).first()
+    ranges = quotas.groupBy(F.expr(f"source_number div {width} AS source_range"))
+    counts = "sort_array(collect_list(struct(source_number, quota))).quota AS counts"
+    nodes = ranges.agg(F.expr(counts)).selectExpr(
+        "*", "0L AS shard", f"{shards}L AS shards", "array_repeat(0L, size(counts)) AS firsts"
+    )
+    if (last or 0) < width:
+        return [nodes]
+    nodes = materialize(nodes)
+    totals = nodes.select("source_range", _total(F.col("counts"))).toDF("source_number", "quota")
+    return [*_roots(totals, shards, width), nodes]
+
+
+def _with_lower(nodes: DataFrame, shares: DataFrame | None, seed: int, tier: int) -> DataFrame:
+    """Draw the counts of each node's ``lower`` half, as many as the tier above ``shares`` out."""
+    nodes = nodes.withColumns({"half": F.expr("shards div 2"), "total": _total(F.col("counts"))})
     drawn, node_seed = F.expr("total * half div shards"), F.xxhash64(F.lit(seed), "shard", "shards")
+    if shares is not None:
+        nodes = nodes.where("total > 0").join(shares, ["source_range", "shard"])
+        drawn, node_seed = F.col("share"), F.xxhash64(node_seed, F.lit(tier), "source_range")
+    return nodes.withColumn("lower", multivariate_hypergeometric(F.col("counts"), drawn, node_seed))
+
+
+def _halved(nodes: DataFrame) -> DataFrame:
+    """Replace each node by its halves. A node of one shard stays as its own upper half."""
     halves = """inline(array(
         named_struct('shard', shard, 'shards', half, 'counts', lower, 'firsts', firsts),
         named_struct('shard', shard + half, 'shards', shards - half,
                      'counts', zip_with(counts, lower, (all, gone) -> all - gone),
                      'firsts', zip_with(firsts, lower, (first, gone) -> first + gone))))"""
-    lower = multivariate_hypergeometric(F.col("counts"), drawn, node_seed)
-    return sized.withColumn("lower", lower).selectExpr(halves).where("shards > 0")
+    return nodes.selectExpr("source_range", halves).where("shards > 0")
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def split_quotas(
+    quotas: DataFrame, shards: int, seed: int, width: int = _SOURCES_PER_NODE
+) -> DataFrame:
     """Deal each ``source_number``'s ``quota`` among shards whose totals differ by one at most.
 
-    Sources must be numbered from 0 without gaps, and be few enough for one array. Returns a row
-    for each of a source's draws, numbered from 0: ``source_number``, ``draw`` and its ``shard``.
+    Sources must be numbered from 0 without gaps. There may be any number of them, and a node holds
+    at most ``width``, which is 2 or more. Returns a row for each of a source's draws, numbered
+    from 0: ``source_number``, ``draw`` and its ``shard``.
     """
-    counts = "sort_array(collect_list(struct(source_number, quota))).quota AS counts"
-    nodes = quotas.selectExpr(counts).selectExpr(
-        "0L AS shard", f"{shards}L AS shards", "counts", "array_repeat(0L, size(counts)) AS firsts"
-    )
+    tiers, number = _roots(quotas, shards, width), f"source_range * {width} + place"
     for level in range((shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = materialize(nodes).repartition(1 << min(level, 12))
-        nodes = _halved(nodes, seed)
-
-    leaves = materialize(nodes).repartition("shard")
+        shares = None
+        for tier, nodes in enumerate(tiers):
+            if level and level % _LEVELS_PER_STAGE == 0:
+                nodes = materialize(nodes).repartition(1 << min(level, 12))
+            nodes = _with_lower(nodes, shares, seed, tier)
+            if len(tiers) > 1:
+                nodes = materialize(nodes)
+                shares = nodes.drop("share").selectExpr("*", "posexplode(lower) AS (place, share)")
+                shares = shares.selectExpr(f"{number} AS source_range", "shard", "share")
+            tiers[tier] = _halved(nodes)
+
+    leaves = materialize(tiers[-1]).repartition("source_range", "shard")
     return (
-        leaves.selectExpr("shard", "firsts", "posexplode(counts) AS (source_number, count)")
+        leaves.selectExpr("*", "posexplode(counts) AS (place, count)")
         .where("count > 0")
-        .withColumn("first", F.expr("firsts[source_number]"))
+        .withColumns({"first": F.expr("firsts[place]"), "source_number": F.expr(f"int({number})")})
         .selectExpr("source_number", "explode(sequence(first, first + count - 1)) AS draw", "shard")
     )

@@ -95,3 +95,24 @@ def test_draws_from_a_large_urn_have_the_right_mean_and_spread(spark):
     draw = hypergeometric(*map(F.expr, ("4000000L", "1000000L", "2000000L")), F.col("id"))
     mean, spread = spark.range(200).select(draw.alias("n")).agg(F.avg("n"), F.std("n")).first()
     assert (mean, spread) == (pytest.approx(500_000, abs=100), pytest.approx(433, rel=0.15))
+
+
+def test_tens_of_thousands_of_sources_all_meet_their_targets(spark):
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "'a b c' AS text", "10000 + id AS source")
+    found = mix_sources(docs, Recipe((1, 2), budget=1.5, max_repeats=2, least_shards=2))
+    taken = dict(rows(found.report().select("id", "taken")))
+    assert taken == {key: 3 * (1 + key % 2) for key in range(21_000)}
+    # Each source has one row and fills one block.
+    blocks = found.places.groupBy("shard").agg(F.count_distinct("row"))
+    assert dict(rows(blocks)) == {0: 10_500, 1: 10_500}
+
+
+def test_tiers_of_source_ranges_deal_every_block_once_and_evenly(spark):
+    quotas = list(enumerate([900, 1, 0, 0, 600, 300]))
+    given = frame(spark, quotas, "source_number int, quota bigint")
+    draws = rows(split_quotas(given, 3, seed=0, width=2))
+    every_block = [(source, draw) for source, quota in quotas for draw in range(quota)]
+    assert sorted(row[:2] for row in draws) == every_block
+    assert sorted(Counter(row[2] for row in draws).values()) == [600, 600, 601]
+    held = Counter((source, shard) for source, _, shard in draws)
+    assert all(abs(held[source, n] - quota / 3) < 40 for source, quota in quotas for n in range(3))
