@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _RESTORED = "_restored"
 # What no file name may hold, and the percent signs that would be mistaken for its escapes.
 _ESCAPED = r"[/:\x00]|%(?=2F|3A|00|25)"
+# Spark hands Python 10,000 rows at a time by default, so slices this long make batches of 5 MB.
+_SLICE_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -83,6 +86,19 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {setting: tasks})
 
 
+def _sliced(archive: DataFrame) -> DataFrame:
+    """Cut each body into consecutive rows of ``file_name``, number of ``slices`` and ``slice``."""
+    starts = f"sequence(1, greatest(length(content), 1), {_SLICE_BYTES})"
+    slices = f"transform({starts}, start -> substring(content, start, {_SLICE_BYTES}))"
+    # A binary column would be copied whole for each slice; a lambda's variable is not.
+    parts = f"transform(array(binary(body)), content -> {slices})[0]"
+    return (
+        archive.selectExpr("file_name", f"{parts} AS parts")
+        .selectExpr("file_name", "size(parts) AS slices", "parts")
+        .selectExpr("file_name", "slices", "explode_outer(parts) AS slice")
+    )
+
+
 class FeedFolder:
     """Lists, reads and watches the files under one folder.
 
@@ -145,7 +161,10 @@ class FeedFolder:
         return self.files(feed).where((F.col("length") == 0) | overlooked)
 
     def restore(self, feed: Feed, archive: DataFrame) -> None:
-        """Write archived files (``file_name``, ``body``) into the feed's subfolder, in parallel."""
+        """Write archived files (``file_name``, ``body``) into the feed's subfolder, in parallel.
+
+        Bodies reach Python in slices, so a worker holds a few MB however long the files are.
+        """
         if not self._restored:
             raise ValueError("files can be restored only to a folder from FeedFolder.in_scratch")
         (self._root / feed.name).make_folder()
@@ -153,14 +172,16 @@ class FeedFolder:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             folder = TaskFolder(target)
-            for batch in batches:
-                for name, body in zip(*batch.columns):
-                    stored = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", name.as_py())
-                    with folder.create(stored) as stream:
-                        stream.write(body.as_buffer())
-                yield batch.select(["file_name"])
-
-        written = archive.select("file_name", "body").mapInArrow(write, "file_name string")
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for name, slices, first in rows:
+                stored = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", name)
+                with folder.create(stored) as stream:
+                    stream.write(first)
+                    for _, _, further in islice(rows, slices - 1):
+                        stream.write(further)
+            yield from ()
+
+        written = _sliced(archive).mapInArrow(write, "file_name string")
         written.write.format("noop").mode("append").save()
 
     def _location(self, feed: Feed) -> str:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 
 from tallyhouse.session import ship_with_tasks
 
@@ -18,6 +19,16 @@ ship_with_tasks(__name__)
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _mounted_files(path: str) -> Iterator[tuple[str, int]]:
+    """Yield names and lengths one at a time. As in Arrow, names are UTF-8 under any locale."""
+    with os.scandir(path.encode()) as entries:
+        for entry in entries:
+            # A sender may rename a file while the folder is being listed.
+            with suppress(FileNotFoundError):
+                if os.path.isfile(entry):
+                    yield entry.name.decode(), entry.stat().st_size
+
+
 class TaskFolder:
     """A folder, named as Hadoop prints it: with a scheme, and without percent-encoding."""
 
@@ -27,7 +38,12 @@ class TaskFolder:
         self._system, self._path = FileSystem.from_uri(uri)
 
     def files(self) -> Iterator[tuple[str, int]]:
-        """List names and lengths. Unlike Spark's own listing, this has empty and hidden files."""
+        """List names and lengths. Unlike Spark's own listing, this has empty and hidden files.
+
+        Arrow returns a listing only as a whole, so a mounted disk is listed without it.
+        """
+        if isinstance(self._system, LocalFileSystem):
+            return _mounted_files(self._path)
         entries = self._system.get_file_info(FileSelector(self._path))
         return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
 
