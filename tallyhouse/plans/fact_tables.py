@@ -119,20 +119,43 @@ def _changed_sales(
     return tuple(None if rows.isEmpty() else rows for rows in differences)
 
 
+@dataclass(frozen=True)
+class _Change:
+    """The old and new rows of a dimension's changed members, and the sales of these members."""
+
+    key: str
+    members: DataFrame
+    sales: DataFrame
+    all_new: bool
+
+
 def _of_changed_members(
     sales: DataFrame, source: Edition, draft: Draft, facts: _Facts
-) -> list[DataFrame]:
-    """Find the sales of the reps and products that have come, gone or changed for these facts."""
+) -> list[_Change]:
+    """Find the reps and products that have come, gone or changed for these facts."""
     found = []
     for table, columns in facts.uses.items():
-        if source.folders(table) != draft.folders(facts.seen(table)):
-            versions = source.read(table).union(draft.read(facts.seen(table)))
-            unmatched = versions.groupBy(table.key, *columns).count().where("count = 1")
-            changed, (lowest,) = materialize_with_totals(unmatched, lowest=f"min({table.key})")
-            if lowest is not None:
-                # New members have the highest keys, so this filter skips the stored row groups.
-                possible = sales.where(F.col(table.key) >= lowest)
-                found.append(possible.join(changed, table.key, "semi"))
+        if source.folders(table) == draft.folders(facts.seen(table)):
+            continue
+        key, earlier = table.key, draft.read(facts.seen(table))
+        versions = stacked(source.read(table).withColumn("present", F.lit(True)), earlier)
+        counts = versions.groupBy(key, *columns).agg(
+            F.count("*").alias("copies"), F.count("present").alias("present")
+        )
+        # A member that is listed twice has each fact twice, so its facts cannot be added to.
+        changed, (lowest, highest, only_insertions) = materialize_with_totals(
+            counts.where("copies = 1 OR present > 1"),
+            lowest=f"min({key})",
+            highest=f"max({key})",
+            only_insertions="every(present = 1)",
+        )
+        if lowest is not None:
+            # New members have the highest keys, so this filter skips the stored row groups.
+            theirs, known = (
+                rows.where(F.col(key).between(lowest, highest)).join(changed, key, "semi")
+                for rows in (sales, earlier)
+            )
+            found.append(_Change(key, changed, theirs, only_insertions and known.isEmpty()))
     return found
 
 
@@ -144,28 +167,65 @@ def _update(source: Edition, draft: Draft, facts: _Facts) -> None:
     if added is not None and draft.folders(facts.ahead):
         added = added.join(draft.delete(facts.ahead, added.select(*PLACE)), list(PLACE), "anti")
     counted = stacked(source.read(SALES), draft.read(facts.ahead))
-    altered = _of_changed_members(counted, source, draft, facts)
-    altered += [] if removed is None else [removed]
-    if altered:
-        # Stored sales have to be read anyway, so the new ones are counted along with them.
-        altered += [] if added is None else [added]
-        _recount(source, draft, facts, counted, stacked(*altered))
-    elif added is not None:
+    changes = _of_changed_members(counted, source, draft, facts)
+    for change in changes:
+        if change.all_new:
+            added = _with_sales_of_new_members(added, change)
+    if added is not None:
         _add(source, draft, facts, added)
+
+    # These replace whole facts, so they come last and may overlap.
+    for change in changes:
+        if not change.all_new:
+            _recount_changed(source, draft, facts, counted, change)
+    if removed is not None:
+        year = F.year("sale_date").alias("year")
+        _recount(source, draft, facts, counted, removed.select(facts.member, year))
     facts.remember(draft, source)
 
 
+def _with_sales_of_new_members(added: DataFrame | None, change: _Change) -> DataFrame:
+    """No fact holds a sale whose rep or product was missing so far, so it is as good as new."""
+    theirs = materialize(change.sales.select(*_COUNTED))
+    if added is None:
+        return theirs
+    return stacked(look_up(added, change.members, change.key, "anti"), theirs)
+
+
+def _recount_changed(
+    source: Edition, draft: Draft, facts: _Facts, counted: DataFrame, change: _Change
+) -> None:
+    """Count again the facts of changed members, or of the regions that reps have left or joined.
+
+    The dimension alone tells which facts these are, so sales are read only to count them.
+    """
+    if change.key == facts.member:
+        _replace(draft, facts, change.members.select(change.key), facts.of(change.sales, source))
+    else:
+        territories = change.members.select("territory").distinct()
+        reps = materialize(attach(source.read(REPS), territories, ["territory"], "semi"))
+        anew = facts.build(counted, source.read(PRODUCTS), reps)
+        _replace(draft, facts, territories.toDF("region"), anew)
+
+
 def _recount(
     source: Edition, draft: Draft, facts: _Facts, counted: DataFrame, altered: DataFrame
 ) -> None:
-    """Count again each year of a member in which one of the ``altered`` sales falls."""
+    """Count again each year of a member that a row of ``altered`` names."""
     grain, year = [facts.member, "year"], F.year("sale_date").alias("year")
-    stale = materialize(altered.select(facts.member, year).distinct())
+    stale = materialize(altered.select(grain).distinct())
     sales = attach(counted.select("*", year), stale, grain, "semi").drop("year")
     anew = _stamped(facts.of(sales, source), draft, "touched_in")
     draft.rewrite(facts.table, stale, lambda old: stacked(attach(old, stale, grain, "anti"), anew))
 
 
+def _replace(draft: Draft, facts: _Facts, stale: DataFrame, anew: DataFrame) -> None:
+    """Put ``anew`` in the place of the facts that match a row of ``stale``, in whichever years."""
+    anew, keys = materialize(_stamped(anew, draft, "touched_in")), stale.columns
+    both = stacked(attach(draft.read(facts.table), stale, keys, "semi"), anew)
+    draft.rewrite(facts.table, both, lambda old: stacked(attach(old, stale, keys, "anti"), anew))
+
+
 def _add(source: Edition, draft: Draft, facts: _Facts, sales: DataFrame) -> None:
     changes = _stamped(facts.of(sales, source), draft, *facts.table.lineage)
     draft.merge(facts.table, changes, partial(_added_up, facts))
