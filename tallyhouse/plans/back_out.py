@@ -30,13 +30,16 @@ def back_out_files(warehouse: Warehouse, facts: Warehouse, files: DataFrame) ->
     """
     facts.latest().require(*fact_tables.FACT_TABLES)
     with warehouse.edit() as draft:
-        draft.require(SALES)
+        before = warehouse.latest().require(SALES)
         names = materialize(files.select("file_name").distinct())
         if not (removed := draft.delete(SALES, names)).isEmpty():
             draft.append(BACKED_OUT_SALES, removed)
         draft.delete(QUARANTINE, names.withColumn("feed", F.lit(TXN_FEED.name)))
         if not (unclosed := names.join(closed_files(draft, SALES), "file_name", "anti")).isEmpty():
             draft.append(ledger_of(SALES), whole_files(unclosed, records=names.limit(0)))
+    backed_out = draft.read_except(BACKED_OUT_SALES, before.folders(BACKED_OUT_SALES))
+    if backed_out is not None:
+        fact_tables.subtract(backed_out, before, draft, facts)
     return fact_tables.update(warehouse.latest(), facts)
 
 
