back_out_files: skip shared sales that have no file names

Symptom: Removing a file's sales read every column of the whole sales history, even of shared tables that record no file names and so cannot match.
Evidence: Spark cannot skip a file by a column that it lacks; the search read 520,795 rows to find 1,984, and 400,000 of them were such history.
Fix: Deleting by a lineage column looks at the Parquet footers of shared folders and leaves out those without that column.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1436 -> 926 s, shuffle 4.97 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.54 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6544 -> 4430 s, shuffle 43.34 -> 20.73 GB, spill 13.01 -> 0.00 GB, read 33.75 -> 22.35 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1111 -> 1020 s, shuffle 4.87 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.86 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,6 +14,8 @@ from posixpath import basename
 from threading import RLock
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,24 @@ class Edition:
         rest = sorted(set(self.folders(table)).difference(folders))
         return self._scan(table, rest, lineage=True) if rest else None
 
+    def _folders_with(self, table: Table, columns: Iterable[str]) -> list[str]:
+        """List a table's folders, except shared ones that lack a lineage column of ``columns``.
+
+        Spark cannot skip a file by a column that it lacks: it reads every row and fills in nulls.
+        """
+        folders = self._folders.get(table.name, [])
+        if not (optional := table.lineage.keys() & columns):
+            return folders
+        return [f for f in folders if ":/" not in f or self._may_have(f, optional)]
+
+    def _may_have(self, folder: str, columns: set[str]) -> bool:
+        """Look for columns in a folder's Parquet footers. If these disagree, assume it has them."""
+        try:
+            stored = self.spark.read.parquet(folder, mergeSchema=True).columns
+        except (PySparkException, Py4JJavaError):
+            return True
+        return columns <= {name.lower() for name in stored}
+
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self._root}/{folder}"
 
@@ -128,8 +148,8 @@ class Draft(Edition):
 
         Only the folders that hold such rows are rewritten, and their keys are never given again.
         """
-        folders = self._folders.get(table.name, [])
-        rows = self.read(table, lineage=True)
+        folders = self._folders_with(table, doomed.columns)
+        rows = self._scan(table, list(map(self._locate, folders)), lineage=True)
         if not folders:
             return rows
         homes = rows.withColumn("_home", F.expr("split_part(_metadata.file_path, '/', -2)"))

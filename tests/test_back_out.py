@@ -1,8 +1,11 @@
 """A back-out leaves the facts of a rebuild, at few reads of the sales. All rows are made up."""
 
+import pytest
+
 from tallyhouse.plans import fact_tables
 from tallyhouse.plans.back_out import back_out_files
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tables import PLACE, SALES, ddl
 from tests.scans import scans_of
 from tests.support import write_lake
@@ -54,3 +57,24 @@ def test_sales_that_the_facts_never_held_are_not_subtracted(spark, tmp_path):
     warehouse = with_facts(spark, tmp_path, right=[sale(1, 1)])
     add_files(warehouse, wrong=[sale(1, 1)], later=[sale(2, 1)])
     back_out_wrong_file(warehouse)
+
+
+def test_stored_sales_without_file_names_are_not_searched(spark, tmp_path):
+    warehouse = with_facts(spark, tmp_path, wrong=[sale(1, 1), sale(1, 1), sale(None, None)])
+    files = spark.createDataFrame([("wrong",), ("wrong",), (None,)], "file_name string")
+    with scans_of(spark, "stored_sales[.]") as scans:
+        back_out_files(warehouse, warehouse, files)
+    assert not [scan for scan in scans if "file_name:string" in scan]
+    assert warehouse.read(SALES).collect() == [sale(1, 1)]
+    assert_facts_equal_a_rebuild(warehouse)
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_shared_sales_are_searched_if_any_part_has_file_names(spark, tmp_path, key_type):
+    shared = str(tmp_path / "shared")
+    spark.sql(f"SELECT {key_type}(1) AS txn_id").write.parquet(shared)
+    spark.sql("SELECT 2L AS txn_id, 'wrong' AS FILE_NAME").write.parquet(shared, mode="append")
+    warehouse = Warehouse(spark, str(tmp_path / "copy")).copy_from({SALES: shared})
+    with warehouse.edit() as draft:
+        assert draft.delete(SALES, spark.sql("SELECT 'wrong' AS file_name")).count() == 1
+    assert warehouse.read(SALES).select("txn_id").collect() == [(1,)]
