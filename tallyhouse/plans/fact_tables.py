@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import lowest_keys
@@ -31,6 +31,7 @@ _COUNTED = {
     **PLACE,
     **{name: SALES.columns[name] for name in "rep_id pdt_id sale_date quantity total".split()},
 }
+_MOST_LISTED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,17 @@ class _Change:
     all_new: bool
 
 
+def _in_key_range(key: str, lowest: int, highest: int) -> Column:
+    """Test for a range of keys in a form that lets Parquet skip the row groups without any.
+
+    Bounds cannot skip a row group that has keys on both sides of them, as one stray high key
+    brings about. A list can, through the row group's dictionary, so a short range is spelled out.
+    """
+    if highest - lowest >= _MOST_LISTED_KEYS:
+        return F.col(key).between(lowest, highest)
+    return F.expr(f"{key} IN ({', '.join(f'{n}L' for n in range(lowest, highest + 1))})")
+
+
 def _of_changed_members(
     sales: DataFrame, source: Edition, draft: Draft, facts: _Facts
 ) -> list[_Change]:
@@ -152,7 +164,7 @@ def _of_changed_members(
         if lowest is not None:
             # New members have the highest keys, so this filter skips the stored row groups.
             theirs, known = (
-                rows.where(F.col(key).between(lowest, highest)).join(changed, key, "semi")
+                rows.where(_in_key_range(key, lowest, highest)).join(changed, key, "semi")
                 for rows in (sales, earlier)
             )
             found.append(_Change(key, changed, theirs, only_insertions and known.isEmpty()))

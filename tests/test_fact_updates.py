@@ -85,3 +85,20 @@ def test_a_new_rep_without_sales_rewrites_no_fact(warehouse):
 @pytest.mark.parametrize("name", ["Balm", "Salve"])
 def test_a_repeated_product_id_counts_as_in_a_rebuild(warehouse, name):
     update_after(warehouse, new_products=[(1, name), (7, "Tonic")], new_sales=[sale(1, 1)])
+
+
+def test_a_few_new_keys_reach_the_stored_sales_as_a_list(spark, warehouse):
+    products = spark.createDataFrame([(3, "Gel"), (5, None)], ddl(PRODUCTS.columns))
+    with warehouse.edit() as draft:
+        draft.append(PRODUCTS, products)
+    with scans_of(spark, "stored_sales[.]") as scans:
+        fact_tables.update(warehouse.latest(), warehouse)
+    [scan] = scans
+    assert "In(pdt_id, [3,4,5])" in scan
+    assert_facts_equal_a_rebuild(warehouse)
+
+
+@pytest.mark.parametrize("other_key", [-20, 2**62])
+def test_new_keys_find_their_stored_sales_however_far_apart(warehouse, other_key):
+    sales = [sale(1, other_key), sale(1, other_key), sale(1, None)]
+    update_after(warehouse, new_products=[(7, "Tonic"), (other_key, None)], new_sales=sales)
