@@ -151,8 +151,7 @@ def traced_sales(edition: Edition) -> DataFrame:
     """List the sales that have a known place in the feed, with the names behind their keys."""
     keys = ["txn_id", "rep_id", "cus_id", "pdt_id"]
     return (
-        edition.read(SALES, lineage=True)
-        .where("file_name IS NOT NULL")
+        edition.read_having(SALES, "file_name")
         .transform(look_up, edition.read(CUSTOMERS), "cus_id", "left")
         .transform(look_up, edition.read(PRODUCTS), "pdt_id", "left")
         .select(*PLACE, *keys, "customer", "product", "sale_date", "quantity", "total")

@@ -74,6 +74,11 @@ class Edition:
         rest = sorted(set(self.folders(table)).difference(folders))
         return self._scan(table, rest, lineage=True) if rest else None
 
+    def read_having(self, table: Table, column: str) -> DataFrame:
+        """Read, with lineage, the rows that have a value in a lineage column."""
+        folders = list(map(self._locate, self._folders_with(table, [column])))
+        return self._scan(table, folders, lineage=True).where(F.col(column).isNotNull())
+
     def _folders_with(self, table: Table, columns: Iterable[str]) -> list[str]:
         """List a table's folders, except shared ones that lack a lineage column of ``columns``.
 
